@@ -2,7 +2,7 @@
 
 A query's statement is the `.sql` file of its name, beside its module. A first line such as
 `-- uses: rides, city_versions` names other files of this package, which become common table
-expressions. The statements expect the tables as views and UTC as the time zone.
+expressions. The statements expect the tables as views, and give times in UTC without a zone.
 """
 
 import inspect
