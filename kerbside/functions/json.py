@@ -1,19 +1,33 @@
 """Strict JSON reading and lossless JSON writing.
 
 `from_json` alone is too forgiving for a feed that has to be accounted for: it accepts single
-quotes and NaN, and it ignores whatever follows the first value. The functions here read a text
-only if all of it is one JSON value.
+quotes and NaN, and it ignores whatever follows the first value. The functions here read a column
+of text, or of UTF-8 bytes, only where all of it is one JSON value.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
+
 _MEMBERS = T.MapType(T.StringType(), T.StringType())
 
+# Describes a member whose value was read as text, after `_parse_marked` has marked the real strings.
+_DESCRIBE_MEMBER = """member -> struct(member.key AS name, CASE
+    WHEN startswith(member.value, ' ') THEN 'string'
+    WHEN member.value IS NULL THEN 'null'
+    WHEN startswith(member.value, '{') THEN 'object'
+    WHEN startswith(member.value, '[') THEN 'array'
+    WHEN contains(member.value, '.') THEN 'number'
+    WHEN member.value IN ('true', 'false') THEN 'boolean'
+    WHEN try_cast(member.value AS BIGINT) IS NOT NULL THEN 'integer'
+    ELSE 'number'
+END AS kind)"""
+
 
 def decode_payload(payload: Column) -> Column:
     """Decode UTF-8 bytes, turning bad ones into U+FFFD."""
@@ -26,104 +40,93 @@ def serialize_object(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns), options)
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
+def parse_object(column: str, schema: T.StructType) -> Column:
     """Read a text that is exactly one JSON object as a struct. Any other text gives null.
 
     A field takes the last member of exactly its name. A value of the wrong kind gives null in that
     field only, except that a string field takes any value as its JSON text.
     """
-    return _parse_typed(text, schema, schema)
+    return F.expr(_parse_typed(_text(column), schema, schema))
 
 
-def parse_objects(text: Column, schema: T.StructType) -> Column:
+def parse_objects(column: str, schema: T.StructType) -> Column:
     """Read one JSON array of objects, or one object, as an array of structs. Any other text gives null."""
-    return _one_or_many(text, schema, lambda whole, data_type: _parse_typed(whole, data_type, schema))
+    return F.expr(_one_or_many(_text(column), schema, lambda text, data_type: _parse_typed(text, data_type, schema)))
 
 
-def object_members(text: Column) -> Column:
-    """List the `name` and `kind` of each member of a text that is one JSON object, else null.
+def object_members(column: str) -> Column:
+    """List the `name` and `kind` of each member of a text that is one JSON object, else give null.
 
     The kinds are string, integer (fits 64 bits), number, boolean, object, array and null. A repeated
     name is listed each time; `last_members` removes the ones that don't count.
     """
-    return _kinds(_parse_whole(_mark_strings(text), _MEMBERS))
+    return F.expr(f"transform(map_entries({_parse_marked(_text(column), _MEMBERS)}), {_DESCRIBE_MEMBER})")
 
 
-def members_of_objects(text: Column) -> Column:
+def members_of_objects(column: str) -> Column:
     """Give `object_members` for each object of a text that `parse_objects` accepts."""
-    return F.transform(_one_or_many(text, _MEMBERS, lambda whole, t: _parse_whole(_mark_strings(whole), t)), _kinds)
+    objects = _one_or_many(_text(column), _MEMBERS, _parse_marked)
+    return F.expr(f"transform({objects}, members -> transform(map_entries(members), {_DESCRIBE_MEMBER}))")
+
+
+def last_members(column: str) -> Column:
+    """Keep the last member of each name in a column of `object_members`."""
+    members = f"`{column}`"
+    is_last = f"(member, place) -> NOT array_contains(slice({members}.name, place + 2, size({members})), member.name)"
+    has_repeats = f"size(array_distinct({members}.name)) < size({members})"
+    return F.expr(f"if({has_repeats}, filter({members}, {is_last}), {members})")
 
 
-def last_members(members: Column) -> Column:
-    """Keep the last member of each name."""
+def _text(column: str) -> str:
+    return f"string(`{column}`)"
 
-    def without_repeats(listed: Column) -> Column:
-        names, count = listed["name"], F.size(listed)
-        last = F.filter(listed, lambda member, at: ~F.array_contains(F.slice(names, at + 2, count), member["name"]))
-        return F.when(F.size(F.array_distinct(names)) == count, listed).otherwise(last)
 
-    return _once(members, without_repeats)
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly value once, however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate a costly value once, however often the body refers to it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _parse_framed(text: Column, data_type: T.DataType) -> Column:
+def _parse_framed(text: str, data_type: T.DataType) -> str:
     """Parse the text as the first item of an array, so that the parser has to get past its end."""
     frame = T.StructType().add("items", T.ArrayType(data_type)).add("fault", T.StringType())
-    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit(",null]}")), frame, _STRICT)
+    return f"""from_json(concat('{{"items":[', {text}, ',null]}}'), {_literal(frame.json())}, {_STRICT})"""
 
 
-def _sole_item(frame: Column) -> Column:
-    items = frame["items"]
-    return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+def _sole_item(frame: str) -> str:
+    return f"if(size({frame}.items) = 2 AND get({frame}.items, 1) IS NULL, get({frame}.items, 0), NULL)"
 
 
-def _parse_whole(text: Column, data_type: T.DataType) -> Column:
-    return _once(_parse_framed(text, data_type), _sole_item)
+def _parse_whole(text: str, data_type: T.DataType) -> str:
+    return _let("whole", _parse_framed(text, data_type), _sole_item("whole"))
 
 
-def _parse_typed(text: Column, data_type: T.DataType, fields: T.StructType) -> Column:
+def _parse_typed(text: str, data_type: T.DataType, fields: T.StructType) -> str:
     """Parse once, and look again only at the few texts in which the parser skipped a value.
 
     A skipped value may hide broken syntax, or leave an earlier member of the same name standing.
-    The second look checks the syntax and resets each typed field before its value is read.
+    The second look checks the syntax, and sets each typed field to null before its value is read.
     """
-    typed = "|".join(rf"\Q{field.name}\E" for field in fields if field.dataType != T.StringType())
-    reset = F.regexp_replace(text, rf'([{{,]\s*)("(?:{typed})"\s*:)', "$1$2null,$2")
-    second_look = F.when(_parse_framed(text, T.StringType())["fault"].isNull(), _parse_whole(reset, data_type))
-    return _once(
-        _parse_framed(text, data_type),
-        lambda frame: F.when(frame["fault"].isNull(), _sole_item(frame)).otherwise(second_look),
-    )
-
-
-def _one_or_many(text: Column, item_type: T.DataType, parse: Callable[[Column, T.DataType], Column]) -> Column:
-    items = F.when(text.rlike(r"\A\s*\{"), F.array(parse(text, item_type)))
-    items = items.otherwise(parse(text, T.ArrayType(item_type)))
-    return _once(items, lambda found: F.when(F.forall(found, lambda item: item.isNotNull()), found))
-
-
-def _mark_strings(text: Column) -> Column:
-    """Start every string value with a space, which tells "12" from 12 once both are read as text."""
-    return F.regexp_replace(text, r':\s*"', "$0 ")
-
-
-def _kinds(members: Column) -> Column:
-    def describe(member: Column) -> Column:
-        value = member["value"]
-        kind = (
-            F.when(value.startswith(" "), "string")
-            .when(value.isNull(), "null")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.contains("."), "number")
-            .when(value.isin("true", "false"), "boolean")
-            .when(value.try_cast(T.LongType()).isNotNull(), "integer")
-            .otherwise("number")
-        )
-        return F.struct(member["key"].alias("name"), kind.alias("kind"))
-
-    return F.transform(F.map_entries(members), describe)
+    typed = "|".join(re.escape(field.name) for field in fields if field.dataType != T.StringType())
+    typed_member = _literal(rf'([{{,]\s*)("(?:{typed})"\s*:)')
+    with_resets = f"regexp_replace({text}, {typed_member}, '$1$2null,$2')"
+    is_valid = f"{_parse_framed(text, T.StringType())}.fault IS NULL"
+    choice = f"""CASE
+        WHEN frame.fault IS NULL THEN {_sole_item("frame")}
+        WHEN {is_valid} THEN {_parse_whole(with_resets, data_type)}
+    END"""
+    return _let("frame", _parse_framed(text, data_type), choice)
+
+
+def _parse_marked(text: str, data_type: T.DataType) -> str:
+    """Parse with a space put in front of every string value, which tells "12" from 12 once both are text."""
+    return _parse_whole(rf"""regexp_replace({text}, ':\\s*"', '$0 ')""", data_type)
+
+
+def _one_or_many(text: str, item_type: T.DataType, parse: Callable[[str, T.DataType], str]) -> str:
+    is_one = rf"{text} RLIKE '\\A\\s*\\{{'"
+    items = f"if({is_one}, array({parse(text, item_type)}), {parse(text, T.ArrayType(item_type))})"
+    return _let("found", items, "if(forall(found, item -> item IS NOT NULL), found, NULL)")

@@ -174,7 +174,7 @@ class _DatasetLoader:
     def _load(self, files: DataFrame, batch: str) -> None:
         columns = self._columns(files)
         fields = T.StructType([T.StructField(_field_of(column), column.dataType) for column in columns])
-        records = parse_objects(F.col("text"), fields).cast(T.ArrayType(T.StructType(columns)))
+        records = parse_objects("text", fields).cast(T.ArrayType(T.StructType(columns)))
         parsed = files.withColumn("records", records).withColumn("text", F.expr("if(records IS NULL, text, NULL)"))
         with cached(parsed):
             rows = parsed.select("source_file", "landed_at", F.posexplode("records"))

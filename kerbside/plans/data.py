@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.deliveries import all_deliveries, conform, first_deliveries, unpack_backfill, unpack_messages
 from kerbside.plans.lake import BACKFILL_TABLE, STAGING_TABLE, TOPIC_TABLE, Lake
-from kerbside.schema import COMPLETED, DATASET_FIELDS, LOAD_FIELDS, MESSAGE_FIELDS, struct_of
+from kerbside.schema import COMPLETED, DATASET_FIELDS, LOAD_FIELDS, MESSAGE_FIELDS, MESSAGE_KEY, struct_of
 from kerbside.sources.parquet import read_parquet, stream_parquet
 
 MESSAGES = "ride_messages"
 
+_ROW_KEYS = {MESSAGES: MESSAGE_KEY, BACKFILL_TABLE: ("source_file", "file_row")}
 _KNOWN_FIELDS = {MESSAGES: MESSAGE_FIELDS, **{name: {**own, **LOAD_FIELDS} for name, own in DATASET_FIELDS.items()}}
 
 
@@ -32,11 +33,12 @@ class RideData:
     def table(self, name: str) -> DataFrame:
         """Read a snapshot of a table."""
         schema = struct_of(_KNOWN_FIELDS[name]) if name in _KNOWN_FIELDS else None
-        return read_parquet(self.spark, self.path(name), schema)
+        return read_parquet(self.spark, self.path(name), schema, _ROW_KEYS.get(name, ()))
 
     def stream(self, name: str) -> DataFrame:
         """Follow a table as a stream, with the columns that it really has."""
-        return stream_parquet(self.spark, self.path(name), struct_of(MESSAGE_FIELDS) if name == MESSAGES else None)
+        schema = struct_of(MESSAGE_FIELDS) if name == MESSAGES else None
+        return stream_parquet(self.spark, self.path(name), schema, _ROW_KEYS.get(name, ()))
 
     def deliveries(self, *columns: str) -> DataFrame:
         """Read all deliveries of both routes, with their `arrival`."""

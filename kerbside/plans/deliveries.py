@@ -41,7 +41,7 @@ def unpack_messages(messages: DataFrame, columns: Sequence[str] = RIDE_COLUMNS,
     Only the wanted fields are converted. They are flattened by a generator, which filters can't be
     pushed through, so each payload is parsed once whatever the query does next.
     """
-    ride = parse_object(F.col("message_value").cast("string"), struct_of(RIDE_FIELDS, columns))
+    ride = parse_object("message_value", struct_of(RIDE_FIELDS, columns))
     return messages.select(F.inline(F.array(ride)), F.expr(_TOPIC_ARRIVAL), *keep)
 
 

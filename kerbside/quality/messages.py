@@ -58,18 +58,18 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(value.isNull() | (F.length(value) == 0), "empty")
         .when(members.isNull(), "not_an_object")
-        .when(F.exists(members, _is_mistyped) & F.exists(last_members(members), _is_mistyped), "wrong_type")
+        .when(F.exists(members, _is_mistyped) & F.exists(last_members("members"), _is_mistyped), "wrong_type")
         .when(F.col("ride_id").isNull(), "no_ride_id")
         .when(F.col("booking_timestamp").isNull(), "bad_booking_time")
     )
-    judged = rides.withColumn("members", object_members(value.cast("string"))).withColumn("reason", reason)
+    judged = rides.withColumn("members", object_members("message_value")).withColumn("reason", reason)
     payload = F.when(F.col("reason").isNotNull(), decode_payload(value))
     return judged.withColumn("payload", payload).drop("members", "message_value")
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count payloads by field and JSON kind, which reveals added, missing and retyped fields."""
-    members = F.explode(F.array(object_members(F.col("message_value").cast("string"))))
+    members = F.explode(F.array(object_members("message_value")))
     payloads = open_data(spark, data_dir).table(MESSAGES).select(members.alias("members"), "enqueued_at")
     # Nearly all payloads have one of a few shapes, so shapes are counted before they are taken apart.
     shapes = payloads.groupBy("members").agg(
@@ -81,7 +81,7 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_except(F.lit(list(RIDE_COLUMNS)), F.col("members.name")),
         lambda name: F.struct(name.alias("name"), F.lit("missing").alias("kind")),
     )
-    fields = shapes.select("*", F.inline(F.concat(last_members(F.col("members")), missing)))
+    fields = shapes.select("*", F.inline(F.concat(last_members("members"), missing)))
     return fields.groupBy(
         F.col("name").alias("field_name"),
         F.expr("if(kind = 'integer', 'number', kind)").alias("json_kind"),

@@ -112,6 +112,7 @@ MESSAGE_FIELDS = {
     "enqueued_at": TIME,
     "timestamp_type": T.IntegerType(),
 }
+MESSAGE_KEY = ("partition_id", "message_offset")
 
 
 def struct_of(fields: Mapping[str, T.DataType], names: Iterable[str] | None = None) -> T.StructType:

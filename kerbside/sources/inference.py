@@ -37,11 +37,11 @@ def describe_fields(files: DataFrame) -> DataFrame:
 
     `files` has the columns `dataset`, `landed_at` and `text`. Unreadable files are left out.
     """
-    objects = files.select("dataset", "landed_at", F.explode(members_of_objects(F.col("text"))).alias("members"))
+    objects = files.select("dataset", "landed_at", F.explode(members_of_objects("text")).alias("members"))
     # Nearly all objects have one of a few shapes, so shapes are combined before they are taken apart.
     shapes = objects.groupBy("dataset", "members").agg(F.min("landed_at").alias("landed_at"))
     fields = (
-        shapes.select("dataset", "landed_at", F.inline_outer(last_members(F.col("members"))))
+        shapes.select("dataset", "landed_at", F.inline_outer(last_members("members")))
         .groupBy("dataset", F.col("name").alias("field_name"))
         .agg(F.expr(_DATA_TYPE).alias("data_type"), F.min("landed_at").alias("first_seen_at"))
     )

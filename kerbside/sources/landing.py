@@ -32,22 +32,23 @@ class LandingFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._tasks = spark.sparkContext.defaultParallelism
         # Left alone, Spark starts a task for every single path when it lists many.
-        self._spark = session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self._tasks})
+        self._lister = session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self._tasks})
         self._root = Folder(spark, path).qualified()
 
     def stream(self, dataset: str) -> DataFrame:
         """Read each path of a dataset once, however often it is overwritten, except those passed over."""
-        reader = file_stream(self._spark, _BINARY_FILE).format("binaryFile")
+        reader = file_stream(self._lister, _BINARY_FILE).format("binaryFile")
         return self._as_files(reader.option("pathGlobFilter", glob_of([f"{dataset}.json"])).load(self._root))
 
     def read(self, datasets: Sequence[str]) -> DataFrame:
         """Read all files of some datasets as they are now."""
         pattern = glob_of(f"{dataset}.json" for dataset in datasets)
-        found = self._spark.read.load(self._root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+        found = self._lister.read.load(self._root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
         visible = self._as_files(found).where(~F.col("source_file").rlike(_HIDDEN))
-        return visible.unionByName(self.open(self.passed_over(datasets)))
+        return self.open(self.passed_over(datasets)).unionByName(visible)
 
     def listing(self) -> DataFrame:
         """List every file: `file_path` within the folder, `size_bytes` and `modified_at`."""

@@ -1,24 +1,42 @@
 """Parquet tables, each a single file or a folder, as snapshots and as streams."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+_MOST_FOOTERS_TO_READ = 16
+_LEAST_ROWS_PER_TASK = 20_000
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a snapshot. Giving the schema saves the job that would infer it."""
-    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
+def read_parquet(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Read a snapshot.
 
-def stream_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read each file of a table once."""
+    Args:
+        spark: The session.
+        path: The table's file or folder.
+        schema: Its columns, which saves the job that would infer them.
+        spread_by: Columns that tell its rows apart. If the table has too few row groups to keep
+            the cores busy, its rows are dealt out by these.
+    """
+    snapshot = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    return _spread(snapshot, snapshot, spread_by)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Read each file of a table once. The arguments are those of `read_parquet`."""
+    snapshot = read_parquet(spark, path, schema)
     # A stream refuses the path of a single file, but accepts a pattern that matches just that path.
-    parent, separator, name = str(path).rstrip("/").rpartition("/")
+    parent, separator, name = path.rstrip("/").rpartition("/")
     pattern = escape_glob(parent) + separator + glob_of([name])
-    return file_stream(spark, schema or spark.read.parquet(path).schema).parquet(pattern)
+    return _spread(file_stream(spark, snapshot.schema).parquet(pattern), snapshot, spread_by)
 
 
 def file_stream(spark: SparkSession, schema: T.StructType | str, files_per_batch: int | None = None) -> DataStreamReader:
@@ -39,3 +57,24 @@ def glob_of(names: Iterable[str]) -> str:
 def escape_glob(text: str) -> str:
     """Make every character of a text stand for itself in a file pattern."""
     return re.sub(r"[\\*?\[\]{},^]", r"\\\g<0>", text)
+
+
+def _spread(rows: DataFrame, snapshot: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Keep the one task that reads a big row group from also doing all the parsing that follows.
+
+    A table of any real size has far more row groups than there are cores, and isn't shuffled.
+    """
+    spark = snapshot.sparkSession
+    files = snapshot._jdf.inputFiles() if by else []
+    if not 0 < len(files) <= _MOST_FOOTERS_TO_READ:
+        return rows
+    row_groups, row_count = map(sum, zip(*(_footer_counts(spark, files[at]) for at in range(len(files)))))
+    tasks = min(spark.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_PER_TASK)
+    return rows.repartition(tasks, *by) if tasks >= 2 * row_groups > 0 else rows
+
+
+def _footer_counts(spark: SparkSession, uri: str) -> tuple[int, int]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader.open(spark._jsc.hadoopConfiguration(), path)) as file:
+        return file.getRowGroups().size(), file.getRecordCount()
