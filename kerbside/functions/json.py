@@ -78,7 +78,9 @@ def last_members(column: str) -> Column:
 
 
 def _text(column: str) -> str:
-    return f"string(`{column}`)"
+    """Leave bad bytes to the parser, except the encoded surrogates that it counts unlike `decode_payload`."""
+    text = f"string(`{column}`)"
+    return f"if(contains(binary(`{column}`), X'ED'), make_valid_utf8({text}), {text})"
 
 
 def _literal(text: str) -> str:

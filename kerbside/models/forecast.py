@@ -1,6 +1,7 @@
 """The forecast of daily bookings."""
 
 from datetime import date, timedelta
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,43 +30,49 @@ def forecast_city_demand(spark: SparkSession, data_dir: str, start: date = FOREC
     """
     rides = open_data(spark, data_dir).rides("pickup_city_id", "booking_timestamp").dropna()
     daily = rides.groupBy("pickup_city_id", utc_date("booking_timestamp").alias("day")).agg(F.count("*").alias("rides"))
-    day, count, end = F.col("day"), F.col("rides"), start + timedelta(days)
-    weight = F.when(day < start, F.pow(0.5, F.datediff(F.lit(start), day) / HALF_LIFE_DAYS))
-    by_weekday = [F.coalesce(F.sum(F.when(F.weekday(day) == at, weight * count)), F.lit(0.0)) + 1 for at in range(7)]
-    daily, overall = materialize_measuring(daily.where(day < end), rhythm=F.array(*by_weekday))
-    rhythm = F.get(F.lit(list(overall["rhythm"])), F.weekday(day))
+    day, count, weight, weekday = F.col("day"), F.col("rides"), F.col("weight"), F.weekday("day")
+    weekday_means = [
+        F.try_divide(F.sum(F.when(weekday == at, weight * count)), F.sum(F.when(weekday == at, weight)))
+        for at in range(7)
+    ]
+    calendar = _weighted_calendar(daily, start, start + timedelta(days))
+    calendar, overall = materialize_measuring(calendar, rhythm=F.array(*weekday_means))
+    rhythm = F.get(F.lit(_fill_unseen(overall["rhythm"])), weekday)
 
     def over_city(value: Column, *also_by: Column) -> Column:
         return F.coalesce(F.sum(value).over(Window.partitionBy("pickup_city_id", *also_by)), F.lit(0))
 
-    active = F.when(~F.col("paused"), weight)
-    expected = rhythm * F.coalesce(F.try_divide(over_city(active * count), over_city(active * rhythm)), F.lit(0))
-    own_rides, own_weeks = over_city(active * count, F.weekday(day)), over_city(active, F.weekday(day))
+    expected = rhythm * F.coalesce(F.try_divide(over_city(weight * count), over_city(weight * rhythm)), F.lit(0))
+    own_rides, own_weeks = over_city(weight * count, weekday), over_city(weight, weekday)
     last_week = F.when((day >= start - timedelta(7)) & (day < start), count)
-    return (
-        _calendar(daily, start, end)
-        .select(
-            "pickup_city_id",
-            day.alias("forecast_date"),
-            ((own_rides + SHARED_RHYTHM_WEEKS * expected) / (own_weeks + SHARED_RHYTHM_WEEKS)).alias("forecast_rides"),
-            count.alias("actual_rides"),
-            over_city(last_week, F.weekday(day)).alias("baseline_rides"),
-        )
-        .where(F.col("forecast_date") >= start)
-    )
+    return calendar.select(
+        "pickup_city_id",
+        day.alias("forecast_date"),
+        ((own_rides + SHARED_RHYTHM_WEEKS * expected) / (own_weeks + SHARED_RHYTHM_WEEKS)).alias("forecast_rides"),
+        count.alias("actual_rides"),
+        over_city(last_week, weekday).alias("baseline_rides"),
+    ).where(F.col("forecast_date") >= start)
 
 
-def _calendar(daily: DataFrame, start: date, end: date) -> DataFrame:
-    """Give each city that has a history one row for every day from its first ride until before `end`."""
-    city = Window.partitionBy("pickup_city_id").orderBy("day")
-    spans = daily.withColumns({"first": F.min("day").over(city), "next": F.coalesce(F.lead("day").over(city), F.lit(end))})
+def _weighted_calendar(daily: DataFrame, start: date, end: date) -> DataFrame:
+    """Give each city with a history a row for every day from its first ride until before `end`.
+
+    Only days of the history have a `weight`, and not those inside a long pause.
+    """
+    city, day, each = Window.partitionBy("pickup_city_id").orderBy("day"), F.col("day"), F.col("each")
+    spans = daily.where(day < end).withColumns(
+        {"first": F.min(day).over(city), "next": F.coalesce(F.lead(day).over(city), F.lit(end))}
+    )
+    paused = (each > day) & (F.col("next") < start) & (F.datediff("next", day) > LONGEST_PAUSE_DAYS)
+    weight = F.when((each < start) & ~paused, F.pow(0.5, F.datediff(F.lit(start), each) / HALF_LIFE_DAYS))
     return (
         spans.where(F.col("first") < start)
         .withColumn("each", F.expr("explode(sequence(day, next - 1))"))
-        .selectExpr(
-            "pickup_city_id",
-            "each AS day",
-            "if(each = day, rides, 0) AS rides",
-            f"each > day AND next < DATE '{start}' AND datediff(next, day) > {LONGEST_PAUSE_DAYS} AS paused",
-        )
+        .select("pickup_city_id", each.alias("day"), F.expr("if(each = day, rides, 0) AS rides"), weight.alias("weight"))
     )
+
+
+def _fill_unseen(means: list[float | None]) -> list[float]:
+    """Give the weekdays that a short history lacks the mean of the others."""
+    seen = [mean for mean in means if mean is not None] or [0.0]
+    return [fmean(seen) if mean is None else mean for mean in means]

@@ -1,13 +1,16 @@
 """Running streams: each call processes the input that is new since the last one and then returns."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.session import session_with
+from kerbside.storage.folder import Folder
 from kerbside.storage.tables import AppendTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -16,7 +19,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def append_stream(stream: DataFrame, table: AppendTable, progress: str) -> None:
     """Append a stream to a table exactly once. The table must have no other writer."""
     table.declare(T.StructType([T.StructField(field.name, field.dataType) for field in stream.schema]))
-    _drain(stream.writeStream.format("parquet").option("path", table.path), progress)
+    _drain(stream.sparkSession, stream.writeStream.format("parquet").option("path", table.path), progress)
 
 
 def for_each_batch(
@@ -24,8 +27,8 @@ def for_each_batch(
 ) -> None:
     """Hand each batch to a function, with a name that stays the same if the batch has to be repeated."""
     flow = progress.rpartition("/")[2]
-    writer = stream.writeStream.outputMode(output_mode)
-    _drain(writer.foreachBatch(lambda rows, number: handle(rows, f"{flow}-{number:08d}")), progress)
+    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{flow}-{number:08d}"))
+    _drain(stream.sparkSession, writer.outputMode(output_mode), progress)
 
 
 @contextmanager
@@ -49,10 +52,24 @@ def stateful_session(spark: SparkSession) -> SparkSession:
     )
 
 
-def _drain(writer: DataStreamWriter, progress: str) -> None:
+def _drain(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
+    _require_unread_files(spark, progress)
     query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
+
+
+def _require_unread_files(spark: SparkSession, progress: str) -> None:
+    """Fail if a file that an interrupted run was about to read has gone. Spark would resume without it."""
+    sources = Folder(spark, f"{progress}/sources").names()
+    committed = max(map(int, Folder(spark, f"{progress}/commits").names()), default=-1) if sources else -1
+    for log in (Folder(spark, f"{progress}/sources/{source}") for source in sources):
+        unfinished = (name for name in log.names() if int(name.partition(".")[0]) > committed)
+        for entry in (json.loads(line) for name in unfinished for line in log.read_text(name).splitlines()[1:]):
+            if "path" in entry and entry["batchId"] > committed:
+                folder, _, name = unquote(entry["path"]).rpartition("/")
+                if not Folder(spark, folder).has(name):
+                    raise FileNotFoundError(f"{folder}/{name} vanished before it was read.")
