@@ -16,17 +16,13 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 
 _MEMBERS = T.MapType(T.StringType(), T.StringType())
 
-# Describes a member whose value was read as text, after `_parse_marked` has marked the real strings.
-_DESCRIBE_MEMBER = """member -> struct(member.key AS name, CASE
-    WHEN startswith(member.value, ' ') THEN 'string'
-    WHEN member.value IS NULL THEN 'null'
-    WHEN startswith(member.value, '{') THEN 'object'
-    WHEN startswith(member.value, '[') THEN 'array'
-    WHEN contains(member.value, '.') THEN 'number'
-    WHEN member.value IN ('true', 'false') THEN 'boolean'
-    WHEN try_cast(member.value AS BIGINT) IS NOT NULL THEN 'integer'
-    ELSE 'number'
-END AS kind)"""
+# The kinds of JSON value that fit a field of each type.
+_FITTING_KINDS = {
+    T.StringType(): ("null", "string"),
+    T.LongType(): ("null", "integer"),
+    T.DoubleType(): ("null", "integer", "number"),
+    T.BooleanType(): ("null", "boolean"),
+}
 
 
 def decode_payload(payload: Column) -> Column:
@@ -54,19 +50,26 @@ def parse_objects(column: str, schema: T.StructType) -> Column:
     return F.expr(_one_or_many(_text(column), schema, lambda text, data_type: _parse_typed(text, data_type, schema)))
 
 
+def fits_schema(column: str, schema: T.StructType) -> Column:
+    """Tell whether no field of an object has a value of the wrong kind. Any other text gives null."""
+    as_text = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
+    fits = " AND ".join(f"{_kind(f'marked[{_literal(f.name)}]')} IN {_FITTING_KINDS[f.dataType]}" for f in schema)
+    return F.expr(_let("marked", _parse_marked(_text(column), as_text), f"if(marked IS NULL, NULL, {fits})"))
+
+
 def object_members(column: str) -> Column:
     """List the `name` and `kind` of each member of a text that is one JSON object, else give null.
 
     The kinds are string, integer (fits 64 bits), number, boolean, object, array and null. A repeated
     name is listed each time; `last_members` removes the ones that don't count.
     """
-    return F.expr(f"transform(map_entries({_parse_marked(_text(column), _MEMBERS)}), {_DESCRIBE_MEMBER})")
+    return F.expr(_describe(_parse_marked(_text(column), _MEMBERS)))
 
 
 def members_of_objects(column: str) -> Column:
     """Give `object_members` for each object of a text that `parse_objects` accepts."""
     objects = _one_or_many(_text(column), _MEMBERS, _parse_marked)
-    return F.expr(f"transform({objects}, members -> transform(map_entries(members), {_DESCRIBE_MEMBER}))")
+    return F.expr(f"transform({objects}, members -> {_describe('members')})")
 
 
 def last_members(column: str) -> Column:
@@ -128,6 +131,23 @@ def _parse_marked(text: str, data_type: T.DataType) -> str:
     return _parse_whole(rf"""regexp_replace({text}, ':\\s*"', '$0 ')""", data_type)
 
 
+def _kind(marked: str) -> str:
+    return f"""CASE
+        WHEN startswith({marked}, ' ') THEN 'string'
+        WHEN {marked} IS NULL THEN 'null'
+        WHEN startswith({marked}, '{{') THEN 'object'
+        WHEN startswith({marked}, '[') THEN 'array'
+        WHEN contains({marked}, '.') THEN 'number'
+        WHEN {marked} IN ('true', 'false') THEN 'boolean'
+        WHEN try_cast({marked} AS BIGINT) IS NOT NULL THEN 'integer'
+        ELSE 'number'
+    END"""
+
+
+def _describe(members: str) -> str:
+    return f"transform(map_entries({members}), member -> struct(member.key AS name, {_kind('member.value')} AS kind))"
+
+
 def _one_or_many(text: str, item_type: T.DataType, parse: Callable[[str, T.DataType], str]) -> str:
     is_one = rf"{text} RLIKE '\\A\\s*\\{{'"
     items = f"if({is_one}, array({parse(text, item_type)}), {parse(text, T.ArrayType(item_type))})"

@@ -49,7 +49,7 @@ def score_ride_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         inside_fences = inside_fences.where(F.col(axis).between(low - _FENCE * (high - low), high + _FENCE * (high - low)))
     cloud = _Cloud.fit(inside_fences)
     for _ in range(_REFITS):
-        cloud = _Cloud.fit(cloud.score(rides.dropna()).where(F.col("anomaly_score") < ORDINARY_SCORE))
+        cloud = _Cloud.fit(rides.where(cloud.is_within(ORDINARY_SCORE)))
 
     flagged = cloud.score(rides).withColumn("is_anomaly", F.col("anomaly_score") > ANOMALOUS_SCORE)
     return flagged.select("ride_id", "anomaly_score", "is_anomaly", "least_fitting", *MEASURES)
@@ -69,6 +69,12 @@ class _Cloud:
         mean, covariance = rides.selectExpr(f"array({', '.join(means)})", f"array({', '.join(covariances)})").first()
         return cls(np.array(mean), np.reshape(covariance, (len(_AXES), -1)) + _LEAST_VARIANCE * np.eye(len(_AXES)))
 
+    def is_within(self, score: float) -> str:
+        """State the condition that a ride has all measures and lies less than a score from the mean."""
+        whitening = np.linalg.inv(np.linalg.cholesky(self.covariance))
+        axes = (" + ".join(f"{row[i]}D * (x{i} - {self.mean[i]}D)" for i in _AXES) for row in whitening)
+        return " + ".join(f"pow({axis}, 2)" for axis in axes) + f" < {score**2}"
+
     def score(self, rides: DataFrame) -> DataFrame:
         """Judge each ride by the measures that it has."""
         present = " + ".join(f"if(x{i} IS NULL, 0, {1 << i})" for i in _AXES)
@@ -81,7 +87,7 @@ class _Cloud:
         )
         return (
             rides.withColumn("inverse", F.get(inverses, F.expr(present)))
-            .selectExpr("*", *(f"coalesce(x{i} - ({self.mean[i]:.17e}D), 0) AS off{i}" for i in _AXES))
+            .selectExpr("*", *(f"coalesce(x{i} - {self.mean[i]}D, 0) AS off{i}" for i in _AXES))
             .selectExpr("*", *(f"{pull} AS pull{i}" for i, pull in enumerate(pulls)))
             .selectExpr(*rides.columns, f"sqrt(abs({squared})) AS anomaly_score", f"greatest({misfits}).measure AS least_fitting")
         )

@@ -12,7 +12,7 @@ from kerbside.models.features import TRAIN_UNTIL, TYPICAL_MILES, clamp, clamp_li
 from kerbside.plans.data import open_data
 from kerbside.quality.rules import LEAD_MINUTES, in_valid_range
 from kerbside.schema import CANCELLED, COMPLETED
-from kerbside.storage.scratch import materialize_measuring
+from kerbside.storage.scratch import materialize, materialize_measuring
 
 # Rules of thumb for rides without a usable distance, and for when there is nothing to learn from.
 ROAD_MILES_PER_DIRECT_MILE = 1.3
@@ -48,7 +48,7 @@ def predict_trip_duration(spark: SparkSession, data_dir: str, train_until: datet
     )
     later = rides.where(F.col("booking_timestamp") >= train_until)
     if training["size"]:
-        examples = rides.where(is_training).withColumn("label", F.log("duration_minutes"))
+        examples = materialize(rides.where(is_training).select("features", F.log("duration_minutes").alias("label")))
         later = LinearRegression(solver="normal", regParam=1e-3).fit(examples).transform(later)
         minutes = F.exp("prediction")
     else:
@@ -82,7 +82,7 @@ def predict_cancellation(spark: SparkSession, data_dir: str, train_until: dateti
     )
     later, share = rides.where(~is_training), training["cancelled_share"]
     if share is not None and 0 < share < 1:
-        examples = rides.where(is_training).withColumn("label", label)
+        examples = materialize(rides.where(is_training).select("features", label.alias("label")))
         later = GeneralizedLinearRegression(family="binomial", regParam=3e-3, tol=1e-3).fit(examples).transform(later)
         probability = F.col("prediction")
     else:

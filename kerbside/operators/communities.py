@@ -8,24 +8,25 @@ smaller graph, and both steps repeat until modularity stops rising.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.graph import both_ways, compose_labels, relabel
+from kerbside.operators.graph import both_ways, compose_labels, number_nodes, relabel
 from kerbside.operators.windows import with_key_totals
 from kerbside.storage.scratch import materialize, materialize_measuring
 
 
-def find_communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
+def find_communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Give each `node` the `label` of its community. Edges have a `weight`; their direction is ignored.
 
     A step has to raise modularity by `tolerance` for another to follow. Modularity can't exceed 1,
     so the search ends.
     """
+    nodes, edges = number_nodes(edges)
     links, whole = materialize_measuring(_merge_parallel(both_ways(edges)), weight=F.sum("weight"))
     levels = []
     while True:
         labels, gain = _move_nodes(links, float(whole["weight"] or 1), tolerance)
         levels.append(labels)
         if gain < tolerance:
-            return compose_labels(levels)
+            return nodes.join(compose_labels(levels).toDF("number", "label"), "number").select("node", "label")
         links = materialize(_merge_parallel(relabel(relabel(links, "source", labels), "target", labels)))
 
 

@@ -16,6 +16,20 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", *others)
 
 
+def number_nodes(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give nodes numbers, which are far cheaper to join and shuffle in every iteration than their names.
+
+    Returns each `node` with its `number` and its `outgoing` and `incoming` sums of edge `weight`,
+    and the edges between the numbers, each with its source's `outgoing`.
+    """
+    edges = materialize(edges)
+    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)")
+    degrees = ends.groupBy("node").agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"))
+    nodes = materialize(degrees.sortWithinPartitions("node").withColumn("number", F.monotonically_increasing_id()))
+    edges = edges.join(nodes, F.expr("target = node")).selectExpr("source", "number AS target", "weight")
+    return nodes, edges.join(nodes, F.expr("source = node")).selectExpr("number source", "target", "weight", "outgoing")
+
+
 def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their `label`. Nodes without one stay as they are."""
     renamed = labels.selectExpr(f"node AS {column}", "label AS _label")
@@ -55,26 +69,22 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
     Scores start equal and add up to 1. A node without outgoing edges shares its score among all.
     """
-    edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)")
-    degrees = ends.groupBy("node").agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"))
-    nodes, size = materialize_measuring(degrees, nodes=F.count("*"))
-    count = max(size["nodes"], 1)
+    nodes, edges = number_nodes(edges)
+    count = max(nodes.count(), 1)
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = materialize(edges.join(nodes, F.expr("source = node")).select("node", "target", share))
+    links = materialize(edges.select(F.col("source").alias("number"), "target", share))
 
     # A score is what the node received along edges, plus an equal part of all that wasn't sent that way.
+    received, equal_part = nodes.selectExpr("number", "0D AS received").limit(0), 1 / count
+
     def scored(rows: DataFrame) -> DataFrame:
-        if received is None:
-            return rows.withColumn("score", F.lit(1 / count))
-        score = F.coalesce("received", F.lit(0.0)) + (1 - (sent["total"] or 0)) / count
-        return rows.join(received, "node", "left").withColumn("score", score).drop("received")
+        return rows.join(received, "number", "left").withColumn("score", F.expr("nvl(received, 0)") + equal_part)
 
-    received = sent = None
     for _ in range(iterations):
-        flows = scored(links).groupBy(F.col("target").alias("node")).agg(F.expr("sum(score * share) AS received"))
+        flows = scored(links).groupBy(F.col("target").alias("number")).agg(F.expr("sum(score * share) AS received"))
         received, sent = materialize_measuring(flows, total=F.sum("received"))
-    return scored(nodes)
+        equal_part = (1 - (sent["total"] or 0)) / count
+    return scored(nodes).select("node", "score", "outgoing", "incoming")
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:

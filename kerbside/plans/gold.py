@@ -21,7 +21,7 @@ from kerbside.schema import RIDE_COLUMNS
 from kerbside.session import run_together
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import Store
-from kerbside.streaming.merge import for_each_accepted, history_schema, upsert_stream
+from kerbside.streaming.merge import Flow, for_each_accepted, history_schema, upsert_stream
 
 
 @dataclass(frozen=True)
@@ -50,9 +50,9 @@ class StarTable:
         rows = wide.selectExpr(*self.inputs).dropna(subset=self.keys)
         return upsert(None, rows, self.keys, Precedence(first=self.first)).drop(*self.first)
 
-    def maintain(self, store: Store, wide: DataFrame) -> None:
+    def maintain(self, store: Store, wide: Flow) -> None:
         """Merge a stream of wide rows into the stored table."""
-        upsert_stream(wide.selectExpr(*self.inputs), store, self.name, self.keys, Precedence(first=self.first))
+        upsert_stream(wide.select(*self.inputs), store, self.name, self.keys, Precedence(first=self.first))
 
     def read(self, store: Store) -> DataFrame:
         """Read the stored table."""
@@ -70,9 +70,9 @@ class StarHistory(StarTable):
         versions = self._dated(wide.selectExpr(*self.inputs).distinct()).dropna(subset=self._version_key)
         return merge_history(None, versions, self.keys, self.first).drop(*self.first)
 
-    def maintain(self, store: Store, wide: DataFrame) -> None:
+    def maintain(self, store: Store, wide: Flow) -> None:
         """Store the distinct versions in a stream of wide rows, and merge the new ones into the history."""
-        stream = self._dated(wide.selectExpr(*self.inputs))
+        stream = self._dated(wide.rows.selectExpr(*self.inputs))
         seen = store.keyed(f"{self.name}_versions", self._version_key)
         seen.declare(stream.schema)
         history = store.keyed(self.name, self._version_key)
@@ -85,7 +85,7 @@ class StarHistory(StarTable):
             if not new_versions.isEmpty():
                 history.apply(history_changes(history.before(batch), new_versions, self.keys, self.first), batch)
 
-        for_each_accepted(stream, store, self.name, self._version_key, merge)
+        for_each_accepted(replace(wide, rows=stream), store, self.name, self._version_key, merge)
 
     def read(self, store: Store) -> DataFrame:
         """Read the stored history."""
@@ -183,7 +183,7 @@ _REPORTED = {
 
 def build_gold(store: Store, silver: Store) -> None:
     """Merge the new rows of the wide table into all seven tables."""
-    wide = silver.appended(WIDE_TABLE).stream()
+    wide = Flow(silver.appended(WIDE_TABLE).stream())
     run_together(store.spark, (partial(table.maintain, store, wide) for table in STAR_TABLES))
 
 
@@ -282,7 +282,7 @@ def _reported_attributes(table: StarTable) -> tuple[str, ...]:
 
 
 def _maintained(table: StarTable, data: RideData, store: Store) -> DataFrame:
-    table.maintain(store, _wide_rows(table, data.delivery_stream, data.table))
+    table.maintain(store, Flow(_wide_rows(table, data.delivery_stream, data.table), cache=True))
     return table.read(store)
 
 

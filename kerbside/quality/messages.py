@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.json import decode_payload, last_members, object_members
+from kerbside.functions.json import decode_payload, fits_schema, last_members, object_members
 from kerbside.functions.money import sum_or_zero
 from kerbside.functions.times import MICROS_PER_SECOND, micros, micros_between, utc_date
 from kerbside.operators.windows import scan_in_order
 from kerbside.plans.data import MESSAGES, open_data
 from kerbside.plans.deliveries import conform, unpack_messages
 from kerbside.plans.silver import EXPECTED_DELAY_MINUTES
-from kerbside.schema import REAL, RIDE_COLUMNS, RIDE_FIELDS, TEXT, WHOLE
+from kerbside.schema import RIDE_COLUMNS, RIDE_FIELDS, struct_of
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import Store
 from kerbside.streaming.run import cached, for_each_batch
@@ -20,9 +20,6 @@ from kerbside.streaming.run import cached, for_each_batch
 CLEAN_TABLE = "clean_rides"
 QUARANTINE_TABLE = "quarantined_messages"
 
-# The ride column types that can take each kind of JSON value.
-_FITTING_TYPES = {"string": [TEXT], "integer": [WHOLE, REAL], "number": [REAL], "boolean": [], "object": [], "array": []}
-
 # A partition is scanned in pieces of 2**16 offsets.
 _OFFSET_BITS = 16
 
@@ -53,18 +50,18 @@ def quarantine_ride_messages(spark: SparkSession, data_dir: str, store_dir: str
 
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Read messages as deliveries. Bad ones also get the first `reason` that applies, and their `payload`."""
-    value, members = F.col("message_value"), F.col("members")
+    value, fits = F.col("message_value"), F.col("fits")
     rides = conform(unpack_messages(messages, keep=["message_value"]))
     reason = (
         F.when(value.isNull() | (F.length(value) == 0), "empty")
-        .when(members.isNull(), "not_an_object")
-        .when(F.exists(members, _is_mistyped) & F.exists(last_members("members"), _is_mistyped), "wrong_type")
+        .when(fits.isNull(), "not_an_object")
+        .when(~fits, "wrong_type")
         .when(F.col("ride_id").isNull(), "no_ride_id")
         .when(F.col("booking_timestamp").isNull(), "bad_booking_time")
     )
-    judged = rides.withColumn("members", object_members("message_value")).withColumn("reason", reason)
+    judged = rides.withColumn("fits", fits_schema("message_value", struct_of(RIDE_FIELDS))).withColumn("reason", reason)
     payload = F.when(F.col("reason").isNotNull(), decode_payload(value))
-    return judged.withColumn("payload", payload).drop("members", "message_value")
+    return judged.withColumn("payload", payload).drop("fits", "message_value")
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,11 +129,3 @@ def _look_back(messages: DataFrame, **greatest: Column) -> DataFrame:
     piece = F.shiftright("message_offset", _OFFSET_BITS)
     scans = {name: (F.max, value) for name, value in greatest.items()}
     return scan_in_order(messages, ["partition_id"], "message_offset", piece, before=scans)
-
-
-def _is_mistyped(member: Column) -> Column:
-    verdict = F.when(member["kind"] == "null", False)
-    for kind, fitting in _FITTING_TYPES.items():
-        refusing = [name for name, data_type in RIDE_FIELDS.items() if data_type not in fitting]
-        verdict = verdict.when(member["kind"] == kind, member["name"].isin(refusing))
-    return verdict

@@ -11,7 +11,7 @@ from kerbside.plans.deliveries import BACKFILL, TOPIC
 from kerbside.plans.gold import DRIVERS, PASSENGERS
 from kerbside.schema import RIDE_COLUMNS
 from kerbside.storage.tables import KeyedTable, Store
-from kerbside.streaming.merge import history_stream, upsert_stream
+from kerbside.streaming.merge import Flow, history_stream, upsert_stream
 
 
 def upsert_latest_rides(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -53,5 +53,5 @@ def driver_history(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def _backfill_then_topic(
     data: RideData, read: Sequence[str], stored: Sequence[str], merge: Callable[..., KeyedTable]
 ) -> DataFrame:
-    merge(data.backfill_stream(*read).selectExpr(*stored), flow=BACKFILL)
-    return merge(data.topic_stream(*read).selectExpr(*stored), flow=TOPIC).read().drop("arrival")
+    merge(Flow(data.backfill_stream(*read), BACKFILL).select(*stored))
+    return merge(Flow(data.topic_stream(*read), TOPIC, cache=True).select(*stored)).read().drop("arrival")

@@ -1,6 +1,8 @@
 """Merging streams of changes into stored current-state and history tables."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -10,35 +12,47 @@ from kerbside.storage.tables import KeyedTable, Store
 from kerbside.streaming.run import cached, for_each_batch
 
 
-def upsert_stream(
-    stream: DataFrame, store: Store, name: str, keys: Sequence[str], precedence: Precedence, flow: str = "changes"
-) -> KeyedTable:
-    """Keep the winning row of each key in a stored table. Rows without key or sequence are rejected.
+@dataclass(frozen=True)
+class Flow:
+    """A stream that feeds a table. Several flows may feed the same table, one after the other.
 
-    Several streams may feed one table, one after the other, if each has a `flow` name of its own.
+    Attributes:
+        rows: The stream.
+        name: The name under which the flow's progress is kept.
+        cache: Whether a batch is kept while it is used twice. That pays for rows parsed from JSON,
+            but not for rows that come straight from a Parquet table.
     """
+
+    rows: DataFrame
+    name: str = "changes"
+    cache: bool = False
+
+    def select(self, *expressions: str) -> "Flow":
+        """Give the same flow with other columns."""
+        return replace(self, rows=self.rows.selectExpr(*expressions))
+
+
+def upsert_stream(flow: Flow, store: Store, name: str, keys: Sequence[str], precedence: Precedence) -> KeyedTable:
+    """Keep the winning row of each key in a stored table. Rows without key or sequence are rejected."""
     table = store.keyed(name, keys)
-    table.declare(stream.schema)
+    table.declare(flow.rows.schema)
 
     def merge(rows: DataFrame, batch: str) -> None:
         table.apply(upsert_changes(table.before(batch), rows, keys, precedence), batch)
 
-    required = [*keys, precedence.newest] if precedence.newest else keys
-    for_each_accepted(stream, store, name, required, merge, flow)
+    for_each_accepted(flow, store, name, [*keys, precedence.newest] if precedence.newest else keys, merge)
     return table
 
 
-def history_stream(
-    stream: DataFrame, store: Store, name: str, keys: Sequence[str], first: Sequence[str], flow: str = "changes"
-) -> KeyedTable:
+def history_stream(flow: Flow, store: Store, name: str, keys: Sequence[str], first: Sequence[str]) -> KeyedTable:
     """Keep every version of each key in a stored table. Rows without key or `valid_from` are rejected."""
     table = store.keyed(name, [*keys, "valid_from"])
-    table.declare(history_schema(stream.schema))
+    table.declare(history_schema(flow.rows.schema))
 
     def merge(rows: DataFrame, batch: str) -> None:
         table.apply(history_changes(table.before(batch), rows, keys, first), batch)
 
-    for_each_accepted(stream, store, name, table.keys, merge, flow)
+    for_each_accepted(flow, store, name, table.keys, merge)
     return table
 
 
@@ -48,21 +62,16 @@ def history_schema(versions: T.StructType) -> T.StructType:
 
 
 def for_each_accepted(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    required: Sequence[str],
-    merge: Callable[[DataFrame, str], None],
-    flow: str = "changes",
+    flow: Flow, store: Store, name: str, required: Sequence[str], merge: Callable[[DataFrame, str], None]
 ) -> None:
-    """Merge the rows of each batch that have all required values, and store the others as rejects."""
+    """Merge the rows of each batch that have all required values, and store the others as a table's rejects."""
     rejects = store.rejects(name)
-    rejects.declare(stream.schema)
+    rejects.declare(flow.rows.schema)
 
     def handle(rows: DataFrame, batch: str) -> None:
-        with cached(rows):
+        with cached(rows) if flow.cache else nullcontext():
             accepted, rejected = split_rejects(rows, required)
             merge(accepted, batch)
             rejects.append(rejected, batch)
 
-    for_each_batch(stream, store.progress(f"{name}_{flow}"), handle)
+    for_each_batch(flow.rows, store.progress(f"{name}_{flow.name}"), handle)
