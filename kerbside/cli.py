@@ -4,6 +4,7 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 from importlib import import_module
 from pkgutil import walk_packages
 
@@ -106,7 +107,17 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a report, check, model or incremental table."""
-    return args.query(spark, args.data, **({"store_dir": args.store} if "store" in args else {}))
+    return args.query(spark, args.data, **{name: getattr(args, f"query_{name}") for name in _settings(args.query)})
+
+
+def _settings(query: Callable) -> dict[str, object]:
+    """Give the optional parameters of a query with their defaults."""
+    return {name: parameter.default for name, parameter in list(inspect.signature(query).parameters.items())[2:]}
+
+
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
 def _topic(args: argparse.Namespace) -> Topic:
@@ -155,10 +166,22 @@ def _parser() -> argparse.ArgumentParser:
     command(_show, root).add_argument("table", nargs="?")
     command(_publish, data, topic)
     command(_replay, data, topic)
-    queries = command(_query).add_subparsers(required=True, metavar="name")
+    _add_queries(command(_query), data)
+    return parser
+
+
+def _add_queries(parser: argparse.ArgumentParser, data: argparse.ArgumentParser) -> None:
+    readers = {int: int, float: float, date: date.fromisoformat, datetime: _utc_time}
+    queries = parser.add_subparsers(required=True, metavar="name")
     for name, query in find_queries().items():
         added = queries.add_parser(name, help=query.__doc__.splitlines()[0].replace("%", "%%"), parents=[data])
         added.set_defaults(query=query)
-        if "store_dir" in inspect.signature(query).parameters:
-            added.add_argument("--store", help="the folder to keep tables and progress in, so that later runs resume")
-    return parser
+        for setting, default in _settings(query).items():
+            added.add_argument(
+                f"--{setting.replace('_', '-')}",
+                dest=f"query_{setting}",
+                metavar=setting.upper(),
+                type=readers.get(type(default), str),
+                default=default,
+                help="where to keep tables and progress" if setting == "store_dir" else "by default %(default)s",
+            )

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import HOUR, time_slot
 from kerbside.operators.joins import join_on_keys
 from kerbside.operators.windows import scan_in_order
 from kerbside.operators.ranking import first_per_key
@@ -86,10 +85,11 @@ def history_changes(
     Stored versions that end before a key's earliest new one are left out before any shuffle.
     """
     version_key = [*keys, "valid_from"]
-    versions = materialize(first_per_key(versions, version_key, first))
+    versions = first_per_key(versions, version_key, first)
     if stored is None:
         return _close_versions(versions, keys).withColumn(CHANGE, F.lit(INSERT))
 
+    versions = materialize(versions)
     earliest = materialize(versions.groupBy(*keys).agg(F.min("valid_from").alias("_earliest")))
     reachable = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_earliest"))
     tail = join_on_keys(stored, earliest, keys, "left_semi", reachable)
@@ -103,7 +103,7 @@ def history_changes(
             CHANGE: F.when(F.count("_stored").over(rivals) > 0, UPDATE).otherwise(INSERT),
         }
     )
-    closed = _close_versions(materialize(pool.where("_place = 1").drop("_place")), keys)
+    closed = _close_versions(pool.where("_place = 1").drop("_place"), keys)
     return closed.where(~F.struct("valid_to").eqNullSafe(F.col("_stored"))).drop("_stored")
 
 
@@ -140,6 +140,29 @@ def merge_history(
     return apply_changes(stored, history_changes(stored, versions, keys, first), [*keys, "valid_from"])
 
 
+def condense_history(observations: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Turn observations, one per key and `valid_from`, into versions that begin where a tracked value changes.
+
+    Each version gets its `version_number`, its `valid_to` and its `observation_count`.
+    """
+    states = observations.select(*keys, "valid_from", F.struct(*tracked).alias("_state"))
+    count = (F.sum, F.lit(1))
+    previous = (F.max, F.struct("valid_from", "_state"))
+    starts = (
+        scan_in_order(states, keys, "valid_from", before={"_previous": previous}, after={"_later": count})
+        .where("_state IS DISTINCT FROM _previous._state")
+        .selectExpr(*keys, "valid_from", "_state", "coalesce(_later, 0) + 1 AS _remaining")
+    )
+    following = (F.min, F.struct("valid_from", "_remaining"))
+    return scan_in_order(starts, keys, "valid_from", before={"_earlier": count}, after={"_next": following}).selectExpr(
+        *keys,
+        "int(coalesce(_earlier, 0) + 1) AS version_number",
+        "_state.*",
+        "valid_from",
+        "_next.valid_from AS valid_to",
+        "_remaining - coalesce(_next._remaining, 0) AS observation_count",
+    )
+
+
 def _close_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    start = F.col("valid_from")
-    return scan_in_order(versions, keys, "valid_from", time_slot(start, HOUR), after={"valid_to": (F.min, start)})
+    return scan_in_order(versions, keys, "valid_from", after={"valid_to": (F.min, F.col("valid_from"))})

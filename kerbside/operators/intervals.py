@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import DAY, HOUR, micros, micros_between, slot_start, time_slot, utc_date
+from kerbside.functions.times import DAY, micros, micros_between, slot_start, time_slot, utc_date
 from kerbside.operators.windows import scan_in_order
-from kerbside.storage.scratch import materialize, materialize_measuring
+from kerbside.storage.scratch import materialize_measuring
 
 
 def merge_intervals(df: DataFrame, keys: Sequence[str], gap: timedelta, sums: Sequence[str]) -> DataFrame:
@@ -29,10 +29,9 @@ def merge_intervals(df: DataFrame, keys: Sequence[str], gap: timedelta, sums: Se
 def with_added_cover(df: DataFrame, keys: Sequence[str], output: str) -> DataFrame:
     """Add the microseconds of each interval that no earlier interval of its key covers.
 
-    Their sum is the time covered by at least one interval. A key's starts must be distinct.
+    Their sum is the time covered by at least one interval.
     """
-    reach = {"_reached": (F.max, F.col("end"))}
-    scanned = scan_in_order(materialize(df), keys, "start", time_slot("start", HOUR), before=reach)
+    scanned = scan_in_order(df, keys, "start", before={"_reached": (F.max, F.col("end"))})
     added = F.greatest(micros_between(F.greatest("start", "_reached"), "end"), F.lit(0))
     return scanned.withColumn(output, added).drop("_reached")
 
@@ -65,7 +64,7 @@ def overlapping_pairs(df: DataFrame, keys: Sequence[str], identity: str) -> Data
 def daily_peaks(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Find per key and UTC `date` the most intervals open at once (`peak`) and when first (`peak_at`)."""
 
-    def step(at, size):
+    def step(at: Column, size: int) -> Column:
         return F.struct(at.alias("at"), F.lit(size).alias("step"))
 
     # A step of 0 at each midnight inside an interval gives the count with which that day begins.
@@ -75,9 +74,9 @@ def daily_peaks(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         days, lambda day, at: F.when(at == 0, step(F.col("start"), 1)).otherwise(step(slot_start(day, DAY), 0))
     )
     steps = df.select(*keys, F.inline(F.array_append(openings, step(F.col("end"), -1))))
-    steps = materialize(steps.groupBy(*keys, "at").agg(F.sum("step").alias("step")))
+    steps = steps.groupBy(*keys, "at").agg(F.sum("step").alias("step"))
 
-    scanned = scan_in_order(steps, keys, "at", time_slot("at", HOUR), before={"_open": (F.sum, F.col("step"))})
+    scanned = scan_in_order(steps, keys, "at", before={"_open": (F.sum, F.col("step"))})
     levels = scanned.withColumn("_open", F.coalesce("_open", F.lit(0)) + F.col("step")).where("_open > 0")
     highest = F.min(F.struct((-F.col("_open")).alias("negated"), "at")).alias("_highest")
     peaks = levels.groupBy(*keys, utc_date("at").alias("date")).agg(highest)

@@ -5,10 +5,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbside.storage.scratch import materialize
+
 # `F.min`, `F.max` or `F.sum`, and the value to apply it to.
 Aggregate = tuple[Callable[[Column | str], Column], Column]
 
 KEY_PARTS = 256
+SEGMENT_ROWS = 4096
 
 
 def with_key_totals(df: DataFrame, keys: Sequence[str], spread_by: str, **totals: Aggregate) -> DataFrame:
@@ -20,7 +23,8 @@ def with_key_totals(df: DataFrame, keys: Sequence[str], spread_by: str, **totals
     part = [*keys, "_part"]
     rows = df.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(KEY_PARTS)))
     parts = rows.groupBy(*part).agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
-    whole = parts.withColumns({name: total(name).over(Window.partitionBy(*keys)) for name, (total, _) in totals.items()})
+    key = Window.partitionBy(*keys)
+    whole = parts.withColumns({name: total(name).over(key) for name, (total, _) in totals.items()})
     return rows.join(whole, part).drop("_part")
 
 
@@ -28,37 +32,41 @@ def scan_in_order(
     df: DataFrame,
     keys: Sequence[str],
     order: str,
-    segment: Column,
     before: Mapping[str, Aggregate] | None = None,
     after: Mapping[str, Aggregate] | None = None,
 ) -> DataFrame:
     """Add to each row aggregates over the rows of its key that come before or after it.
 
-    A plain window sorts a whole key in one task. Here each key is cut into segments, which are
-    sorted apart. A segment learns about the others from one extra row that carries their combined
-    totals, so only one row per segment ever meets in a key's task.
+    A plain window sorts a whole key in one task. Here the rows are sorted across the cluster and cut
+    into segments of at most `SEGMENT_ROWS`, whatever their keys and values. A segment learns about
+    the others from one extra row that carries their combined totals, so only one row per segment
+    ever meets in a key's task.
 
     Args:
-        df: The rows. They are read twice, so costly input should be materialized first.
+        df: The rows. Their last stage runs twice, since Spark samples it to choose the sort ranges.
         keys: The columns that separate the sequences; none for a single sequence.
-        order: The column that orders a key's rows. It must not repeat within a key.
-        segment: A value that never falls as `order` rises, such as the hour of a time.
+        order: The column that orders a key's rows. Rows that tie in it come in any order.
         before: New columns that aggregate over all earlier rows. They are null in a key's first row.
         after: The same over all later rows.
     """
+    ordered = df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
+    numbered = materialize(ordered.withColumn("_position", F.monotonically_increasing_id()))
+
     scans = [(name, *scan, F.asc) for name, scan in (before or {}).items()]
     scans += [(name, *scan, F.desc) for name, scan in (after or {}).items()]
-    rows = df.withColumns({"_segment": segment, "_own": F.lit(True), **{name: value for name, _, value, _ in scans}})
+    rows = numbered.selectExpr("*", f"_position DIV {SEGMENT_ROWS} AS _segment", "true AS _own")
+    rows = rows.withColumns({name: value for name, _, value, _ in scans})
 
     totals = rows.groupBy(*keys, "_segment").agg(*(total(name).alias(name) for name, total, _, _ in scans))
     carried = totals.withColumns(
         {name: total(name).over(_earlier_rows(keys, way("_segment"))) for name, total, _, way in scans}
     )
     seeded = rows.unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True)
+    segment = [*keys, "_segment"]
     scanned = seeded.withColumns(
-        {name: total(name).over(_earlier_rows([*keys, "_segment"], "_own", way(order))) for name, total, _, way in scans}
+        {name: total(name).over(_earlier_rows(segment, "_own", way("_position"))) for name, total, _, way in scans}
     )
-    return scanned.where("_own").drop("_segment", "_own")
+    return scanned.where("_own").drop("_position", "_segment", "_own")
 
 
 def _earlier_rows(keys: Sequence[str], *order: Column | str) -> WindowSpec:

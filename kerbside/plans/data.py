@@ -6,6 +6,7 @@ from kerbside.plans.deliveries import all_deliveries, conform, first_deliveries,
 from kerbside.plans.lake import BACKFILL_TABLE, STAGING_TABLE, TOPIC_TABLE, Lake
 from kerbside.schema import COMPLETED, DATASET_FIELDS, LOAD_FIELDS, MESSAGE_FIELDS, MESSAGE_KEY, struct_of
 from kerbside.sources.parquet import read_parquet, stream_parquet
+from kerbside.storage.tables import AppendTable
 
 MESSAGES = "ride_messages"
 
@@ -85,5 +86,5 @@ class _LakeData(RideData):
     def deliveries(self, *columns: str) -> DataFrame:
         return self._lake.silver.appended(STAGING_TABLE).read().selectExpr(*columns, "arrival")
 
-    def _bronze(self, name: str):
+    def _bronze(self, name: str) -> AppendTable:
         return self._lake.bronze.appended(TOPIC_TABLE if name == MESSAGES else name)

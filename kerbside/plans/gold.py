@@ -1,173 +1,37 @@
-"""The third stage: a star schema of five first-seen dimensions, a history of cities and the fact.
+"""The third stage: the wide table is merged into the star schema.
 
 Each table follows the wide table with a stream of its own, which reads only that table's columns.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import parse_time
-from kerbside.operators.changes import CHANGE, Precedence, history_changes, merge_history, upsert, upsert_changes
 from kerbside.operators.conform import union_all
 from kerbside.operators.joins import Entry
 from kerbside.plans.data import RideData, open_data
-from kerbside.plans.lake import WIDE_TABLE
+from kerbside.plans.lake import WIDE_TABLE, Lake
 from kerbside.plans.silver import RIDE_LOOKUPS, OpenLookup, build_silver, enrich
+from kerbside.plans.star import (
+    BOOKINGS,
+    DRIVERS,
+    FACT,
+    LOCATIONS,
+    PASSENGERS,
+    PAYMENTS,
+    STAR_TABLES,
+    VEHICLES,
+    StarHistory,
+    StarTable,
+)
 from kerbside.schema import RIDE_COLUMNS
 from kerbside.session import run_together
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import Store
-from kerbside.streaming.merge import Flow, for_each_accepted, history_schema, upsert_stream
-
-
-@dataclass(frozen=True)
-class StarTable:
-    """A gold table that keeps, per key, the first wide row.
-
-    Attributes:
-        name: The stored table.
-        keys: Its key. Rows with a null in it are rejected.
-        attributes: Its other columns.
-        first: The lineage columns of the wide table that decide which row is the first.
-    """
-
-    name: str
-    keys: tuple[str, ...]
-    attributes: tuple[str, ...]
-    first: tuple[str, ...] = ("arrival",)
-
-    @property
-    def inputs(self) -> tuple[str, ...]:
-        """The columns of the wide table that this table is made from."""
-        return (*self.keys, *self.attributes, *self.first)
-
-    def build(self, wide: DataFrame) -> DataFrame:
-        """Compute the table from a snapshot of wide rows."""
-        rows = wide.selectExpr(*self.inputs).dropna(subset=self.keys)
-        return upsert(None, rows, self.keys, Precedence(first=self.first)).drop(*self.first)
-
-    def maintain(self, store: Store, wide: Flow) -> None:
-        """Merge a stream of wide rows into the stored table."""
-        upsert_stream(wide.select(*self.inputs), store, self.name, self.keys, Precedence(first=self.first))
-
-    def read(self, store: Store) -> DataFrame:
-        """Read the stored table."""
-        return store.keyed(self.name, self.keys).read().drop(*self.first)
-
-
-@dataclass(frozen=True, kw_only=True)
-class StarHistory(StarTable):
-    """A gold table that keeps, per key, one version for each instant named by the time text `changed_at`."""
-
-    changed_at: str
-
-    def build(self, wide: DataFrame) -> DataFrame:
-        """Compute the history from a snapshot of wide rows."""
-        versions = self._dated(wide.selectExpr(*self.inputs).distinct()).dropna(subset=self._version_key)
-        return merge_history(None, versions, self.keys, self.first).drop(*self.first)
-
-    def maintain(self, store: Store, wide: Flow) -> None:
-        """Store the distinct versions in a stream of wide rows, and merge the new ones into the history."""
-        stream = self._dated(wide.rows.selectExpr(*self.inputs))
-        seen = store.keyed(f"{self.name}_versions", self._version_key)
-        seen.declare(stream.schema)
-        history = store.keyed(self.name, self._version_key)
-        history.declare(history_schema(stream.schema))
-
-        def merge(rows: DataFrame, batch: str) -> None:
-            precedence = Precedence(first=self.first)
-            seen.apply(upsert_changes(seen.before(batch), rows.distinct(), seen.keys, precedence), batch)
-            new_versions = seen.changes_of(batch).drop(CHANGE)
-            if not new_versions.isEmpty():
-                history.apply(history_changes(history.before(batch), new_versions, self.keys, self.first), batch)
-
-        for_each_accepted(replace(wide, rows=stream), store, self.name, self._version_key, merge)
-
-    def read(self, store: Store) -> DataFrame:
-        """Read the stored history."""
-        return store.keyed(self.name, self._version_key).read().drop(*self.first)
-
-    @property
-    def _version_key(self) -> list[str]:
-        return [*self.keys, "valid_from"]
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("valid_from", parse_time(F.col(self.changed_at)))
-
-
-PASSENGERS = StarTable("dim_passenger", ("passenger_id",), ("passenger_name", "passenger_email", "passenger_phone"))
-DRIVERS = StarTable("dim_driver", ("driver_id",), ("driver_name", "driver_rating", "driver_phone", "driver_license"))
-VEHICLES = StarTable(
-    "dim_vehicle",
-    ("vehicle_id",),
-    (
-        "vehicle_make_id",
-        "vehicle_type_id",
-        "vehicle_model",
-        "vehicle_color",
-        "license_plate",
-        "vehicle_make",
-        "vehicle_type",
-    ),
-    first=("arrival", "vehicle_make_load", "vehicle_type_load"),
-)
-PAYMENTS = StarTable(
-    "dim_payment",
-    ("payment_method_id",),
-    ("payment_method", "is_card", "requires_auth"),
-    first=("payment_method_load",),
-)
-BOOKINGS = StarTable(
-    "dim_booking",
-    ("ride_id",),
-    (
-        "confirmation_number",
-        "dropoff_location_id",
-        "ride_status_id",
-        "dropoff_city_id",
-        "cancellation_reason_id",
-        "dropoff_address",
-        "dropoff_latitude",
-        "dropoff_longitude",
-        "booking_timestamp",
-        "dropoff_timestamp",
-        "pickup_address",
-        "pickup_latitude",
-        "pickup_longitude",
-        "pickup_location_id",
-    ),
-)
-LOCATIONS = StarHistory(
-    "dim_location",
-    ("pickup_city_id",),
-    ("pickup_city", "city_updated_at", "region", "state"),
-    first=("city_load",),
-    changed_at="city_updated_at",
-)
-FACT = StarTable(
-    "fact",
-    ("ride_id", "pickup_city_id", "payment_method_id", "driver_id", "passenger_id", "vehicle_id"),
-    (
-        "distance_miles",
-        "duration_minutes",
-        "base_fare",
-        "distance_fare",
-        "time_fare",
-        "surge_multiplier",
-        "total_fare",
-        "tip_amount",
-        "rating",
-        "base_rate",
-        "per_mile",
-        "per_minute",
-    ),
-    first=("arrival", "vehicle_type_load"),
-)
-STAR_TABLES = (PASSENGERS, DRIVERS, VEHICLES, PAYMENTS, BOOKINGS, LOCATIONS, FACT)
+from kerbside.streaming.merge import Flow
 
 # What the ride report takes from each table.
 _REPORTED = {
@@ -259,22 +123,30 @@ def fact_rides(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 
 def preview_fact(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """Show the first rows of the fact in key order."""
-    data = open_data(spark, data_dir)
-    return FACT.build(_wide_rows(FACT, data.deliveries, data.table)).orderBy(*FACT.keys).limit(rows)
+    lake, data = Lake.for_reading(spark, data_dir), RideData(spark, data_dir)
+    fact = FACT.read(lake.gold) if lake else FACT.build(_wide_rows(FACT, data.deliveries, data.table))
+    return fact.orderBy(*FACT.keys).limit(rows)
 
 
 def star_ride_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each fact row by its six dimensions."""
-    data = open_data(spark, data_dir)
-    narrowed = {table: replace(table, attributes=_reported_attributes(table)) for table in STAR_TABLES}
-    needed = {name for table in narrowed.values() for name in _ride_columns(table)}
+    lake = Lake.for_reading(spark, data_dir)
+    if lake:
+        return join_star({table: table.read(lake.gold) for table in STAR_TABLES})
+    return join_star(_build_reported_tables(RideData(spark, data_dir)))
+
+
+def _build_reported_tables(data: RideData) -> dict[StarTable, DataFrame]:
+    """Compute from source tables just the columns of the star schema that the report shows."""
+    narrowed = [replace(table, attributes=_reported_attributes(table)) for table in STAR_TABLES]
+    needed = {name for table in narrowed for name in _ride_columns(table)}
     deliveries = materialize(data.deliveries(*(name for name in RIDE_COLUMNS if name in needed)))
 
     def build(table: StarTable) -> DataFrame:
         wide = _wide_rows(table, lambda *columns: deliveries.selectExpr(*columns, "arrival"), data.table)
         return materialize(table.build(wide))
 
-    return join_star(dict(zip(narrowed, run_together(spark, (partial(build, table) for table in narrowed.values())))))
+    return dict(zip(STAR_TABLES, run_together(data.spark, (partial(build, table) for table in narrowed))))
 
 
 def _reported_attributes(table: StarTable) -> tuple[str, ...]:

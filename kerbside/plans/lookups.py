@@ -1,9 +1,12 @@
 """Ways to read an append-only lookup, in which later files repeat ids, without multiplying rides."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import parse_time
+from kerbside.operators.ranking import Order
 from kerbside.schema import LOAD_ORDER
 
 
@@ -23,7 +26,7 @@ def as_loaded(lookup: DataFrame, key: str, *columns: str) -> DataFrame:
     return _versions(lookup.withColumn("valid_from", F.col("landed_at")), key, LOAD_ORDER, columns)
 
 
-def _versions(dated: DataFrame, key: str, winner_last, columns) -> DataFrame:
+def _versions(dated: DataFrame, key: str, winner_last: Order, columns: Sequence[str]) -> DataFrame:
     """End each row where the next begins. Of rows that begin together, all but the last come out empty."""
     in_order = Window.partitionBy(key).orderBy("valid_from", *winner_last)
     versions = dated.select(key, *columns, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from kerbside.operators.conform import union_all
 from kerbside.plans.bronze import DATASETS, load_bronze
 from kerbside.plans.deliveries import all_deliveries
-from kerbside.plans.gold import STAR_TABLES, build_gold
+from kerbside.plans.gold import build_gold
 from kerbside.plans.lake import BACKFILL_TABLE, STAGING_TABLE, TOPIC_TABLE, WIDE_TABLE, Lake
 from kerbside.plans.silver import build_silver
+from kerbside.plans.star import STAR_TABLES
 from kerbside.sources.topic import Topic
 
 

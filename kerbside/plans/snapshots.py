@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import HOUR, parse_time, time_slot
+from kerbside.functions.times import parse_time
 from kerbside.operators.joins import Entry, wide_table
-from kerbside.operators.windows import scan_in_order
-from kerbside.operators.ranking import first_per_key
 from kerbside.plans.data import MESSAGES, open_data
 from kerbside.plans.deliveries import TOPIC, unpack_backfill, unpack_messages
-from kerbside.plans.gold import FACT
 from kerbside.plans.lake import BACKFILL_TABLE, STAGING_TABLE, TOPIC_TABLE
+from kerbside.plans.star import FACT
 from kerbside.schema import RIDE_COLUMNS
-from kerbside.storage.scratch import materialize
 
 # Rides in the dearer vehicle types, unless they are known to have been paid without a card.
 WIDE_RIDES = (
@@ -90,36 +87,3 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         f"count({keys}) AS {FACT.name}",
     )
     return totals.unpivot([], None, "table_name", "row_count").withColumn("checked_at", F.current_timestamp())
-
-
-def vehicle_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense each vehicle's ride records into versions, which begin where its plate, colour or type changes."""
-    tracked = ("license_plate", "vehicle_color", "vehicle_type_id")
-    sighting = ["vehicle_id", "booking_timestamp"]
-    deliveries = open_data(spark, data_dir).deliveries(*sighting, *tracked).dropna(subset=sighting)
-    observations = first_per_key(deliveries, sighting, ["arrival"]).select(
-        "vehicle_id", F.col("booking_timestamp").alias("valid_from"), F.struct(*tracked).alias("state")
-    )
-
-    def along_time(rows: DataFrame, **scans) -> DataFrame:
-        return scan_in_order(materialize(rows), ["vehicle_id"], "valid_from", time_slot("valid_from", HOUR), **scans)
-
-    compared = along_time(
-        observations,
-        before={"previous": (F.max, F.struct("valid_from", "state"))},
-        after={"later": (F.sum, F.lit(1))},
-    )
-    starts = compared.where("state IS DISTINCT FROM previous.state").selectExpr(
-        "vehicle_id", "valid_from", "state", "coalesce(later, 0) + 1 AS remaining"
-    )
-    versions = along_time(
-        starts, before={"earlier": (F.sum, F.lit(1))}, after={"next": (F.min, F.struct("valid_from", "remaining"))}
-    )
-    return versions.selectExpr(
-        "vehicle_id",
-        "int(coalesce(earlier, 0) + 1) AS version_number",
-        "state.*",
-        "valid_from",
-        "next.valid_from AS valid_to",
-        "remaining - coalesce(next.remaining, 0) AS observation_count",
-    )

@@ -7,7 +7,7 @@ from kerbside.functions.money import sum_or_zero
 from kerbside.operators.ranking import first_per_key
 from kerbside.plans.data import open_data
 from kerbside.plans.deliveries import BACKFILL, ROUTES, TOPIC
-from kerbside.plans.gold import DRIVERS, FACT, PASSENGERS, VEHICLES
+from kerbside.plans.star import DRIVERS, FACT, PASSENGERS, VEHICLES
 from kerbside.schema import RIDE_COLUMNS
 
 # The details of each dimension that may change after it has been stored.

@@ -20,9 +20,6 @@ from kerbside.streaming.run import cached, for_each_batch
 CLEAN_TABLE = "clean_rides"
 QUARANTINE_TABLE = "quarantined_messages"
 
-# A partition is scanned in pieces of 2**16 offsets.
-_OFFSET_BITS = 16
-
 
 def quarantine_ride_messages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store good messages as rides and bad ones with their reason and payload, and return the bad ones."""
@@ -40,7 +37,7 @@ def quarantine_ride_messages(spark: SparkSession, data_dir: str, store_dir: str
     def separate(rows: DataFrame, batch: str) -> None:
         with cached(rows):
             clean.append(good(rows), batch)
-            quarantine.append(bad(rows), batch)
+            quarantine.append(bad(rows).hint("rebalance"), batch)
 
     clean.declare(good(judged).schema)
     quarantine.declare(bad(judged).schema)
@@ -93,7 +90,8 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of offsets that are missing inside each partition, which may mean lost messages."""
     messages = open_data(spark, data_dir).table(MESSAGES).select("partition_id", "message_offset", "enqueued_at")
-    linked = _look_back(messages, previous=F.struct("message_offset", "enqueued_at"))
+    previous = (F.max, F.struct("message_offset", "enqueued_at"))
+    linked = scan_in_order(messages, ["partition_id"], "message_offset", before={"previous": previous})
     return linked.where("previous.message_offset + 1 < message_offset").selectExpr(
         "partition_id",
         "previous.message_offset + 1 AS first_missing",
@@ -109,10 +107,11 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = open_data(spark, data_dir).table(MESSAGES)
     envelope = ["partition_id", "message_offset", "enqueued_at"]
     bookings = conform(unpack_messages(messages, ["booking_timestamp", "total_fare"], envelope)).drop("arrival")
+    newest = {"newest_booking": (F.max, F.col("booking_timestamp"))}
     lateness = micros_between("booking_timestamp", "newest_booking")
     late = lateness > micros(timedelta(minutes=EXPECTED_DELAY_MINUTES))
     return (
-        _look_back(materialize(bookings), newest_booking=F.col("booking_timestamp"))
+        scan_in_order(materialize(bookings), ["partition_id"], "message_offset", before=newest)
         .groupBy("partition_id", utc_date("enqueued_at").alias("enqueued_date"))
         .agg(
             F.count("*").alias("message_count"),
@@ -122,10 +121,3 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             sum_or_zero(F.when(late, F.col("total_fare"))).alias("late_fare"),
         )
     )
-
-
-def _look_back(messages: DataFrame, **greatest: Column) -> DataFrame:
-    """Add the greatest of some values over all lower offsets of each message's partition."""
-    piece = F.shiftright("message_offset", _OFFSET_BITS)
-    scans = {name: (F.max, value) for name, value in greatest.items()}
-    return scan_in_order(messages, ["partition_id"], "message_offset", piece, before=scans)

@@ -10,7 +10,6 @@ from kerbside.operators.ranking import last_per_key
 from kerbside.plans.data import open_data
 from kerbside.plans.lookups import current_cities
 from kerbside.schema import CANCELLED, LOAD_ORDER
-from kerbside.storage.scratch import materialize
 
 PERCENTILES = (50, 90, 99)
 
@@ -83,8 +82,8 @@ def city_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickup_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report exact percentiles of the wait from booking to pickup, per city and week.
 
-    Equal waits are counted first, and positions come from a scan in pieces of one second, so no
-    task holds all waits of a big city.
+    Equal waits are counted first, and their positions come from a scan in segments, so no task
+    holds all waits of a big city.
     """
     group = ["pickup_city_id", "week_start"]
     rides = open_data(spark, data_dir).completed_rides("pickup_city_id", "booking_timestamp", "pickup_timestamp")
@@ -93,9 +92,9 @@ def pickup_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         week_start("booking_timestamp").alias("week_start"),
         seconds_between("booking_timestamp", parse_time(F.col("pickup_timestamp"))).alias("wait"),
     )
-    counts = materialize(waits.where("wait >= 0").groupBy(*group, "wait").count())
+    counts = waits.where("wait >= 0").groupBy(*group, "wait").count()
     others = (F.sum, F.col("count"))
-    placed = scan_in_order(counts, group, "wait", F.floor("wait"), before={"shorter": others}, after={"longer": others})
+    placed = scan_in_order(counts, group, "wait", before={"shorter": others}, after={"longer": others})
     placed = placed.withColumn("position", F.expr("coalesce(shorter, 0) + count"))
     reaches = "position * 100 >= (position + coalesce(longer, 0)) *"
     return placed.groupBy(*group).agg(

@@ -1,4 +1,4 @@
-"""How drivers earn and work, and how many cars are on the road."""
+"""How drivers earn and work, how many cars are on the road, and how the cars change."""
 
 from datetime import timedelta
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.money import sum_or_zero, to_money
 from kerbside.functions.times import MICROS_PER_SECOND, micros_between, parse_time, seconds_between, week_start
+from kerbside.operators.changes import condense_history
 from kerbside.operators.intervals import daily_peaks, merge_intervals, overlapping_pairs, with_added_cover
-from kerbside.operators.ranking import top_per_key
+from kerbside.operators.ranking import first_per_key, top_per_key
 from kerbside.plans.data import RideData, open_data
 from kerbside.quality.rules import in_valid_range
 from kerbside.schema import CANCELLED, COMPLETED
@@ -71,9 +72,8 @@ def top_drivers_per_city(spark: SparkSession, data_dir: str, places: int = 10) -
 
 def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild shifts from trips, with the share of each shift in which a passenger was on board."""
-    trips = _trips(open_data(spark, data_dir), "driver_id")
-    starts = trips.groupBy("driver_id", "start").agg(F.max("end").alias("end"), F.count("*").alias("trip_count"))
-    covered = with_added_cover(starts, ["driver_id"], "busy")
+    trips = _trips(open_data(spark, data_dir), "driver_id").withColumn("trip_count", F.lit(1))
+    covered = with_added_cover(trips, ["driver_id"], "busy")
     return merge_intervals(covered, ["driver_id"], SHIFT_BREAK, ["trip_count", "busy"]).select(
         "driver_id",
         F.col("start").alias("shift_start"),
@@ -102,6 +102,14 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.withColumnsRenamed({"date": "trip_date", "peak": "peak_trips"})
 
 
+def vehicle_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condense each vehicle's ride records into versions, which begin where its plate, colour or type changes."""
+    sighting, tracked = ["vehicle_id", "booking_timestamp"], ["license_plate", "vehicle_color", "vehicle_type_id"]
+    deliveries = open_data(spark, data_dir).deliveries(*sighting, *tracked).dropna(subset=sighting)
+    observations = first_per_key(deliveries, sighting, ["arrival"]).withColumnRenamed("booking_timestamp", "valid_from")
+    return condense_history(observations, ["vehicle_id"], tracked)
+
+
 def _trips(data: RideData, key: str, *columns: str) -> DataFrame:
     """Read the completed rides that have a key and last from a readable `start` to a later `end`."""
     rides = data.completed_rides(key, *columns, "pickup_timestamp", "dropoff_timestamp").where(f"{key} IS NOT NULL")

@@ -31,10 +31,8 @@ def passenger_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     last_day = time_slot("last_booked_at", DAY)
     passengers, overall = materialize_measuring(totals, last_day=F.max(last_day))
-
-    # Ranks come from the distinct amounts, scanned in bands 1% wide, so no task sorts all passengers.
-    band = F.signum("spend") * F.floor(F.log1p(F.abs("spend")) * 100)
-    amounts = scan_in_order(passengers.groupBy("spend").count(), [], "spend", band, after={"above": (F.sum, F.col("count"))})
+    amounts = passengers.groupBy("spend").count()
+    amounts = scan_in_order(amounts, [], "spend", after={"above": (F.sum, F.col("count"))})
     return passengers.join(amounts, "spend").select(
         "passenger_id",
         "ride_count",

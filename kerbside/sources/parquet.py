@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 _MOST_FOOTERS_TO_READ = 16
-_LEAST_ROWS_PER_TASK = 20_000
+_LEAST_ROWS_PER_TASK = 4_000
 
 
 def read_parquet(

@@ -74,7 +74,9 @@ class KafkaTopic:
 
     def stream(self, store: Store) -> DataFrame:
         """Subscribe from the earliest offsets, failing if the broker has dropped unread messages."""
-        return from_kafka_records(store.spark.readStream.format("kafka").options(**self.read_options()).load())
+        # With more tasks than partitions, the offsets of a hot partition are shared among several.
+        reader = store.spark.readStream.option("minPartitions", store.spark.sparkContext.defaultParallelism)
+        return from_kafka_records(reader.format("kafka").options(**self.read_options()).load())
 
     def send(self, messages: DataFrame) -> None:
         """Send messages from the executors. A retried task may deliver its messages twice."""

@@ -3,6 +3,7 @@
 import json
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
@@ -40,6 +41,10 @@ class Folder:
         found = self._files.globStatus(self._child(f"{prefix or '[^_.]'}*"))
         return sorted(found[at].getPath().getName() for at in range(len(found)))
 
+    def size_of(self, name: str) -> int:
+        """Count the bytes in an entry, at any depth."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def draft_name(self) -> str:
         """Invent a hidden name to write under until the work is complete."""
         return f"_draft-{uuid4().hex}"
@@ -67,7 +72,7 @@ class Folder:
         finally:
             stream.close()
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(self._location, name)
 
 

@@ -19,7 +19,10 @@ from kerbside.sources.parquet import file_stream
 from kerbside.storage.folder import Folder, SchemaHistory
 from kerbside.storage.scratch import scratch_dir
 
+# A keyed table is written out whole once it has this many batches and they have added this share
+# to its size. The cost of rewriting thus stays in proportion to the changes.
 BATCHES_PER_SNAPSHOT = 32
+GROWTH_PER_SNAPSHOT = 0.25
 
 _SNAPSHOT = "snapshot"
 
@@ -74,8 +77,8 @@ class AppendTable(Table):
 class KeyedTable(Table):
     """A table with one row per key, in which a batch writes only the rows that it changes.
 
-    Reading hides the rows that a later batch updated or deleted. Every `BATCHES_PER_SNAPSHOT`
-    batches the current rows are written out whole, and reading starts from there.
+    Reading hides the rows that a later batch updated or deleted. Now and then the current rows are
+    written out as a snapshot, and reading starts from there.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -91,7 +94,9 @@ class KeyedTable(Table):
         if self.has(batch):
             return
         self._write_next(changes, batch)
-        if len(self._live_folders()) > BATCHES_PER_SNAPSHOT:
+        base, *later = self._live_folders()
+        size = self._folder.size_of
+        if len(later) >= BATCHES_PER_SNAPSHOT and sum(map(size, later)) >= GROWTH_PER_SNAPSHOT * size(base):
             self.snapshot()
 
     def snapshot(self) -> None:

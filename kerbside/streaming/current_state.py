@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.operators.changes import Precedence
 from kerbside.plans.data import RideData, open_data
 from kerbside.plans.deliveries import BACKFILL, TOPIC
-from kerbside.plans.gold import DRIVERS, PASSENGERS
+from kerbside.plans.star import DRIVERS, PASSENGERS
 from kerbside.schema import RIDE_COLUMNS
 from kerbside.storage.tables import KeyedTable, Store
 from kerbside.streaming.merge import Flow, history_stream, upsert_stream

@@ -72,6 +72,7 @@ def for_each_accepted(
         with cached(rows) if flow.cache else nullcontext():
             accepted, rejected = split_rejects(rows, required)
             merge(accepted, batch)
-            rejects.append(rejected, batch)
+            # Rejects are few and scattered, and would otherwise make a tiny file for every input task.
+            rejects.append(rejected.hint("rebalance"), batch)
 
     for_each_batch(flow.rows, store.progress(f"{name}_{flow.name}"), handle)

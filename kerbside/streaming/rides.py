@@ -5,20 +5,37 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.json import decode_payload
 from kerbside.functions.times import micros, micros_between, seconds_between, time_slot
 from kerbside.operators.joins import join_as_of
-from kerbside.plans.data import open_data
+from kerbside.operators.ranking import top_per_key
+from kerbside.plans.data import MESSAGES, open_data
 from kerbside.plans.lookups import as_loaded
-from kerbside.schema import CANCELLED
+from kerbside.schema import CANCELLED, MESSAGE_KEY
 from kerbside.storage.tables import Store
 from kerbside.streaming.restate import RideSummary, follow_first_deliveries
-from kerbside.streaming.run import append_stream, stateful_session
+from kerbside.streaming.run import append_stream, for_each_batch
+from kerbside.streaming.state import distinct_stream, stateful_session
 
 REBOOKING_WITHIN = timedelta(minutes=15)
 
 _ENVELOPE = ("arrival.partition_id", "arrival.position AS message_offset")
 
 
+def preview_ride_topic(spark: SparkSession, data_dir: str, rows: int = 3) -> DataFrame:
+    """Show the newest messages of each partition as text, to see that the topic is alive and what it carries."""
+    stream = open_data(spark, data_dir).stream(MESSAGES).select(*MESSAGE_KEY, "enqueued_at", "message_value")
+    store = Store.at(spark, None)
+    table = store.appended("preview")
+    table.declare(stream.schema)
+
+    def newest(messages: DataFrame) -> DataFrame:
+        return top_per_key(messages, ["partition_id"], [F.desc("message_offset")], rows).drop("place")
+
+    for_each_batch(stream, store.progress("preview"), lambda messages, batch: table.append(newest(messages), batch))
+    return newest(table.read()).withColumn("payload", decode_payload(F.col("message_value"))).drop("message_value")
+
+
 def stream_dedup_rides(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the first message of each ride, however much later its repeats come. Null is one id."""
     columns = ("booking_timestamp", "passenger_id", "total_fare")
@@ -37,8 +54,8 @@ def stream_driver_vehicle_pairs(spark: SparkSession, data_dir: str, store_dir: s
     """
     store = Store.at(spark, store_dir)
     table = store.appended("driver_vehicle_pairs")
-    pairs = open_data(stateful_session(spark), data_dir).topic_stream("driver_id", "vehicle_id").drop("arrival")
-    append_stream(pairs.dropna().dropDuplicates(), table, store.progress("driver_vehicle_pairs"))
+    pairs = open_data(stateful_session(spark), data_dir).topic_stream("driver_id", "vehicle_id").dropna()
+    append_stream(distinct_stream(pairs, spread_by="arrival"), table, store.progress("driver_vehicle_pairs"))
     return table.read()
 
 

@@ -9,12 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbside.session import session_with
 from kerbside.storage.folder import Folder
 from kerbside.storage.tables import AppendTable
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def append_stream(stream: DataFrame, table: AppendTable, progress: str) -> None:
     """Append a stream to a table exactly once. The table must have no other writer."""
@@ -41,17 +38,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def stateful_session(spark: SparkSession) -> SparkSession:
-    """Derive a session whose streams keep their state on disk, so that it may outgrow the heap."""
-    return session_with(
-        spark,
-        {
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        },
-    )
-
-
 def _drain(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
     _require_unread_files(spark, progress)
     query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.money import sum_or_zero
-from kerbside.functions.times import HOUR, micros, micros_between, slot_start, time_slot
+from kerbside.functions.times import micros, micros_between, slot_start, time_slot
 from kerbside.operators.changes import CHANGE, INSERT, UPDATE, replacement_changes
 from kerbside.operators.windows import scan_in_order
 from kerbside.plans.data import open_data
@@ -15,7 +15,8 @@ from kerbside.schema import COMPLETED, REAL, TEXT, TIME, WHOLE, struct_of
 from kerbside.storage.scratch import materialize_measuring
 from kerbside.storage.tables import Store
 from kerbside.streaming.restate import RideSummary, follow_first_deliveries
-from kerbside.streaming.run import for_each_batch, stateful_session
+from kerbside.streaming.run import for_each_batch
+from kerbside.streaming.state import distinct_stream, stateful_session
 
 WINDOW = timedelta(minutes=5)
 
@@ -39,10 +40,11 @@ def stream_city_demand(spark: SparkSession, data_dir: str, store_dir: str | None
     marks = messages.dropna(subset=["ride_id", "booking_timestamp"]).select(
         slot_start(time_slot("booking_timestamp", WINDOW), WINDOW).alias("window_start"),
         "pickup_city_id",
+        "arrival",
         F.expr("stack(2, true, ride_id, false, concat(arrival.partition_id, ':', arrival.position)) AS (is_ride, id)"),
     )
     counts = (
-        marks.dropDuplicates()
+        distinct_stream(marks, spread_by="arrival")
         .groupBy(*_WINDOW_KEY)
         .agg(F.expr("count_if(NOT is_ride) AS message_count"), F.expr("count_if(is_ride) AS ride_count"))
     )
@@ -132,8 +134,7 @@ class ClosingWindows:
                 "clock": F.when(booked.isNotNull(), F.unix_micros(F.least(booked, "arrival.arrived_at"))),
             }
         )
-        hour = time_slot("arrival.arrived_at", HOUR)
-        placed = scan_in_order(placed, [], "arrival", hour, before={"clock_then": (F.max, F.col("clock"))})
+        placed = scan_in_order(placed, [], "arrival", before={"clock_then": (F.max, F.col("clock"))})
         reason = F.when(booked.isNull(), "untimed").when(_has_closed(F.greatest("clock_then", clock_before)), "late")
         judged, seen = materialize_measuring(placed.withColumn("reason", reason), clock=F.max("clock"))
         self.diverted.append(judged.where("reason IS NOT NULL").select(*rides.columns, "reason"), batch)

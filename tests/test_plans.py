@@ -78,9 +78,10 @@ def test_a_report_parses_once_reads_few_columns_and_drops_repeats_before_the_shu
     assert plan.index("Exchange hashpartitioning(ride_id") < plan.index("row_number(), 1, Partial")
 
 
-def test_windows_spread_a_hot_key_over_many_tasks(as_if_large):
+def test_windows_spread_a_hot_key_over_many_tasks(as_if_large, monkeypatch):
+    monkeypatch.setattr("kerbside.operators.windows.SEGMENT_ROWS", 256)
     rows, total = with_hot_key(as_if_large), (F.sum, F.col("id"))
-    scanned = scan_in_order(rows, ["key"], "id", F.shiftright("id", 8), {"total": total})
+    scanned = scan_in_order(rows, ["key"], "id", {"total": total})
     for result in (scanned, with_key_totals(rows, ["key"], "id", total=total)):
         per_task = result.groupBy(F.spark_partition_id()).agg(F.count("total").alias("rows"))
         assert per_task.agg(F.max("rows")).first()[0] < 90_000 / 16

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbside.cli import main
-from kerbside.plans import gold
+from kerbside.plans import star
 from kerbside.plans.lake import WIDE_TABLE, Lake
 from kerbside.plans.refresh import compare_wide_tables, count_tables, refresh
 from kerbside.reports.revenue import revenue_rollup
@@ -42,9 +42,9 @@ def test_runs_add_only_what_is_new_and_a_full_refresh_starts_over(spark, feed, t
         (2, "weeks late", "new"),
         (2, "weeks late", "old"),
     ]
-    assert rows_of(gold.FACT.read(lake.gold).select("ride_id", "rating")) == [("both", 4), ("weeks late", None)]
-    assert rows_of(gold.PASSENGERS.read(lake.gold)) == [("p", "first", None, None)]
-    assert [row[-2:] for row in rows_of(gold.LOCATIONS.read(lake.gold))] == [(at(50), None), (at(-100), at(50))]
+    assert rows_of(star.FACT.read(lake.gold).select("ride_id", "rating")) == [("both", 4), ("weeks late", None)]
+    assert rows_of(star.PASSENGERS.read(lake.gold)) == [("p", "first", None, None)]
+    assert [row[-2:] for row in rows_of(star.LOCATIONS.read(lake.gold))] == [(at(50), None), (at(-100), at(50))]
     assert lake.gold.rejects("fact").read().count() == 1
     assert rows_of(revenue_rollup(spark, root))[0] == ("city", "NEW", None, 1, 2, 1, 20.0, 10.0)
 
@@ -55,7 +55,7 @@ def test_runs_add_only_what_is_new_and_a_full_refresh_starts_over(spark, feed, t
     rebuilt = refresh(spark, str(landing), topic, root, full_refresh=True)
     assert rows_of(compare_wide_tables(lake, rebuilt)) == [(1, 4, 6, 0, 0, 2, 3), (None, 1, 1, 1, 1, 0, 0)]
     feed.send(ride("afterwards"), enqueued=80)
-    assert gold.FACT.read(refresh(spark, str(landing), topic, root).gold).count() == 4
+    assert star.FACT.read(refresh(spark, str(landing), topic, root).gold).count() == 4
 
 
 def test_a_run_that_fails_between_two_writes_is_completed_by_the_next(spark, feed, tmp_path, monkeypatch):

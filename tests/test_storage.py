@@ -59,6 +59,7 @@ def test_later_batches_hide_earlier_rows(spark, store, monkeypatch, batches_per_
     assert rows_of(table.read()) == [(2, "f"), (3, None), (None, "d")]
     assert rows_of(table.before("x")) == [(1, "a"), (3, "e"), (None, "d")]
     assert table.before("z") is None
+    assert any("snapshot" in file for file in table.read().inputFiles()) == (batches_per_snapshot == 2)
 
 
 def test_folder_names_are_plain_and_distinct():

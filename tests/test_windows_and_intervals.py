@@ -13,6 +13,11 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.samples import at
 
 
+@pytest.fixture(autouse=True)
+def short_segments(monkeypatch):
+    monkeypatch.setattr("kerbside.operators.windows.SEGMENT_ROWS", 8)
+
+
 @pytest.fixture(scope="module")
 def spans():
     """Intervals in minutes, from one minute to several days long, many of which touch or start together."""
@@ -31,7 +36,7 @@ def intervals(spark, spans):
 def test_a_scan_in_segments_equals_a_plain_window(spark, keys):
     rows = spark.range(-200, 200).selectExpr("id", "nullif(id * id % 3, 0) AS key", "nullif(hash(id) % 5, 0) AS value")
     value = F.col("value")
-    scanned = scan_in_order(rows, keys, "id", F.floor(F.col("id") / 7), {"a": (F.sum, value)}, {"b": (F.min, value)})
+    scanned = scan_in_order(rows, keys, "id", {"a": (F.sum, value)}, {"b": (F.min, value)})
     over = f"OVER ({'PARTITION BY key' if keys else ''} ORDER BY id ROWS BETWEEN"
     plain = rows.selectExpr(
         "*", f"sum(value) {over} UNBOUNDED PRECEDING AND 1 PRECEDING)", f"min(value) {over} 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
@@ -52,9 +57,8 @@ def test_a_pause_of_exactly_the_gap_continues_a_run(spark):
 
 
 def test_added_cover_sums_to_the_time_covered(spark, spans):
-    distinct_starts = list({span[1:3]: span for span in spans}.values())
-    covered = with_added_cover(intervals(spark, distinct_starts), ["key"], "cover").agg(F.sum("cover")).first()[0]
-    minutes = {(key, minute) for _, key, start, end in distinct_starts for minute in range(start, end)}
+    covered = with_added_cover(intervals(spark, spans), ["key"], "cover").agg(F.sum("cover")).first()[0]
+    minutes = {(key, minute) for _, key, start, end in spans for minute in range(start, end)}
     assert covered == len(minutes) * 60_000_000
 
 
