@@ -140,7 +140,8 @@ def _parser() -> argparse.ArgumentParser:
 
     topic = argparse.ArgumentParser(add_help=False)
     location = topic.add_mutually_exclusive_group(required=True)
-    location.add_argument("--brokers", help=f"Kafka servers; to sign in, set {USERNAME_VARIABLE} and {PASSWORD_VARIABLE}")
+    sign_in = f"to sign in, set {USERNAME_VARIABLE} and {PASSWORD_VARIABLE}"
+    location.add_argument("--brokers", help=f"Kafka servers; {sign_in}")
     location.add_argument("--messages", help="Parquet files of messages, in place of a broker")
     topic.add_argument("--topic", default="rides", help="the topic's name")
     topic.add_argument("--max-messages-per-batch", type=int, default=DEFAULT_BATCH_MESSAGES, help="0 for no cap")
@@ -156,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(_refresh, root, landing, topic).add_argument("--full-refresh", action="store_true", help="rebuild all tables")
+    whole_job = command(_refresh, root, landing, topic)
+    whole_job.add_argument("--full-refresh", action="store_true", help="rebuild all tables from the sources")
     command(_bronze, root, landing, topic)
     command(_silver, root)
     command(_gold, root)

@@ -46,7 +46,8 @@ def score_ride_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     inside_fences = rides
     for axis, found in quartiles.items():
         low, high = found or (0, 0)
-        inside_fences = inside_fences.where(F.col(axis).between(low - _FENCE * (high - low), high + _FENCE * (high - low)))
+        margin = _FENCE * (high - low)
+        inside_fences = inside_fences.where(F.col(axis).between(low - margin, high + margin))
     cloud = _Cloud.fit(inside_fences)
     for _ in range(_REFITS):
         cloud = _Cloud.fit(rides.where(cloud.is_within(ORDINARY_SCORE)))
@@ -89,7 +90,8 @@ class _Cloud:
             rides.withColumn("inverse", F.get(inverses, F.expr(present)))
             .selectExpr("*", *(f"coalesce(x{i} - {self.mean[i]}D, 0) AS off{i}" for i in _AXES))
             .selectExpr("*", *(f"{pull} AS pull{i}" for i, pull in enumerate(pulls)))
-            .selectExpr(*rides.columns, f"sqrt(abs({squared})) AS anomaly_score", f"greatest({misfits}).measure AS least_fitting")
+            .withColumn("anomaly_score", F.expr(f"sqrt(abs({squared}))"))
+            .selectExpr(*rides.columns, "anomaly_score", f"greatest({misfits}).measure AS least_fitting")
         )
 
     def _inverses(self) -> list:

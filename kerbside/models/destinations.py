@@ -42,7 +42,9 @@ def recommend_destinations(
     local = homes.join(materialize(in_city), "pickup_city_id")
     local = local.selectExpr("passenger_id", "location_id", f"{CITY_WEIGHT}D / place AS score")
     overall = homes.select(
-        "passenger_id", F.explode(F.lit(favourites).cast("array<string>")).alias("location_id"), F.lit(0.0).alias("score")
+        "passenger_id",
+        F.explode(F.lit(favourites).cast("array<string>")).alias("location_id"),
+        F.lit(0.0).alias("score"),
     )
     candidates = own.unionByName(local).unionByName(overall)
     scores = candidates.groupBy("passenger_id", "location_id").agg(F.round(F.sum("score"), 3).alias("score"))

@@ -68,7 +68,8 @@ def _weighted_calendar(daily: DataFrame, start: date, end: date) -> DataFrame:
     return (
         spans.where(F.col("first") < start)
         .withColumn("each", F.expr("explode(sequence(day, next - 1))"))
-        .select("pickup_city_id", each.alias("day"), F.expr("if(each = day, rides, 0) AS rides"), weight.alias("weight"))
+        .withColumn("weight", weight)
+        .selectExpr("pickup_city_id", "each AS day", "if(each = day, rides, 0) AS rides", "weight")
     )
 
 

@@ -53,7 +53,8 @@ def predict_trip_duration(spark: SparkSession, data_dir: str, train_until: datet
         minutes = F.exp("prediction")
     else:
         minutes = F.col("miles") * MINUTES_PER_MILE
-    return later.select("ride_id", "duration_minutes", clamp_like(minutes, "duration_minutes").alias("predicted_minutes"))
+    predicted = clamp_like(minutes, "duration_minutes").alias("predicted_minutes")
+    return later.select("ride_id", "duration_minutes", predicted)
 
 
 def predict_cancellation(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:

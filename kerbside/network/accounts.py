@@ -32,5 +32,6 @@ def linked_passenger_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     accounts = details.select(account, account.alias("label")).distinct()
     members = materialize(relabel(accounts, "label", connected_components(links)))
-    groups = with_key_totals(members, ["label"], "passenger_id", group_id=(F.min, account), group_size=(F.sum, F.lit(1)))
+    totals = {"group_id": (F.min, account), "group_size": (F.sum, F.lit(1))}
+    groups = with_key_totals(members, ["label"], "passenger_id", **totals)
     return groups.drop("label")

@@ -47,7 +47,7 @@ def service_area_communities(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("weight").alias("trip_count"), F.expr("sum(if(area = other_area, weight, 0)) AS inside_count"))
     )
     named = with_key_totals(areas, ["label"], "node", area_id=(F.min, F.col("node")), area_size=(F.sum, F.lit(1)))
-    return named.join(places, "node").selectExpr("node AS location_id", "area_id", "area_size", "trip_count", "inside_count")
+    return named.join(places, "node").withColumnRenamed("node", "location_id").drop("label")
 
 
 def _trips(data: RideData, *columns: str) -> DataFrame:

@@ -116,7 +116,8 @@ def read_lookup_rows(store: Store) -> DataFrame:
     for name, fields in LOOKUP_FIELDS.items():
         key, label, *others = fields
         table = store.appended(name).read()
-        own = table.selectExpr(f"'{name}' AS table_name", "source_file", f"{key} AS lookup_id", f"{label} AS label", *others)
+        common = (f"'{name}' AS table_name", "source_file", f"{key} AS lookup_id", f"{label} AS label")
+        own = table.selectExpr(*common, *others)
         rows = own if rows is None else rows.unionByName(own, allowMissingColumns=True)
     return rows
 

@@ -9,7 +9,8 @@ WITH exact AS (
     UNION ALL
     SELECT ride_id, 'time_fare', time_fare, duration_minutes * 0.35 FROM exact
     UNION ALL
-    SELECT ride_id, 'subtotal', subtotal, round((base_fare + distance_fare + time_fare) * surge_multiplier, 2) FROM exact
+    SELECT ride_id, 'subtotal', subtotal, round((base_fare + distance_fare + time_fare) * surge_multiplier, 2)
+    FROM exact
     UNION ALL
     SELECT ride_id, 'total_fare', total_fare, round(subtotal + tip_amount, 2) FROM exact
 )

@@ -57,7 +57,8 @@ def stale_dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("arrival.arrived_at").alias("latest_arrived_at"),
         )
     )
-    names = F.create_map(*(F.lit(x) for table, details in CHANGING_DETAILS.items() for x in (table.name, list(details))))
+    tables, details = [table.name for table in CHANGING_DETAILS], list(map(list, CHANGING_DETAILS.values()))
+    names = F.map_from_arrays(F.lit(tables), F.lit(details))
     pairs = F.inline(F.arrays_zip("column_name", "stored_value", "latest_value"))
     return (
         ends.withColumn("column_name", names[F.col("table_name")])

@@ -15,7 +15,8 @@ SELECT
     ride_id,
     count(*) FILTER (route = 'backfill') AS backfill_count,
     count(*) FILTER (route = 'topic') AS topic_count,
-    CASE WHEN differing IS NULL THEN min(route) || '_only' WHEN differing = '' THEN 'same' ELSE 'different' END AS outcome,
+    CASE WHEN differing IS NULL THEN min(route) || '_only' WHEN differing = '' THEN 'same' ELSE 'different' END
+        AS outcome,
     differing AS differing_columns
 FROM deliveries
 LEFT JOIN differences USING (ride_id)

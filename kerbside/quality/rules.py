@@ -66,5 +66,6 @@ def audit_fares(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(name).alias("fare_column"), F.col(name).alias("stated_amount"), amount.alias("expected_amount"))
         for name, amount in expected.items()
     ]
-    checked = open_data(spark, data_dir).rides("ride_id", *inputs, *expected).select("ride_id", F.inline(F.array(checks)))
+    rides = open_data(spark, data_dir).rides("ride_id", *inputs, *expected)
+    checked = rides.select("ride_id", F.inline(F.array(checks)))
     return checked.where(differ_by_over_a_cent(F.col("stated_amount"), F.col("expected_amount")))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.money import sum_or_zero
 from kerbside.functions.times import parse_time, seconds_between, utc_date, utc_hour, week_start
-from kerbside.operators.windows import scan_in_order
 from kerbside.operators.ranking import last_per_key
+from kerbside.operators.windows import scan_in_order
 from kerbside.plans.data import open_data
 from kerbside.plans.lookups import current_cities
 from kerbside.schema import CANCELLED, LOAD_ORDER
@@ -42,7 +42,8 @@ def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_demand_and_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile demand, surge and cancellations by city, weekday and hour."""
-    rides = open_data(spark, data_dir).rides("pickup_city_id", "booking_timestamp", "surge_multiplier", "ride_status_id")
+    inputs = ("pickup_city_id", "booking_timestamp", "surge_multiplier", "ride_status_id")
+    rides = open_data(spark, data_dir).rides(*inputs)
     return (
         rides.where("booking_timestamp IS NOT NULL")
         .groupBy(
@@ -76,7 +77,8 @@ def city_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     names = current_cities(data.table("map_cities"), "city")
     for end in ends:
         flows = flows.join(names.toDF(end, end.removesuffix("_id")), end, "left")
-    return flows.select(*ends, "pickup_city", "dropoff_city", "ride_count", "mean_miles", "share_of_origin", "net_rides")
+    measures = ("ride_count", "mean_miles", "share_of_origin", "net_rides")
+    return flows.select(*ends, "pickup_city", "dropoff_city", *measures)
 
 
 def pickup_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

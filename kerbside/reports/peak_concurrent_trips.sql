@@ -2,7 +2,8 @@
 WITH instants AS (
     SELECT DISTINCT
         pickup_city_id,
-        greatest(picked_up_at, unnest(range(date_trunc('day', picked_up_at), dropped_off_at, INTERVAL 1 DAY))) AS instant
+        greatest(picked_up_at, unnest(range(date_trunc('day', picked_up_at), dropped_off_at, INTERVAL 1 DAY)))
+            AS instant
     FROM trips
 )
 SELECT pickup_city_id, instant::DATE AS trip_date, count(*) AS peak_trips, instant AS peak_at

@@ -1,10 +1,12 @@
 -- uses: rides
 WITH cells AS (
     SELECT
-        pickup_city_id, floor(pickup_latitude * 100)::INTEGER AS cell_y, floor(pickup_longitude * 100)::INTEGER AS cell_x,
+        pickup_city_id,
+        floor(pickup_latitude * 100)::INTEGER AS cell_y, floor(pickup_longitude * 100)::INTEGER AS cell_x,
         count(*) AS ride_count
     FROM rides
-    WHERE abs(pickup_latitude) <= 90 AND abs(pickup_longitude) <= 180 AND (pickup_latitude != 0 OR pickup_longitude != 0)
+    WHERE abs(pickup_latitude) <= 90 AND abs(pickup_longitude) <= 180
+        AND (pickup_latitude != 0 OR pickup_longitude != 0)
     GROUP BY ALL
 ), areas AS (
     SELECT pickup_city_id, a.cell_y, a.cell_x, a.ride_count, sum(b.ride_count)::BIGINT AS area_count

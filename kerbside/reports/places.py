@@ -26,7 +26,8 @@ def pickup_hotspots(spark: SparkSession, data_dir: str, places: int = 20) -> Dat
         .agg(F.expr("sum(if(cell_y = y AND cell_x = x, count, 0)) AS ride_count"), F.sum("count").alias("area_count"))
         .where("ride_count > 0")
     )
-    ranked = top_per_key(areas, ["pickup_city_id"], [F.desc("area_count"), F.desc("ride_count"), "cell_y", "cell_x"], places)
+    busiest = [F.desc("area_count"), F.desc("ride_count"), "cell_y", "cell_x"]
+    ranked = top_per_key(areas, ["pickup_city_id"], busiest, places)
     return ranked.select("pickup_city_id", "place", "cell_y", "cell_x", "ride_count", "area_count")
 
 

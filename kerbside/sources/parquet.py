@@ -39,7 +39,9 @@ def stream_parquet(
     return _spread(file_stream(spark, snapshot.schema).parquet(pattern), snapshot, spread_by)
 
 
-def file_stream(spark: SparkSession, schema: T.StructType | str, files_per_batch: int | None = None) -> DataStreamReader:
+def file_stream(
+    spark: SparkSession, schema: T.StructType | str, files_per_batch: int | None = None
+) -> DataStreamReader:
     """Prepare to follow a folder at any depth, failing if a file vanishes before it has been read."""
     # By default Spark forgets paths after a week. It would then skip files that land with an old time,
     # and load overwritten ones again.

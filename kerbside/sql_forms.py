@@ -1,6 +1,6 @@
 """DuckDB statements that say, independently of Spark, what each query returns.
 
-A query's statement is the `.sql` file of its name, beside its module. A first line such as
+A query's statement is the `.sql` file of its name, beside its module. A line such as
 `-- uses: rides, city_versions` names other files of this package, which become common table
 expressions. The statements expect the tables as views, and give times in UTC without a zone.
 """
@@ -24,8 +24,8 @@ def complete(statement: str, folder: Path = _PACKAGE) -> str:
     parts: dict[str, str] = {}
 
     def include_uses(text: str) -> None:
-        uses = re.match(r"-- uses: (.+)", text)
-        for name in uses[1].split(", ") if uses else ():
+        lines = re.findall(r"^-- uses: (.+)", text, re.MULTILINE)
+        for name in (name for line in lines for name in line.split(", ")):
             if name not in parts:
                 path, *_ = [*folder.glob(f"{name}.sql"), *_PACKAGE.rglob(f"{name}.sql")]
                 used = path.read_text(encoding="utf-8")

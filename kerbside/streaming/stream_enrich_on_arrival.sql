@@ -1,6 +1,7 @@
 -- uses: deliveries
 SELECT
-    partition_id, position AS message_offset, ride_id, city AS pickup_city, region, vehicle_type, per_mile, payment_method
+    partition_id, position AS message_offset, ride_id,
+    city AS pickup_city, region, vehicle_type, per_mile, payment_method
 FROM deliveries d
 LEFT JOIN LATERAL (
     SELECT city, region FROM map_cities l

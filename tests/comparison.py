@@ -54,5 +54,8 @@ def _in_order(rows) -> list[tuple]:
     def sort_key(row):
         return [(value is None, round(value, 5) if isinstance(value, float) else value) for value in row]
 
-    plain = (tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row) for row in rows)
+    def without_zone(value):
+        return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+
+    plain = (tuple(map(without_zone, row)) for row in rows)
     return sorted(plain, key=sort_key)

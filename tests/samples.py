@@ -27,7 +27,8 @@ def ride(ride_id: str | None, booked: float = 0, **values) -> dict:
     """Make a completed ride that was booked some minutes after `EPOCH`."""
     ids = {"passenger_id": "p", "driver_id": "d", "vehicle_id": "v", "pickup_location_id": "a"}
     keys = {"pickup_city_id": 1, "payment_method_id": 1, "ride_status_id": 1, "vehicle_type_id": 1}
-    return {"ride_id": ride_id, **ids, **keys, "booking_timestamp": at(booked).isoformat(), "total_fare": 10.0, **values}
+    booking = {"booking_timestamp": at(booked).isoformat(), "total_fare": 10.0}
+    return {"ride_id": ride_id, **ids, **keys, **booking, **values}
 
 
 class Feed:

@@ -67,11 +67,13 @@ def test_on_a_full_tie_the_stored_row_stays(spark):
     schema = "region STRING, id INT, version STRING, value STRING"
     stored = spark.createDataFrame([("n", 1, "b", "old"), ("n", 2, "b", "old"), ("s", 1, "b", "old")], schema)
     rows = spark.createDataFrame([("n", 1, "b", "tie"), ("n", 2, "a", "stale"), ("s", 1, "c", None)], schema)
-    assert rows_of(upsert_changes(stored, rows, ["region", "id"], Precedence("version"))) == [("s", 1, "c", None, "update")]
+    changes = upsert_changes(stored, rows, ["region", "id"], Precedence("version"))
+    assert rows_of(changes) == [("s", 1, "c", None, "update")]
 
 
 def test_a_late_version_rewrites_only_the_interval_that_it_splits(spark):
-    stored = merge_history(None, versions(spark, [(1, 0, "a", 0), (1, 1, "b", 1), (1, 9, "d", 2)]), ["key"], ["arrival"])
+    earlier = versions(spark, [(1, 0, "a", 0), (1, 1, "b", 1), (1, 9, "d", 2)])
+    stored = merge_history(None, earlier, ["key"], ["arrival"])
     changes = history_changes(stored, versions(spark, [(1, 5, "c", 3), (1, 9, "again", 4)]), ["key"], ["arrival"])
     assert rows_of(changes.select("value", "valid_from", "valid_to", "_change")) == [
         ("b", at(25), at(125), "update"),

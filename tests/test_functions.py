@@ -108,6 +108,7 @@ def test_addresses_and_contacts(spark):
 def test_great_circle_distance(spark):
     here, there = Point("a", "b"), Point("c", "d")
     ends = [(0.0, 0.0, 0.0, 180.0), (10.0, 179.5, 10.0, 179.5), (91.0, 1.0, None, 1.0)]
-    miles, valid = zip(*evaluate(spark, "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE", ends, here.miles_to(there), here.is_valid()))
+    schema = "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE"
+    miles, valid = zip(*evaluate(spark, schema, ends, here.miles_to(there), here.is_valid()))
     assert miles == pytest.approx((12436.937, 0, None))
     assert valid == (False, True, False)

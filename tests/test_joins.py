@@ -28,7 +28,13 @@ def entries(sales="", shops="", towns=""):
 def test_unmatched_keys_stay_and_repeated_keys_multiply(tables):
     wide = wide_table(entries(), tables.get)
     assert wide.columns == ["id", "shop", "town"]
-    assert rows_of(wide) == [(1, "new", "Alder"), (1, "old", "Alder"), (2, "far", None), (3, None, None), (4, None, None)]
+    assert rows_of(wide) == [
+        (1, "new", "Alder"),
+        (1, "old", "Alder"),
+        (2, "far", None),
+        (3, None, None),
+        (4, None, None),
+    ]
 
 
 def test_each_filter_is_one_whole_condition_applied_after_the_joins(tables):
@@ -45,7 +51,8 @@ def test_a_faulty_list_is_refused(tables):
 
 def test_a_version_holds_from_its_start_until_before_its_end(spark):
     rows = spark.createDataFrame([(1, 0), (1, 1), (1, 5), (1, None), (2, 5)], "key INT, time INT")
-    versions = spark.createDataFrame([(1, "a", 1, 5), (1, "b", 5, None)], "key INT, value STRING, valid_from INT, valid_to INT")
+    schema = "key INT, value STRING, valid_from INT, valid_to INT"
+    versions = spark.createDataFrame([(1, "a", 1, 5), (1, "b", 5, None)], schema)
     assert [row[2] for row in rows_of(join_as_of(rows, versions, "key", "time"))] == [None, "a", "b", None, None]
 
 

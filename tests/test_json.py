@@ -75,7 +75,8 @@ _KINDS = {type(None): "null", bool: "boolean", float: "number", str: "string", l
 @given(st.lists(st.lists(st.tuples(_NAMES, _VALUES), max_size=8), min_size=20, max_size=40))
 def test_fields_and_kinds_agree_with_pythons_parser(spark, objects):
     texts = ["{" + ", ".join(f"{json.dumps(k)} : {json.dumps(v)}" for k, v in members) + "}" for members in objects]
-    rows = spark.createDataFrame([(text,) for text in texts], "json STRING").withColumn("members", object_members("json"))
+    rows = spark.createDataFrame([(text,) for text in texts], "json STRING")
+    rows = rows.withColumn("members", object_members("json"))
     for text, parsed, members in rows.select("json", parse_object("json", SCHEMA), last_members("members")).collect():
         found = json.loads(text)
         kinds = {

@@ -28,7 +28,8 @@ def rides(data_dir):
 
 def test_durations_beat_the_median_by_half(spark, data_dir, rides):
     done = rides[rides.completed]
-    median = done[(done.booking_timestamp < "2025-03-10") & done.duration_minutes.between(5, 120)].duration_minutes.median()
+    training = done[(done.booking_timestamp < "2025-03-10") & done.duration_minutes.between(5, 120)]
+    median = training.duration_minutes.median()
     result = predict_trip_duration(spark, data_dir).toPandas()
     assert sorted(result.ride_id) == sorted(done[done.booking_timestamp >= "2025-03-10"].ride_id)
     assert result.predicted_minutes.between(5, 120).all()
@@ -41,7 +42,8 @@ def test_durations_beat_the_median_by_half(spark, data_dir, rides):
 def test_cancellation_scores_rank_well_and_are_calibrated(spark, data_dir):
     result = predict_cancellation(spark, data_dir).toPandas()
     cancelled, kept = result.cancelled.sum(), (~result.cancelled).sum()
-    area = (result.cancel_probability.rank()[result.cancelled].sum() - cancelled * (cancelled + 1) / 2) / cancelled / kept
+    rank_sum = result.cancel_probability.rank()[result.cancelled].sum()
+    area = (rank_sum - cancelled * (cancelled + 1) / 2) / cancelled / kept
     assert area >= 0.72
     assert result.cancel_probability.between(0, 1).all()
     assert result.cancel_probability.mean() == pytest.approx(result.cancelled.mean(), abs=0.05)
@@ -84,7 +86,8 @@ def test_the_forecast_ignores_later_rides_and_stray_old_ones(spark, feed):
 
 def test_zones_are_tight_and_count_their_nearest_rides(spark, data_dir, rides):
     points = rides.dropna(subset=["pickup_city_id"]).query(
-        "abs(pickup_latitude) <= 90 and abs(pickup_longitude) <= 180 and (pickup_latitude != 0 or pickup_longitude != 0)"
+        "abs(pickup_latitude) <= 90 and abs(pickup_longitude) <= 180"
+        " and (pickup_latitude != 0 or pickup_longitude != 0)"
     )
     zones = cluster_pickup_zones(spark, data_dir).toPandas().sort_values(["centre_latitude", "centre_longitude"])
     for city, own in points.groupby("pickup_city_id"):
@@ -99,7 +102,8 @@ def test_zones_of_a_single_point_and_of_points_all_over_the_globe(spark, feed):
     draw = random.Random(2)
     scattered = [(1, draw.uniform(-90, 90), draw.uniform(-180, 180)) for _ in range(6000)]
     points = [*scattered, (2, 1.0, 2.0), (2, 1.0, 2.0), (2, 0.0, 0.0), (3, 91.0, 0.0), (None, 1.0, 1.0)]
-    feed.send(*(ride(str(n), pickup_city_id=c, pickup_latitude=y, pickup_longitude=x) for n, (c, y, x) in enumerate(points)))
+    columns = ("pickup_city_id", "pickup_latitude", "pickup_longitude")
+    feed.send(*(ride(str(n), **dict(zip(columns, point))) for n, point in enumerate(points)))
     *spread, single = rows_of(cluster_pickup_zones(spark, feed.dir))
     assert (len(spread), sum(zone[4] for zone in spread), single) == (5, 6000, (2, 1, 1.0, 2.0, 2))
 
@@ -139,7 +143,8 @@ def test_suggestions_fill_up_from_what_training_has(spark, feed):
         ride("2", passenger_id="q", dropoff_location_id="x", pickup_city_id=None),
         ride("3", 2 * DAY, passenger_id="later", dropoff_location_id="z"),
     )
-    assert rows_of(recommend_destinations(spark, feed.dir)) == [("p", 1, "y"), ("p", 2, "x"), ("q", 1, "x"), ("q", 2, "y")]
+    suggested = rows_of(recommend_destinations(spark, feed.dir))
+    assert suggested == [("p", 1, "y"), ("p", 2, "x"), ("q", 1, "x"), ("q", 2, "y")]
 
 
 def test_rides_whose_measures_do_not_fit_together_score_highest(spark, feed):
@@ -170,7 +175,8 @@ def test_rides_whose_measures_do_not_fit_together_score_highest(spark, feed):
 def test_passenger_estimates_are_close_and_combine_across_runs(spark, feed, store):
     for day in range(3):
         passengers = [*map(str, range(day * 2000, day * 2000 + 4000)), None]
-        feed.send(*(ride(None, day * DAY, passenger_id=who) for who in passengers), ride("x", passenger_id="", pickup_city_id=2))
+        feed.send(*(ride(None, day * DAY, passenger_id=who) for who in passengers))
+        feed.send(ride("blank id", passenger_id="", pickup_city_id=2))
         result = approx_active_passengers(spark, feed.dir, store.root)
     rows = rows_of(result)
     assert [row[3] for row in rows] == [12_000, 4000, 4000, 4000, 4000, 8000, 3, 3, 3]

@@ -28,7 +28,8 @@ def add_trips(feed, trips):
 
 def random_trips(count=70):
     draw = random.Random(3)
-    return [(f"p{draw.randrange(18)}", f"p{draw.randrange(3, 24)}", draw.choice([4, 5, 10, 15, 121])) for _ in range(count)]
+    minutes = [4, 5, 10, 15, 121]
+    return [(f"p{draw.randrange(18)}", f"p{draw.randrange(3, 24)}", draw.choice(minutes)) for _ in range(count)]
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
@@ -54,7 +55,8 @@ def test_accounts_link_through_emails_and_phones(spark, feed):
         ("g", "É@mail.test", "7"),
         ("h", "é@mail.test", None),
     ]
-    feed.send(*(ride(None, passenger_id=who, passenger_email=email, passenger_phone=phone) for who, email, phone in contacts))
+    columns = ("passenger_id", "passenger_email", "passenger_phone")
+    feed.send(*(ride(None, **dict(zip(columns, contact))) for contact in contacts))
     expected = [*((who, "a", 4) for who in "abcd"), *((who, who, 1) for who in "efFgh")]
     assert_same_rows(rows_of(linked_passenger_accounts(spark, feed.dir)), expected)
 

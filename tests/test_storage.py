@@ -31,7 +31,8 @@ def test_an_interrupted_batch_is_invisible_and_a_repeated_one_is_skipped(spark,
     table = store.appended("rows")
     table.declare(SCHEMA)
     with pytest.raises(PySparkException, match="lost the disk"):
-        table.append(spark.range(8).selectExpr("id AS key", "if(id = 7, raise_error('lost the disk'), 'x') value"), "one")
+        failing = "if(id = 7, raise_error('lost the disk'), 'x') AS value"
+        table.append(spark.range(8).selectExpr("id AS key", failing), "one")
     assert table.read().count() == 0
     for _ in range(2):
         table.append(spark.range(8).selectExpr("id AS key", "'x' AS value"), "one")

@@ -25,7 +25,8 @@ def test_staging_fails_if_the_backfill_lacks_a_column(spark, feed):
 
 
 def test_ratings_are_cut_toward_zero(spark, feed):
-    feed.load("bulk_rides", *(ride(str(n), rating=rating) for n, rating in enumerate([4.9, -1.5, 2.0**63, -1e30, None])))
+    ratings = [4.9, -1.5, 2.0**63, -1e30, None]
+    feed.load("bulk_rides", *(ride(str(n), rating=rating) for n, rating in enumerate(ratings)))
     assert [row[-1] for row in rows_of(stage_rides(spark, feed.dir))] == [4, -1, None, None, None]
 
 
@@ -69,7 +70,8 @@ def test_an_update_rewrites_only_the_days_that_it_touches(spark, feed, store):
     feed.load("bulk_rides", *(ride(str(day), day * DAY) for day in range(5)))
     feed.send(ride("late", 2 * DAY), ride("0", 3 * DAY), enqueued=20 * DAY)
     assert [row[2] for row in rows_of(daily_city_revenue(spark, feed.dir, store.root))] == [1, 1, 2, 1, 1]
-    written = store.keyed(DAILY_CITY_REVENUE.name, DAILY_CITY_REVENUE.keys).changes_of("daily_city_revenue_updates-00000000")
+    table = store.keyed(DAILY_CITY_REVENUE.name, DAILY_CITY_REVENUE.keys)
+    written = table.changes_of("daily_city_revenue_updates-00000000")
     assert rows_of(written.select("booking_date")) == [(at(2 * DAY).date(),)]
 
 
@@ -80,7 +82,8 @@ def test_a_window_is_emitted_once_and_later_rides_are_diverted(spark, feed, stor
     feed.send(ride("d", 8), ride("late", 4), enqueued=9)
     emitted = rows_of(stream_closed_revenue_windows(spark, feed.dir, store.root))
     feed.send(ride("a", 1), ride("later", 0), ride("no time", booking_timestamp=None), enqueued=60)
-    assert rows_of(stream_closed_revenue_windows(spark, feed.dir, store.root)) == emitted == [(at(0), at(5), 1, 3, 2, 20.0)]
+    assert emitted == [(at(0), at(5), 1, 3, 2, 20.0)]
+    assert rows_of(stream_closed_revenue_windows(spark, feed.dir, store.root)) == emitted
     windows = ClosingWindows(store)
     diverted = windows.diverted.read().select("ride_id", "reason")
     assert rows_of(diverted) == [("late", "late"), ("later", "late"), ("no time", "untimed")]

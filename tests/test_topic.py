@@ -71,7 +71,9 @@ def test_the_backfill_survives_the_trip_through_json(spark, feed, data_dir):
     odd = {"pickup_address": '"\\\n\x00 😀', "duration_minutes": -(2**63), "rating": 0.1 + 0.2, "total_fare": 1e300}
     feed.load("bulk_rides", ride(None, **odd), {})
     rows = pq.read_table(feed.path("bulk_rides")).to_pylist()
-    expected = {(row["source_file"], row["file_row"], None): [(name, row[name]) for name in RIDE_COLUMNS] for row in rows}
+    expected = {
+        (row["source_file"], row["file_row"], None): [(name, row[name]) for name in RIDE_COLUMNS] for row in rows
+    }
     sent = replay_backfill_to_topic(spark, feed.dir).collect()
     assert len(sent) == len(rows)
     assert {row[:3]: list(json.loads(row.payload).items()) for row in sent} == expected
@@ -92,5 +94,7 @@ def test_kafka_settings():
 
 
 def test_kafka_records_get_the_message_columns(spark):
-    schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    schema = (
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    )
     assert from_kafka_records(spark.createDataFrame([], schema)).schema == struct_of(MESSAGE_FIELDS)

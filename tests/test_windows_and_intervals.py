@@ -39,7 +39,9 @@ def test_a_scan_in_segments_equals_a_plain_window(spark, keys):
     scanned = scan_in_order(rows, keys, "id", {"a": (F.sum, value)}, {"b": (F.min, value)})
     over = f"OVER ({'PARTITION BY key' if keys else ''} ORDER BY id ROWS BETWEEN"
     plain = rows.selectExpr(
-        "*", f"sum(value) {over} UNBOUNDED PRECEDING AND 1 PRECEDING)", f"min(value) {over} 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
+        "*",
+        f"sum(value) {over} UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        f"min(value) {over} 1 FOLLOWING AND UNBOUNDED FOLLOWING)",
     )
     assert rows_of(scanned) == rows_of(plain)
 
@@ -51,7 +53,8 @@ def test_salted_totals_equal_a_plain_window(spark):
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_run(spark):
-    rows = intervals(spark, [(1, "a", 0, 5), (1, "a", 35, 500), (1, "a", 100, 101), (1, "a", 520, 521), (1, "a", 552, 553)])
+    ends = [(0, 5), (35, 500), (100, 101), (520, 521), (552, 553)]
+    rows = intervals(spark, [(1, "a", start, end) for start, end in ends])
     merged = merge_intervals(rows, ["key"], timedelta(minutes=30), ["number"])
     assert rows_of(merged) == [("a", at(0), at(521), 4), ("a", at(552), at(553), 1)]
 
@@ -79,4 +82,5 @@ def test_daily_peaks_equal_a_count_of_every_minute(spark, spans):
             count, day = sum(start <= minute < end for start, end in own), (key, at(minute).date())
             if count > peaks.get(day, (0,))[0]:
                 peaks[day] = count, at(minute)
-    assert_same_rows(rows_of(daily_peaks(intervals(spark, spans), ["key"])), [(*day, *peak) for day, peak in peaks.items()])
+    found = daily_peaks(intervals(spark, spans), ["key"])
+    assert_same_rows(rows_of(found), [(*day, *peak) for day, peak in peaks.items()])
