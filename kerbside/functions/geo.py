@@ -28,7 +28,7 @@ class Point(NamedTuple):
         north = F.sin((there - here) / 2)
         east = F.sin((F.radians(other.longitude) - F.radians(self.longitude)) / 2)
         haversine = north * north + F.cos(here) * F.cos(there) * east * east
-        return 2 * EARTH_RADIUS_MILES * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
+        return 2 * EARTH_RADIUS_MILES * F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
 
 
 PICKUP = Point("pickup_latitude", "pickup_longitude")

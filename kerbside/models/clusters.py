@@ -1,5 +1,7 @@
 """Dispatch zones and passenger segments, learned by k-means."""
 
+import sys
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +35,9 @@ def segment_passengers(spark: SparkSession, data_dir: str, segments: int = 5) ->
             F.max(time_slot("booking_timestamp", DAY)).alias("last_day"),
         )
     )
-    traits = [F.log1p("spend"), F.log("ride_count"), F.col("last_day")]
+    # A sum of absurd fares may overflow to infinity, which would spoil every passenger's scale.
+    finite_spend = F.least("spend", F.lit(sys.float_info.max))
+    traits = [F.log1p(finite_spend), F.log("ride_count"), F.col("last_day")]
     passengers, overall = materialize_measuring(
         totals,
         last_day=F.max("last_day"),

@@ -55,21 +55,20 @@ def forecast_city_demand(spark: SparkSession, data_dir: str, start: date = FOREC
 
 
 def _weighted_calendar(daily: DataFrame, start: date, end: date) -> DataFrame:
-    """Give each city with a history a row for every day from its first ride until before `end`.
+    """Give each city with a history a row per day from its first ride until before `end`, skipping long pauses.
 
-    Only days of the history have a `weight`, and not those inside a long pause.
+    Only days of the history have a `weight`.
     """
-    city, day, each = Window.partitionBy("pickup_city_id").orderBy("day"), F.col("day"), F.col("each")
-    spans = daily.where(day < end).withColumns(
-        {"first": F.min(day).over(city), "next": F.coalesce(F.lead(day).over(city), F.lit(end))}
-    )
-    paused = (each > day) & (F.col("next") < start) & (F.datediff("next", day) > LONGEST_PAUSE_DAYS)
-    weight = F.when((each < start) & ~paused, F.pow(0.5, F.datediff(F.lit(start), each) / HALF_LIFE_DAYS))
+    city, day = Window.partitionBy("pickup_city_id").orderBy("day"), F.col("day")
+    following = F.coalesce(F.lead(day).over(city), F.lit(end))
+    pauses = (following < start) & (F.datediff(following, day) > LONGEST_PAUSE_DAYS)
     return (
-        spans.where(F.col("first") < start)
-        .withColumn("each", F.expr("explode(sequence(day, next - 1))"))
-        .withColumn("weight", weight)
-        .selectExpr("pickup_city_id", "each AS day", "if(each = day, rides, 0) AS rides", "weight")
+        daily.where(day < end)
+        .withColumns({"first": F.min(day).over(city), "until": F.when(pauses, day).otherwise(following - 1)})
+        .where(F.col("first") < start)
+        .withColumn("each", F.explode(F.sequence(day, "until")))
+        .selectExpr("pickup_city_id", "each AS day", "if(each = day, rides, 0) AS rides")
+        .withColumn("weight", F.when(day < start, F.pow(0.5, F.datediff(F.lit(start), day) / HALF_LIFE_DAYS)))
     )
 
 

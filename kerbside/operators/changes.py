@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import join_on_keys
+from kerbside.operators.joins import join_on_keys, thin_to_keys
 from kerbside.operators.ranking import first_per_key
 from kerbside.operators.windows import scan_in_order
 from kerbside.storage.scratch import materialize
@@ -61,14 +61,14 @@ def upsert_changes(stored: DataFrame | None, rows: DataFrame, keys: Sequence[str
     """Find the rows that bring a new key or win over the stored row of theirs.
 
     The winner replaces the whole row, and it is the same however the rows are cut into batches.
-    Only the key and precedence columns of the stored table are read.
+    Only the key and precedence columns of the stored table are read, and hardly more rows of it are
+    shuffled than have a rival.
     """
     winners = first_per_key(rows, keys, precedence.order())
     if stored is None:
         return winners.withColumn(CHANGE, F.lit(INSERT))
     winners = materialize(winners)
-    rivals = stored.select(*keys, precedence.standing().alias("_rival"))
-    rivals = join_on_keys(rivals, winners.select(*keys), keys, "left_semi")
+    rivals = thin_to_keys(stored, winners, keys).select(*keys, precedence.standing().alias("_rival"))
     rival = F.col("_rival")
     change = F.when(rival.isNull(), INSERT).when(precedence.beats(rival), UPDATE)
     compared = join_on_keys(winners, rivals, keys, "left").withColumn(CHANGE, change)
@@ -92,7 +92,7 @@ def history_changes(
     versions = materialize(versions)
     earliest = materialize(versions.groupBy(*keys).agg(F.min("valid_from").alias("_earliest")))
     reachable = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_earliest"))
-    tail = join_on_keys(stored, earliest, keys, "left_semi", reachable)
+    tail = join_on_keys(thin_to_keys(stored, earliest, keys), earliest, keys, "left_semi", reachable)
     tail = tail.withColumn("_stored", F.struct("valid_to")).drop("valid_to")
 
     # A version has at most two rows here: the stored one and the best new one.

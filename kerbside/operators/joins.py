@@ -1,6 +1,6 @@
 """Enriching tables and streams from lookups.
 
-No join here forces a broadcast. Spark broadcasts a lookup while its measured size is under
+No lookup is broadcast by force. Spark broadcasts one while its measured size is under
 `spark.sql.autoBroadcastJoinThreshold`. Beyond that it shuffles, and adaptive execution splits
 the partitions of hot keys.
 """
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.ranking import last_per_key
 
+# A key filter is a table of at most this many 64-bit words. For ten million keys it lets through
+# less than 1% of the other rows.
+FILTER_WORDS = 2**22
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -86,6 +90,19 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(twins), match, how).drop(*twins.values())
 
 
+def thin_to_keys(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows whose key isn't among those of `wanted`.
+
+    All rows of a key stay or go together, and a wanted key always stays. The test is a Bloom filter
+    whose size is capped by `FILTER_WORDS`, so it can be broadcast however many keys are wanted.
+    """
+    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = f"pmod({hashed}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {offset}) & 63))" for offset in (40, 48, 56))
+    words = wanted.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return df.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def join_as_of(df: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
     """Add the version of each row's key that holds at its time `at`, or nulls if there is none.
 

@@ -1,42 +1,26 @@
-"""The first stage: landed files and the ride topic go into append-only tables, as they came.
-
-Each dataset has a table, a stored schema, a ledger with one row per file, and progress of its own.
-"""
+"""The first stage: landed files and the ride topic go into append-only tables, as they came."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from kerbside.functions.json import decode_payload, parse_objects
-from kerbside.operators.conform import union_all
+from kerbside.functions.json import decode_payload
 from kerbside.plans.data import MESSAGES, open_data
 from kerbside.plans.lake import TOPIC_TABLE
-from kerbside.schema import DATASET_FIELDS, LOAD_FIELDS, LOOKUP_FIELDS, TEXT, TIME, WHOLE, struct_of
+from kerbside.schema import DATASET_FIELDS, LOOKUP_FIELDS
 from kerbside.session import run_together
+from kerbside.sources.datasets import LOADED, DatasetLoader, read_ledgers, stored_schema
 from kerbside.sources.inference import describe_fields, schemas_of
 from kerbside.sources.landing import LandingFolder, dataset_of
 from kerbside.sources.topic import MessageFiles, Topic
-from kerbside.storage.folder import SchemaHistory
 from kerbside.storage.scratch import materialize, materialize_measuring
-from kerbside.storage.tables import Store, folder_name
-from kerbside.streaming.run import append_stream, cached, for_each_batch
+from kerbside.storage.tables import Store
+from kerbside.streaming.run import append_stream
 
 DATASETS = tuple(DATASET_FIELDS)
-LOADED = "loaded"
-UNREADABLE = "unreadable"
-
-_LEDGER_FIELDS = {
-    "dataset": TEXT,
-    "source_file": TEXT,
-    "landed_at": TIME,
-    "status": TEXT,
-    "row_count": WHOLE,
-    "unreadable_text": TEXT,
-}
 
 
 def load_bronze(store: Store, landing_dir: str, schema_dir: str, topic: Topic) -> None:
@@ -53,14 +37,20 @@ def load_topic(store: Store, topic: Topic) -> None:
 def load_files(store: Store, landing_dir: str, schema_dir: str, datasets: Sequence[str] = DATASETS) -> None:
     """Load each new path of some datasets once. Unreadable files go to the ledger and stop nothing."""
     landing = LandingFolder(store.spark, landing_dir)
-    loaders = {dataset: _DatasetLoader(store, landing, schema_dir, dataset) for dataset in datasets}
 
     def find_passed_over() -> tuple[DataFrame, dict]:
         return materialize_measuring(landing.passed_over(datasets), datasets=F.collect_set("dataset"))
 
-    jobs = [find_passed_over, *(loader.load_new_files for loader in loaders.values())]
-    (passed_over, affected), *_ = run_together(store.spark, jobs)
-    run_together(store.spark, (partial(loaders[name].load_passed_over, passed_over) for name in affected["datasets"]))
+    def load(dataset: str) -> None:
+        loader = DatasetLoader(store, landing, schema_dir, dataset, DATASET_FIELDS.get(dataset, {}))
+        loader.load_new_files()
+        passed_over, affected = search.result()
+        if dataset in affected["datasets"]:
+            loader.load_passed_over(passed_over)
+
+    with ThreadPoolExecutor(1) as background:
+        search = background.submit(find_passed_over)
+        run_together(store.spark, (partial(load, dataset) for dataset in datasets))
 
 
 def load_manifest(store: Store, landing_dir: str, schema_dir: str, manifest: DataFrame) -> DataFrame:
@@ -92,20 +82,10 @@ def infer_schemas(
     return fields
 
 
-def stored_schema(spark: SparkSession, schema_dir: str, dataset: str) -> SchemaHistory:
-    """Open the schemas that have been inferred for a dataset."""
-    return SchemaHistory(spark, f"{schema_dir}/{folder_name(dataset)}")
-
-
-def read_ledgers(store: Store, datasets: Sequence[str] = DATASETS) -> DataFrame:
-    """Read one row per file seen: its status, its number of rows and, if it was unreadable, its text."""
-    paths = [store.appended(dataset, "ledgers").path for dataset in datasets]
-    return store.spark.read.schema(struct_of(_LEDGER_FIELDS)).parquet(*paths, recursiveFileLookup=True)
-
-
 def account_for_sources(store: Store) -> DataFrame:
     """Count the stored rows from each file and each topic partition."""
-    files = read_ledgers(store).selectExpr("dataset AS table_name", "source_file AS source", "status", "row_count")
+    files = read_ledgers(store, DATASETS)
+    files = files.selectExpr("dataset AS table_name", "source_file AS source", "status", "row_count")
     partitions = store.appended(TOPIC_TABLE).read().groupBy("partition_id").count()
     return files.union(partitions.selectExpr(f"'{TOPIC_TABLE}'", "string(partition_id)", f"'{LOADED}'", "count"))
 
@@ -143,74 +123,3 @@ def ingest_ride_topic(spark: SparkSession, data_dir: str, store_dir: str | None
     store = Store.at(spark, store_dir)
     load_topic(store, MessageFiles(open_data(spark, data_dir).path(MESSAGES)))
     return store.appended(TOPIC_TABLE).read()
-
-
-class _DatasetLoader:
-    """Turns the files of one dataset into rows of its table and of its ledger."""
-
-    def __init__(self, store: Store, landing: LandingFolder, schema_dir: str, dataset: str):
-        self._store = store
-        self._landing = landing
-        self._dataset = dataset
-        self._inferred = stored_schema(store.spark, schema_dir, dataset)
-        self._table = store.appended(dataset)
-        self._ledger = store.appended(dataset, "ledgers")
-
-    def load_new_files(self) -> None:
-        # Fields that later stages rely on are declared first, so that inference can't give them other types.
-        self._table.declare(struct_of({**DATASET_FIELDS.get(self._dataset, {}), **LOAD_FIELDS}))
-        self._ledger.declare(struct_of(_LEDGER_FIELDS))
-        for_each_batch(self._landing.stream(self._dataset), self._store.progress(f"files_{self._dataset}"), self._load)
-
-    def load_passed_over(self, listed: DataFrame) -> None:
-        """Queue the listed files that haven't been seen yet, and load the queue as a stream of its own."""
-        queue = self._store.appended(self._dataset, "passed_over")
-        queue.declare(struct_of({"source_file": TEXT, "landed_at": TIME, "text": TEXT}))
-        seen = union_all(table.read().selectExpr("source_file AS file_path") for table in (self._ledger, queue))
-        unseen = listed.where(F.col("dataset") == self._dataset).join(seen, "file_path", "left_anti")
-        if not unseen.isEmpty():
-            queue.append(self._landing.open(unseen), uuid4().hex)
-        for_each_batch(queue.stream(), self._store.progress(f"passed_over_{self._dataset}"), self._load)
-
-    def _load(self, files: DataFrame, batch: str) -> None:
-        columns = self._columns(files)
-        fields = T.StructType([T.StructField(_field_of(column), column.dataType) for column in columns])
-        records = parse_objects("text", fields).cast(T.ArrayType(T.StructType(columns)))
-        parsed = files.withColumn("records", records).withColumn("text", F.expr("if(records IS NULL, text, NULL)"))
-        with cached(parsed):
-            rows = parsed.select("source_file", "landed_at", F.posexplode("records"))
-            self._table.append(rows.selectExpr("col.*", "source_file", "pos + 1L AS file_row", "landed_at"), batch)
-            entries = parsed.withColumn("dataset", F.lit(self._dataset)).selectExpr(
-                "dataset",
-                "source_file",
-                "landed_at",
-                f"if(records IS NULL, '{UNREADABLE}', '{LOADED}') AS status",
-                "coalesce(array_size(records), 0L) AS row_count",
-                "make_valid_utf8(text) AS unreadable_text",
-            )
-            self._ledger.append(entries, batch)
-
-    def _columns(self, files: DataFrame) -> list[T.StructField]:
-        """Give the table a column for each field of the stored schema, inferring one if there is none yet."""
-        inferred = self._inferred.latest()
-        if inferred is None:
-            inferred = schemas_of(describe_fields(files.withColumn("dataset", F.lit(self._dataset)))).get(self._dataset)
-            if inferred is not None:
-                self._inferred.save(inferred)
-
-        columns = [column for column in self._table.schema if column.name not in LOAD_FIELDS]
-        stored_fields = set(map(_field_of, columns))
-        # JSON tells "Fare" from "fare" and Spark doesn't, so a clashing name gets a suffix.
-        taken = {"", *LOAD_FIELDS, *(column.name.lower() for column in columns)}
-        for field in (field for field in inferred or () if field.name not in stored_fields):
-            name = field.name
-            while name.lower() in taken:
-                name += "_"
-            taken.add(name.lower())
-            columns.append(T.StructField(name, field.dataType, metadata={"field": field.name}))
-        self._table.declare(T.StructType(columns))
-        return columns
-
-
-def _field_of(column: T.StructField) -> str:
-    return column.metadata.get("field", column.name)

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from kerbside.operators.joins import Entry, wide_table
 from kerbside.plans.data import open_data
 from kerbside.plans.lake import STAGING_TABLE, WIDE_TABLE
-from kerbside.schema import LOAD_ORDER, RIDE_COLUMNS, lookup_id
+from kerbside.schema import LOAD_ORDER, RIDE_COLUMNS
 from kerbside.storage.tables import Store
 from kerbside.streaming.run import append_stream
 
 # How far bookings are expected to lag. It is declared for consumers; no later ride is dropped.
 EXPECTED_DELAY_MINUTES = 3
 
-# The lookups of the wide table, in order. A lookup's `load` column numbers the rows of an id in load
-# order. By it the gold tables choose among the copies that a repeated id makes of a delivery.
+# The lookups of the wide table, in order. A lookup's `load` column holds its row's place in load
+# order, by which the gold tables choose among the copies that a repeated id makes of a delivery.
 RIDE_LOOKUPS = (
     Entry(
         "map_vehicle_makes",
@@ -63,11 +63,8 @@ OpenLookup = Callable[[str], DataFrame]
 def enrich(deliveries: DataFrame, open_lookup: OpenLookup, lookups: Sequence[Entry] = RIDE_LOOKUPS) -> DataFrame:
     """Match deliveries against lookups, giving one row per combination of matching lookup rows."""
     base = Entry("ride", deliveries.columns)
-    tables = {base.table: deliveries}
-    for entry in lookups:
-        load = f"row_number() OVER (PARTITION BY {lookup_id(entry.table)} ORDER BY {', '.join(LOAD_ORDER)}) AS load"
-        tables[entry.table] = open_lookup(entry.table).selectExpr("*", load)
-    return wide_table([base, *lookups], tables.__getitem__)
+    tables = {entry.table: open_lookup(entry.table).withColumn("load", F.struct(*LOAD_ORDER)) for entry in lookups}
+    return wide_table([base, *lookups], {base.table: deliveries, **tables}.get)
 
 
 def stage_deliveries(store: Store, deliveries: DataFrame) -> None:

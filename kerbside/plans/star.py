@@ -39,12 +39,16 @@ class StarTable:
 
     def maintain(self, store: Store, wide: Flow) -> None:
         """Merge a stream of wide rows into the stored table."""
-        upsert_stream(wide.select(*self.inputs), store, self.name, self.keys, Precedence(first=self.first))
+        upsert_stream(self._narrow(wide), store, self.name, self.keys, Precedence(first=self.first))
 
     def read(self, store: Store) -> DataFrame:
         """Read the stored table."""
         return store.keyed(self.name, self.keys).read().drop(*self.first)
 
+    def _narrow(self, wide: Flow) -> Flow:
+        trace = () if "arrival" in self.first else ("arrival",)
+        return replace(wide.select(*self.inputs, *trace), trace=trace)
+
 
 @dataclass(frozen=True, kw_only=True)
 class StarHistory(StarTable):
@@ -59,11 +63,12 @@ class StarHistory(StarTable):
 
     def maintain(self, store: Store, wide: Flow) -> None:
         """Store the distinct versions in a stream of wide rows, and merge the new ones into the history."""
-        stream = self._dated(wide.rows.selectExpr(*self.inputs))
+        flow = self._narrow(wide)
+        flow = replace(flow, rows=self._dated(flow.rows))
         seen = store.keyed(f"{self.name}_versions", self._version_key)
-        seen.declare(stream.schema)
+        seen.declare(flow.schema)
         history = store.keyed(self.name, self._version_key)
-        history.declare(history_schema(stream.schema))
+        history.declare(history_schema(flow.schema))
 
         def merge(rows: DataFrame, batch: str) -> None:
             precedence = Precedence(first=self.first)
@@ -72,7 +77,7 @@ class StarHistory(StarTable):
             if not new_versions.isEmpty():
                 history.apply(history_changes(history.before(batch), new_versions, self.keys, self.first), batch)
 
-        for_each_accepted(replace(wide, rows=stream), store, self.name, self._version_key, merge)
+        for_each_accepted(flow, store, self.name, self._version_key, merge)
 
     def read(self, store: Store) -> DataFrame:
         """Read the stored history."""

@@ -7,7 +7,8 @@ checkpoints, this needs a file system with an atomic rename, and one run at a ti
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,11 @@ class Table:
         if added:
             self._schemas.save(T.StructType([*known, *added]))
 
-    def _write(self, rows: DataFrame, name: str) -> None:
+    @contextmanager
+    def _draft(self, name: str) -> Iterator[str]:
+        """Give a hidden path to write to, and publish it under a name if all goes well."""
         draft = self._folder.draft_name()
-        rows.write.parquet(f"{self.path}/{draft}")
+        yield f"{self.path}/{draft}"
         self._folder.publish(draft, name)
 
 
@@ -63,7 +66,8 @@ class AppendTable(Table):
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store the rows of a batch, unless that batch is stored already."""
         if not self._folder.has(batch):
-            self._write(rows, batch)
+            with self._draft(batch) as path:
+                rows.write.parquet(path)
 
     def read(self) -> DataFrame:
         """Read all rows stored so far."""
@@ -118,7 +122,12 @@ class KeyedTable(Table):
 
     def _write_next(self, changes: DataFrame, batch: str) -> None:
         number = max((int(name.partition("-")[0]) for name in self._folder.names()), default=0) + 1
-        self._write(changes, f"{number:08d}-{batch}")
+        with self._draft(f"{number:08d}-{batch}") as path:
+            changes.write.parquet(f"{path}/rows")
+            if number > 1 and batch != _SNAPSHOT:
+                # Listed apart, these keys show the planner how few they are, and readers can broadcast them.
+                written = self.spark.read.schema(changes.schema).parquet(f"{path}/rows")
+                written.where(F.col(CHANGE) != INSERT).select(*self.keys).write.parquet(f"{path}/replaced")
 
     def _live_folders(self, before: str | None = None) -> list[str]:
         live = []
@@ -130,15 +139,16 @@ class KeyedTable(Table):
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema.add(CHANGE, T.StringType()))
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        return reader.parquet(*(f"{self.path}/{name}/rows" for name in folders))
 
     def _current(self, folders: Sequence[str]) -> DataFrame:
         if len(folders) < 2:
             return self._scan(folders).drop(CHANGE)
-        number = F.expr("CAST(left(substring_index(_metadata.file_path, '/', -2), 8) AS INT)")
+        number = F.expr("CAST(left(substring_index(_metadata.file_path, '/', -3), 8) AS INT)")
         rows = self._scan(folders).withColumn("_written", number).where(F.col(CHANGE) != DELETE)
-        replacing = self._scan(folders[1:]).where(F.col(CHANGE) != INSERT).select(*self.keys, number.alias("_replaced"))
-        current = join_on_keys(rows, replacing, self.keys, "left_anti", F.col("_written") < F.col("_replaced"))
+        paths = (f"{self.path}/{name}/replaced" for name in folders[1:])
+        replaced = self.spark.read.schema(self.schema).parquet(*paths).select(*self.keys, number.alias("_replaced"))
+        current = join_on_keys(rows, replaced, self.keys, "left_anti", F.col("_written") < F.col("_replaced"))
         return current.drop(CHANGE, "_written")
 
 

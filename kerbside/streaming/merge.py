@@ -21,11 +21,18 @@ class Flow:
         name: The name under which the flow's progress is kept.
         cache: Whether a batch is kept while it is used twice. That pays for rows parsed from JSON,
             but not for rows that come straight from a Parquet table.
+        trace: Columns that are kept only with rejected rows, to find where those came from.
     """
 
     rows: DataFrame
     name: str = "changes"
     cache: bool = False
+    trace: Sequence[str] = ()
+
+    @property
+    def schema(self) -> T.StructType:
+        """The columns of accepted rows."""
+        return self.rows.drop(*self.trace).schema
 
     def select(self, *expressions: str) -> "Flow":
         """Give the same flow with other columns."""
@@ -35,7 +42,7 @@ class Flow:
 def upsert_stream(flow: Flow, store: Store, name: str, keys: Sequence[str], precedence: Precedence) -> KeyedTable:
     """Keep the winning row of each key in a stored table. Rows without key or sequence are rejected."""
     table = store.keyed(name, keys)
-    table.declare(flow.rows.schema)
+    table.declare(flow.schema)
 
     def merge(rows: DataFrame, batch: str) -> None:
         table.apply(upsert_changes(table.before(batch), rows, keys, precedence), batch)
@@ -47,7 +54,7 @@ def upsert_stream(flow: Flow, store: Store, name: str, keys: Sequence[str], prec
 def history_stream(flow: Flow, store: Store, name: str, keys: Sequence[str], first: Sequence[str]) -> KeyedTable:
     """Keep every version of each key in a stored table. Rows without key or `valid_from` are rejected."""
     table = store.keyed(name, [*keys, "valid_from"])
-    table.declare(history_schema(flow.rows.schema))
+    table.declare(history_schema(flow.schema))
 
     def merge(rows: DataFrame, batch: str) -> None:
         table.apply(history_changes(table.before(batch), rows, keys, first), batch)
@@ -71,7 +78,7 @@ def for_each_accepted(
     def handle(rows: DataFrame, batch: str) -> None:
         with cached(rows) if flow.cache else nullcontext():
             accepted, rejected = split_rejects(rows, required)
-            merge(accepted, batch)
+            merge(accepted.drop(*flow.trace), batch)
             # Rejects are few and scattered, and would otherwise make a tiny file for every input task.
             rejects.append(rejected.hint("rebalance"), batch)
 

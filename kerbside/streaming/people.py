@@ -9,7 +9,7 @@ from kerbside.functions.money import sum_or_zero
 from kerbside.functions.times import micros, micros_between
 from kerbside.operators.changes import CHANGE, INSERT, replacement_changes
 from kerbside.operators.intervals import merge_intervals
-from kerbside.operators.joins import join_on_keys
+from kerbside.operators.joins import join_on_keys, thin_to_keys
 from kerbside.operators.windows import with_key_totals
 from kerbside.plans.data import open_data
 from kerbside.schema import CANCELLED, COMPLETED, TEXT, TIME, WHOLE, struct_of
@@ -35,6 +35,7 @@ def stream_passenger_sessions(spark: SparkSession, data_dir: str, store_dir: str
         if reachable is not None:
             earliest = materialize(new.groupBy("passenger_id").agg(F.min("start").alias("earliest")))
             in_reach = micros_between("end", "earliest") <= micros(SESSION_GAP)
+            reachable = thin_to_keys(reachable, earliest, ["passenger_id"])
             reachable = join_on_keys(reachable, earliest, ["passenger_id"], "left_semi", in_reach)
             new = new.unionByName(reachable)
         merged = merge_intervals(new, ["passenger_id"], SESSION_GAP, ["booking_count"])

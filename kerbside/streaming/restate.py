@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.changes import CHANGE, UPDATE, Precedence, replacement_changes, upsert_changes
-from kerbside.operators.joins import join_on_keys
-from kerbside.storage.scratch import materialize
+from kerbside.operators.joins import thin_to_keys
 from kerbside.storage.tables import KeyedTable, Store
 from kerbside.streaming.run import for_each_batch
 
@@ -35,7 +34,7 @@ def follow_first_deliveries(
 
 @dataclass(frozen=True)
 class RideSummary:
-    """A stored summary in which each batch restates the groups that its rides touch, and no others.
+    """A stored summary in which each batch restates the groups that its rides touch.
 
     Attributes:
         name: The stored table.
@@ -60,8 +59,9 @@ class RideSummary:
         def restate(batch: str) -> None:
             assigned, stale = self.assign(rides.read()), summary.before(batch)
             if stale is not None:
-                touched = materialize(self.assign(_changed_rides(rides, batch)).select(*self.group).distinct())
-                assigned, stale = (join_on_keys(rows, touched, self.group, "left_semi") for rows in (assigned, stale))
+                # The few untouched groups that get through are restated to what they were, which writes nothing.
+                touched = self.assign(_changed_rides(rides, batch))
+                assigned, stale = (thin_to_keys(rows, touched, self.group) for rows in (assigned, stale))
             summary.apply(replacement_changes(stale, self.summarize(assigned), self.keys), batch)
 
         progress = store.progress(f"{self.name}_{flow}")

@@ -1,6 +1,7 @@
 """Shared fixtures."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -40,3 +41,28 @@ def feed(tmp_path) -> Feed:
 def store(spark, tmp_path) -> Store:
     """An empty store."""
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def started_checks():
+    """A few threads, and the checks that have been handed to them."""
+    pool = ThreadPoolExecutor(5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def with_siblings(request, started_checks):
+    """Run a check for this test's `name`, and meanwhile for the other selected names.
+
+    Spark jobs on small inputs mostly wait, so several of them at once take little longer than one.
+    """
+    pool, started = started_checks
+
+    def run(check):
+        for item in request.session.items:
+            if item.function is request.function and item.nodeid not in started:
+                started[item.nodeid] = pool.submit(check, item.callspec.params["name"])
+        started[request.node.nodeid].result()
+
+    return run

@@ -8,7 +8,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kerbside.schema import DATASET_FIELDS, LOAD_FIELDS, MESSAGE_FIELDS, RIDE_COLUMNS, struct_of
 
@@ -31,6 +33,12 @@ def ride(ride_id: str | None, booked: float = 0, **values) -> dict:
     return {"ride_id": ride_id, **ids, **keys, **booking, **values}
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Make a small DataFrame. Going through Arrow spares every later scan a set of Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
 class Feed:
     """A folder of tables, to which each call adds one file."""
 

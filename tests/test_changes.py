@@ -1,6 +1,5 @@
 """Current-state and history merges."""
 
-from datetime import UTC
 from itertools import groupby
 
 from hypothesis import given, settings
@@ -18,7 +17,7 @@ from kerbside.operators.changes import (
 )
 from kerbside.storage.scratch import materialize
 from tests.comparison import rows_of
-from tests.samples import at
+from tests.samples import at, frame
 
 _BATCHES = st.lists(
     st.lists(st.tuples(st.integers(0, 2), st.integers(0, 6), st.sampled_from(["x", "y", None])), max_size=10),
@@ -34,8 +33,8 @@ def numbered(batches, random):
 
 
 def versions(spark, rows):
-    timed = [(key, at(25 * step).replace(tzinfo=UTC), value, arrival) for key, step, value, arrival in rows]
-    return spark.createDataFrame(timed, "key INT, valid_from TIMESTAMP, value STRING, arrival INT")
+    timed = [(key, at(25 * step), value, arrival) for key, step, value, arrival in rows]
+    return frame(spark, timed, "key INT, valid_from TIMESTAMP, value STRING, arrival INT")
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -43,7 +42,7 @@ def versions(spark, rows):
 def test_upsert_gives_one_answer_for_any_batching(spark, batches, random):
     batches, table = numbered(batches, random), None
     for batch in batches:
-        rows = spark.createDataFrame(batch, "key INT, step INT, value STRING, arrival INT")
+        rows = frame(spark, batch, "key INT, step INT, value STRING, arrival INT")
         table = materialize(upsert(table, rows, ["key"], Precedence("step", ["arrival"])))
     winner_last = sorted(sum(batches, []), key=lambda row: (row[1], -row[3]))
     assert rows_of(table) == sorted({row[0]: row for row in winner_last}.values())
@@ -65,8 +64,8 @@ def test_history_gives_one_answer_for_any_batching(spark, batches, random):
 
 def test_on_a_full_tie_the_stored_row_stays(spark):
     schema = "region STRING, id INT, version STRING, value STRING"
-    stored = spark.createDataFrame([("n", 1, "b", "old"), ("n", 2, "b", "old"), ("s", 1, "b", "old")], schema)
-    rows = spark.createDataFrame([("n", 1, "b", "tie"), ("n", 2, "a", "stale"), ("s", 1, "c", None)], schema)
+    stored = frame(spark, [("n", 1, "b", "old"), ("n", 2, "b", "old"), ("s", 1, "b", "old")], schema)
+    rows = frame(spark, [("n", 1, "b", "tie"), ("n", 2, "a", "stale"), ("s", 1, "c", None)], schema)
     changes = upsert_changes(stored, rows, ["region", "id"], Precedence("version"))
     assert rows_of(changes) == [("s", 1, "c", None, "update")]
 
@@ -82,14 +81,14 @@ def test_a_late_version_rewrites_only_the_interval_that_it_splits(spark):
 
 
 def test_replacement_touches_only_rows_that_differ(spark):
-    stale = spark.createDataFrame([(None, None), (1, "same"), (2, "old"), (3, "gone")], "key INT, value STRING")
-    fresh = spark.createDataFrame([(None, None), (1, "same"), (2, None), (4, "new")], "key INT, value STRING")
+    stale = frame(spark, [(None, None), (1, "same"), (2, "old"), (3, "gone")], "key INT, value STRING")
+    fresh = frame(spark, [(None, None), (1, "same"), (2, None), (4, "new")], "key INT, value STRING")
     changes = replacement_changes(stale, fresh, ["key"])
     assert rows_of(changes) == [(2, None, "update"), (3, None, "delete"), (4, "new", "insert")]
     assert rows_of(apply_changes(stale, changes, ["key"])) == rows_of(fresh)
 
 
 def test_every_row_is_accepted_or_rejected(spark):
-    rows = spark.createDataFrame([(1, 1, None), (None, 1, 1), (1, None, 1)], "key INT, step INT, value INT")
+    rows = frame(spark, [(1, 1, None), (None, 1, 1), (1, None, 1)], "key INT, step INT, value INT")
     accepted, rejected = split_rejects(rows, ["key", "step"])
     assert (rows_of(accepted), rejected.count()) == ([(1, 1, None)], 2)

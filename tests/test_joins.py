@@ -2,18 +2,21 @@
 
 import pytest
 
-from kerbside.operators.joins import Entry, encode_label, join_as_of, label_codes, wide_table
+from kerbside.operators.joins import Entry, encode_label, join_as_of, label_codes, thin_to_keys, wide_table
 from tests.comparison import rows_of
+from tests.samples import frame
 
 
 @pytest.fixture(scope="module")
 def tables(spark):
     return {
-        "sales": spark.createDataFrame([(1, 1), (2, 2), (3, 9), (4, None)], "id INT, shop_id INT"),
-        "shops": spark.createDataFrame(
-            [(1, "old", 7), (1, "new", 7), (2, "far", 8), (None, "lost", 7)], "id INT, name STRING, town_id INT"
+        "sales": frame(spark, [(1, 1), (2, 2), (3, 9), (4, None)], "id INT, shop_id INT"),
+        "shops": frame(
+            spark,
+            [(1, "old", 7), (1, "new", 7), (2, "far", 8), (None, "lost", 7)],
+            "id INT, name STRING, town_id INT",
         ),
-        "towns": spark.createDataFrame([(7, "Alder")], "id INT, name STRING"),
+        "towns": frame(spark, [(7, "Alder")], "id INT, name STRING"),
     }
 
 
@@ -49,15 +52,23 @@ def test_a_faulty_list_is_refused(tables):
         wide_table([Entry("sales"), Entry("shops")], tables.get)
 
 
+def test_thinning_keeps_all_wanted_keys_and_few_others(spark, monkeypatch):
+    # This filter has as many keys per word as the real one has with ten million keys.
+    monkeypatch.setattr("kerbside.operators.joins.FILTER_WORDS", 2048)
+    rows = spark.range(200_000).selectExpr("nullif(string(id), '7') AS key", "id % 2 AS other", "id < 4880 AS wanted")
+    kept = dict(thin_to_keys(rows, rows.where("wanted"), ["key", "other"]).groupBy("wanted").count().collect())
+    assert kept[True] == 4880 and kept[False] < 0.01 * 195_120
+
+
 def test_a_version_holds_from_its_start_until_before_its_end(spark):
-    rows = spark.createDataFrame([(1, 0), (1, 1), (1, 5), (1, None), (2, 5)], "key INT, time INT")
+    rows = frame(spark, [(1, 0), (1, 1), (1, 5), (1, None), (2, 5)], "key INT, time INT")
     schema = "key INT, value STRING, valid_from INT, valid_to INT"
-    versions = spark.createDataFrame([(1, "a", 1, 5), (1, "b", 5, None)], schema)
+    versions = frame(spark, [(1, "a", 1, 5), (1, "b", 5, None)], schema)
     assert [row[2] for row in rows_of(join_as_of(rows, versions, "key", "time"))] == [None, "a", "b", None, None]
 
 
 def test_labels_match_exactly_and_null_is_a_label(spark):
-    lookup = spark.createDataFrame([("a", 1, 1), ("a", 2, 2), (None, 4, 3)], "label STRING, id INT, place INT")
-    rows = spark.createDataFrame(list(enumerate(["a", "A", "a ", None])), "number INT, label STRING")
+    lookup = frame(spark, [("a", 1, 1), ("a", 2, 2), (None, 4, 3)], "label STRING, id INT, place INT")
+    rows = frame(spark, list(enumerate(["a", "A", "a ", None])), "number INT, label STRING")
     encoded = encode_label(rows, label_codes(lookup, "label", "id", ["place"]), "label", "id")
     assert rows_of(encoded) == [(0, 2), (1, None), (2, None), (3, 4)]

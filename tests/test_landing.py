@@ -2,14 +2,8 @@
 
 import pytest
 
-from kerbside.plans.bronze import (
-    describe_landing,
-    infer_schemas,
-    load_files,
-    load_manifest,
-    read_ledgers,
-    stored_schema,
-)
+from kerbside.plans.bronze import describe_landing, infer_schemas, load_files, load_manifest
+from kerbside.sources.datasets import read_ledgers, stored_schema
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import at, land
 

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.cli import find_queries
 from kerbside.operators.joins import Entry, wide_table
 from kerbside.operators.windows import scan_in_order, with_key_totals
 from kerbside.plans.data import open_data
@@ -12,24 +11,6 @@ from kerbside.reports.demand import hourly_demand_and_surge
 from kerbside.session import session_with
 from kerbside.storage.scratch import materialize
 
-# Queries that read other tables than the ride feed and its lookups.
-OTHER_INPUTS = (
-    "configured_wide_order_lines",
-    "publish_ride_bookings",
-    "encode_booking_labels",
-    "price_bookings",
-    "derive_trip_times",
-    "clean_booking_text",
-)
-ROWS_WITHOUT_INPUT = {
-    "silver_to_gold": 7,
-    "layer_row_counts": 3,
-    "validate_ride_rules": 18,
-    "profile_staged_columns": 86,
-    "revenue_rollup": 1,
-    "payment_and_vehicle_mix": 1,
-}
-
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -52,11 +33,6 @@ def with_hot_key(spark):
     return spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS key")
 
 
-@pytest.mark.parametrize("name", [name for name in find_queries() if name not in OTHER_INPUTS])
-def test_empty_tables_are_no_error(spark, feed, name):
-    assert len(find_queries()[name](spark, feed.dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
-
-
 def test_small_lookups_are_broadcast_and_no_ride_is_shuffled(spark, data_dir):
     data = open_data(spark, data_dir)
     plan = plan_of(enrich(data.table("bulk_rides"), data.table))

@@ -1,7 +1,7 @@
 """The skew-proof window and interval operators, against brute force."""
 
 import random
-from datetime import UTC, timedelta
+from datetime import timedelta
 from itertools import combinations
 
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.operators.intervals import daily_peaks, merge_intervals, overlapping_pairs, with_added_cover
 from kerbside.operators.windows import scan_in_order, with_key_totals
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import at
+from tests.samples import at, frame
 
 
 @pytest.fixture(autouse=True)
@@ -28,8 +28,8 @@ def spans():
 
 
 def intervals(spark, spans):
-    rows = [(number, key, *(at(minute).replace(tzinfo=UTC) for minute in ends)) for number, key, *ends in spans]
-    return spark.createDataFrame(rows, "number INT, key STRING, start TIMESTAMP, end TIMESTAMP")
+    rows = [(number, key, *(at(minute) for minute in ends)) for number, key, *ends in spans]
+    return frame(spark, rows, "number INT, key STRING, start TIMESTAMP, end TIMESTAMP")
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
