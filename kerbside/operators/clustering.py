@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import Point
+from kerbside.operators.joins import broadcast_if_small
 from kerbside.storage.scratch import materialize
 
 MAX_CELLS = 4096
@@ -28,7 +29,7 @@ def cluster_points(points: DataFrame, key: str, point: Point, count: int) -> Dat
     latitude and longitude, and ties go to the lower number.
     """
     points = materialize(points.selectExpr(key, f"{point.latitude} AS latitude", f"{point.longitude} AS longitude"))
-    centres = materialize(_fit_centres(_summarize(points, key), key, count))
+    centres = broadcast_if_small(materialize(_fit_centres(_summarize(points, key), key, count)))
     squared = "pow(centre[0] - latitude, 2) + pow(centre[1] - longitude, 2)"
     nearest = F.expr(f"array_min(transform(centres, centre -> struct({squared} AS distance, centre))).centre")
     sizes = points.join(centres, key).groupBy(key, nearest.alias("centre")).agg(F.count("*").alias("size"))
@@ -44,7 +45,7 @@ def _summarize(points: DataFrame, key: str) -> DataFrame:
     filled = fine.withColumn("shift", F.explode(F.lit(list(_GRID_SHIFTS)))).select(key, "shift", *cell).distinct()
     fitting = filled.groupBy(key, "shift").count().where(F.col("count") <= MAX_CELLS)
     grids = materialize(fitting.groupBy(key).agg(F.min("shift").alias("shift")))
-    return fine.join(grids, key).groupBy(key, *cell).agg(*sums)
+    return fine.join(broadcast_if_small(grids), key).groupBy(key, *cell).agg(*sums)
 
 
 def _fit_centres(cells: DataFrame, key: str, count: int) -> DataFrame:

@@ -1,9 +1,4 @@
-"""Enriching tables and streams from lookups.
-
-No lookup is broadcast by force. Spark broadcasts one while its measured size is under
-`spark.sql.autoBroadcastJoinThreshold`. Beyond that it shuffles, and adaptive execution splits
-the partitions of hot keys.
-"""
+"""Enriching tables and streams from lookups, and finding the rows of given keys."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -15,6 +10,8 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.ranking import last_per_key
 
+BROADCAST_BYTES = 10 * 2**20
+
 # A key filter is a table of at most this many 64-bit words. For ten million keys it lets through
 # less than 1% of the other rows.
 FILTER_WORDS = 2**22
@@ -56,6 +53,15 @@ class Entry:
         return [self.rename.get(column, column) for column in self.columns]
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Ask for a broadcast if the lookup's size, as Spark works it out from its files, is under `BROADCAST_BYTES`.
+
+    A larger one is left to the planner, which shuffles it and splits the partitions of hot keys.
+    """
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+
+
 def wide_table(entries: Sequence[Entry], open_table: Callable[[str], DataFrame]) -> DataFrame:
     """Left-join lookups to a base table or stream, in turn, as a list of entries describes.
 
@@ -71,7 +77,7 @@ def wide_table(entries: Sequence[Entry], open_table: Callable[[str], DataFrame])
             raise ValueError(f"The lookup {entry.name} needs a pair of columns to match on.")
         earlier_key, own_key = entry.on
         match = F.expr(f"{earlier_key} = `{entry.name}`.`{own_key}`")
-        wide = wide.join(open_table(entry.table).alias(entry.name), match, "left")
+        wide = wide.join(broadcast_if_small(open_table(entry.table)).alias(entry.name), match, "left")
     for entry in entries:
         if entry.where.strip():
             wide = wide.where(entry.where)
@@ -111,7 +117,7 @@ def join_as_of(df: DataFrame, versions: DataFrame, key: str, at: str) -> DataFra
     time = F.col(at)
     holds = (F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (time < F.col("valid_to")))
     match = (F.col(key) == F.col("_version_key")) & holds
-    joined = df.join(versions.withColumnRenamed(key, "_version_key"), match, "left")
+    joined = df.join(broadcast_if_small(versions).withColumnRenamed(key, "_version_key"), match, "left")
     return joined.drop("_version_key", "valid_from", "valid_to")
 
 
@@ -122,5 +128,5 @@ def label_codes(lookup: DataFrame, label: str, code: str, order: Sequence[str])
 
 def encode_label(df: DataFrame, codes: DataFrame, label: str, output: str) -> DataFrame:
     """Replace a label by its code from `label_codes`. Null is a label too; unknown labels give null."""
-    joined = df.join(codes, F.expr(f"`{label}` <=> _label"), "left")
+    joined = df.join(broadcast_if_small(codes), F.expr(f"`{label}` <=> _label"), "left")
     return joined.drop(label, "_label").withColumnRenamed("_code", output)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.conform import union_all
-from kerbside.operators.joins import Entry
+from kerbside.operators.joins import Entry, broadcast_if_small
 from kerbside.plans.data import RideData, open_data
 from kerbside.plans.lake import WIDE_TABLE, Lake
 from kerbside.plans.silver import RIDE_LOOKUPS, OpenLookup, build_silver, enrich
@@ -74,7 +74,8 @@ def join_star(tables: Mapping[StarTable, DataFrame]) -> DataFrame:
     for dimension, columns in _REPORTED.items():
         if dimension is not FACT:
             rows = tables[dimension].where("valid_to IS NULL") if dimension is LOCATIONS else tables[dimension]
-            report = report.join(rows.selectExpr(*dimension.keys, *columns), list(dimension.keys), "left")
+            rows = broadcast_if_small(rows.selectExpr(*dimension.keys, *columns))
+            report = report.join(rows, list(dimension.keys), "left")
     return report.selectExpr(*FACT.keys, *(name for columns in _REPORTED.values() for name in columns))
 
 

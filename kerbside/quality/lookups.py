@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.money import sum_or_zero
 from kerbside.operators.conform import union_all
+from kerbside.operators.joins import broadcast_if_small
 from kerbside.plans.data import open_data
 from kerbside.plans.silver import RIDE_LOOKUPS
 from kerbside.schema import KEY_LOOKUPS, lookup_id
@@ -22,7 +23,7 @@ def orphan_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     used = data.deliveries(*KEY_LOOKUPS).select("arrival.arrived_at", *KEY_LOOKUPS)
     return (
         used.unpivot("arrived_at", list(KEY_LOOKUPS), *key)
-        .join(known, key, "left")
+        .join(broadcast_if_small(known), key, "left")
         .where("key_value IS NOT NULL AND (known_since IS NULL OR known_since > arrived_at)")
         .groupBy(*key, "known_since")
         .agg(

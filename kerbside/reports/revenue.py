@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.money import MONEY, sum_or_zero, to_money
 from kerbside.functions.times import utc_date
-from kerbside.operators.joins import join_as_of
+from kerbside.operators.joins import broadcast_if_small, join_as_of
 from kerbside.plans.data import open_data
 from kerbside.plans.lookups import as_loaded, city_versions, current_cities
 from kerbside.plans.producer import RateCard, with_subtotal
@@ -60,7 +60,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("pickup_city_id", "driver_id")
         .agg(F.count("*").alias("rides"), F.count("total_fare").alias("fares"), F.sum("total_fare").alias("fare"))
     )
-    cities = current_cities(data.table("map_cities"), "region", "state")
+    cities = broadcast_if_small(current_cities(data.table("map_cities"), "region", "state"))
     return (
         _with_blank_row(per_driver.join(cities, F.expr("pickup_city_id = city_id"), "left"))
         .rollup("region", "state", "pickup_city_id")
@@ -115,7 +115,7 @@ def region_revenue_as_booked(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = rides.where("booking_timestamp IS NOT NULL").withColumnRenamed("pickup_city_id", "city_id")
     return (
         join_as_of(rides, then, "city_id", at="booking_timestamp")
-        .join(now, "city_id", "left")
+        .join(broadcast_if_small(now), "city_id", "left")
         .groupBy(F.trunc(utc_date("booking_timestamp"), "month").alias("booking_month"), "region_then", "region_now")
         .agg(F.count("*").alias("ride_count"), sum_or_zero("total_fare").alias("revenue"))
     )

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from kerbside.storage.folder import Folder
+
 _MOST_FOOTERS_TO_READ = 16
 _LEAST_ROWS_PER_TASK = 4_000
 
@@ -33,10 +35,11 @@ def stream_parquet(
 ) -> DataFrame:
     """Read each file of a table once. The arguments are those of `read_parquet`."""
     snapshot = read_parquet(spark, path, schema)
-    # A stream refuses the path of a single file, but accepts a pattern that matches just that path.
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    pattern = escape_glob(parent) + separator + glob_of([name])
-    return _spread(file_stream(spark, snapshot.schema).parquet(pattern), snapshot, spread_by)
+    if Folder(spark, path).is_file():
+        # A stream refuses the path of a single file, but accepts a pattern that matches just that path.
+        parent, separator, name = path.rpartition("/")
+        path = parent + separator + glob_of([name])
+    return _spread(file_stream(spark, snapshot.schema).parquet(path), snapshot, spread_by)
 
 
 def file_stream(
@@ -53,12 +56,7 @@ def file_stream(
 
 def glob_of(names: Iterable[str]) -> str:
     """Build the pattern that matches exactly the given file names."""
-    return "{" + ",".join(map(escape_glob, names)) + "}"
-
-
-def escape_glob(text: str) -> str:
-    """Make every character of a text stand for itself in a file pattern."""
-    return re.sub(r"[\\*?\[\]{},^]", r"\\\g<0>", text)
+    return "{" + ",".join(re.sub(r"[\\*?\[\]{},^]", r"\\\g<0>", name) for name in names) + "}"
 
 
 def _spread(rows: DataFrame, snapshot: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -21,6 +21,10 @@ class Folder:
         """Give the absolute path with its scheme, as Spark reports it for the files inside."""
         return self._files.makeQualified(self._location).toString()
 
+    def is_file(self) -> bool:
+        """Tell whether the path names a file instead."""
+        return self._files.isFile(self._location)
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._files.mkdirs(self._location)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.operators.changes import Precedence, upsert_changes
 from kerbside.operators.joins import Entry, wide_table
 from kerbside.operators.windows import scan_in_order, with_key_totals
 from kerbside.plans.data import open_data
@@ -39,7 +40,8 @@ def test_small_lookups_are_broadcast_and_no_ride_is_shuffled(spark, data_dir):
     assert plan.count("BroadcastHashJoin") == 6 and "Exchange hashpartitioning" not in plan
 
 
-def test_a_large_lookup_is_shuffled_and_its_hot_key_is_split(as_if_large):
+def test_a_large_lookup_is_shuffled_and_its_hot_key_is_split(as_if_large, monkeypatch):
+    monkeypatch.setattr("kerbside.operators.joins.BROADCAST_BYTES", 1024)
     lookup = materialize(as_if_large.range(5000).selectExpr("id AS key", "sha(string(id)) AS name"))
     tables = {"rows": with_hot_key(as_if_large), "lookup": lookup}
     wide = wide_table([Entry("rows", ["id"]), Entry("lookup", ["name"], ("rows.key", "key"))], tables.get)
@@ -54,6 +56,21 @@ def test_a_report_parses_once_reads_few_columns_and_drops_repeats_before_the_shu
     assert plan.index("Exchange hashpartitioning(ride_id") < plan.index("row_number(), 1, Partial")
 
 
+def test_a_merge_neither_shuffles_the_stored_table_nor_makes_readers_do_so(as_if_large, store):
+    rows = materialize(as_if_large.range(50_000).selectExpr("id AS key", "0L AS step", "sha(string(id)) AS payload"))
+    newer = rows.where("key < 5000").withColumn("step", (F.col("key") < 10).cast("long"))
+    changes = upsert_changes(rows, newer, ["key"], Precedence("step"))
+    stored_side = plan_of(changes).rpartition("Exchange hashpartitioning(coalesce(_right_key")[2]
+    assert "LeftSemi, BuildRight" in stored_side and "payload" not in stored_side
+
+    table = store.keyed("rows", ["key"])
+    table.declare(rows.schema)
+    table.apply(upsert_changes(None, rows, ["key"], Precedence("step")), "first")
+    table.apply(changes, "second")
+    assert table.changes_of("second").count() == 10
+    assert "Exchange hashpartitioning" not in plan_of(table.read())
+
+
 def test_windows_spread_a_hot_key_over_many_tasks(as_if_large, monkeypatch):
     monkeypatch.setattr("kerbside.operators.windows.SEGMENT_ROWS", 256)
     rows, total = with_hot_key(as_if_large), (F.sum, F.col("id"))
