@@ -2,15 +2,19 @@
 
 import argparse
 import inspect
+import json
+import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
+from pathlib import Path
 from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame, SparkSession
 
 import kerbside
+from kerbside.operators.joins import Entry, wide_table
 from kerbside.plans import bronze, producer
 from kerbside.plans.data import open_data
 from kerbside.plans.lake import BACKFILL_TABLE, Lake
@@ -25,6 +29,8 @@ PASSWORD_VARIABLE = "KERBSIDE_TOPIC_PASSWORD"
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print or store the table that it gives."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(kerbside.__name__).setLevel(logging.INFO)
     result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
     if result is not None and args.output:
         result.write.parquet(args.output)
@@ -83,9 +89,7 @@ def _list_landing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a stored table, or the row counts of all of them."""
-    lake = Lake.for_reading(spark, args.root)
-    if lake is None:
-        raise SystemExit(f"No run has finished in {args.root}.")
+    lake = _finished_lake(spark, args)
     if args.table is None:
         return count_tables(lake).orderBy("layer", "table_name")
     tables = {name: rows for (_, name), rows in read_tables(lake).items()}
@@ -94,6 +98,19 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return tables[args.table]
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a statement in which the stored tables go by their names."""
+    for (_, name), rows in read_tables(_finished_lake(spark, args)).items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(args.statement)
+
+
+def _wide_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Join a base table to the lookups that a list of entries describes."""
+    entries = [Entry(**entry) for entry in json.loads(Path(args.entries).read_text(encoding="utf-8"))]
+    return wide_table(entries, open_data(spark, args.data).table)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Price and encode raw bookings, and send them to the topic."""
     data = open_data(spark, args.data)
@@ -120,6 +137,13 @@ def _utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _finished_lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    lake = Lake.for_reading(spark, args.root)
+    if lake is None:
+        raise SystemExit(f"No run has finished in {args.root}.")
+    return lake
+
+
 def _topic(args: argparse.Namespace) -> Topic:
     cap = args.max_messages_per_batch or None
     if args.messages:
@@ -166,6 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_infer_schemas, root, landing)
     command(_list_landing, landing)
     command(_show, root).add_argument("table", nargs="?")
+    command(_sql, root).add_argument("statement")
+    command(_wide_table, data, required("--entries", "a JSON array of entries, of which the first is the base"))
     command(_publish, data, topic)
     command(_replay, data, topic)
     _add_queries(command(_query), data)

@@ -1,6 +1,8 @@
 """Running streams: each call processes the input that is new since the last one and then returns."""
 
 import json
+import logging
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -12,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from kerbside.storage.folder import Folder
 from kerbside.storage.tables import AppendTable
 
+_log = logging.getLogger(__name__)
+
 
 def append_stream(stream: DataFrame, table: AppendTable, progress: str) -> None:
     """Append a stream to a table exactly once. The table must have no other writer."""
@@ -40,12 +44,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _drain(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
     _require_unread_files(spark, progress)
+    started = time.monotonic()
     query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
+    _log.info("%s is up to date after %.1f s", progress, time.monotonic() - started)
 
 
 def _require_unread_files(spark: SparkSession, progress: str) -> None:

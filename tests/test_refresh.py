@@ -108,3 +108,16 @@ def test_the_stages_run_alone_from_the_command_line(spark, feed, tmp_path, capsy
     counts = rows_of(spark.read.parquet(str(tmp_path / "counts")))
     assert [row[:2] for row in counts] == [("fact", 2), ("rides_raw", 1), ("stg_rides", 2)]
     assert len({row[2] for row in counts}) == 1
+
+    main(["sql", "--root", root, "SELECT sum(total_fare) FROM fact JOIN dim_booking USING (ride_id)"])
+    assert "20.0|" in capsys.readouterr().out
+
+
+def test_a_wide_table_comes_from_a_configuration_file(spark, feed, tmp_path):
+    feed.load("bulk_rides", ride("known"), ride("unknown", pickup_city_id=9))
+    feed.load("map_cities", (1, "Alder"))
+    cities = {"table": "map_cities", "columns": ["city"], "on": ["pickup_city_id", "city_id"], "where": "city > ''"}
+    land(tmp_path, "entries.json", [{"table": "bulk_rides", "columns": ["ride_id"]}, cities])
+    output, entries = str(tmp_path / "wide"), str(tmp_path / "entries.json")
+    main(["--output", output, "wide-table", "--data", feed.dir, "--entries", entries])
+    assert rows_of(spark.read.parquet(output)) == [("known", "Alder")]

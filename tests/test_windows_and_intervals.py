@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.intervals import daily_peaks, merge_intervals, overlapping_pairs, with_added_cover
 from kerbside.operators.windows import scan_in_order, with_key_totals
+from kerbside.session import session_with
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import at, frame
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session that leaves even a few rows in several partitions."""
+    return session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture(autouse=True)
 def short_segments(monkeypatch):
     monkeypatch.setattr("kerbside.operators.windows.SEGMENT_ROWS", 8)
