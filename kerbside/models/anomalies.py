@@ -1,103 +1,36 @@
-"""Scores for rides whose measures don't fit together.
+"""Scores for rides whose measures don't fit together."""
 
-On a logarithmic scale the fare, distance, duration, direct distance and surge of ordinary rides
-form one slanted cloud. A ride's score is its Mahalanobis distance from that cloud, so a fare that
-is common in itself still stands out on a trip that is too short for it.
-"""
-
-import json
-from dataclasses import dataclass
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import DROPOFF, PICKUP
+from kerbside.operators.outliers import Cloud
 from kerbside.plans.data import open_data
-from kerbside.storage.scratch import materialize_measuring
+from kerbside.storage.scratch import materialize
 
-MEASURES = ("total_fare", "distance_miles", "duration_minutes", "direct_miles", "surge_multiplier")
+STATED_MEASURES = ("total_fare", "distance_miles", "duration_minutes", "surge_multiplier")
+MEASURES = (*STATED_MEASURES, "direct_miles")
 
-# Rides that score below the first number shape the cloud, and those above the second are flagged.
-ORDINARY_SCORE = 5.0
+# Rides that score above this many standard deviations are flagged.
 ANOMALOUS_SCORE = 8.0
 
-# The first fit leaves out rides with a measure this many interquartile ranges outside the quartiles.
-_FENCE = 3.0
-_REFITS = 2
-
-# Keeps the cloud from being flat where a measure is constant or follows from the others.
-_LEAST_VARIANCE = 1e-4
-
-_AXES = range(len(MEASURES))
-
 
 def score_ride_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every ride by how unusual it is, and name the measure that fits the others least."""
-    stated = [name for name in MEASURES if name != "direct_miles"]
-    rides = open_data(spark, data_dir).rides("ride_id", *stated, *PICKUP, *DROPOFF)
-    rides = rides.withColumn("direct_miles", PICKUP.miles_to(DROPOFF))
+    """Score every ride by how unusual it is, and name the measure that fits the others least.
+
+    On a logarithmic scale the measures of ordinary rides form one slanted cloud, and the score is a
+    ride's distance from it. A fare that is common in itself thus stands out on a trip too short for it.
+    """
+    rides = open_data(spark, data_dir).rides("ride_id", *STATED_MEASURES, *PICKUP, *DROPOFF)
+    rides = rides.select("ride_id", *STATED_MEASURES, PICKUP.miles_to(DROPOFF).alias("direct_miles"))
     # Unlike a logarithm, asinh also takes zero and negative values, and puts them far out.
-    rides = rides.selectExpr("ride_id", *MEASURES, *(f"asinh({name}) AS x{i}" for i, name in enumerate(MEASURES)))
-    rides, quartiles = materialize_measuring(
-        rides, **{f"x{i}": F.percentile_approx(f"x{i}", [0.25, 0.75], 1000) for i in _AXES}
+    scaled = {f"scaled_{name}": F.asinh(name) for name in MEASURES}
+    rides = materialize(rides.withColumns(scaled))
+    scored = Cloud.fit(rides, list(scaled)).score(rides)
+    return scored.select(
+        "ride_id",
+        F.col("distance").alias("anomaly_score"),
+        (F.col("distance") > ANOMALOUS_SCORE).alias("is_anomaly"),
+        F.get(F.lit(list(MEASURES)), "misfit").alias("least_fitting"),
+        *MEASURES,
     )
-
-    inside_fences = rides
-    for axis, found in quartiles.items():
-        low, high = found or (0, 0)
-        margin = _FENCE * (high - low)
-        inside_fences = inside_fences.where(F.col(axis).between(low - margin, high + margin))
-    cloud = _Cloud.fit(inside_fences)
-    for _ in range(_REFITS):
-        cloud = _Cloud.fit(rides.where(cloud.is_within(ORDINARY_SCORE)))
-
-    flagged = cloud.score(rides).withColumn("is_anomaly", F.col("anomaly_score") > ANOMALOUS_SCORE)
-    return flagged.select("ride_id", "anomaly_score", "is_anomaly", "least_fitting", *MEASURES)
-
-
-@dataclass(frozen=True)
-class _Cloud:
-    """The mean and covariance of ordinary rides."""
-
-    mean: np.ndarray
-    covariance: np.ndarray
-
-    @classmethod
-    def fit(cls, rides: DataFrame) -> "_Cloud":
-        means = [f"coalesce(avg(x{i}), 0)" for i in _AXES]
-        covariances = [f"coalesce(covar_samp(x{i}, x{j}), {int(i == j)})" for i in _AXES for j in _AXES]
-        mean, covariance = rides.selectExpr(f"array({', '.join(means)})", f"array({', '.join(covariances)})").first()
-        return cls(np.array(mean), np.reshape(covariance, (len(_AXES), -1)) + _LEAST_VARIANCE * np.eye(len(_AXES)))
-
-    def is_within(self, score: float) -> str:
-        """State the condition that a ride has all measures and lies less than a score from the mean."""
-        whitening = np.linalg.inv(np.linalg.cholesky(self.covariance))
-        axes = (" + ".join(f"{row[i]}D * (x{i} - {self.mean[i]}D)" for i in _AXES) for row in whitening)
-        return " + ".join(f"pow({axis}, 2)" for axis in axes) + f" < {score**2}"
-
-    def score(self, rides: DataFrame) -> DataFrame:
-        """Judge each ride by the measures that it has."""
-        present = " + ".join(f"if(x{i} IS NULL, 0, {1 << i})" for i in _AXES)
-        inverses = F.from_json(F.lit(json.dumps(self._inverses())), "array<array<array<double>>>")
-        pulls = [" + ".join(f"inverse[{i}][{j}] * off{j}" for j in _AXES) for i in _AXES]
-        squared = " + ".join(f"off{i} * pull{i}" for i in _AXES)
-        misfits = ", ".join(
-            f"if(x{i} IS NULL, NULL, struct(abs(pull{i}) / sqrt(inverse[{i}][{i}]) AS misfit, '{name}' AS measure))"
-            for i, name in enumerate(MEASURES)
-        )
-        return (
-            rides.withColumn("inverse", F.get(inverses, F.expr(present)))
-            .selectExpr("*", *(f"coalesce(x{i} - {self.mean[i]}D, 0) AS off{i}" for i in _AXES))
-            .selectExpr("*", *(f"{pull} AS pull{i}" for i, pull in enumerate(pulls)))
-            .withColumn("anomaly_score", F.expr(f"sqrt(abs({squared}))"))
-            .selectExpr(*rides.columns, "anomaly_score", f"greatest({misfits}).measure AS least_fitting")
-        )
-
-    def _inverses(self) -> list:
-        """Invert the covariance of every subset of the measures, indexed by the subset's bits."""
-        inverses = np.zeros((1 << len(_AXES), *self.covariance.shape))
-        for subset in range(1, len(inverses)):
-            axes = [i for i in _AXES if subset >> i & 1]
-            inverses[subset][np.ix_(axes, axes)] = np.linalg.inv(self.covariance[np.ix_(axes, axes)])
-        return inverses.tolist()

@@ -18,7 +18,7 @@ HALF_LIFE_DAYS = 56
 # A city keeps the weekly rhythm of all cities until it has more than this many weeks of its own.
 SHARED_RHYTHM_WEEKS = 16
 
-# After a pause this long, a city counts as having started anew.
+# Longer pauses, such as the one after a stray booking with an old date, don't count as days without demand.
 LONGEST_PAUSE_DAYS = 56
 
 

@@ -50,34 +50,32 @@ def _move_nodes(links: DataFrame, total: float, tolerance: float) -> tuple[DataF
 
 
 def _propose_moves(links: DataFrame, labels: DataFrame, total: float) -> tuple[DataFrame | None, float]:
-    """Return the labels after each node's best move, or None if no node moves, and the present modularity."""
+    """Return the labels after each node's best move, or None if no node moves, and the present modularity.
+
+    A community's volume is the sum of its nodes' degrees. What a node gains from a community is
+    the weight of its links into it, less the weight that chance would give a node of its degree.
+    """
     sized = with_key_totals(labels, ["label"], "node", volume=(F.sum, F.col("degree")))
     neighbours = sized.selectExpr("node AS target", "label AS option", "volume AS option_volume")
-    ties = (
+    options = (
         links.join(neighbours, "target")
         .groupBy(F.col("source").alias("node"), "option", "option_volume")
-        .agg(F.sum("weight").alias("weight"), F.expr("sum(if(source = target, 0, weight)) AS pull"))
+        .agg(F.sum("weight").alias("weight"), F.expr("sum(if(source = target, 0, weight)) AS to_others"))
     )
-    # Two lone nodes would swap places for ever, so only the smaller may join the other.
-    allowed = "option != label AND (volume > degree OR (option_volume, option) > (volume, label))"
-    options = (
-        ties.join(sized, "node")
+    chance = F.col("degree") / total
+    gain = (F.col("to_others") - chance * F.col("option_volume")).alias("gain")
+    # Two lone nodes would swap places for ever, so a lone node may join only something bigger.
+    allowed = F.expr("option != label AND (volume > degree OR (option_volume, option) > (volume, label))")
+    choices = (
+        options.join(sized, "node")
         .groupBy("node", "degree", "label", "volume")
         .agg(
-            F.expr("sum(if(option = label, weight, 0)) AS inside"),
-            F.expr(f"sum(if(option = label, pull, 0)) - degree / {total}D * (volume - degree) AS staying"),
-            F.expr(f"max(if({allowed}, struct(pull - degree / {total}D * option_volume AS gain, option), NULL)) best"),
+            F.max(F.when(allowed, F.struct(gain, "option"))).alias("best"),
+            (F.expr("sum(if(option = label, to_others, 0))") - chance * F.expr("volume - degree")).alias("staying"),
+            ((F.expr("sum(if(option = label, weight, 0))") - chance * F.col("volume")) / total).alias("modularity"),
         )
     )
-    moved, measured = materialize_measuring(
-        options.selectExpr(
-            "node",
-            "degree",
-            "if(best.gain > staying, best.option, label) AS label",
-            "best.gain > staying AS moves",
-            f"(inside - degree / {total}D * volume) / {total}D AS modularity",
-        ),
-        moves=F.count_if("moves"),
-        modularity=F.sum("modularity"),
-    )
-    return moved.select("node", "degree", "label") if measured["moves"] else None, measured["modularity"] or 0.0
+    moves = F.col("best.gain") > F.col("staying")
+    choices, measured = materialize_measuring(choices, moves=F.count_if(moves), modularity=F.sum("modularity"))
+    moved = choices.select("node", "degree", F.coalesce(F.when(moves, F.col("best.option")), "label").alias("label"))
+    return moved if measured["moves"] else None, measured["modularity"] or 0.0

@@ -27,7 +27,8 @@ def number_nodes(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     degrees = ends.groupBy("node").agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"))
     nodes = materialize(degrees.sortWithinPartitions("node").withColumn("number", F.monotonically_increasing_id()))
     edges = edges.join(nodes, F.expr("target = node")).selectExpr("source", "number AS target", "weight")
-    return nodes, edges.join(nodes, F.expr("source = node")).selectExpr("number source", "target", "weight", "outgoing")
+    edges = edges.join(nodes, F.expr("source = node")).selectExpr("number AS source", "target", "weight", "outgoing")
+    return nodes, edges
 
 
 def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -53,8 +54,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     while True:
-        draw = f"struct(xxhash64({{0}}, {len(levels)}) AS draw, {{0}} AS node)"
-        choice = F.expr(f"min(least({draw.format('source')}, {draw.format('target')})).node AS label")
+        seed = F.lit(len(levels))
+        draws = [F.struct(F.xxhash64(end, seed), F.col(end).alias("node")) for end in ("source", "target")]
+        choice = F.min(F.least(*draws))["node"].alias("label")
         labels = materialize(both_ways(edges).groupBy(F.col("source").alias("node")).agg(choice))
         levels.append(labels)
         merged = relabel(relabel(edges, "source", labels), "target", labels).where("source != target")
@@ -74,17 +76,18 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     links = materialize(edges.select(F.col("source").alias("number"), "target", share))
 
-    # A score is what the node received along edges, plus an equal part of all that wasn't sent that way.
-    received, equal_part = nodes.selectExpr("number", "0D AS received").limit(0), 1 / count
-
-    def scored(rows: DataFrame) -> DataFrame:
-        return rows.join(received, "number", "left").withColumn("score", F.expr("nvl(received, 0)") + equal_part)
-
+    received, equal_part = nodes.selectExpr("number", "0D AS received"), 1 / count
     for _ in range(iterations):
-        flows = scored(links).groupBy(F.col("target").alias("number")).agg(F.expr("sum(score * share) AS received"))
+        flows = _with_scores(links, received, equal_part).groupBy(F.col("target").alias("number"))
+        flows = flows.agg(F.sum(F.col("score") * F.col("share")).alias("received"))
         received, sent = materialize_measuring(flows, total=F.sum("received"))
         equal_part = (1 - (sent["total"] or 0)) / count
-    return scored(nodes).select("node", "score", "outgoing", "incoming")
+    return _with_scores(nodes, received, equal_part).select("node", "score", "outgoing", "incoming")
+
+
+def _with_scores(rows: DataFrame, received: DataFrame, equal_part: float) -> DataFrame:
+    """A node's score is what it received along edges, plus an equal part of all that wasn't sent that way."""
+    return rows.join(received, "number", "left").withColumn("score", F.coalesce("received", F.lit(0)) + equal_part)
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:

@@ -78,16 +78,16 @@ class LandingFolder:
         return unseen.withColumn("dataset", dataset_of("file_path", datasets)).where("dataset IS NOT NULL")
 
     def open(self, listed: DataFrame) -> DataFrame:
-        """Read the files of a listing."""
+        """Read the files of a listing. One that was empty then stays empty, even if it has been filled since."""
         files, root = self._file_system()
 
         def read_files(batches):
             for row in (row for batch in batches for row in batch.to_pylist()):
                 with files.open_input_stream(f"{root}/{row['path']}", compression=None) as stream:
-                    yield pa.RecordBatch.from_pylist([{**row, "content": stream.read()}])
+                    yield pa.RecordBatch.from_pylist([{**row, "content": stream.read(row["size_bytes"])}])
 
-        wanted = listed.selectExpr("file_path AS path", "unix_micros(modified_at) AS micros")
-        return wanted.mapInArrow(read_files, "path STRING, micros BIGINT, content BINARY").selectExpr(
+        wanted = listed.selectExpr("file_path AS path", "size_bytes", "unix_micros(modified_at) AS micros")
+        return wanted.mapInArrow(read_files, "path STRING, size_bytes LONG, micros LONG, content BINARY").selectExpr(
             "path AS source_file", "timestamp_micros(micros) AS landed_at", "CAST(content AS STRING) AS text"
         )
 

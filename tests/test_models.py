@@ -164,10 +164,11 @@ def test_rides_whose_measures_do_not_fit_together_score_highest(spark, feed):
         trip("direct_miles", 3.0, dropoff_latitude=10.2),
         trip("distance_miles", 3.0, distance_miles=18.0, duration_minutes=None),
     ]
+    planted.append(trip("surge_multiplier", 3.0, surge_multiplier=-1e300))
     feed.send(*ordinary, *planted, trip("partial", 5.0, total_fare=None), {"ride_id": "blank"})
     result = score_ride_anomalies(spark, feed.dir).toPandas()
     flagged = result[result.is_anomaly]
-    assert len(result) == 405 and np.isfinite(result.anomaly_score).all()
+    assert len(result) == 406 and np.isfinite(result.anomaly_score).all()
     assert sorted(flagged.ride_id) == sorted(row["ride_id"] for row in planted)
     assert list(flagged.least_fitting) == list(flagged.ride_id)
 
