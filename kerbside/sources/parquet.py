@@ -10,6 +10,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from kerbside.storage.folder import Folder
 
+# A backlog is worked off in batches of this size. That bounds what is cached or shuffled at once,
+# and the work that a failure of the whole application can cost.
+MAX_BATCH_BYTES = 2 * 2**40
+
 _MOST_FOOTERS_TO_READ = 16
 _LEAST_ROWS_PER_TASK = 4_000
 
@@ -51,7 +55,9 @@ def file_stream(
     reader = spark.readStream.schema(schema).options(
         recursiveFileLookup=True, maxFileAge="3650000d", ignoreMissingFiles=False
     )
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
 
 def glob_of(names: Iterable[str]) -> str:

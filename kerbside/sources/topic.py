@@ -111,7 +111,7 @@ class MessageFiles:
     Attributes:
         path: A file, or a folder that new files are added to.
         name: The topic name given to messages that are sent here.
-        max_messages_per_batch: The cap on a batch, or None to read all new files as one batch,
+        max_messages_per_batch: The cap on a batch, or None to read whole files in large batches,
             which is the fastest way to catch up.
     """
 

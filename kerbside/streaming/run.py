@@ -56,12 +56,24 @@ def _drain(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None
 
 def _require_unread_files(spark: SparkSession, progress: str) -> None:
     """Fail if a file that an interrupted run was about to read has gone. Spark would resume without it."""
-    sources = Folder(spark, f"{progress}/sources").names()
-    committed = max(map(int, Folder(spark, f"{progress}/commits").names()), default=-1) if sources else -1
-    for log in (Folder(spark, f"{progress}/sources/{source}") for source in sources):
-        unfinished = (name for name in log.names() if int(name.partition(".")[0]) > committed)
-        for entry in (json.loads(line) for name in unfinished for line in log.read_text(name).splitlines()[1:]):
-            if "path" in entry and entry["batchId"] > committed:
-                folder, _, name = unquote(entry["path"]).rpartition("/")
-                if not Folder(spark, folder).has(name):
-                    raise FileNotFoundError(f"{folder}/{name} vanished before it was read.")
+    for path in _unread_files(spark, progress):
+        folder, _, name = path.rpartition("/")
+        if not Folder(spark, folder).has(name):
+            raise FileNotFoundError(f"{path} vanished before it was read.")
+
+
+def _unread_files(spark: SparkSession, progress: str) -> Iterator[str]:
+    """List the files that a checkpoint's sources have logged since its last finished batch."""
+
+    def records(folder: str, name: str) -> list[dict]:
+        _version, *lines = Folder(spark, f"{progress}/{folder}").read_text(name).split("\n")
+        return [json.loads(line) if line.startswith("{") else {} for line in lines]
+
+    finished = max(Folder(spark, f"{progress}/commits").names(), key=int, default=None)
+    reached = dict(enumerate(records("offsets", finished)[1:])) if finished else {}
+    for source in Folder(spark, f"{progress}/sources").names():
+        read_until = reached.get(int(source), {}).get("logOffset", -1)
+        for name in Folder(spark, f"{progress}/sources/{source}").names():
+            if int(name.removesuffix(".compact")) > read_until:
+                files = (record for record in records(f"sources/{source}", name) if "batchId" in record)
+                yield from (unquote(file["path"]) for file in files if file["batchId"] > read_until)

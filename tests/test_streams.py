@@ -1,8 +1,12 @@
 """What incremental jobs do when later runs bring late, repeated and broken deliveries."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
+from kerbside.plans.data import open_data
+from kerbside.plans.gold import dim_driver
 from kerbside.plans.silver import stage_rides
 from kerbside.quality.messages import CLEAN_TABLE, quarantine_ride_messages
 from kerbside.reports.revenue import DAILY_CITY_REVENUE, daily_city_revenue
@@ -10,9 +14,10 @@ from kerbside.storage.tables import KeyedTable
 from kerbside.streaming.current_state import upsert_current_passengers
 from kerbside.streaming.people import stream_passenger_sessions
 from kerbside.streaming.rides import stream_rebookings
+from kerbside.streaming.run import for_each_batch
 from kerbside.streaming.windows import ClosingWindows, stream_city_demand, stream_closed_revenue_windows
 from tests.comparison import assert_matches_sql, rows_of
-from tests.samples import at, ride
+from tests.samples import add_messy_rides, at, ride
 
 DAY = 1440
 
@@ -24,6 +29,22 @@ def test_staging_fails_if_the_backfill_lacks_a_column(spark, feed):
         stage_rides(spark, feed.dir)
 
 
+def test_a_vanished_file_is_an_error_only_if_it_was_unread(spark, feed, store):
+    def follow(handle):
+        for_each_batch(open_data(spark, feed.dir).delivery_stream("ride_id"), store.progress("rides"), handle)
+
+    for number in range(2):
+        read = feed.send(ride(str(number)))
+        follow(lambda rows, batch: None)
+    Path(read).unlink()
+    unread = feed.add("bulk_rides", [ride("lost")])
+    with pytest.raises(Exception, match="division by zero"):
+        follow(lambda rows, batch: 1 / 0)
+    Path(unread).unlink()
+    with pytest.raises(FileNotFoundError, match=Path(unread).name):
+        follow(lambda rows, batch: None)
+
+
 def test_ratings_are_cut_toward_zero(spark, feed):
     ratings = [4.9, -1.5, 2.0**63, -1e30, None]
     feed.load("bulk_rides", *(ride(str(n), rating=rating) for n, rating in enumerate(ratings)))
@@ -90,6 +111,14 @@ def test_a_window_is_emitted_once_and_later_rides_are_diverted(spark, feed, stor
     assert rows_of(windows.open.read().select("window_start", "ride_count")) == [(at(5), 2), (at(9000), 1)]
 
 
+def test_a_backlog_in_several_batches_gives_the_same_table(spark, feed, store, monkeypatch):
+    monkeypatch.setattr("kerbside.sources.parquet.MAX_BATCH_BYTES", 1)
+    for seed in range(2):
+        add_messy_rides(feed, seed)
+    assert_matches_sql(dim_driver, dim_driver(spark, feed.dir, store.root), feed.dir)
+    assert store.keyed("dim_driver", ["driver_id"]).has("dim_driver_changes-00000002")
+
+
 @pytest.mark.parametrize(
     "query", [stream_city_demand, stream_rebookings, stream_passenger_sessions, stream_closed_revenue_windows]
 )
