@@ -29,13 +29,6 @@ class Folder:
         """Make the folder and its parents."""
         self._files.mkdirs(self._location)
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a subfolder under a new name, which is removed again when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(self._child(name))
-        self._files.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
-
     def has(self, name: str) -> bool:
         """Tell whether an entry exists."""
         return self._files.exists(self._child(name))
@@ -80,6 +73,20 @@ class Folder:
         return self._hadoop_path(self._location, name)
 
 
+class TemporaryFolder(Folder):
+    """A folder made under a new, unique name. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
+
+
 class SchemaHistory:
     """The successive schemas of a dataset or table, one numbered file each."""
 

@@ -1,15 +1,31 @@
 """Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from kerbside.storage.folder import Folder
+from kerbside.storage.folder import TemporaryFolder
+
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """Make an empty folder that all executors can reach and that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).create_temporary(f"kerbside-{label}")
+    """Make an empty folder that all executors can reach. It lasts as long as its scope or the application."""
+    folder = TemporaryFolder(spark, _shared_root(spark), f"kerbside-{label}")
+    if scope := _open_scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end of a block the scratch folders that this thread made inside it."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
 
 
 def materialize(df: DataFrame) -> DataFrame:

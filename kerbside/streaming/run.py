@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.storage.folder import Folder
+from kerbside.storage.scratch import scratch_scope
 from kerbside.storage.tables import AppendTable
 
 _log = logging.getLogger(__name__)
@@ -28,8 +29,12 @@ def for_each_batch(
 ) -> None:
     """Hand each batch to a function, with a name that stays the same if the batch has to be repeated."""
     flow = progress.rpartition("/")[2]
-    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{flow}-{number:08d}"))
-    _drain(stream.sparkSession, writer.outputMode(output_mode), progress)
+
+    def handle_numbered(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(rows, f"{flow}-{number:08d}")
+
+    _drain(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(handle_numbered), progress)
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from kerbside.schema import TEXT, WHOLE, struct_of
 from kerbside.storage import tables
-from kerbside.storage.scratch import materialize, scratch_dir
+from kerbside.storage.scratch import materialize, scratch_dir, scratch_scope
 from kerbside.storage.tables import folder_name
 from tests.comparison import rows_of
 
@@ -75,6 +75,17 @@ def test_scratch_tables_live_in_the_shared_folder(spark):
     assert all(f"{shared}/" in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    def new_table_file() -> Path:
+        return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+
+    before = new_table_file()
+    with scratch_scope():
+        inside = new_table_file()
+        assert inside.exists()
+    assert [file.exists() for file in (before, inside, new_table_file())] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
