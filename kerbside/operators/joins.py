@@ -105,6 +105,9 @@ def thin_to_keys(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
     hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     word = f"pmod({hashed}, {FILTER_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {offset}) & 63))" for offset in (40, 48, 56))
+    # Equal values of different types hash differently.
+    types = dict(df.dtypes)
+    wanted = wanted.selectExpr(*(f"try_cast(`{key}` AS {types[key]}) AS `{key}`" for key in keys))
     words = wanted.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     return df.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
 

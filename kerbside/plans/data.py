@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.deliveries import all_deliveries, conform, first_deliveries, unpack_backfill, unpack_messages
 from kerbside.plans.lake import BACKFILL_TABLE, STAGING_TABLE, TOPIC_TABLE, Lake
-from kerbside.schema import COMPLETED, DATASET_FIELDS, LOAD_FIELDS, MESSAGE_FIELDS, MESSAGE_KEY, struct_of
+from kerbside.schema import COMPLETED, LOAD_FIELDS, LOOKUP_FIELDS, MESSAGE_FIELDS, MESSAGE_KEY, struct_of
 from kerbside.sources.parquet import read_parquet, stream_parquet
 from kerbside.storage.tables import AppendTable
 
 MESSAGES = "ride_messages"
 
 _ROW_KEYS = {MESSAGES: MESSAGE_KEY, BACKFILL_TABLE: ("source_file", "file_row")}
-_KNOWN_FIELDS = {MESSAGES: MESSAGE_FIELDS, **{name: {**own, **LOAD_FIELDS} for name, own in DATASET_FIELDS.items()}}
+
+# Tables whose columns are taken as given. The backfill's are read from its files, so that a missing one is noticed.
+_SCHEMAS = {
+    MESSAGES: struct_of(MESSAGE_FIELDS),
+    **{name: struct_of({**fields, **LOAD_FIELDS}) for name, fields in LOOKUP_FIELDS.items()},
+}
 
 
 def open_data(spark: SparkSession, data_dir: str) -> "RideData":
@@ -33,13 +38,11 @@ class RideData:
 
     def table(self, name: str) -> DataFrame:
         """Read a snapshot of a table."""
-        schema = struct_of(_KNOWN_FIELDS[name]) if name in _KNOWN_FIELDS else None
-        return read_parquet(self.spark, self.path(name), schema, _ROW_KEYS.get(name, ()))
+        return read_parquet(self.spark, self.path(name), _SCHEMAS.get(name), _ROW_KEYS.get(name, ()))
 
     def stream(self, name: str) -> DataFrame:
-        """Follow a table as a stream, with the columns that it really has."""
-        schema = struct_of(MESSAGE_FIELDS) if name == MESSAGES else None
-        return stream_parquet(self.spark, self.path(name), schema, _ROW_KEYS.get(name, ()))
+        """Follow a table as a stream."""
+        return stream_parquet(self.spark, self.path(name), _SCHEMAS.get(name), _ROW_KEYS.get(name, ()))
 
     def deliveries(self, *columns: str) -> DataFrame:
         """Read all deliveries of both routes, with their `arrival`."""

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import parse_time
+from kerbside.operators.conform import union_all
 from kerbside.operators.joins import Entry, wide_table
-from kerbside.plans.data import MESSAGES, open_data
+from kerbside.plans.data import MESSAGES, RideData, open_data
 from kerbside.plans.deliveries import TOPIC, unpack_backfill, unpack_messages
-from kerbside.plans.lake import BACKFILL_TABLE, STAGING_TABLE, TOPIC_TABLE
+from kerbside.plans.lake import BACKFILL_TABLE, STAGING_TABLE, TOPIC_TABLE, Lake
 from kerbside.plans.star import FACT
 from kerbside.schema import RIDE_COLUMNS
 
@@ -73,17 +74,33 @@ def configured_wide_order_lines(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that the raw topic table, the staging table and the fact should hold right now."""
-    keys = ", ".join(FACT.keys)
+    """Count the raw topic table, the staging table and the fact, and stamp the counts with the time.
+
+    A lake's stored tables are counted. For source tables the counts are those that a load would give.
+    """
+    lake = Lake.for_reading(spark, data_dir)
+    counts = _stored_counts(lake) if lake else _expected_counts(RideData(spark, data_dir))
+    return counts.withColumn("checked_at", F.current_timestamp())
+
+
+def _stored_counts(lake: Lake) -> DataFrame:
+    tables = {
+        TOPIC_TABLE: lake.bronze.appended(TOPIC_TABLE).read(),
+        STAGING_TABLE: lake.silver.appended(STAGING_TABLE).read(),
+        FACT.name: FACT.read(lake.gold),
+    }
+    return union_all(rows.selectExpr(f"'{name}' table_name", "count(*) row_count") for name, rows in tables.items())
+
+
+def _expected_counts(data: RideData) -> DataFrame:
     per_key = (
-        open_data(spark, data_dir)
-        .deliveries(*FACT.keys)
+        data.deliveries(*FACT.keys)
         .groupBy(*FACT.keys)
         .agg(F.count("*").alias("deliveries"), F.count_if(F.col("arrival.route") == TOPIC).alias("messages"))
     )
     totals = per_key.selectExpr(
         f"coalesce(sum(messages), 0) AS {TOPIC_TABLE}",
         f"coalesce(sum(deliveries), 0) AS {STAGING_TABLE}",
-        f"count({keys}) AS {FACT.name}",
+        f"count({', '.join(FACT.keys)}) AS {FACT.name}",
     )
-    return totals.unpivot([], None, "table_name", "row_count").withColumn("checked_at", F.current_timestamp())
+    return totals.unpivot([], None, "table_name", "row_count")

@@ -59,7 +59,7 @@ class RideSummary:
         def restate(batch: str) -> None:
             assigned, stale = self.assign(rides.read()), summary.before(batch)
             if stale is not None:
-                # The few untouched groups that get through are restated to what they were, which writes nothing.
+                # The few untouched groups that get through are merely restated to what they were.
                 touched = self.assign(_changed_rides(rides, batch))
                 assigned, stale = (thin_to_keys(rows, touched, self.group) for rows in (assigned, stale))
             summary.apply(replacement_changes(stale, self.summarize(assigned), self.keys), batch)
@@ -70,9 +70,9 @@ class RideSummary:
 
 
 def _changed_rides(rides: KeyedTable, batch: str) -> DataFrame:
-    """Read the rides that a batch stored, and those whose place they took."""
+    """Read the rides that a batch stored, and at least those whose place they took."""
     changes = rides.changes_of(batch)
     replacing = changes.where(F.col(CHANGE) == UPDATE)
     if replacing.isEmpty():
         return changes
-    return changes.drop(CHANGE).unionByName(rides.before(batch).join(replacing, rides.keys, "left_semi"))
+    return changes.drop(CHANGE).unionByName(thin_to_keys(rides.before(batch), replacing, rides.keys))

@@ -70,6 +70,11 @@ def test_on_a_full_tie_the_stored_row_stays(spark):
     assert rows_of(changes) == [("s", 1, "c", None, "update")]
 
 
+def test_a_stale_row_loses_even_if_its_key_has_a_narrower_type(spark):
+    stored, rows = frame(spark, [(1, 5)], "key BIGINT, step INT"), frame(spark, [(1, 4)], "key INT, step INT")
+    assert rows_of(upsert(stored, rows, ["key"], Precedence("step"))) == [(1, 5)]
+
+
 def test_a_late_version_rewrites_only_the_interval_that_it_splits(spark):
     earlier = versions(spark, [(1, 0, "a", 0), (1, 1, "b", 1), (1, 9, "d", 2)])
     stored = merge_history(None, earlier, ["key"], ["arrival"])

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from kerbside.cli import main
 from kerbside.plans import star
+from kerbside.plans.gold import preview_fact, star_ride_report
 from kerbside.plans.lake import WIDE_TABLE, Lake
 from kerbside.plans.refresh import compare_wide_tables, count_tables, refresh
 from kerbside.reports.revenue import revenue_rollup
@@ -47,6 +48,9 @@ def test_runs_add_only_what_is_new_and_a_full_refresh_starts_over(spark, feed, t
     assert [row[-2:] for row in rows_of(star.LOCATIONS.read(lake.gold))] == [(at(50), None), (at(-100), at(50))]
     assert lake.gold.rejects("fact").read().count() == 1
     assert rows_of(revenue_rollup(spark, root))[0] == ("city", "NEW", None, 1, 2, 1, 20.0, 10.0)
+    report = star_ride_report(spark, root).select("ride_id", "passenger_name", "pickup_city")
+    assert rows_of(report) == [("both", "first", "new"), ("weeks late", "first", "new")]
+    assert [row.ride_id for row in preview_fact(spark, root, rows=1).collect()] == ["both"]
 
     stored = data_files(root)
     refresh(spark, str(landing), topic, root)
