@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
 from pathlib import Path
-from pkgutil import walk_packages
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,8 @@ from kerbside.sources.topic import DEFAULT_BATCH_MESSAGES, KafkaTopic, MessageFi
 USERNAME_VARIABLE = "KERBSIDE_TOPIC_USERNAME"
 PASSWORD_VARIABLE = "KERBSIDE_TOPIC_PASSWORD"
 
+_QUERY_PACKAGES = ("models", "network", "plans", "quality", "reports", "streaming")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print or store the table that it gives."""
@@ -40,7 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
     """Find the library's queries: its public functions of a session and a data folder that give a table."""
-    names = (module.name for module in walk_packages(kerbside.__path__, "kerbside.") if module.name.count(".") > 1)
+    packages = (import_module(f"kerbside.{name}") for name in _QUERY_PACKAGES)
+    names = (module.name for package in packages for module in iter_modules(package.__path__, f"{package.__name__}."))
     return {
         name: function
         for module in map(import_module, names)

@@ -7,7 +7,7 @@ lost executor costs at most one iteration, and adaptive execution can split the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.storage.scratch import materialize, materialize_measuring
+from kerbside.storage.scratch import materialize, materialize_measuring, release
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -45,25 +45,34 @@ def compose_labels(levels: list[DataFrame]) -> DataFrame:
     return labels.select("node", "label")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each `node` of an undirected graph a `label` that it shares with exactly its component.
+def contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, int]:
+    """Merge every node into whichever of itself and its neighbours has the least hash.
 
-    In each iteration every node merges into whichever of itself and its neighbours has the least
-    hash. With a new hash each time the graph shrinks by a constant factor, even along long chains
+    Returns each `node` with its new `label`, the edges that are left between labels, and their
+    number. With a new seed each time a graph shrinks by a constant factor, even along long chains
     (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    levels = []
+    draws = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("source", "target")]
+    choice = F.min(F.least(*draws))["node"].alias("label")
+    labels = materialize(both_ways(edges).groupBy(F.col("source").alias("node")).agg(choice))
+    merged = relabel(relabel(edges, "source", labels), "target", labels).where("source != target")
+    merged = merged.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+    merged, left = materialize_measuring(merged.distinct(), edges=F.count("*"))
+    return labels, merged, left["edges"]
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each `node` of an undirected graph a `label` that it shares with exactly its component."""
+    levels, edges = [], edges.select("source", "target")
     while True:
-        seed = F.lit(len(levels))
-        draws = [F.struct(F.xxhash64(end, seed), F.col(end).alias("node")) for end in ("source", "target")]
-        choice = F.min(F.least(*draws))["node"].alias("label")
-        labels = materialize(both_ways(edges).groupBy(F.col("source").alias("node")).agg(choice))
+        labels, merged, left = contract(edges, seed=len(levels))
         levels.append(labels)
-        merged = relabel(relabel(edges, "source", labels), "target", labels).where("source != target")
-        merged = merged.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        edges, left = materialize_measuring(merged.distinct(), edges=F.count("*"))
-        if not left["edges"]:
-            return compose_labels(levels)
+        release(edges)
+        edges = merged
+        if not left:
+            components = materialize(compose_labels(levels))
+            release(edges, *levels)
+            return components
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:

@@ -4,20 +4,19 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kerbside.storage.folder import TemporaryFolder
 
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Make an empty folder that all executors can reach. It lasts as long as its scope or the application."""
-    folder = TemporaryFolder(spark, _shared_root(spark), f"kerbside-{label}")
-    if scope := _open_scope.get():
-        scope.callback(folder.remove)
-    return folder.path
+    return _new_folder(spark, label).path
 
 
 @contextmanager
@@ -28,17 +27,18 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a result once into a scratch table and read it back.
 
     This cuts the lineage in a way that survives lost executors. It also shows the planner the real
     size of the result, so a later join broadcasts it only if it is small, and otherwise shuffles
     both sides, which lets adaptive execution split hot keys.
     """
-    spark = df.sparkSession
-    path = f"{scratch_dir(spark, 'table')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = _new_folder(df.sparkSession, "table")
+    df.write.parquet(f"{folder.path}/rows", compression=compression)
+    table = df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/rows")
+    _folders[table] = folder
+    return table
 
 
 def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -48,6 +48,20 @@ def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_root(spark), f"kerbside-{label}")
+    if scope := _open_scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
