@@ -78,7 +78,8 @@ def grow_states(texts: DataFrame, longest: int, min_count: int) -> GrownCorpus:
         levels.append(stage(answers.where("chunk IS NULL").selectExpr(nodes)))
 
         replies = answers.where("chunk IS NOT NULL").select("chunk", "bucket", "nodes").groupBy("chunk")
-        advanced = chunks.groupBy("chunk").cogroup(replies).applyInArrow(partial(_advance, length, buckets), _CHUNK)
+        paired = chunks.withColumn("words", F.lit(b"")).groupBy("chunk").cogroup(replies)
+        advanced = paired.applyInArrow(partial(_advance, length, buckets), _CHUNK)
         advanced, left = stage_measuring(advanced, candidates=F.sum("candidates"))
         release(chunks, answers)
         chunks = advanced
@@ -118,19 +119,23 @@ def _states_of(chunk: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 
 def _make_chunks(batches: Batches) -> Batches:
-    """At first a state is an index into the chunk's own `words`, which are 128-bit digests."""
+    """At first a state is an index into the chunk's own `words`: 128-bit digests, in the order of their buckets."""
     for number, batch in enumerate(sliced(batches, "text", CHUNK_BYTES)):
         words = split_words(batch["text"], lower=True)
         numbers, vocabulary = words.encode()
+        digests = b"".join(map(xxh3_128_digest, [*vocabulary.to_numpy(zero_copy_only=False), b""]))
+        digests = np.frombuffer(digests, "<i8").reshape(-1, 2)
+        order = sort_order(_buckets_of(*digests.T, 2**32))
+        states = sort_order(order)[np.insert(numbers, words.bounds[1:], len(vocabulary))]
         yield pa.record_batch(
             {
                 "chunk": [TaskContext.get().partitionId() << 32 | number],
                 "doc_ids": lists_of([len(batch)], batch["doc_id"]),
                 "trains": lists_of([len(batch)], batch["trains"]),
                 "lengths": [words.counts + 1],
-                "words": [b"".join(map(xxh3_128_digest, [*vocabulary.to_numpy(zero_copy_only=False), b""]))],
-                "states": [_pack(np.insert(numbers, words.bounds[1:], len(vocabulary)))],
-                "candidates": [len(vocabulary) + 1],
+                "words": [digests[order].tobytes()],
+                "states": [_pack(states)],
+                "candidates": [len(digests)],
             }
         )
 
@@ -156,8 +161,13 @@ class _Candidates:
             self.tokens = _growing(chunk, self.states, length)
             pairs = distinct_pairs(self.states[self.tokens - 1], self.states[self.tokens])
             self.contexts, self.parents, self.which = pairs
-        mixed = (self.contexts.astype(np.uint64) * MIXER + self.parents.astype(np.uint64)) * MIXER
-        self.buckets = (mixed >> 32).astype(np.int64) % buckets
+        self.buckets = _buckets_of(self.contexts, self.parents, buckets)
+
+
+def _buckets_of(contexts: np.ndarray, parents: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are ranges of a hash, so candidates keep their order whatever the number of buckets."""
+    mixed = (contexts.astype(np.uint64) * MIXER + parents.astype(np.uint64)) * MIXER
+    return ((mixed >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
 
 
 def _send(chunk: pa.RecordBatch, buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -167,9 +177,13 @@ def _send(chunk: pa.RecordBatch, buckets: np.ndarray, **columns: np.ndarray) ->
     return pa.record_batch({"chunk": np.full(len(used), chunk["chunk"][0].as_py()), "bucket": used, **lists})
 
 
+def _by_bucket(replies: pa.Table, column: str) -> np.ndarray:
+    return flatten(replies.select(["bucket", column]).sort_by("bucket")[column])
+
+
 def _receive(replies: pa.Table, buckets: np.ndarray, column: str) -> np.ndarray:
     """Put the entries of the replies to `_send` back into the chunk's own order."""
-    values = flatten(replies.select(["bucket", column]).sort_by("bucket")[column])
+    values = _by_bucket(replies, column)
     arranged = np.empty_like(values)
     arranged[sort_order(buckets)] = values
     return arranged
@@ -201,10 +215,13 @@ def _number_nodes(length: int, buckets: int, min_count: int, questions: pa.Table
 
 
 def _advance(length: int, buckets: int, chunk: pa.Table, replies: pa.Table) -> pa.Table:
-    own = _Candidates(chunk, length, buckets)
-    nodes, states = _receive(replies, own.buckets, "nodes")[own.which], own.states
-    states[own.tokens] = nodes if length == 1 else np.where(nodes == UNKNOWN, states[own.tokens], nodes)
-    advanced = {"words": [b""], "states": [_pack(states)], "candidates": [len(_growing(chunk, states, length + 1))]}
+    if length == 1:
+        states = _by_bucket(replies, "nodes")[_states_of(chunk)]
+    else:
+        own = _Candidates(chunk, length, buckets)
+        nodes, states = _receive(replies, own.buckets, "nodes")[own.which], own.states
+        states[own.tokens] = np.where(nodes == UNKNOWN, states[own.tokens], nodes)
+    advanced = {"states": [_pack(states)], "candidates": [len(_growing(chunk, states, length + 1))]}
     return pa.table({**{name: chunk[name] for name in chunk.column_names}, **advanced})
 
 
