@@ -10,8 +10,6 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose, with_clashing_columns, with_odd_rows
 from tests.samples import frame
 
-SIZE = F.col("size")
-
 
 def chances(cells):
     return rows_of(cells.select("cell.margin_0.value", "probability"))
@@ -27,10 +25,10 @@ def test_all_margins_hold_at_once_although_they_are_correlated(spark):
     )
     targets = {"source": {"web": 0.3, "books": 0.5, None: 0.2}, "lang": {"en": 0.5, "fr": 0.5}}
     margins = [*(Margin(name, weights) for name, weights in targets.items()), Margin("topic", exponent=0)]
-    drawn = draw_mixture(docs, margins, SIZE, share=0.1)
-    budget = 0.1 * docs.agg(F.sum(SIZE)).first()[0]
+    drawn = draw_mixture(docs, margins, F.col("size"), share=0.1)
+    budget = 0.1 * docs.agg(F.sum("size")).first()[0]
     for name, weights in {**targets, "topic": dict.fromkeys(range(3), 1 / 3)}.items():
-        totals = drawn.groupBy(name).agg(F.sum(SIZE * F.col("probability")), F.sum(F.when(F.col("selected"), SIZE)))
+        totals = drawn.groupBy(name).agg(F.sum(F.col("size") * F.col("probability")), F.sum(F.when(F.col("selected"), F.col("size"))))
         for value, expected, selected in totals.collect():
             assert expected / budget == pytest.approx(weights[value], abs=1e-4)
             assert selected / budget == pytest.approx(weights[value], abs=0.03)
@@ -40,14 +38,14 @@ def test_all_margins_hold_at_once_although_they_are_correlated(spark):
 
 def test_a_small_source_is_taken_whole_and_an_unlisted_one_not_at_all(spark):
     docs = frame(spark, [("big", 900), ("small", 10), ("unlisted", 90)], "source STRING, size LONG")
-    cells = calibrate(docs, [Margin("source", {"big": 1, "small": 1, "absent": 5})], SIZE, share=0.9)
+    cells = calibrate(docs, [Margin("source", {"big": 1, "small": 1, "absent": 5})], F.col("size"), share=0.9)
     assert_same_rows(chances(cells), [("big", 0.5), ("small", 1.0), ("unlisted", 0.0)])
 
 
 def test_spreading_the_cells_over_tasks_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(mixing, "_SWEEPS_PER_CHECK", 2)
     docs = spark.range(200).selectExpr("nullif(id % 5, 0) AS a", "id * id % 3 AS b", "id AS size")
-    settings = (docs, [Margin("a", exponent=0), Margin("b", exponent=0.5)], SIZE, 0.3)
+    settings = (docs, [Margin("a", exponent=0), Margin("b", exponent=0.5)], F.col("size"), 0.3)
     compact = chances(calibrate(*settings, max_sweeps=2))
     monkeypatch.setattr(mixing, "CELLS_PER_TASK", 0)
     assert_same_rows(chances(calibrate(*settings, max_sweeps=2)), compact)
