@@ -1,3 +1,10 @@
 """Ride data on Apache Spark: from landed files and a message topic to a star schema and reports."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python on executors carry their code along, so executors needn't have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,9 +1,9 @@
 """The forecast of daily bookings."""
 
-from datetime import date, timedelta
+from datetime import date
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import utc_date
@@ -13,63 +13,56 @@ from kerbside.storage.scratch import materialize_measuring
 FORECAST_FROM = date(2025, 3, 24)
 
 # A day counts half as much as one that is this much more recent.
-HALF_LIFE_DAYS = 56
+HALF_LIFE_DAYS = 14
 
-# A city keeps the weekly rhythm of all cities until it has more than this many weeks of its own.
+# A city keeps the weekly rhythm of all cities until its own weeks, by their weights, outnumber these.
 SHARED_RHYTHM_WEEKS = 16
 
-# Longer pauses, such as the one after a stray booking with an old date, don't count as days without demand.
-LONGEST_PAUSE_DAYS = 56
-
 
 def forecast_city_demand(spark: SparkSession, data_dir: str, start: date = FORECAST_FROM, days: int = 14) -> DataFrame:
     """Forecast each city's bookings per day from those before `start`, beside what really came.
 
-    The forecast is the city's recent level times a weekday factor. `baseline_rides` is the naive
-    forecast that it has to beat: the same weekday of the last week.
+    The forecast is the city's recent level times a weekday factor. Every day since the city's first ride
+    counts, those without rides as 0. `baseline_rides` is the naive forecast that it has to beat: the same
+    weekday of the last week.
     """
     rides = open_data(spark, data_dir).rides("pickup_city_id", "booking_timestamp").dropna()
-    daily = rides.groupBy("pickup_city_id", utc_date("booking_timestamp").alias("day")).agg(F.count("*").alias("rides"))
-    day, count, weight, weekday = F.col("day"), F.col("rides"), F.col("weight"), F.weekday("day")
-    weekday_means = [
-        F.try_divide(F.sum(F.when(weekday == at, weight * count)), F.sum(F.when(weekday == at, weight)))
-        for at in range(7)
-    ]
-    calendar = _weighted_calendar(daily, start, start + timedelta(days))
-    calendar, overall = materialize_measuring(calendar, rhythm=F.array(*weekday_means))
-    rhythm = F.get(F.lit(_fill_unseen(overall["rhythm"])), weekday)
-
-    def over_city(value: Column, *also_by: Column) -> Column:
-        return F.coalesce(F.sum(value).over(Window.partitionBy("pickup_city_id", *also_by)), F.lit(0))
-
-    expected = rhythm * F.coalesce(F.try_divide(over_city(weight * count), over_city(weight * rhythm)), F.lit(0))
-    own_rides, own_weeks = over_city(weight * count, weekday), over_city(weight, weekday)
-    last_week = F.when((day >= start - timedelta(7)) & (day < start), count)
-    return calendar.select(
+    # Days are numbered from `start`, so those of the history are negative. A weekday is such a number modulo 7.
+    daily = rides.groupBy("pickup_city_id", F.datediff(utc_date("booking_timestamp"), F.lit(start)).alias("day")).count()
+    day, count, weekdays = F.col("day"), F.col("count"), range(7)
+    weighted = [F.sum(F.when((day < 0) & (F.pmod(day, 7) == at), count * _weight(day)).otherwise(0)) for at in weekdays]
+    cities = daily.groupBy("pickup_city_id").agg(
+        F.array(*weighted).alias("rides"),
+        F.array(*(_weeks_since(F.min(day), at) for at in weekdays)).alias("weeks"),
+        F.map_from_entries(F.collect_list(F.when(day.between(-7, days - 1), F.struct(day, count)))).alias("counts"),
+        F.min(day).alias("first_day"),
+    )
+    means = F.array(*(F.try_divide(F.sum(F.col("rides")[at]), F.sum(F.col("weeks")[at])) for at in weekdays))
+    cities, overall = materialize_measuring(cities.where("first_day < 0"), rhythm=means)
+    rhythm = _fill_unseen(overall["rhythm"])
+
+    own_rides, own_weeks, weekday = F.col("rides"), F.col("weeks"), day % 7
+    level = F.try_divide(sum(own_rides[at] for at in weekdays), sum(own_weeks[at] * rhythm[at] for at in weekdays))
+    expected = F.lit(rhythm)[weekday] * F.coalesce(level, F.lit(0))
+    forecast = (own_rides[weekday] + SHARED_RHYTHM_WEEKS * expected) / (own_weeks[weekday] + SHARED_RHYTHM_WEEKS)
+    return cities.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
         "pickup_city_id",
-        day.alias("forecast_date"),
-        ((own_rides + SHARED_RHYTHM_WEEKS * expected) / (own_weeks + SHARED_RHYTHM_WEEKS)).alias("forecast_rides"),
-        count.alias("actual_rides"),
-        over_city(last_week, weekday).alias("baseline_rides"),
-    ).where(F.col("forecast_date") >= start)
+        F.date_add(F.lit(start), day).alias("forecast_date"),
+        forecast.alias("forecast_rides"),
+        F.coalesce(F.try_element_at("counts", day), F.lit(0)).alias("actual_rides"),
+        F.coalesce(F.try_element_at("counts", weekday - 7), F.lit(0)).alias("baseline_rides"),
+    )
 
 
-def _weighted_calendar(daily: DataFrame, start: date, end: date) -> DataFrame:
-    """Give each city with a history a row per day from its first ride until before `end`, skipping long pauses.
+def _weight(day: Column) -> Column:
+    return F.pow(2.0, day / HALF_LIFE_DAYS)
 
-    Only days of the history have a `weight`.
-    """
-    city, day = Window.partitionBy("pickup_city_id").orderBy("day"), F.col("day")
-    following = F.coalesce(F.lead(day).over(city), F.lit(end))
-    pauses = (following < start) & (F.datediff(following, day) > LONGEST_PAUSE_DAYS)
-    return (
-        daily.where(day < end)
-        .withColumns({"first": F.min(day).over(city), "until": F.when(pauses, day).otherwise(following - 1)})
-        .where(F.col("first") < start)
-        .withColumn("each", F.explode(F.sequence(day, "until")))
-        .selectExpr("pickup_city_id", "each AS day", "if(each = day, rides, 0) AS rides")
-        .withColumn("weight", F.when(day < start, F.pow(0.5, F.datediff(F.lit(start), day) / HALF_LIFE_DAYS)))
-    )
+
+def _weeks_since(first_day: Column, weekday: int) -> Column:
+    """Add up the weights of a weekday's days since the first. It is a geometric sum, so empty days need no rows."""
+    latest, ratio = F.lit(weekday - 7), _weight(F.lit(-7))
+    count = F.greatest(F.floor((latest - first_day) / 7) + 1, F.lit(0))
+    return _weight(latest) * (1 - F.pow(ratio, count)) / (1 - ratio)
 
 
 def _fill_unseen(means: list[float | None]) -> list[float]:

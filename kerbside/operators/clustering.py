@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.geo import Point
 from kerbside.operators.joins import broadcast_if_small
-from kerbside.storage.scratch import materialize
+from kerbside.storage.scratch import materialize, materialize_measuring, release
 
-MAX_CELLS = 4096
+SEED_CELLS = 4096
 
 # The finest grid has cells of about 100 metres. Each further grid is four times as wide, and the
 # last has so few cells that it fits any group.
@@ -20,20 +20,31 @@ _RESTARTS = 8
 _MAX_STEPS = 50
 
 
-def cluster_points(points: DataFrame, key: str, point: Point, count: int) -> DataFrame:
+def cluster_points(
+    points: DataFrame, key: str, point: Point, count: int, tolerance: float = 1e-5, max_steps: int = 20
+) -> DataFrame:
     """Find up to `count` centres per key, each with its `number` and its `size` in points.
 
-    Spark sums a key's points into the finest grid on which they fill at most `MAX_CELLS` cells.
-    Centres are fitted to these weighted cells, so a task's work is bounded however many points the
-    key has. Then every point is counted towards its nearest centre. Centres are numbered by
-    latitude and longitude, and ties go to the lower number.
+    Lloyd's steps run over all points, as a join with the centres and a sum per centre, until no centre
+    moves by more than `tolerance` degrees or `max_steps` are done. Only the starting centres come from
+    a grid of at most `SEED_CELLS` cells per key, which one task can search with several restarts.
+    Centres are numbered by latitude and longitude, and a point's ties go to the lower number.
     """
     points = materialize(points.selectExpr(key, f"{point.latitude} AS latitude", f"{point.longitude} AS longitude"))
-    centres = broadcast_if_small(materialize(_fit_centres(_summarize(points, key), key, count)))
+    centres = materialize(_seed_centres(_summarize(points, key), key, count))
     squared = "pow(centre[0] - latitude, 2) + pow(centre[1] - longitude, 2)"
-    nearest = F.expr(f"array_min(transform(centres, centre -> struct({squared} AS distance, centre))).centre")
-    sizes = points.join(centres, key).groupBy(key, nearest.alias("centre")).agg(F.count("*").alias("size"))
-    numbered = sizes.withColumn("number", F.row_number().over(Window.partitionBy(key).orderBy("centre")))
+    nearest = F.expr(f"array_min(transform(centres, centre -> struct({squared} AS distance, centre))).centre AS centre")
+    zones = centres
+    for _ in range(max_steps):
+        members = points.join(broadcast_if_small(centres), key).groupBy(key, nearest)
+        means = members.agg(F.count("*").alias("size"), *(F.avg(name).alias(name) for name in ("latitude", "longitude")))
+        earlier, (zones, moves) = zones, materialize_measuring(means, farthest=F.expr(f"sqrt(max({squared}))"))
+        release(earlier)
+        if (moves["farthest"] or 0) <= tolerance:
+            break
+        centres = zones.groupBy(key).agg(F.collect_list(F.array("latitude", "longitude")).alias("centres"))
+    release(points)
+    numbered = zones.withColumn("number", F.row_number().over(Window.partitionBy(key).orderBy("centre")))
     return numbered.selectExpr(key, "number", "centre[0] AS latitude", "centre[1] AS longitude", "size")
 
 
@@ -43,13 +54,12 @@ def _summarize(points: DataFrame, key: str) -> DataFrame:
     fine = materialize(points.withColumn("weight", F.lit(1)).groupBy(key, y.alias("y"), x.alias("x")).agg(*sums))
     cell = [F.expr(f"shiftright({axis}, shift)").alias(axis) for axis in "yx"]
     filled = fine.withColumn("shift", F.explode(F.lit(list(_GRID_SHIFTS)))).select(key, "shift", *cell).distinct()
-    fitting = filled.groupBy(key, "shift").count().where(F.col("count") <= MAX_CELLS)
+    fitting = filled.groupBy(key, "shift").count().where(F.col("count") <= SEED_CELLS)
     grids = materialize(fitting.groupBy(key).agg(F.min("shift").alias("shift")))
     return fine.join(broadcast_if_small(grids), key).groupBy(key, *cell).agg(*sums)
 
 
-def _fit_centres(cells: DataFrame, key: str, count: int) -> DataFrame:
-    # These functions are nested so that they travel to executors that don't have this package.
+def _seed_centres(cells: DataFrame, key: str, count: int) -> DataFrame:
     def distances(spots, centres):
         return ((spots[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 

@@ -114,6 +114,15 @@ MESSAGE_FIELDS = {
 }
 MESSAGE_KEY = ("partition_id", "message_offset")
 
+# A new payload that is handed in for a broken message.
+REPAIR_FIELDS = {
+    "repair_id": WHOLE,
+    "partition_id": WHOLE,
+    "message_offset": WHOLE,
+    "repaired_at": TIME,
+    "repaired_value": T.BinaryType(),
+}
+
 
 def struct_of(fields: Mapping[str, T.DataType], names: Iterable[str] | None = None) -> T.StructType:
     """Build a schema from the named fields, or from all of them."""

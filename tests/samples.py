@@ -3,7 +3,7 @@
 import json
 import os
 import random
-from datetime import UTC, datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbside.schema import DATASET_FIELDS, LOAD_FIELDS, MESSAGE_FIELDS, RIDE_COLUMNS, struct_of
+from kerbside.schema import DATASET_FIELDS, LOAD_FIELDS, MESSAGE_FIELDS, REPAIR_FIELDS, RIDE_COLUMNS, struct_of
 
 # A Sunday, and the day on which summer time begins in the test session's zone.
 EPOCH = datetime(2025, 3, 9)
 
-_TABLES = {"ride_messages": MESSAGE_FIELDS, **{name: {**own, **LOAD_FIELDS} for name, own in DATASET_FIELDS.items()}}
+# Times are given in minutes.
+DAY = 1440
+
+_TABLES = {
+    "ride_messages": MESSAGE_FIELDS,
+    "message_repairs": REPAIR_FIELDS,
+    **{name: {**own, **LOAD_FIELDS} for name, own in DATASET_FIELDS.items()},
+}
 
 
 def at(minutes: float) -> datetime:
@@ -25,6 +32,11 @@ def at(minutes: float) -> datetime:
     return EPOCH + timedelta(minutes=minutes)
 
 
+def day(number: int) -> date:
+    """Give the date some days after `EPOCH`."""
+    return at(number * DAY).date()
+
+
 def ride(ride_id: str | None, booked: float = 0, **values) -> dict:
     """Make a completed ride that was booked some minutes after `EPOCH`."""
     ids = {"passenger_id": "p", "driver_id": "d", "vehicle_id": "v", "pickup_location_id": "a"}
@@ -33,6 +45,11 @@ def ride(ride_id: str | None, booked: float = 0, **values) -> dict:
     return {"ride_id": ride_id, **ids, **keys, **booking, **values}
 
 
+def trip(ride_id: str, start: float, end: float, **values) -> dict:
+    """Make a completed ride that lasts from one time to another."""
+    return ride(ride_id, pickup_timestamp=str(at(start)), dropoff_timestamp=str(at(end)), **values)
+
+
 def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """Make a small DataFrame. Going through Arrow spares every later scan a set of Python workers."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
@@ -86,7 +103,7 @@ def land(folder: Path, name: str, content: str | list | dict, landed: float = 0)
     path = folder / name
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text(content if isinstance(content, str) else json.dumps(content, indent=1), encoding="utf-8")
-    os.utime(path, (at(landed).replace(tzinfo=UTC).timestamp(),) * 2)
+    os.utime(path, ns=((at(landed) - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1000,) * 2)
 
 
 def add_messy_lookups(feed: Feed) -> None:

@@ -7,18 +7,18 @@ from datetime import date
 import numpy as np
 import pytest
 
+from kerbside.functions.geo import Point
 from kerbside.models.anomalies import score_ride_anomalies
 from kerbside.models.clusters import cluster_pickup_zones, segment_passengers
 from kerbside.models.destinations import recommend_destinations
 from kerbside.models.forecast import forecast_city_demand
 from kerbside.models.predictions import predict_cancellation, predict_trip_duration
+from kerbside.operators.clustering import cluster_points
 from kerbside.quality.profile import HOT_KEY_COLUMNS, approx_hot_keys
 from kerbside.reports.demand import approx_fare_quantiles
 from kerbside.reports.passengers import approx_active_passengers
 from tests.comparison import ask, rows_of
-from tests.samples import ride
-
-DAY = 1440
+from tests.samples import DAY, ride
 
 
 @pytest.fixture(scope="module")
@@ -74,16 +74,28 @@ def test_the_forecast_beats_last_week(spark, data_dir, rides):
     assert error <= 0.85 * naive
 
 
-def test_the_forecast_ignores_later_rides_and_stray_old_ones(spark, feed):
+def test_the_forecast_ignores_later_rides(spark, feed):
     steady = [ride(f"{day}-{n}", day * DAY) for day in range(-13, 15) for n in range(4)]
     rush = [ride(f"rush{n}", 15 * DAY) for n in range(50)]
-    feed.send(*steady, *rush, ride("stray", -3000 * DAY), ride("new city", 16 * DAY, pickup_city_id=2))
+    feed.send(*steady, *rush, ride("new city", 16 * DAY, pickup_city_id=2))
     result = rows_of(forecast_city_demand(spark, feed.dir))
     assert [row[:2] for row in result[::13]] == [(1, date(2025, 3, 24)), (1, date(2025, 4, 6))]
     assert [row[2] for row in result] == pytest.approx([4] * 14, rel=0.01)
     assert [row[3:] for row in result] == [(50, 4), *[(0, 4)] * 13]
 
 
+def test_every_day_of_a_pause_counts_as_one_without_rides(spark, feed):
+    pauses = {1: 56, 2: 57, 3: 3000}
+    for city, pause in pauses.items():
+        days = [*[14] * 16, 14 - pause]
+        feed.send(*(ride(f"{city}-{n}", day * DAY, pickup_city_id=city) for n, day in enumerate(days)))
+    means = forecast_city_demand(spark, feed.dir).toPandas().groupby("pickup_city_id").forecast_rides.mean()
+    for city, pause in pauses.items():
+        counts = [16, *[0] * (pause - 1), 1]
+        assert means[city] == pytest.approx(np.average(counts, weights=0.5 ** (np.arange(pause + 1) / 14)), rel=0.15)
+    assert means[1] == pytest.approx(means[2], rel=0.02)
+
+
 def test_zones_are_tight_and_count_their_nearest_rides(spark, data_dir, rides):
     points = rides.dropna(subset=["pickup_city_id"]).query(
         "abs(pickup_latitude) <= 90 and abs(pickup_longitude) <= 180"
@@ -108,6 +120,13 @@ def test_zones_of_a_single_point_and_of_points_all_over_the_globe(spark, feed):
     assert (len(spread), sum(zone[4] for zone in spread), single) == (5, 6000, (2, 1, 1.0, 2.0, 2))
 
 
+def test_centres_are_the_means_of_their_points_even_from_a_coarse_seed_grid(spark, monkeypatch):
+    monkeypatch.setattr("kerbside.operators.clustering.SEED_CELLS", 3)
+    points = spark.range(600).selectExpr("1 AS city", "id / 1000 AS y", "0.1D AS x")
+    zones = rows_of(cluster_points(points, "city", Point("y", "x"), 2))
+    assert [zone[2] for zone in zones] == pytest.approx([0.15, 0.45], abs=0.002)
+
+
 def test_segments_explain_most_of_the_variance(spark, data_dir, rides):
     result = segment_passengers(spark, data_dir).toPandas().set_index("passenger_id").sort_index()
     counted = rides[rides.completed & (rides.total_fare >= 0) & rides.booking_timestamp.notna()].groupby("passenger_id")
