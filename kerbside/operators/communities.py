@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.graph import both_ways, compose_labels, number_nodes, relabel
 from kerbside.operators.windows import with_key_totals
-from kerbside.storage.scratch import materialize, materialize_measuring
+from kerbside.storage.scratch import materialize, materialize_measuring, release
 
 
 def find_communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -26,8 +26,10 @@ def find_communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
         labels, gain = _move_nodes(links, float(whole["weight"] or 1), tolerance)
         levels.append(labels)
         if gain < tolerance:
+            release(links)
             return nodes.join(compose_labels(levels).toDF("number", "label"), "number").select("node", "label")
-        links = materialize(_merge_parallel(relabel(relabel(links, "source", labels), "target", labels)))
+        finer, links = links, materialize(_merge_parallel(relabel(relabel(links, "source", labels), "target", labels)))
+        release(finer)
 
 
 def _merge_parallel(links: DataFrame) -> DataFrame:
@@ -44,8 +46,13 @@ def _move_nodes(links: DataFrame, total: float, tolerance: float) -> tuple[DataF
         following, reached = _propose_moves(links, proposed, total)
         step = reached - modularity
         if step > 0:
-            labels, modularity = proposed, reached
-        proposed = following if step >= tolerance else None
+            labels, proposed, modularity = proposed, labels, reached
+        release(proposed)
+        proposed = following
+        if step < tolerance:
+            break
+    if proposed is not None:
+        release(proposed)
     return labels, modularity - initial
 
 
@@ -55,7 +62,7 @@ def _propose_moves(links: DataFrame, labels: DataFrame, total: float) -> tuple[D
     A community's volume is the sum of its nodes' degrees. What a node gains from a community is
     the weight of its links into it, less the weight that chance would give a node of its degree.
     """
-    sized = with_key_totals(labels, ["label"], "node", volume=(F.sum, F.col("degree")))
+    sized = with_key_totals(labels.select("node", "degree", "label"), ["label"], "node", volume=(F.sum, F.col("degree")))
     neighbours = sized.selectExpr("node AS target", "label AS option", "volume AS option_volume")
     options = (
         links.join(neighbours, "target")
@@ -76,6 +83,9 @@ def _propose_moves(links: DataFrame, labels: DataFrame, total: float) -> tuple[D
         )
     )
     moves = F.col("best.gain") > F.col("staying")
-    choices, measured = materialize_measuring(choices, moves=F.count_if(moves), modularity=F.sum("modularity"))
-    moved = choices.select("node", "degree", F.coalesce(F.when(moves, F.col("best.option")), "label").alias("label"))
+    label = F.coalesce(F.when(moves, F.col("best.option")), "label").alias("label")
+    moved = choices.select("node", "degree", label, moves.alias("moved"), "modularity")
+    moved, measured = materialize_measuring(moved, moves=F.count_if("moved"), modularity=F.sum("modularity"))
+    if not measured["moves"]:
+        release(moved)
     return moved if measured["moves"] else None, measured["modularity"] or 0.0

@@ -1,7 +1,8 @@
 """Graph algorithms over tables of edges from `source` to `target`.
 
 Every iteration is a join and an aggregation between scratch tables. Plans therefore stay short, a
-lost executor costs at most one iteration, and adaptive execution can split the edges of a hub.
+lost executor costs at most one iteration, and adaptive execution can split the edges of a hub. Each
+iteration's table is freed as soon as the next is stored.
 """
 
 from pyspark.sql import DataFrame
@@ -89,8 +90,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     for _ in range(iterations):
         flows = _with_scores(links, received, equal_part).groupBy(F.col("target").alias("number"))
         flows = flows.agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-        received, sent = materialize_measuring(flows, total=F.sum("received"))
+        earlier, (received, sent) = received, materialize_measuring(flows, total=F.sum("received"))
+        release(earlier)
         equal_part = (1 - (sent["total"] or 0)) / count
+    release(links)
     return _with_scores(nodes, received, equal_part).select("node", "score", "outgoing", "incoming")
 
 
@@ -112,6 +115,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
         # On a tie the known way sorts first, so only a strictly better one counts as an improvement.
         chosen = best.withColumn("improved", F.lit(False)).union(offers).groupBy("node")
         chosen = chosen.agg(F.min(F.struct("way", "improved")).alias("choice")).select("node", "choice.*")
-        best, progress = materialize_measuring(chosen, improved=F.count_if("improved"))
+        earlier, (best, progress) = best, materialize_measuring(chosen, improved=F.count_if("improved"))
+        release(earlier)
         if not progress["improved"]:
             return best.select("node", "way.*")
