@@ -6,7 +6,8 @@ of text, or of UTF-8 bytes, only where all of it is one JSON value.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,12 +19,17 @@ _MEMBERS = T.MapType(T.StringType(), T.StringType())
 
 # The kinds of JSON value that fit a field of each type.
 _FITTING_KINDS = {
-    T.StringType(): ("null", "string"),
-    T.LongType(): ("null", "integer"),
-    T.DoubleType(): ("null", "integer", "number"),
-    T.BooleanType(): ("null", "boolean"),
+    "string": ("null", "string"),
+    "bigint": ("null", "integer"),
+    "double": ("null", "integer", "number"),
+    "boolean": ("null", "boolean"),
+    "struct": ("null", "object"),
+    "array": ("null", "array"),
 }
 
+# A member name that no text can know.
+_SEAL = f"seal_{uuid4().hex}"
+
 
 def decode_payload(payload: Column) -> Column:
     """Decode UTF-8 bytes, turning bad ones into U+FFFD."""
@@ -53,7 +59,8 @@ def parse_objects(column: str, schema: T.StructType) -> Column:
 def fits_schema(column: str, schema: T.StructType) -> Column:
     """Tell whether no field of an object has a value of the wrong kind. Any other text gives null."""
     as_text = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
-    fits = " AND ".join(f"{_kind(f'marked[{_literal(f.name)}]')} IN {_FITTING_KINDS[f.dataType]}" for f in schema)
+    kinds = {_kind(f"marked[{_literal(field.name)}]"): field.dataType.simpleString() for field in schema}
+    fits = " AND ".join(f"{kind} IN {_FITTING_KINDS[data_type]}" for kind, data_type in kinds.items())
     return F.expr(_let("marked", _parse_marked(_text(column), as_text), f"if(marked IS NULL, NULL, {fits})"))
 
 
@@ -74,10 +81,36 @@ def members_of_objects(column: str) -> Column:
 
 def last_members(column: str) -> Column:
     """Keep the last member of each name in a column of `object_members`."""
-    members = f"`{column}`"
-    is_last = f"(member, place) -> NOT array_contains(slice({members}.name, place + 2, size({members})), member.name)"
-    has_repeats = f"size(array_distinct({members}.name)) < size({members})"
-    return F.expr(f"if({has_repeats}, filter({members}, {is_last}), {members})")
+    return F.expr(_last_of_each(f"`{column}`", "name"))
+
+
+def unfit_members(column: str, types: Mapping[str, str]) -> Column:
+    """List, for each object of a text that `parse_objects` accepts, the values that no column can hold.
+
+    `types` names each column's type: string, which takes anything, bigint, double, boolean, struct or
+    array. Each value comes with its `field_name`, the `reason`, its `json_kind` and its `value_json`.
+    """
+    kind, cases = _kind("member.value"), ["WHEN member.value IS NULL THEN NULL"]
+    for data_type in sorted(set(types.values())):
+        names = ", ".join(_literal(name) for name in types if types[name] == data_type)
+        fits = "true" if data_type == "string" else f"{kind} IN {_FITTING_KINDS[data_type]}"
+        cases.append(f"WHEN member.key IN ({names}) THEN if({fits}, NULL, 'wrong_type')")
+    reason = f"CASE {' '.join(cases)} ELSE 'new_field' END"
+    # Both forms take out the space that marked each string.
+    quoted = _let("listed", "to_json(array(substr(member.value, 2)))", "substr(listed, 2, length(listed) - 2)")
+    value = f"""if(startswith(member.value, ' '), {quoted}, replace(member.value, ':" ', ':"'))"""
+    described = f"""struct(
+        member.key AS field_name, {reason} AS reason, replace({kind}, 'integer', 'number') AS json_kind,
+        {value} AS value_json)"""
+    unfit = f"transform(filter({_last_of_each('entries', 'key')}, member -> {reason} IS NOT NULL), member -> {described})"
+    objects = _one_or_many(_text(column), _MEMBERS, _parse_marked)
+    return F.expr(f"transform({objects}, members -> {_let('entries', 'map_entries(members)', unfit)})")
+
+
+def _last_of_each(members: str, name: str) -> str:
+    later_names = f"slice({members}.{name}, place + 2, size({members}))"
+    last = f"filter({members}, (member, place) -> NOT array_contains({later_names}, member.{name}))"
+    return f"if(size(array_distinct({members}.{name})) < size({members}), {last}, {members})"
 
 
 def _text(column: str) -> str:
@@ -96,13 +129,18 @@ def _let(name: str, value: str, body: str) -> str:
 
 
 def _parse_framed(text: str, data_type: T.DataType) -> str:
-    """Parse the text as the first item of an array, so that the parser has to get past its end."""
-    frame = T.StructType().add("items", T.ArrayType(data_type)).add("fault", T.StringType())
-    return f"""from_json(concat('{{"items":[', {text}, ',null]}}'), {_literal(frame.json())}, {_STRICT})"""
+    """Parse the text as the first member of an object, so that the parser has to get past its end.
+
+    The only other member is named by the seal. A text that closes the object itself can't supply that.
+    """
+    frame = T.StructType().add(_SEAL, T.MapType(T.StringType(), data_type)).add("fault", T.StringType())
+    framed = f"""concat('{{"{_SEAL}":{{"item":', {text}, ',"{_SEAL}":null}}}}')"""
+    return f"from_json({framed}, {_literal(frame.json())}, {_STRICT})"
 
 
 def _sole_item(frame: str) -> str:
-    return f"if(size({frame}.items) = 2 AND get({frame}.items, 1) IS NULL, get({frame}.items, 0), NULL)"
+    members = f"{frame}.{_SEAL}"
+    return f"if(map_keys({members}) = array('item', '{_SEAL}'), map_values({members})[0], NULL)"
 
 
 def _parse_whole(text: str, data_type: T.DataType) -> str:

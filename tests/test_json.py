@@ -27,6 +27,12 @@ NOT_ONE_OBJECT = [
     '{"whole": 1},{"whole": 2}',
     '{"whole": 1},null',
     '{"whole": 1}]',
+    '{"whole": 1},null]} garbage',
+    '{"whole": 1}}} garbage',
+    '{"whole": 1},"other":null}} garbage',
+    '{"whole": 1},"other":null',
+    '{"whole": 1},"item":{"whole": 2}',
+    '{"whole": 1}},"other":{"item":null',
     '{"whole": 1,}',
     "{'whole': 1}",
     '{"whole": 01}',
@@ -102,6 +108,8 @@ def test_a_file_is_an_array_of_objects_or_one_object(spark):
         '[[{"whole": 1}]]': None,
         '[{"whole": 1}, {"who': None,
         '[{"whole": 1}] []': None,
+        '[{"whole": 1}],null]} junk': None,
+        '[{"whole": 1}]}} junk': None,
         '{"whole": 1}\n{"whole": 2}': None,
         "null": None,
         "": None,
