@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 import kerbside
 from kerbside.operators.joins import Entry, wide_table
 from kerbside.plans import bronze, producer
+from kerbside.plans.catalog import register_tables, trace_rides
 from kerbside.plans.data import open_data
 from kerbside.plans.lake import BACKFILL_TABLE, Lake
 from kerbside.plans.refresh import count_tables, read_tables, refresh, refresh_bronze, refresh_gold, refresh_silver
 from kerbside.session import build_session
-from kerbside.sources.topic import DEFAULT_BATCH_MESSAGES, KafkaTopic, MessageFiles, Topic
+from kerbside.sources.topic import KafkaTopic, MessageFiles, Topic
 
 USERNAME_VARIABLE = "KERBSIDE_TOPIC_USERNAME"
 PASSWORD_VARIABLE = "KERBSIDE_TOPIC_PASSWORD"
@@ -103,11 +104,20 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a statement in which the stored tables go by their names."""
-    for (_, name), rows in read_tables(_finished_lake(spark, args)).items():
-        rows.createOrReplaceTempView(name)
+    register_tables(spark, args.root)
     return spark.sql(args.statement)
 
 
+def _trace(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count each ride's rows from bronze to gold."""
+    return trace_rides(spark, args.root)
+
+
+def _rescued(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the landed values that the stored schemas couldn't hold."""
+    return bronze.read_rescued_values(Lake.for_writing(spark, args.root).bronze)
+
+
 def _wide_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Join a base table to the lookups that a list of entries describes."""
     entries = [Entry(**entry) for entry in json.loads(Path(args.entries).read_text(encoding="utf-8"))]
@@ -171,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     location.add_argument("--brokers", help=f"Kafka servers; {sign_in}")
     location.add_argument("--messages", help="Parquet files of messages, in place of a broker")
     topic.add_argument("--topic", default="rides", help="the topic's name")
-    topic.add_argument("--max-messages-per-batch", type=int, default=DEFAULT_BATCH_MESSAGES, help="0 for no cap")
+    topic.add_argument("--max-messages-per-batch", type=int, help="by default a backlog is read in large batches")
 
     parser = argparse.ArgumentParser(prog="kerbside", description=kerbside.__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit doesn't set it")
@@ -194,6 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_list_landing, landing)
     command(_show, root).add_argument("table", nargs="?")
     command(_sql, root).add_argument("statement")
+    command(_trace, root)
+    command(_rescued, root)
     command(_wide_table, data, required("--entries", "a JSON array of entries, of which the first is the base"))
     command(_publish, data, topic)
     command(_replay, data, topic)

@@ -1,26 +1,106 @@
 """Exact arithmetic on amounts that are stored as doubles.
 
 A double counts as its shortest decimal form, and results go to the nearest cent with halves away
-from zero, so 1.5 times 1.75 is 2.63 where binary arithmetic says 2.62. From 10**15 on a double no
-longer holds cents, and plain floating point takes over.
+from zero, so 1.5 times 1.75 is 2.63 where binary arithmetic says 2.62. This holds for amounts of any
+size. Spark's decimals do the work for all that a ride can really cost. They end at 38 digits, so the
+rare row with an absurdly large or small input is worked out by the same rules in Python's.
 """
 
-from decimal import Decimal
+import json
+from collections.abc import Mapping, Sequence
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 from functools import reduce
-from operator import add
+from operator import add, or_
 
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(38, 2)
 
-_EXACT = T.DecimalType(33, 18)
+_CENT = Decimal("0.01")
 
+# Inputs of this magnitude have at most 18 places, and a product of three has at most 19 whole digits.
+_USUAL_MAGNITUDES = (0.01, 1e6)
+_FACTOR = T.DecimalType(33, 18)
+_TERM = T.DecimalType(37, 18)
 
-def to_money(amount: Column) -> Column:
-    """Turn a double into a decimal of whole cents, whose sums are exact."""
-    return amount.try_cast(MONEY)
+_GROUP_DIGITS = 24
+
+
+class Step:
+    """One operation on columns, or on the results of earlier steps. It gives null if any of them is."""
+
+    def __init__(self, *operands: str):
+        self.operands = operands
+
+
+class Rounded(Step):
+    """One amount or the sum of two, to the cent."""
+
+    def in_spark(self, *amounts: Column) -> Column:
+        """Work the step out on decimal columns."""
+        return F.round(reduce(add, (amount.cast(_TERM) for amount in amounts)), 2)
+
+    def in_python(self, *amounts: Decimal) -> Decimal:
+        """Work the step out on decimals of any length."""
+        return sum(amounts).quantize(_CENT)
+
+
+class Product(Step):
+    """The first operand times the sum of the others, to the cent."""
+
+    def in_spark(self, factor: Column, *amounts: Column) -> Column:
+        """Work the step out on decimal columns."""
+        total = reduce(add, (amount.cast(_FACTOR) for amount in amounts)).cast(_FACTOR)
+        # Spark keeps six places of a product this wide. Moving the point four places first makes the
+        # sixth place the cent, so the product is rounded only once.
+        return (total * F.lit(Decimal("0.0001")) * factor.cast(_FACTOR) * 10_000).cast(MONEY)
+
+    def in_python(self, factor: Decimal, *amounts: Decimal) -> Decimal:
+        """Work the step out on decimals of any length."""
+        return (factor * sum(amounts)).quantize(_CENT)
+
+
+class OverACentApart(Step):
+    """Whether two amounts differ by more than 0.01."""
+
+    def in_spark(self, one: Column, other: Column) -> Column:
+        """Work the step out on decimal columns."""
+        return F.abs(one.cast(_TERM) - other.cast(_TERM)) > F.lit(_CENT)
+
+    def in_python(self, one: Decimal, other: Decimal) -> bool:
+        """Work the step out on decimals of any length."""
+        return abs(one - other) > _CENT
+
+
+def with_amounts(df: DataFrame, steps: Mapping[str, Step], amount_type: str = "double") -> DataFrame:
+    """Add a column for each step. Amounts stay exact between steps, and only the results become `amount_type`.
+
+    As "string", they keep all their digits.
+    """
+    inputs = list(dict.fromkeys(name for step in steps.values() for name in step.operands if name not in steps))
+    magnitudes = (F.abs(F.col(name).cast("double")) for name in inputs)
+    unusual = reduce(or_, ((size != 0) & ~size.between(*_USUAL_MAGNITUDES) for size in magnitudes))
+
+    @F.arrow_udf("array<string>")
+    def work_out(rows: pa.Array) -> pa.Array:
+        results = [_in_python(steps, inputs, row) for row in rows.drop_null().to_pylist()]
+        numbers = pc.cumulative_sum(rows.is_valid().cast(pa.int64()), start=-1)
+        return pa.array(results, pa.list_(pa.string())).take(pc.if_else(rows.is_valid(), numbers, None))
+
+    df = df.withColumn("_unusual", F.when(unusual, F.array(*(F.col(name).cast("string") for name in inputs))))
+    usual, exact = F.col("_unusual").isNull(), {name: f"_exact_{name}" for name in (*inputs, *steps)}
+    df = df.withColumn("_worked_out", work_out("_unusual"))
+    df = df.withColumns({exact[name]: F.when(usual, F.col(name).try_cast(_FACTOR)) for name in inputs})
+    results = {}
+    for at, (name, step) in enumerate(steps.items()):
+        df = df.withColumn(exact[name], step.in_spark(*(F.col(exact[operand]) for operand in step.operands)))
+        kind = "boolean" if isinstance(step, OverACentApart) else amount_type
+        results[name] = F.coalesce(F.col(exact[name]).cast(kind), F.col("_worked_out")[at].cast(kind))
+    return df.withColumns(results).drop("_unusual", "_worked_out", *exact.values())
 
 
 def sum_or_zero(amount: Column | str) -> Column:
@@ -28,24 +108,50 @@ def sum_or_zero(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
-def add_to_cents(*amounts: Column) -> Column:
-    """Add amounts exactly and give the nearest cent, as a double."""
-    return F.coalesce(F.round(_exact_sum(amounts), 2).cast("double"), F.round(reduce(add, amounts), 2))
+def sum_of_cents(amount: Column) -> Column:
+    """Sum doubles that are each rounded to cents, as a struct that sorts by that sum.
+
+    Its `total` is exact, or null if it or one of the amounts reaches 10^36, which no decimal holds. Its
+    `overflow` is then their approximate sum, and otherwise 0.
+    """
+    cents = amount.try_cast(MONEY)
+    total = F.when(F.count(amount) == F.count(cents), F.try_sum(F.coalesce(cents, F.lit(0).cast(MONEY))))
+    return F.struct(F.when(total.isNull(), F.sum(amount)).otherwise(0).alias("overflow"), total.alias("total"))
+
+
+def digit_groups(*amounts: Column | str) -> Column:
+    """Number, from 0 at the cents, the groups of digits that amounts as strings have. Usual ones have one.
+
+    Summing group by group, with `digits_in` and then `join_digit_groups`, is exact for any size.
+    """
+    longest = F.greatest(F.lit(1), *map(F.length, amounts))
+    return F.sequence(F.lit(0), F.floor((longest - 1) / _GROUP_DIGITS).cast("int"))
+
+
+def digits_in(amount: Column, group: Column) -> Column:
+    """Give one group of an amount's digits, with its sign."""
+    digits = F.translate(amount, "-.", "")
+    value = F.right(F.left(digits, F.length(digits) - group * _GROUP_DIGITS), F.lit(_GROUP_DIGITS))
+    return F.concat(F.when(amount.startswith("-"), "-0").otherwise("0"), value).cast("decimal(28, 0)")
 
 
-def multiply_to_cents(factor: Column, *amounts: Column) -> Column:
-    """Multiply the sum of the amounts by a factor exactly and give the nearest cent, as a double."""
-    # Spark keeps six places of a product this wide. Moving the point four places first makes the
-    # sixth place the cent, so the product is rounded only once.
-    shifted = _exact_sum(amounts) * F.lit(Decimal("0.0001")) * factor.try_cast(_EXACT)
-    return F.coalesce((shifted * 10_000).cast("double"), F.round(reduce(add, amounts).cast("double") * factor, 2))
+def join_digit_groups(sums: Column, group: Column) -> Column:
+    """Aggregate the sums of digit groups into an amount. It is null just if it reaches 10^36."""
 
+    @F.arrow_udf("string")
+    def join(groups: pa.Array) -> pa.Array:
+        rows = groups.to_pylist()
+        totals = [sum(int(part["sum"]) * 10 ** (_GROUP_DIGITS * part["group"]) for part in row) for row in rows]
+        return pa.array([f"{cents}E-2" if abs(cents) < 10**MONEY.precision else None for cents in totals], pa.string())
 
-def differ_by_over_a_cent(one: Column, other: Column) -> Column:
-    """Tell whether two amounts lie more than 0.01 apart."""
-    exactly = F.abs(one.try_cast(_EXACT) - other.try_cast(_EXACT)) > F.lit(Decimal("0.01"))
-    return (one != other) & F.coalesce(exactly, F.lit(True))
+    return join(F.collect_list(F.struct(group.alias("group"), sums.alias("sum")))).cast(MONEY)
 
 
-def _exact_sum(amounts: tuple[Column, ...]) -> Column:
-    return reduce(add, (amount.try_cast(_EXACT) for amount in amounts)).try_cast(_EXACT)
+def _in_python(steps: Mapping[str, Step], inputs: Sequence[str], row: Sequence[str | None]) -> list[str | None]:
+    values = {name: text and Decimal(repr(json.loads(text))) for name, text in zip(inputs, row)}
+    # Doubles span some 650 digits, so products and sums of a few stay far below this precision.
+    with localcontext(prec=5000, rounding=ROUND_HALF_UP, traps=[]):
+        for name, step in steps.items():
+            operands = [values[operand] for operand in step.operands]
+            values[name] = None if None in operands else step.in_python(*operands)
+    return [None if values[name] is None else str(values[name]) for name in steps]

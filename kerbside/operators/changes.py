@@ -1,26 +1,35 @@
 """Change capture: working out what new rows alter in a keyed table.
 
-The `*_changes` functions take the stored rows, or None for a new table, and return only the rows
-that differ, marked as inserts, updates or deletes. Writing them costs as much as the change, not as
-much as the table. `upsert` and `merge_history` apply them and return the whole table.
+The `*_changes` functions take the stored rows or a way to find them, or None for a new table, and
+return only the rows that differ, marked as inserts, updates or deletes. Writing them costs as much as
+the change, not as much as the table. `upsert` and `merge_history` apply them and return the whole table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import join_on_keys, thin_to_keys
+from kerbside.functions.times import time_slot
+from kerbside.operators.joins import join_on_keys
 from kerbside.operators.ranking import first_per_key
 from kerbside.operators.windows import scan_in_order
-from kerbside.storage.scratch import materialize
 
 CHANGE = "_change"
 INSERT = "insert"
 UPDATE = "update"
 DELETE = "delete"
 
+REJECTED = "_rejected"
+
+# Takes one row per wanted key, and gives the stored rows of those keys, each with the wanted row's other columns.
+Finder = Callable[[DataFrame], DataFrame]
+
+# One task orders only the versions that a key gets within this time.
+_VERSION_SEGMENT = timedelta(hours=6)
+
 
 @dataclass(frozen=True)
 class Precedence:
@@ -51,24 +60,29 @@ class Precedence:
         return lower < higher
 
 
-def split_rejects(df: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Separate the rows that have all required values from those that lack one."""
-    complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in required))
-    return df.where(complete), df.where(~complete)
+def sort_out(rows: DataFrame, keys: Sequence[str], precedence: Precedence) -> DataFrame:
+    """Keep, in one pass, each key's winning row and every row that lacks a key or sequence, marked as `REJECTED`."""
+    required = [*keys, precedence.newest] if precedence.newest else keys
+    marked = rows.withColumn(REJECTED, F.expr(" OR ".join(f"`{name}` IS NULL" for name in required)))
+    # With a number of its own, a rejected row has no rival.
+    numbered = marked.withColumn("_reject", F.when(F.col(REJECTED), F.monotonically_increasing_id()))
+    return first_per_key(numbered, [*keys, "_reject"], precedence.order()).drop("_reject")
 
 
 def upsert_changes(stored: DataFrame | None, rows: DataFrame, keys: Sequence[str], precedence: Precedence) -> DataFrame:
     """Find the rows that bring a new key or win over the stored row of theirs.
 
     The winner replaces the whole row, and it is the same however the rows are cut into batches.
-    Only the key and precedence columns of the stored table are read, and hardly more rows of it are
-    shuffled than have a rival.
     """
-    winners = first_per_key(rows, keys, precedence.order())
-    if stored is None:
+    find = None if stored is None else lambda wanted: stored
+    return winner_changes(find, first_per_key(rows, keys, precedence.order()), keys, precedence)
+
+
+def winner_changes(find: Finder | None, winners: DataFrame, keys: Sequence[str], precedence: Precedence) -> DataFrame:
+    """Do `upsert_changes` for one row per key. Only the key and precedence columns of the stored table are read."""
+    if find is None:
         return winners.withColumn(CHANGE, F.lit(INSERT))
-    winners = materialize(winners)
-    rivals = thin_to_keys(stored, winners, keys).select(*keys, precedence.standing().alias("_rival"))
+    rivals = find(winners.select(*keys)).select(*keys, precedence.standing().alias("_rival"))
     rival = F.col("_rival")
     change = F.when(rival.isNull(), INSERT).when(precedence.beats(rival), UPDATE)
     compared = join_on_keys(winners, rivals, keys, "left").withColumn(CHANGE, change)
@@ -82,29 +96,26 @@ def history_changes(
 
     Each key and `valid_from` time is one version, which lasts until the next. Among rows for the
     same version the least values of `first` win. A late version splits the interval it falls in.
-    Stored versions that end before a key's earliest new one are left out before any shuffle.
     """
-    version_key = [*keys, "valid_from"]
-    versions = first_per_key(versions, version_key, first)
-    if stored is None:
+    find = None if stored is None else lambda wanted: join_on_keys(stored, wanted, keys)
+    return version_changes(find, first_per_key(versions, [*keys, "valid_from"], first), keys, first)
+
+
+def version_changes(find: Finder | None, versions: DataFrame, keys: Sequence[str], first: Sequence[str]) -> DataFrame:
+    """Do `history_changes` for one row per version. Stored ones that end before a key's earliest new one stay out."""
+    if find is None:
         return _close_versions(versions, keys).withColumn(CHANGE, F.lit(INSERT))
+    earliest = versions.groupBy(*keys).agg(F.min("valid_from").alias("_earliest"))
+    tail = find(earliest).where("valid_to IS NULL OR valid_to > _earliest")
+    tail = tail.withColumn("_stored", F.struct("valid_to")).drop("valid_to", "_earliest")
 
-    versions = materialize(versions)
-    earliest = materialize(versions.groupBy(*keys).agg(F.min("valid_from").alias("_earliest")))
-    reachable = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_earliest"))
-    tail = join_on_keys(thin_to_keys(stored, earliest, keys), earliest, keys, "left_semi", reachable)
-    tail = tail.withColumn("_stored", F.struct("valid_to")).drop("valid_to")
-
-    # A version has at most two rows here: the stored one and the best new one.
-    rivals = Window.partitionBy(*version_key)
-    pool = tail.unionByName(versions, allowMissingColumns=True).withColumns(
-        {
-            "_place": F.row_number().over(rivals.orderBy(*first, F.col("_stored").isNull())),
-            CHANGE: F.when(F.count("_stored").over(rivals) > 0, UPDATE).otherwise(INSERT),
-        }
-    )
-    closed = _close_versions(pool.where("_place = 1").drop("_place"), keys)
-    return closed.where(~F.struct("valid_to").eqNullSafe(F.col("_stored"))).drop("_stored")
+    # A version has at most two rows here: the stored one and the new one.
+    pool = tail.unionByName(versions, allowMissingColumns=True)
+    entry = F.struct(F.struct(*first, F.col("_stored").isNull()).alias("rank"), F.struct(*pool.columns).alias("row"))
+    rivals = pool.groupBy(*keys, "valid_from").agg(F.collect_list(entry).alias("_rivals"))
+    change = F.when(F.exists("_rivals", lambda rival: rival["row"]["_stored"].isNotNull()), UPDATE).otherwise(INSERT)
+    best = rivals.select(F.inline(F.array(F.array_min("_rivals")["row"])), change.alias(CHANGE))
+    return _close_versions(best, keys).where(~F.struct("valid_to").eqNullSafe(F.col("_stored"))).drop("_stored")
 
 
 def replacement_changes(stale: DataFrame | None, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -165,4 +176,5 @@ def condense_history(observations: DataFrame, keys: Sequence[str], tracked: Sequ
 
 
 def _close_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return scan_in_order(versions, keys, "valid_from", after={"valid_to": (F.min, F.col("valid_from"))})
+    following, segment = (F.min, F.col("valid_from")), time_slot("valid_from", _VERSION_SEGMENT)
+    return scan_in_order(versions, keys, "valid_from", after={"valid_to": following}, segment=segment)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import DAY, micros, micros_between, slot_start, time_slot, utc_date
+from kerbside.operators.joins import pair_up
 from kerbside.operators.windows import scan_in_order
 from kerbside.storage.scratch import materialize_measuring
 
@@ -57,8 +58,8 @@ def overlapping_pairs(df: DataFrame, keys: Sequence[str], identity: str) -> Data
     starting = sized.withColumn("_bits", F.explode(F.lit(sorted(found["grids"])).cast("array<int>")))
     starting = starting.select(*keys, "_bits", first_cell.alias("_cell"), whole.alias("later"))
     in_order = f"(earlier.start, earlier.`{identity}`) < (later.start, later.`{identity}`)"
-    pairs = covering.join(starting, [*keys, "_bits", "_cell"]).where(f"later.start < earlier.end AND {in_order}")
-    return pairs.drop("_bits", "_cell")
+    pairs = pair_up(covering, starting, [*keys, "_bits", "_cell"])
+    return pairs.where(f"later.start < earlier.end AND {in_order}").drop("_bits", "_cell")
 
 
 def daily_peaks(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Enriching tables and streams from lookups, and finding the rows of given keys."""
+"""Enriching tables and streams from lookups, and joining on keys that may be null or crowded."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.ranking import last_per_key
+from kerbside.storage.scratch import materialize
 
 BROADCAST_BYTES = 10 * 2**20
 
-# A key filter is a table of at most this many 64-bit words. For ten million keys it lets through
-# less than 1% of the other rows.
-FILTER_WORDS = 2**22
+# Where a key's rows are paired, a task meets about this many of one side with this many of the other at most.
+CROWD_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -96,20 +96,24 @@ def join_on_keys(
     return left.join(right.withColumnsRenamed(twins), match, how).drop(*twins.values())
 
 
-def thin_to_keys(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, nearly all rows whose key isn't among those of `wanted`.
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on keys that both sides repeat, spreading the pairs of a crowded key over many tasks.
 
-    All rows of a key stay or go together, and a wanted key always stays. The test is a Bloom filter
-    whose size is capped by `FILTER_WORDS`, so it can be broadcast however many keys are wanted.
+    Adaptive execution splits a join by the bytes that go in, so it misses a key whose few rows make very
+    many pairs. Here such a key becomes a grid: each left row goes to one row of it, each right row to
+    one column, and every pair meets in exactly one cell.
     """
-    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    word = f"pmod({hashed}, {FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {offset}) & 63))" for offset in (40, 48, 56))
-    # Equal values of different types hash differently.
-    types = dict(df.dtypes)
-    wanted = wanted.selectExpr(*(f"try_cast(`{key}` AS {types[key]}) AS `{key}`" for key in keys))
-    words = wanted.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return df.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+    sides = left.selectExpr(*keys, "1 AS _down", "0 AS _across").union(right.selectExpr(*keys, "0", "1"))
+    grids = sides.groupBy(*keys).agg(*(F.ceil(F.sum(axis) / CROWD_ROWS).alias(axis) for axis in ("_down", "_across")))
+    grids = broadcast_if_small(materialize(grids.where("_down * _across > 1")))
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.join(grids, list(keys), "left").fillna(1, [own, other])
+        chosen = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        return chosen.withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))"))
+
+    cells = placed(left, "_down", "_across").join(placed(right, "_across", "_down"), [*keys, "_down", "_across"])
+    return cells.drop("_down", "_across")
 
 
 def join_as_of(df: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:

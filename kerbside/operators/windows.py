@@ -34,6 +34,7 @@ def scan_in_order(
     order: str,
     before: Mapping[str, Aggregate] | None = None,
     after: Mapping[str, Aggregate] | None = None,
+    segment: Column | None = None,
 ) -> DataFrame:
     """Add to each row aggregates over the rows of its key that come before or after it.
 
@@ -48,13 +49,19 @@ def scan_in_order(
         order: The column that orders a key's rows. Rows that tie in it come in any order.
         before: New columns that aggregate over all earlier rows. They are null in a key's first row.
         after: The same over all later rows.
+        segment: A number that never falls as `order` rises and that few rows of a key share, such as a
+            range of offsets. It cuts the segments without a sort or a copy, but `df` is read twice.
     """
-    ordered = df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
-    numbered = materialize(ordered.withColumn("_position", F.monotonically_increasing_id()))
+    if segment is None:
+        ordered = df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
+        numbered = materialize(ordered.withColumn("_position", F.monotonically_increasing_id()))
+        segment = F.expr(f"_position DIV {SEGMENT_ROWS}")
+    else:
+        numbered = df.withColumn("_position", F.col(order))
 
     scans = [(name, *scan, F.asc) for name, scan in (before or {}).items()]
     scans += [(name, *scan, F.desc) for name, scan in (after or {}).items()]
-    rows = numbered.selectExpr("*", f"_position DIV {SEGMENT_ROWS} AS _segment", "true AS _own")
+    rows = numbered.withColumns({"_segment": segment, "_own": F.lit(True)})
     rows = rows.withColumns({name: value for name, _, value, _ in scans})
 
     totals = rows.groupBy(*keys, "_segment").agg(*(total(name).alias(name) for name, total, _, _ in scans))
@@ -62,9 +69,9 @@ def scan_in_order(
         {name: total(name).over(_earlier_rows(keys, way("_segment"))) for name, total, _, way in scans}
     )
     seeded = rows.unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True)
-    segment = [*keys, "_segment"]
+    part = [*keys, "_segment"]
     scanned = seeded.withColumns(
-        {name: total(name).over(_earlier_rows(segment, "_own", way("_position"))) for name, total, _, way in scans}
+        {name: total(name).over(_earlier_rows(part, "_own", way("_position"))) for name, total, _, way in scans}
     )
     return scanned.where("_own").drop("_position", "_segment", "_own")
 

@@ -1,7 +1,6 @@
 """The first stage: landed files and the ride topic go into append-only tables, as they came."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +11,11 @@ from kerbside.plans.data import MESSAGES, open_data
 from kerbside.plans.lake import TOPIC_TABLE
 from kerbside.schema import DATASET_FIELDS, LOOKUP_FIELDS
 from kerbside.session import run_together
-from kerbside.sources.datasets import LOADED, DatasetLoader, read_ledgers, stored_schema
-from kerbside.sources.inference import describe_fields, schemas_of
+from kerbside.sources.datasets import LOADED, QUEUES, RESCUED, DatasetLoader, read_ledgers, read_records, stored_schema
+from kerbside.sources.inference import describe_fields, gather_fields, schemas_of
 from kerbside.sources.landing import LandingFolder, dataset_of
-from kerbside.sources.topic import MessageFiles, Topic
-from kerbside.storage.scratch import materialize, materialize_measuring
+from kerbside.sources.topic import DEFAULT_BATCH_MESSAGES, MessageFiles, Topic
+from kerbside.storage.scratch import materialize, release
 from kerbside.storage.tables import Store
 from kerbside.streaming.run import append_stream
 
@@ -35,22 +34,26 @@ def load_topic(store: Store, topic: Topic) -> None:
 
 
 def load_files(store: Store, landing_dir: str, schema_dir: str, datasets: Sequence[str] = DATASETS) -> None:
-    """Load each new path of some datasets once. Unreadable files go to the ledger and stop nothing."""
-    landing = LandingFolder(store.spark, landing_dir)
+    """Load each new path of some datasets once. Unreadable files go to the ledger and stop nothing.
 
-    def find_passed_over() -> tuple[DataFrame, dict]:
-        return materialize_measuring(landing.passed_over(datasets), datasets=F.collect_set("dataset"))
+    The landing folder is listed once for all datasets. A dataset without a stored schema first gets one
+    from all of its new files, so the result doesn't depend on how they are cut into batches.
+    """
+    spark, landing = store.spark, LandingFolder(store.spark, landing_dir)
+    opening = (partial(DatasetLoader, store, landing, schema_dir, name, DATASET_FIELDS.get(name, {})) for name in datasets)
+    loaders = dict(zip(datasets, run_together(spark, opening)))
+    new = materialize(landing.files_of(datasets).join(read_records(store, QUEUES, datasets), "file_path", "left_anti"))
+    found = {name: amount for name, *amount in new.groupBy("dataset").agg(F.count("*"), F.sum("size_bytes")).collect()}
+    if unknown := [name for name in found if stored_schema(spark, schema_dir, name).latest() is None]:
+        _save_schemas(schema_dir, gather_fields(landing.open(new.where(F.col("dataset").isin(unknown)))))
 
     def load(dataset: str) -> None:
-        loader = DatasetLoader(store, landing, schema_dir, dataset, DATASET_FIELDS.get(dataset, {}))
-        loader.load_new_files()
-        passed_over, affected = search.result()
-        if dataset in affected["datasets"]:
-            loader.load_passed_over(passed_over)
+        if dataset in found:
+            loaders[dataset].enqueue(new.where(F.col("dataset") == dataset), *found[dataset])
+        loaders[dataset].load_queue()
 
-    with ThreadPoolExecutor(1) as background:
-        search = background.submit(find_passed_over)
-        run_together(store.spark, (partial(load, dataset) for dataset in datasets))
+    run_together(spark, (partial(load, dataset) for dataset in datasets))
+    release(new)
 
 
 def load_manifest(store: Store, landing_dir: str, schema_dir: str, manifest: DataFrame) -> DataFrame:
@@ -75,11 +78,15 @@ def infer_schemas(
     spark: SparkSession, landing_dir: str, schema_dir: str, datasets: Sequence[str] = DATASETS
 ) -> DataFrame:
     """Infer the schemas anew from all landed files, store them for later loads, and describe every field."""
-    files = LandingFolder(spark, landing_dir).read(datasets)
-    fields = materialize(describe_fields(files.withColumn("dataset", dataset_of("source_file", datasets))))
-    for dataset, schema in schemas_of(fields, len(datasets)).items():
-        stored_schema(spark, schema_dir, dataset).save(schema)
-    return fields
+    landing = LandingFolder(spark, landing_dir)
+    fields = materialize(gather_fields(landing.open(materialize(landing.files_of(datasets)))))
+    _save_schemas(schema_dir, fields)
+    return describe_fields(fields)
+
+
+def read_rescued_values(store: Store, datasets: Sequence[str] = DATASETS) -> DataFrame:
+    """Read the landed values that the stored schemas couldn't hold, each with its file, row and reason."""
+    return read_records(store, RESCUED, datasets)
 
 
 def account_for_sources(store: Store) -> DataFrame:
@@ -118,8 +125,15 @@ def describe_landing(spark: SparkSession, landing_dir: str, writes: DataFrame |
     return listing.select("file_path", name, "size_bytes", "modified_at", *counted, dataset)
 
 
-def ingest_ride_topic(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def ingest_ride_topic(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_messages: int = DEFAULT_BATCH_MESSAGES
+) -> DataFrame:
     """Copy the topic into a bronze table in capped batches, and return that table."""
     store = Store.at(spark, store_dir)
-    load_topic(store, MessageFiles(open_data(spark, data_dir).path(MESSAGES)))
+    load_topic(store, MessageFiles(open_data(spark, data_dir).path(MESSAGES), max_messages_per_batch=batch_messages))
     return store.appended(TOPIC_TABLE).read()
+
+
+def _save_schemas(schema_dir: str, fields: DataFrame) -> None:
+    for dataset, schema in schemas_of(fields).items():
+        stored_schema(fields.sparkSession, schema_dir, dataset).save(schema)

@@ -4,33 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.deliveries import all_deliveries, conform, first_deliveries, unpack_backfill, unpack_messages
 from kerbside.plans.lake import BACKFILL_TABLE, STAGING_TABLE, TOPIC_TABLE, Lake
-from kerbside.schema import COMPLETED, LOAD_FIELDS, LOOKUP_FIELDS, MESSAGE_FIELDS, MESSAGE_KEY, struct_of
-from kerbside.sources.parquet import read_parquet, stream_parquet
+from kerbside.schema import COMPLETED, LOAD_FIELDS, LOOKUP_FIELDS, MESSAGE_FIELDS, REPAIR_FIELDS, struct_of
+from kerbside.sources.parquet import ALL_FILES, read_parquet, stream_parquet
 from kerbside.storage.tables import AppendTable
 
 MESSAGES = "ride_messages"
-
-_ROW_KEYS = {MESSAGES: MESSAGE_KEY, BACKFILL_TABLE: ("source_file", "file_row")}
+REPAIRS = "message_repairs"
 
 # Tables whose columns are taken as given. The backfill's are read from its files, so that a missing one is noticed.
 _SCHEMAS = {
     MESSAGES: struct_of(MESSAGE_FIELDS),
+    REPAIRS: struct_of(REPAIR_FIELDS),
     **{name: struct_of({**fields, **LOAD_FIELDS}) for name, fields in LOOKUP_FIELDS.items()},
 }
 
 
-def open_data(spark: SparkSession, data_dir: str) -> "RideData":
-    """Open a folder of `<table>.parquet` tables, or the storage root of the refresh job."""
-    lake = Lake.for_reading(spark, data_dir)
-    return RideData(spark, data_dir) if lake is None else _LakeData(spark, data_dir, lake)
+def open_data(spark: SparkSession, data_dir: str, in_one_batch: bool = False) -> "RideData":
+    """Open a folder of `<table>.parquet` tables, or the storage root of the refresh job.
+
+    Streams cut a large backlog into batches by files, unless a job needs all of it `in_one_batch`.
+    """
+    lake, files = Lake.for_reading(spark, data_dir), ALL_FILES if in_one_batch else None
+    return RideData(spark, data_dir, files) if lake is None else _LakeData(spark, data_dir, files, lake)
 
 
 class RideData:
     """A folder of Parquet tables. Callers name the ride columns they need, and only those are parsed."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None):
         self.spark = spark
         self._data_dir = data_dir
+        self._files_per_batch = files_per_batch
 
     def path(self, name: str) -> str:
         """Locate a table."""
@@ -38,11 +42,11 @@ class RideData:
 
     def table(self, name: str) -> DataFrame:
         """Read a snapshot of a table."""
-        return read_parquet(self.spark, self.path(name), _SCHEMAS.get(name), _ROW_KEYS.get(name, ()))
+        return read_parquet(self.spark, self.path(name), _SCHEMAS.get(name))
 
     def stream(self, name: str) -> DataFrame:
         """Follow a table as a stream."""
-        return stream_parquet(self.spark, self.path(name), _SCHEMAS.get(name), _ROW_KEYS.get(name, ()))
+        return stream_parquet(self.spark, self.path(name), _SCHEMAS.get(name), self._files_per_batch)
 
     def deliveries(self, *columns: str) -> DataFrame:
         """Read all deliveries of both routes, with their `arrival`."""
@@ -73,8 +77,8 @@ class RideData:
 class _LakeData(RideData):
     """The bronze tables of a lake. Deliveries come from its staging table, so no JSON is parsed again."""
 
-    def __init__(self, spark: SparkSession, root: str, lake: Lake):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, files_per_batch: int | None, lake: Lake):
+        super().__init__(spark, root, files_per_batch)
         self._lake = lake
 
     def path(self, name: str) -> str:
@@ -84,7 +88,7 @@ class _LakeData(RideData):
         return self._bronze(name).read()
 
     def stream(self, name: str) -> DataFrame:
-        return self._bronze(name).stream()
+        return self._bronze(name).stream(self._files_per_batch)
 
     def deliveries(self, *columns: str) -> DataFrame:
         return self._lake.silver.appended(STAGING_TABLE).read().selectExpr(*columns, "arrival")

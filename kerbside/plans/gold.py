@@ -155,7 +155,7 @@ def _reported_attributes(table: StarTable) -> tuple[str, ...]:
 
 
 def _maintained(table: StarTable, data: RideData, store: Store) -> DataFrame:
-    table.maintain(store, Flow(_wide_rows(table, data.delivery_stream, data.table), cache=True))
+    table.maintain(store, Flow(_wide_rows(table, data.delivery_stream, data.table)))
     return table.read(store)
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.money import add_to_cents, multiply_to_cents
+from kerbside.functions.money import Product, Rounded, with_amounts
 from kerbside.functions.text import capitalize, single_line
 from kerbside.functions.times import format_time
 from kerbside.operators.joins import encode_label, label_codes
@@ -28,38 +28,26 @@ class RateCard:
     per_mile: float | Column
     per_minute: float | Column
 
-    def distance_fare(self) -> Column:
-        """Price `distance_miles`, to the cent."""
-        return multiply_to_cents(F.lit(self.per_mile), F.col("distance_miles"))
-
-    def time_fare(self) -> Column:
-        """Price `duration_minutes`, to the cent."""
-        return multiply_to_cents(F.lit(self.per_minute), F.col("duration_minutes"))
+    def columns(self) -> dict[str, Column]:
+        """Give the rates under the names that the pricing steps use."""
+        return {"base_fare": F.lit(self.base), "per_mile": F.lit(self.per_mile), "per_minute": F.lit(self.per_minute)}
 
 
 # The rates charged for every vehicle type, also on cancelled rides.
 STANDARD_RATES = RateCard(base=2.50, per_mile=1.75, per_minute=0.35)
 
-
-def surged_subtotal() -> Column:
-    """Add up a ride's three fares and apply its surge, to the cent."""
-    return multiply_to_cents(F.col("surge_multiplier"), F.col("base_fare"), F.col("distance_fare"), F.col("time_fare"))
-
-
-def tipped_total() -> Column:
-    """Add a ride's tip, which isn't surged, to its subtotal, to the cent."""
-    return add_to_cents(F.col("subtotal"), F.col("tip_amount"))
-
-
-def with_subtotal(rides: DataFrame, rates: RateCard = STANDARD_RATES) -> DataFrame:
-    """Add the three fares and the surged subtotal. Each is in whole cents before the next uses it."""
-    fares = {"base_fare": F.lit(rates.base), "distance_fare": rates.distance_fare(), "time_fare": rates.time_fare()}
-    return rides.withColumns(fares).withColumn("subtotal", surged_subtotal())
+# How a ride is priced. Each amount is in whole cents before the next uses it, and the tip isn't surged.
+SUBTOTAL_STEPS = {
+    "distance_fare": Product("per_mile", "distance_miles"),
+    "time_fare": Product("per_minute", "duration_minutes"),
+    "subtotal": Product("surge_multiplier", "base_fare", "distance_fare", "time_fare"),
+}
+FARE_STEPS = {**SUBTOTAL_STEPS, "total_fare": Rounded("subtotal", "tip_amount")}
 
 
 def with_fares(bookings: DataFrame, rates: RateCard = STANDARD_RATES) -> DataFrame:
     """Add all five fare columns. A null input makes null only the amounts that depend on it."""
-    return with_subtotal(bookings, rates).withColumn("total_fare", tipped_total())
+    return with_amounts(bookings.withColumns(rates.columns()), FARE_STEPS).drop("per_mile", "per_minute")
 
 
 def with_trip_times(bookings: DataFrame) -> DataFrame:
@@ -97,8 +85,13 @@ def publish_bookings(bookings: DataFrame, open_lookup: Callable[[str], DataFrame
 
 
 def publish_backfill(backfill: DataFrame, topic: Topic) -> None:
-    """Send each backfill row as a message, with headers that say which file and row it came from."""
-    topic.send(to_messages(backfill, RIDE_COLUMNS, headers=["source_file", "file_row"]))
+    """Send each backfill row as a message, with headers that say which file and row it came from.
+
+    Each ride's rows are sent together and in load order, so consumers see the same first delivery. Tasks
+    take ranges of that order, which splits even a ride with very many rows without reordering them.
+    """
+    ordered = backfill.repartitionByRange("ride_id", *LOAD_ORDER).sortWithinPartitions("ride_id", *LOAD_ORDER)
+    topic.send(to_messages(ordered, RIDE_COLUMNS, headers=["source_file", "file_row"]))
 
 
 def encode_booking_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import parse_time
-from kerbside.operators.changes import CHANGE, Precedence, history_changes, merge_history, upsert, upsert_changes
-from kerbside.storage.tables import Store
+from kerbside.operators.changes import CHANGE, Precedence, merge_history, upsert, version_changes, winner_changes
+from kerbside.storage.tables import BucketedTable, Store
 from kerbside.streaming.merge import Flow, for_each_accepted, history_schema, upsert_stream
 
 
@@ -43,7 +43,15 @@ class StarTable:
 
     def read(self, store: Store) -> DataFrame:
         """Read the stored table."""
-        return store.keyed(self.name, self.keys).read().drop(*self.first)
+        return self.open(store).read().drop(*self.first)
+
+    def open(self, store: Store) -> BucketedTable:
+        """Open the stored table, which also has the columns of `first`."""
+        return store.keyed(self.name, self.keys)
+
+    def with_key(self, wide: DataFrame) -> DataFrame:
+        """Give wide rows all columns of the stored table's key."""
+        return wide
 
     def _narrow(self, wide: Flow) -> Flow:
         trace = () if "arrival" in self.first else ("arrival",)
@@ -58,38 +66,39 @@ class StarHistory(StarTable):
 
     def build(self, wide: DataFrame) -> DataFrame:
         """Compute the history from a snapshot of wide rows."""
-        versions = self._dated(wide.selectExpr(*self.inputs).distinct()).dropna(subset=self._version_key)
+        versions = self.with_key(wide.selectExpr(*self.inputs).distinct()).dropna(subset=self._version_key)
         return merge_history(None, versions, self.keys, self.first).drop(*self.first)
 
     def maintain(self, store: Store, wide: Flow) -> None:
         """Store the distinct versions in a stream of wide rows, and merge the new ones into the history."""
         flow = self._narrow(wide)
-        flow = replace(flow, rows=self._dated(flow.rows))
+        flow = replace(flow, rows=self.with_key(flow.rows))
         seen = store.keyed(f"{self.name}_versions", self._version_key)
         seen.declare(flow.schema)
-        history = store.keyed(self.name, self._version_key)
+        history = self.open(store)
         history.declare(history_schema(flow.schema))
+        precedence = Precedence(first=self.first)
 
-        def merge(rows: DataFrame, batch: str) -> None:
-            precedence = Precedence(first=self.first)
-            seen.apply(upsert_changes(seen.before(batch), rows.distinct(), seen.keys, precedence), batch)
+        def merge(versions: DataFrame, batch: str) -> None:
+            seen.apply(winner_changes(seen.finder(batch), versions, seen.keys, precedence), batch)
             new_versions = seen.changes_of(batch).drop(CHANGE)
             if not new_versions.isEmpty():
-                history.apply(history_changes(history.before(batch), new_versions, self.keys, self.first), batch)
+                history.apply(version_changes(history.finder(batch), new_versions, self.keys, self.first), batch)
 
-        for_each_accepted(flow, store, self.name, self._version_key, merge)
+        for_each_accepted(flow, store, self.name, self._version_key, precedence, merge)
 
-    def read(self, store: Store) -> DataFrame:
-        """Read the stored history."""
-        return store.keyed(self.name, self._version_key).read().drop(*self.first)
+    def open(self, store: Store) -> BucketedTable:
+        """Open the stored history, which also has the columns of `first`."""
+        return store.keyed(self.name, self._version_key, found_by=self.keys)
+
+    def with_key(self, wide: DataFrame) -> DataFrame:
+        """Give wide rows the instant at which their version begins."""
+        return wide.withColumn("valid_from", parse_time(F.col(self.changed_at)))
 
     @property
     def _version_key(self) -> list[str]:
         return [*self.keys, "valid_from"]
 
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("valid_from", parse_time(F.col(self.changed_at)))
-
 
 PASSENGERS = StarTable("dim_passenger", ("passenger_id",), ("passenger_name", "passenger_email", "passenger_phone"))
 DRIVERS = StarTable("dim_driver", ("driver_id",), ("driver_name", "driver_rating", "driver_phone", "driver_license"))

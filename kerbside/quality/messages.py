@@ -1,5 +1,6 @@
 """Checks on the ride topic: broken, missing, late and drifting messages."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.json import decode_payload, fits_schema, last_members, object_members
 from kerbside.functions.money import sum_or_zero
 from kerbside.functions.times import MICROS_PER_SECOND, micros, micros_between, utc_date
-from kerbside.operators.windows import scan_in_order
+from kerbside.operators.windows import SEGMENT_ROWS, Aggregate, scan_in_order
 from kerbside.plans.data import MESSAGES, open_data
 from kerbside.plans.deliveries import conform, unpack_messages
 from kerbside.plans.silver import EXPECTED_DELAY_MINUTES
@@ -24,14 +25,20 @@ QUARANTINE_TABLE = "quarantined_messages"
 def quarantine_ride_messages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store good messages as rides and bad ones with their reason and payload, and return the bad ones."""
     store = Store.at(spark, store_dir)
-    judged = judge_messages(open_data(spark, data_dir).stream(MESSAGES))
+    separate_messages(store, open_data(spark, data_dir).stream(MESSAGES))
+    return store.appended(QUARANTINE_TABLE).read().drop("enqueued_at")
+
+
+def separate_messages(store: Store, messages: DataFrame) -> None:
+    """Append each new message of a stream once: to the clean table as a delivery, or to the quarantine."""
+    judged = judge_messages(messages)
     clean, quarantine = store.appended(CLEAN_TABLE), store.appended(QUARANTINE_TABLE)
 
     def good(rows: DataFrame) -> DataFrame:
         return rows.where("reason IS NULL").drop("reason", "payload")
 
     def bad(rows: DataFrame) -> DataFrame:
-        place = ("arrival.partition_id", "arrival.position AS message_offset")
+        place = ("arrival.partition_id", "arrival.position AS message_offset", "arrival.arrived_at AS enqueued_at")
         return rows.where("reason IS NOT NULL").selectExpr(*place, "reason", "ride_id", "payload")
 
     def separate(rows: DataFrame, batch: str) -> None:
@@ -42,13 +49,12 @@ def quarantine_ride_messages(spark: SparkSession, data_dir: str, store_dir: str
     clean.declare(good(judged).schema)
     quarantine.declare(bad(judged).schema)
     for_each_batch(judged, store.progress(QUARANTINE_TABLE), separate)
-    return quarantine.read()
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def judge_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Read messages as deliveries. Bad ones also get the first `reason` that applies, and their `payload`."""
     value, fits = F.col("message_value"), F.col("fits")
-    rides = conform(unpack_messages(messages, keep=["message_value"]))
+    rides = conform(unpack_messages(messages, keep=["message_value", *keep]))
     reason = (
         F.when(value.isNull() | (F.length(value) == 0), "empty")
         .when(fits.isNull(), "not_an_object")
@@ -91,7 +97,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of offsets that are missing inside each partition, which may mean lost messages."""
     messages = open_data(spark, data_dir).table(MESSAGES).select("partition_id", "message_offset", "enqueued_at")
     previous = (F.max, F.struct("message_offset", "enqueued_at"))
-    linked = scan_in_order(messages, ["partition_id"], "message_offset", before={"previous": previous})
+    linked = _scan_offsets(messages, previous=previous)
     return linked.where("previous.message_offset + 1 < message_offset").selectExpr(
         "partition_id",
         "previous.message_offset + 1 AS first_missing",
@@ -107,11 +113,10 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = open_data(spark, data_dir).table(MESSAGES)
     envelope = ["partition_id", "message_offset", "enqueued_at"]
     bookings = conform(unpack_messages(messages, ["booking_timestamp", "total_fare"], envelope)).drop("arrival")
-    newest = {"newest_booking": (F.max, F.col("booking_timestamp"))}
     lateness = micros_between("booking_timestamp", "newest_booking")
     late = lateness > micros(timedelta(minutes=EXPECTED_DELAY_MINUTES))
     return (
-        scan_in_order(materialize(bookings), ["partition_id"], "message_offset", before=newest)
+        _scan_offsets(materialize(bookings), newest_booking=(F.max, F.col("booking_timestamp")))
         .groupBy("partition_id", utc_date("enqueued_at").alias("enqueued_date"))
         .agg(
             F.count("*").alias("message_count"),
@@ -121,3 +126,9 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             sum_or_zero(F.when(late, F.col("total_fare"))).alias("late_fare"),
         )
     )
+
+
+def _scan_offsets(messages: DataFrame, **before: Aggregate) -> DataFrame:
+    """Aggregate over each partition's earlier messages. Offsets are unique, so their ranges are small segments."""
+    segment = F.expr(f"message_offset DIV {SEGMENT_ROWS}")
+    return scan_in_order(messages, ["partition_id"], "message_offset", before, segment=segment)

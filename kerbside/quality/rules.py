@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import DROPOFF, PICKUP
-from kerbside.functions.money import differ_by_over_a_cent
+from kerbside.functions.money import OverACentApart, with_amounts
 from kerbside.functions.times import MICROS_PER_MINUTE, micros_between, parse_time
 from kerbside.plans.data import open_data
 from kerbside.plans.deliveries import ROUTES
-from kerbside.plans.producer import STANDARD_RATES, surged_subtotal, tipped_total
+from kerbside.plans.producer import FARE_STEPS, STANDARD_RATES
 
 # The values that the producer can send, ends included.
 VALID_RANGES = {
@@ -55,17 +55,13 @@ def validate_ride_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fares that lie more than a cent from what the ride's own stated values lead to."""
-    expected = {
-        "distance_fare": STANDARD_RATES.distance_fare(),
-        "time_fare": STANDARD_RATES.time_fare(),
-        "subtotal": surged_subtotal(),
-        "total_fare": tipped_total(),
-    }
     inputs = ("distance_miles", "duration_minutes", "base_fare", "surge_multiplier", "tip_amount")
-    checks = [
-        F.struct(F.lit(name).alias("fare_column"), F.col(name).alias("stated_amount"), amount.alias("expected_amount"))
-        for name, amount in expected.items()
-    ]
-    rides = open_data(spark, data_dir).rides("ride_id", *inputs, *expected)
-    checked = rides.select("ride_id", F.inline(F.array(checks)))
-    return checked.where(differ_by_over_a_cent(F.col("stated_amount"), F.col("expected_amount")))
+    rides = open_data(spark, data_dir).rides("ride_id", *inputs, *FARE_STEPS)
+    rates = {name: rate for name, rate in STANDARD_RATES.columns().items() if name not in inputs}
+    steps = {f"expected_{name}": step for name, step in FARE_STEPS.items()}
+    steps |= {f"wrong_{name}": OverACentApart(name, f"expected_{name}") for name in FARE_STEPS}
+    checks = ", ".join(f"'{name}', {name}, expected_{name}, wrong_{name}" for name in FARE_STEPS)
+    checked = with_amounts(rides.withColumns(rates), steps).selectExpr(
+        "ride_id", f"stack({len(FARE_STEPS)}, {checks}) AS (fare_column, stated_amount, expected_amount, wrong)"
+    )
+    return checked.where("wrong").drop("wrong")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.money import sum_or_zero, to_money
+from kerbside.functions.money import sum_of_cents, sum_or_zero
 from kerbside.functions.times import MICROS_PER_SECOND, micros_between, parse_time, seconds_between, week_start
 from kerbside.operators.changes import condense_history
 from kerbside.operators.intervals import daily_peaks, merge_intervals, overlapping_pairs, with_added_cover
@@ -56,7 +56,7 @@ def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_drivers_per_city(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """Rank the drivers with the highest revenue in each city and week."""
+    """Rank the drivers with the highest revenue in each city and week. It shows as null from 10^36 on."""
     group = ["pickup_city_id", "week_start"]
     takings = (
         open_data(spark, data_dir)
@@ -64,10 +64,10 @@ def top_drivers_per_city(spark: SparkSession, data_dir: str, places: int = 10) -
         .dropna()
         .withColumn("week_start", week_start("booking_timestamp"))
         .groupBy(*group, "driver_id")
-        .agg(F.sum(to_money(F.col("total_fare"))).alias("revenue"), F.count("*").alias("ride_count"))
+        .agg(sum_of_cents(F.col("total_fare")).alias("revenue"), F.count("*").alias("ride_count"))
     )
     ranked = top_per_key(takings, group, [F.desc("revenue"), "driver_id"], places)
-    return ranked.select(*group, "place", "driver_id", "revenue", "ride_count")
+    return ranked.selectExpr(*group, "place", "driver_id", "revenue.total AS revenue", "ride_count")
 
 
 def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.money import sum_or_zero, to_money
+from kerbside.functions.money import sum_of_cents
 from kerbside.functions.times import DAY, time_slot, utc_date, week_start
-from kerbside.operators.windows import scan_in_order
+from kerbside.operators.windows import scan_in_order, with_key_totals
 from kerbside.plans.data import open_data
 from kerbside.storage.scratch import materialize_measuring
 from kerbside.storage.tables import Store
@@ -16,7 +16,10 @@ _SKETCH_BITS = 14
 
 
 def passenger_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each passenger's recency, frequency and spend, and their rank by spend among all passengers."""
+    """Give each passenger's recency, frequency and spend, and their rank by spend among all passengers.
+
+    A spend shows as null from 10^36 on, and is still ranked.
+    """
     totals = (
         open_data(spark, data_dir)
         .completed_rides("passenger_id", "booking_timestamp", "total_fare")
@@ -26,21 +29,23 @@ def passenger_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("ride_count"),
             F.min("booking_timestamp").alias("first_booked_at"),
             F.max("booking_timestamp").alias("last_booked_at"),
-            sum_or_zero(to_money(F.col("total_fare"))).alias("spend"),
+            sum_of_cents(F.col("total_fare")).alias("spend"),
         )
     )
     last_day = time_slot("last_booked_at", DAY)
     passengers, overall = materialize_measuring(totals, last_day=F.max(last_day))
-    amounts = passengers.groupBy("spend").count()
-    amounts = scan_in_order(amounts, [], "spend", after={"above": (F.sum, F.col("count"))})
-    return passengers.join(amounts, "spend").select(
+    amounts = scan_in_order(passengers.groupBy("spend").count(), [], "spend", after={"above": (F.sum, F.col("count"))})
+    # Very many passengers may have spent the same, so the number above them reaches them in salted parts.
+    pooled = passengers.unionByName(amounts.drop("count"), allowMissingColumns=True)
+    ranked = with_key_totals(pooled, ["spend"], "passenger_id", richer=(F.max, F.col("above")))
+    return ranked.where("passenger_id IS NOT NULL").select(
         "passenger_id",
         "ride_count",
         "first_booked_at",
         "last_booked_at",
         (F.lit(overall["last_day"]) - last_day).cast("int").alias("days_since_last"),
-        "spend",
-        F.expr("coalesce(above, 0) + 1 AS spend_rank"),
+        F.col("spend.total").alias("spend"),
+        F.expr("coalesce(richer, 0) + 1 AS spend_rank"),
     )
 
 

@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.money import MONEY, sum_or_zero, to_money
+from kerbside.functions.money import Rounded, digit_groups, digits_in, join_digit_groups, sum_or_zero, with_amounts
 from kerbside.functions.times import utc_date
 from kerbside.operators.joins import broadcast_if_small, join_as_of
 from kerbside.plans.data import open_data
 from kerbside.plans.lookups import as_loaded, city_versions, current_cities
-from kerbside.plans.producer import RateCard, with_subtotal
+from kerbside.plans.producer import SUBTOTAL_STEPS
 from kerbside.schema import CANCELLED, COMPLETED
 from kerbside.storage.tables import Store
 from kerbside.streaming.restate import RideSummary
@@ -36,6 +36,7 @@ DAILY_CITY_REVENUE = RideSummary(
     "daily_city_revenue",
     keys=["booking_date", "pickup_city_id"],
     group=["booking_date", "pickup_city_id"],
+    partition="unix_date(booking_date)",
     assign=lambda rides: rides.withColumn("booking_date", utc_date("booking_timestamp")),
     summarize=_daily_totals,
 )
@@ -48,8 +49,7 @@ def daily_city_revenue(
     inputs = ("ride_id", "booking_timestamp", "pickup_city_id", "ride_status_id", "passenger_id")
     deliveries = open_data(spark, data_dir).delivery_stream(*inputs, *_DAILY_SUMS.values())
     store, initial = Store.at(spark, store_dir), F.col("arrival.arrived_at") < initial_load_until
-    DAILY_CITY_REVENUE.follow(deliveries.where(initial), store, "initial_load")
-    return DAILY_CITY_REVENUE.follow(deliveries.where(~initial), store, "updates")
+    return DAILY_CITY_REVENUE.follow(deliveries, store, steps={"initial_load": initial, "updates": ~initial})
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,18 +130,21 @@ def rate_card_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         "vehicle_type_id", "booking_timestamp", "distance_miles", "duration_minutes", "surge_multiplier", "subtotal"
     )
     rides = join_as_of(rides.withColumnRenamed("subtotal", "stated"), rates, "vehicle_type_id", at="booking_timestamp")
-    priced = F.expr("subtotal IS NOT NULL AND stated IS NOT NULL")
-    totals = (
-        with_subtotal(rides, RateCard(*map(F.col, rate_columns)))
-        .groupBy("vehicle_type_id")
-        .agg(
-            F.count_if(priced).alias("priced_count"),
-            F.count_if(~priced).alias("unpriced_count"),
-            sum_or_zero(F.when(priced, to_money(F.col("stated")))).alias("charged"),
-            sum_or_zero(F.when(priced, to_money(F.col("subtotal")))).alias("repriced"),
-        )
+    steps = {**SUBTOTAL_STEPS, "charged": Rounded("stated")}
+    rides = with_amounts(rides.withColumnRenamed("base_rate", "base_fare"), steps, "string")
+
+    priced, group = F.expr("subtotal IS NOT NULL AND charged IS NOT NULL"), F.col("digit_group")
+    counts, amounts = {"priced_count": priced, "unpriced_count": ~priced}, {"charged": "charged", "repriced": "subtotal"}
+    groups = rides.withColumn("digit_group", F.explode(digit_groups(*amounts.values())))
+    sums = groups.groupBy("vehicle_type_id", group).agg(
+        *(F.count_if(test & (group == 0)).alias(name) for name, test in counts.items()),
+        *(sum_or_zero(F.when(priced, digits_in(F.col(amount), group))).alias(name) for name, amount in amounts.items()),
+    )
+    totals = {"charged": F.col("charged"), "repriced": F.col("repriced"), "gap": F.expr("repriced - charged")}
+    return sums.groupBy("vehicle_type_id").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        *(join_digit_groups(total, group).alias(name) for name, total in totals.items()),
     )
-    return totals.withColumn("gap", (F.col("repriced") - F.col("charged")).cast(MONEY))
 
 
 def rolling_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

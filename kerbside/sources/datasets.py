@@ -1,19 +1,21 @@
 """Loading a landed dataset into an append-only table.
 
-Each dataset has a table, a stored schema, a ledger with one row per file, and progress of its own.
+Each dataset has a table, a stored schema, a queue of the files that have been found, a ledger of those
+that have been loaded, and a table of the values that its schema couldn't hold. The files are a stream
+that follows the queue, with progress of its own.
 """
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbside.functions.json import parse_objects
-from kerbside.operators.conform import union_all
+from kerbside.functions.json import parse_objects, unfit_members
 from kerbside.schema import LOAD_FIELDS, TEXT, TIME, WHOLE, struct_of
-from kerbside.sources.inference import describe_fields, schemas_of
+from kerbside.sources import parquet
 from kerbside.sources.landing import LandingFolder
 from kerbside.storage.folder import SchemaHistory
 from kerbside.storage.tables import Store, folder_name
@@ -22,13 +24,31 @@ from kerbside.streaming.run import cached, for_each_batch
 LOADED = "loaded"
 UNREADABLE = "unreadable"
 
-_LEDGER_FIELDS = {
-    "dataset": TEXT,
-    "source_file": TEXT,
-    "landed_at": TIME,
-    "status": TEXT,
-    "row_count": WHOLE,
-    "unreadable_text": TEXT,
+QUEUES = "queues"
+LEDGERS = "ledgers"
+RESCUED = "rescued"
+
+# The columns of the records that are kept beside each dataset's table.
+_RECORDS = {
+    QUEUES: {"dataset": TEXT, "file_path": TEXT, "size_bytes": WHOLE, "modified_at": TIME},
+    LEDGERS: {
+        "dataset": TEXT,
+        "source_file": TEXT,
+        "landed_at": TIME,
+        "status": TEXT,
+        "row_count": WHOLE,
+        "rescued_count": WHOLE,
+        "unreadable_text": TEXT,
+    },
+    RESCUED: {
+        "dataset": TEXT,
+        "source_file": TEXT,
+        "file_row": WHOLE,
+        "field_name": TEXT,
+        "reason": TEXT,
+        "json_kind": TEXT,
+        "value_json": TEXT,
+    },
 }
 
 
@@ -37,14 +57,19 @@ def stored_schema(spark: SparkSession, schema_dir: str, dataset: str) -> SchemaH
     return SchemaHistory(spark, f"{schema_dir}/{folder_name(dataset)}")
 
 
+def read_records(store: Store, kind: str, datasets: Sequence[str]) -> DataFrame:
+    """Read the `QUEUES`, `LEDGERS` or `RESCUED` values of some datasets as one table."""
+    paths = [store.appended(dataset, kind).path for dataset in datasets]
+    return store.spark.read.schema(struct_of(_RECORDS[kind])).parquet(*paths, recursiveFileLookup=True)
+
+
 def read_ledgers(store: Store, datasets: Sequence[str]) -> DataFrame:
-    """Read one row per file seen: its status, its number of rows and, if it was unreadable, its text."""
-    paths = [store.appended(dataset, "ledgers").path for dataset in datasets]
-    return store.spark.read.schema(struct_of(_LEDGER_FIELDS)).parquet(*paths, recursiveFileLookup=True)
+    """Read one row per file loaded: its status, its numbers of rows and rescued values and, if unreadable, its text."""
+    return read_records(store, LEDGERS, datasets)
 
 
 class DatasetLoader:
-    """Turns the files of one dataset into rows of its table and of its ledger.
+    """Turns the files of one dataset into rows of its table and of its records.
 
     The `known` fields, which later stages rely on, always get their given types. Others are inferred.
     """
@@ -57,50 +82,48 @@ class DatasetLoader:
         self._dataset = dataset
         self._inferred = stored_schema(store.spark, schema_dir, dataset)
         self._table = store.appended(dataset)
-        self._ledger = store.appended(dataset, "ledgers")
         self._table.declare(struct_of({**known, **LOAD_FIELDS}))
-        self._ledger.declare(struct_of(_LEDGER_FIELDS))
-
-    def load_new_files(self) -> None:
-        """Load the paths that have landed since the last call."""
-        for_each_batch(self._landing.stream(self._dataset), self._store.progress(f"files_{self._dataset}"), self._load)
-
-    def load_passed_over(self, listed: DataFrame) -> None:
-        """Queue the listed files that haven't been seen yet, and load the queue as a stream of its own."""
-        queue = self._store.appended(self._dataset, "passed_over")
-        queue.declare(struct_of({"source_file": TEXT, "landed_at": TIME, "text": TEXT}))
-        seen = union_all(table.read().selectExpr("source_file AS file_path") for table in (self._ledger, queue))
-        unseen = listed.where(F.col("dataset") == self._dataset).join(seen, "file_path", "left_anti")
-        if not unseen.isEmpty():
-            queue.append(self._landing.open(unseen), uuid4().hex)
-        for_each_batch(queue.stream(), self._store.progress(f"passed_over_{self._dataset}"), self._load)
-
-    def _load(self, files: DataFrame, batch: str) -> None:
-        columns = self._columns(files)
+        self._records = {kind: store.appended(dataset, kind) for kind in _RECORDS}
+        for kind, table in self._records.items():
+            table.declare(struct_of(_RECORDS[kind]))
+
+    def enqueue(self, listed: DataFrame, count: int, size: int) -> None:
+        """Queue listed files, of the given number and total size, in parts that each make one batch."""
+        batches = min(count, max(1, ceil(size / parquet.MAX_BATCH_BYTES)))
+        self._records[QUEUES].append(listed.repartition(batches), uuid4().hex)
+
+    def load_queue(self) -> None:
+        """Load the files that have been queued since the last call."""
+        stream = self._records[QUEUES].stream(files_per_batch=1)
+        for_each_batch(stream, self._store.progress(f"files_{self._dataset}"), self._load)
+
+    def _load(self, listed: DataFrame, batch: str) -> None:
+        columns = self._columns()
         fields = T.StructType([T.StructField(_field_of(column), column.dataType) for column in columns])
         records = parse_objects("text", fields).cast(T.ArrayType(T.StructType(columns)))
-        parsed = files.withColumn("records", records).withColumn("text", F.expr("if(records IS NULL, text, NULL)"))
-        with cached(parsed):
-            rows = parsed.select("source_file", "landed_at", F.posexplode("records"))
-            self._table.append(rows.selectExpr("col.*", "source_file", "pos + 1L AS file_row", "landed_at"), batch)
-            entries = parsed.withColumn("dataset", F.lit(self._dataset)).selectExpr(
+        unfit = unfit_members("text", {_field_of(column): _type_of(column) for column in columns})
+        readable = F.col("records").isNotNull()
+        files = self._landing.open(listed).withColumn("records", records)
+        files = files.withColumns({"unfit": F.when(readable, unfit), "text": F.when(~readable, F.col("text"))})
+        with cached(files):
+            self._table.append(_rows(files, columns), batch)
+            objects = files.select("dataset", "source_file", F.posexplode("unfit"))
+            values = objects.selectExpr("dataset", "source_file", "pos + 1L AS file_row", "inline(col)")
+            self._records[RESCUED].append(values, batch)
+            entries = files.selectExpr(
                 "dataset",
                 "source_file",
                 "landed_at",
                 f"if(records IS NULL, '{UNREADABLE}', '{LOADED}') AS status",
                 "coalesce(array_size(records), 0L) AS row_count",
+                "coalesce(array_size(flatten(unfit)), 0L) AS rescued_count",
                 "make_valid_utf8(text) AS unreadable_text",
             )
-            self._ledger.append(entries, batch)
+            self._records[LEDGERS].append(entries, batch)
 
-    def _columns(self, files: DataFrame) -> list[T.StructField]:
-        """Give the table a column for each field of the stored schema, inferring one if there is none yet."""
+    def _columns(self) -> list[T.StructField]:
+        """Give the table a column for each field of the stored schema."""
         inferred = self._inferred.latest()
-        if inferred is None:
-            inferred = schemas_of(describe_fields(files.withColumn("dataset", F.lit(self._dataset)))).get(self._dataset)
-            if inferred is not None:
-                self._inferred.save(inferred)
-
         columns = [column for column in self._table.schema if column.name not in LOAD_FIELDS]
         stored_fields = set(map(_field_of, columns))
         # JSON tells "Fare" from "fare" and Spark doesn't, so a clashing name gets a suffix.
@@ -110,10 +133,25 @@ class DatasetLoader:
             while name.lower() in taken:
                 name += "_"
             taken.add(name.lower())
-            columns.append(T.StructField(name, field.dataType, metadata={"field": field.name}))
+            columns.append(T.StructField(name, field.dataType, metadata={**field.metadata, "field": field.name}))
         self._table.declare(T.StructType(columns))
         return columns
 
 
+def _rows(files: DataFrame, columns: Sequence[T.StructField]) -> DataFrame:
+    """Give one row per object. Nested values are stored as text, so those of the wrong kind have to be blanked."""
+    record = F.col("col.records")
+    for column in (column for column in columns if _type_of(column) in ("struct", "array")):
+        fits = ~F.array_contains("col.unfit.field_name", _field_of(column))
+        quoted = "`" + column.name.replace("`", "``") + "`"
+        record = record.withField(quoted, F.when(fits, F.col("col.records")[column.name]))
+    objects = files.select("source_file", "landed_at", F.posexplode(F.arrays_zip("records", "unfit")))
+    return objects.withColumn("col", record).selectExpr("col.*", "source_file", "pos + 1L AS file_row", "landed_at")
+
+
+def _type_of(column: T.StructField) -> str:
+    return column.metadata.get("type", column.dataType.simpleString())
+
+
 def _field_of(column: T.StructField) -> str:
     return column.metadata.get("field", column.name)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.functions.json import last_members, members_of_objects
+from kerbside.operators.ranking import top_per_key
 
-# More fields than this mean that values are being used as names, which no table can hold.
-MAX_FIELDS = 10_000
+# More fields than this mean that values are being used as names. The commonest get columns, and the
+# loader keeps the values of all others as JSON text among the rescued ones.
+MAX_COLUMNS = 1000
 
 # How each inferred type is stored. Nested values are kept as their JSON text.
 _STORED_TYPES = {
@@ -32,30 +34,40 @@ _DATA_TYPE = """
 """
 
 
-def describe_fields(files: DataFrame) -> DataFrame:
-    """Give each top-level field of each dataset its type and the time at which it first appeared.
+def gather_fields(files: DataFrame) -> DataFrame:
+    """Sum up each top-level field of each dataset. Objects without fields show as a field whose name is null.
 
     `files` has the columns `dataset`, `landed_at` and `text`. Unreadable files are left out.
     """
     objects = files.select("dataset", "landed_at", F.explode(members_of_objects("text")).alias("members"))
     # Nearly all objects have one of a few shapes, so shapes are combined before they are taken apart.
-    shapes = objects.groupBy("dataset", "members").agg(F.min("landed_at").alias("landed_at"))
-    fields = (
-        shapes.select("dataset", "landed_at", F.inline_outer(last_members("members")))
+    shapes = objects.groupBy("dataset", "members").agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("count"))
+    share = F.try_divide("count", F.size("members")).alias("share")
+    return (
+        shapes.select("dataset", "landed_at", share, last_members("members").alias("members"))
+        .select("dataset", "landed_at", "share", F.inline_outer("members"))
         .groupBy("dataset", F.col("name").alias("field_name"))
-        .agg(F.expr(_DATA_TYPE).alias("data_type"), F.min("landed_at").alias("first_seen_at"))
+        .agg(
+            F.expr(_DATA_TYPE).alias("data_type"),
+            F.min("landed_at").alias("first_seen_at"),
+            F.sum("share").alias("commonness"),
+        )
     )
+
+
+def describe_fields(fields: DataFrame) -> DataFrame:
+    """Give each field of `gather_fields` its type, when it first appeared, and whether that was after others."""
     first_objects = F.min("first_seen_at").over(Window.partitionBy("dataset"))
-    return fields.withColumn("added_later", F.col("first_seen_at") > first_objects).where("field_name IS NOT NULL")
+    dated = fields.drop("commonness").withColumn("added_later", F.col("first_seen_at") > first_objects)
+    return dated.where("field_name IS NOT NULL")
 
 
-def schemas_of(fields: DataFrame, dataset_count: int = 1) -> dict[str, T.StructType]:
-    """Turn the result of `describe_fields` into one schema for each dataset that has fields."""
-    allowed = MAX_FIELDS * dataset_count
-    found = fields.select("dataset", "field_name", "data_type").orderBy("field_name").take(allowed + 1)
-    if len(found) > allowed:
-        raise ValueError(f"A landed dataset has more than {MAX_FIELDS} different fields.")
+def schemas_of(fields: DataFrame) -> dict[str, T.StructType]:
+    """Turn the result of `gather_fields` into one schema for each dataset that has objects."""
+    chosen = top_per_key(fields, ["dataset"], [F.desc("commonness"), "field_name"], MAX_COLUMNS)
     schemas: dict[str, T.StructType] = {}
-    for dataset, name, data_type in found:
-        schemas.setdefault(dataset, T.StructType()).add(name, _STORED_TYPES[data_type], metadata={"type": data_type})
+    for row in sorted(chosen.collect(), key=lambda row: row.field_name or ""):
+        schema = schemas.setdefault(row.dataset, T.StructType())
+        if row.field_name is not None:
+            schema.add(row.field_name, _STORED_TYPES[row.data_type], metadata={"type": row.data_type})
     return schemas

@@ -8,14 +8,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.session import session_with
-from kerbside.sources.parquet import file_stream, glob_of
 from kerbside.storage.folder import Folder
 
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
-# Paths that Spark's file sources treat as hidden.
-_HIDDEN = r"(\A|/)[._]|\._COPYING_/"
+_BYTES_PER_TASK = 128 * 2**20
 
 
 def dataset_of(path: Column | str, datasets: Sequence[str]) -> Column:
@@ -25,31 +20,18 @@ def dataset_of(path: Column | str, datasets: Sequence[str]) -> Column:
 
 
 class LandingFolder:
-    """Lists and reads landed files. Reading gives one row per file: `source_file`, `landed_at`, `text`.
+    """Lists and reads landed files. Reading gives one row per file: `dataset`, `source_file`, `landed_at`, `text`.
 
-    Spark's file sources pass over empty files and hidden folders. Since every landed file has to be
-    accounted for, those are found and read by the executors through Arrow's file systems.
+    The executors list and read through Arrow's file systems. Spark's own file sources would pass over
+    empty files and hidden folders, cut modification times to milliseconds, and list the whole tree
+    again for every dataset.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._tasks = spark.sparkContext.defaultParallelism
-        # Left alone, Spark starts a task for every single path when it lists many.
-        self._lister = session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self._tasks})
         self._root = Folder(spark, path).qualified()
 
-    def stream(self, dataset: str) -> DataFrame:
-        """Read each path of a dataset once, however often it is overwritten, except those passed over."""
-        reader = file_stream(self._lister, _BINARY_FILE).format("binaryFile")
-        return self._as_files(reader.option("pathGlobFilter", glob_of([f"{dataset}.json"])).load(self._root))
-
-    def read(self, datasets: Sequence[str]) -> DataFrame:
-        """Read all files of some datasets as they are now."""
-        pattern = glob_of(f"{dataset}.json" for dataset in datasets)
-        found = self._lister.read.load(self._root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-        visible = self._as_files(found).where(~F.col("source_file").rlike(_HIDDEN))
-        return self.open(self.passed_over(datasets)).unionByName(visible)
-
     def listing(self) -> DataFrame:
         """List every file: `file_path` within the folder, `size_bytes` and `modified_at`."""
         files, root = self._file_system()
@@ -72,30 +54,27 @@ class LandingFolder:
         listed = numbers.mapInArrow(list_folders, "file_path STRING, size_bytes BIGINT, modified_at BIGINT")
         return listed.withColumn("modified_at", F.timestamp_micros("modified_at"))
 
-    def passed_over(self, datasets: Sequence[str]) -> DataFrame:
-        """List the files of some datasets that `stream` may not show, each with its `dataset`."""
-        unseen = self.listing().where((F.col("size_bytes") == 0) | F.col("file_path").rlike(_HIDDEN))
-        return unseen.withColumn("dataset", dataset_of("file_path", datasets)).where("dataset IS NOT NULL")
+    def files_of(self, datasets: Sequence[str]) -> DataFrame:
+        """List the files of some datasets, each with its `dataset`."""
+        return self.listing().withColumn("dataset", dataset_of("file_path", datasets)).where("dataset IS NOT NULL")
 
     def open(self, listed: DataFrame) -> DataFrame:
-        """Read the files of a listing. One that was empty then stays empty, even if it has been filled since."""
+        """Read the files from `files_of`, failing if one has vanished. One that was empty then stays empty."""
         files, root = self._file_system()
 
         def read_files(batches):
             for row in (row for batch in batches for row in batch.to_pylist()):
                 with files.open_input_stream(f"{root}/{row['path']}", compression=None) as stream:
-                    yield pa.RecordBatch.from_pylist([{**row, "content": stream.read(row["size_bytes"])}])
-
-        wanted = listed.selectExpr("file_path AS path", "size_bytes", "unix_micros(modified_at) AS micros")
-        return wanted.mapInArrow(read_files, "path STRING, size_bytes LONG, micros LONG, content BINARY").selectExpr(
-            "path AS source_file", "timestamp_micros(micros) AS landed_at", "CAST(content AS STRING) AS text"
-        )
-
-    def _as_files(self, found: DataFrame) -> DataFrame:
-        return found.selectExpr(
-            f"substr(path, {len(self._root) + 2}) AS source_file",
-            "modificationTime AS landed_at",
-            "CAST(content AS STRING) AS text",
+                    yield pa.RecordBatch.from_pylist([{**row, "content": stream.read() if row["size_bytes"] else b""}])
+
+        count, size = listed.agg(F.count("*"), F.sum("size_bytes")).first()
+        tasks = max(min(count, self._tasks), (size or 0) // _BYTES_PER_TASK, 1)
+        wanted = listed.selectExpr("dataset", "file_path AS path", "size_bytes", "unix_micros(modified_at) AS micros")
+        columns = "dataset STRING, path STRING, size_bytes LONG, micros LONG, content BINARY"
+        return (
+            wanted.repartition(tasks, "path")
+            .mapInArrow(read_files, columns)
+            .selectExpr("dataset", "path source_file", "timestamp_micros(micros) landed_at", "string(content) text")
         )
 
     def _file_system(self) -> tuple[fs.FileSystem, str]:

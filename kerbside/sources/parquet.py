@@ -1,8 +1,7 @@
 """Parquet tables, each a single file or a folder, as snapshots and as streams."""
 
 import re
-from collections.abc import Iterable, Sequence
-from contextlib import closing
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -14,36 +13,25 @@ from kerbside.storage.folder import Folder
 # and the work that a failure of the whole application can cost.
 MAX_BATCH_BYTES = 2 * 2**40
 
-_MOST_FOOTERS_TO_READ = 16
-_LEAST_ROWS_PER_TASK = 4_000
+# As a number of files per batch, this takes a backlog of any size at once.
+ALL_FILES = 2**31 - 1
 
 
-def read_parquet(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, spread_by: Sequence[str] = ()
-) -> DataFrame:
-    """Read a snapshot.
-
-    Args:
-        spark: The session.
-        path: The table's file or folder.
-        schema: Its columns, which saves the job that would infer them.
-        spread_by: Columns that tell its rows apart. If the table has too few row groups to keep
-            the cores busy, its rows are dealt out by these.
-    """
-    snapshot = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
-    return _spread(snapshot, snapshot, spread_by)
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a snapshot. Giving its columns saves the job that would infer them."""
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, spread_by: Sequence[str] = ()
+    spark: SparkSession, path: str, schema: T.StructType | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read each file of a table once. The arguments are those of `read_parquet`."""
-    snapshot = read_parquet(spark, path, schema)
+    """Read each file of a table once."""
+    schema = read_parquet(spark, path, schema).schema
     if Folder(spark, path).is_file():
         # A stream refuses the path of a single file, but accepts a pattern that matches just that path.
         parent, separator, name = path.rpartition("/")
         path = parent + separator + glob_of([name])
-    return _spread(file_stream(spark, snapshot.schema).parquet(path), snapshot, spread_by)
+    return file_stream(spark, schema, files_per_batch).parquet(path)
 
 
 def file_stream(
@@ -63,24 +51,3 @@ def file_stream(
 def glob_of(names: Iterable[str]) -> str:
     """Build the pattern that matches exactly the given file names."""
     return "{" + ",".join(re.sub(r"[\\*?\[\]{},^]", r"\\\g<0>", name) for name in names) + "}"
-
-
-def _spread(rows: DataFrame, snapshot: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Keep the one task that reads a big row group from also doing all the parsing that follows.
-
-    A table of any real size has far more row groups than there are cores, and isn't shuffled.
-    """
-    spark = snapshot.sparkSession
-    files = snapshot._jdf.inputFiles() if by else []
-    if not 0 < len(files) <= _MOST_FOOTERS_TO_READ:
-        return rows
-    row_groups, row_count = map(sum, zip(*(_footer_counts(spark, files[at]) for at in range(len(files)))))
-    tasks = min(spark.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_PER_TASK)
-    return rows.repartition(tasks, *by) if tasks >= 2 * row_groups > 0 else rows
-
-
-def _footer_counts(spark: SparkSession, uri: str) -> tuple[int, int]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    with closing(reader.open(spark._jsc.hadoopConfiguration(), path)) as file:
-        return file.getRowGroups().size(), file.getRecordCount()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.json import serialize_object
-from kerbside.schema import MESSAGE_FIELDS, MESSAGE_KEY, struct_of
+from kerbside.schema import MESSAGE_FIELDS, struct_of
 from kerbside.session import session_with
 from kerbside.sources.parquet import stream_parquet
 from kerbside.storage.folder import Folder
@@ -117,7 +117,7 @@ class MessageFiles:
 
     path: str
     name: str = "rides"
-    max_messages_per_batch: int | None = DEFAULT_BATCH_MESSAGES
+    max_messages_per_batch: int | None = None
 
     def stream(self, store: Store) -> DataFrame:
         """Read each file once.
@@ -131,7 +131,7 @@ class MessageFiles:
         if not cap and not spool.has("segments"):
             if not spool.has("unused"):
                 spool.write_text("unused", "This store reads message files directly.\n")
-            return stream_parquet(store.spark, self.path, schema, MESSAGE_KEY)
+            return stream_parquet(store.spark, self.path, schema)
         if spool.has("unused"):
             raise ValueError("This store reads message files without a cap; setting one takes a full refresh.")
 

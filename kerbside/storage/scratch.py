@@ -27,7 +27,7 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute a result once into a scratch table and read it back.
 
     This cuts the lineage in a way that survives lost executors. It also shows the planner the real
@@ -35,7 +35,7 @@ def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     both sides, which lets adaptive execution split hot keys.
     """
     folder = _new_folder(df.sparkSession, "table")
-    df.write.parquet(f"{folder.path}/rows", compression=compression)
+    df.write.parquet(f"{folder.path}/rows", partitionBy=partition_by, compression=compression)
     table = df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/rows")
     _folders[table] = folder
     return table

@@ -7,25 +7,38 @@ checkpoints, this needs a file system with an atomic rename, and one run at a ti
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbside.operators.changes import CHANGE, DELETE, INSERT
+from kerbside.operators.changes import CHANGE, DELETE, INSERT, Finder
+from kerbside.operators.conform import union_all
 from kerbside.operators.joins import join_on_keys
-from kerbside.sources.parquet import file_stream
+from kerbside.operators.ranking import last_per_key
+from kerbside.sources.parquet import file_stream, glob_of
+from kerbside.storage.buckets import read_bucketed, write_bucketed
 from kerbside.storage.folder import Folder, SchemaHistory
 from kerbside.storage.scratch import scratch_dir
 
-# A keyed table is written out whole once it has this many batches and they have added this share
-# to its size. The cost of rewriting thus stays in proportion to the changes.
-BATCHES_PER_SNAPSHOT = 32
-GROWTH_PER_SNAPSHOT = 0.25
+# Readers of a keyed table never open more folders than this.
+MAX_LIVE_FOLDERS = 16
 
-_SNAPSHOT = "snapshot"
+# A table has a bucket for each core. When it is rewritten whole, it gets more if they would be larger than this.
+BUCKET_BYTES = 2**30
+
+# Where rows are found by a part of their key, those that share it are salted over so many buckets.
+KEY_SALTS = 32
+
+_MERGED = "merged"
+_HASH = "_bucket_hash"
+_PARTITION = "_partition"
 
 
 class Table:
@@ -45,6 +58,10 @@ class Table:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         return schema
 
+    def is_declared(self) -> bool:
+        """Tell whether the table exists."""
+        return self._schemas.latest() is not None
+
     def declare(self, schema: T.StructType) -> None:
         """Create the table or add the columns it lacks. Existing columns keep their types."""
         known = self._schemas.latest() or T.StructType()
@@ -63,9 +80,13 @@ class Table:
 class AppendTable(Table):
     """A table that only grows, and that later stages can follow as a stream."""
 
+    def has(self, batch: str) -> bool:
+        """Tell whether a batch has been stored."""
+        return self._folder.has(batch)
+
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store the rows of a batch, unless that batch is stored already."""
-        if not self._folder.has(batch):
+        if not self.has(batch):
             with self._draft(batch) as path:
                 rows.write.parquet(path)
 
@@ -78,78 +99,188 @@ class AppendTable(Table):
         return file_stream(self.spark, self.schema, files_per_batch).parquet(self.path)
 
 
-class KeyedTable(Table):
+class _Layer(NamedTuple):
+    """A folder of a keyed table. It holds the changes from folder `first` on, which is itself unless it was merged."""
+
+    number: int
+    first: int
+    buckets: int
+    batch: str
+
+    @classmethod
+    def named(cls, name: str) -> "_Layer":
+        *numbers, batch = name.split("-", 3)
+        return cls(*map(int, numbers), batch)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:08d}-{self.first}-{self.buckets}-{self.batch}"
+
+
+class KeyedTable(Table, ABC):
     """A table with one row per key, in which a batch writes only the rows that it changes.
 
-    Reading hides the rows that a later batch updated or deleted. Now and then the current rows are
-    written out as a snapshot, and reading starts from there.
+    Reading hides the rows that a later batch updated or deleted. When there are too many folders, the
+    newest are merged into one, together with each older one that isn't over twice their size. A row
+    is thus rewritten only when the data around it has grown by half.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
         self.keys = list(keys)
 
+    @property
+    def version(self) -> int:
+        """A number by which the table can later be read as it stands now."""
+        return max((layer.number for layer in self._layers()), default=0)
+
     def has(self, batch: str) -> bool:
         """Tell whether a batch has been applied."""
-        return batch in map(_batch_of, self._folder.names())
+        return any(layer.batch == batch for layer in self._layers())
 
     def apply(self, changes: DataFrame, batch: str) -> None:
         """Store a batch of changes from `kerbside.operators.changes`, unless it is stored already."""
-        if self.has(batch):
+        layers = self._layers()
+        if any(layer.batch == batch for layer in layers):
             return
-        self._write_next(changes, batch)
-        base, *later = self._live_folders()
-        size = self._folder.size_of
-        if len(later) >= BATCHES_PER_SNAPSHOT and sum(map(size, later)) >= GROWTH_PER_SNAPSHOT * size(base):
-            self.snapshot()
-
-    def snapshot(self) -> None:
-        """Write the current rows out whole, after which earlier folders are no longer read."""
-        self._write_next(self.read().withColumn(CHANGE, F.lit(INSERT)), _SNAPSHOT)
+        number, buckets = (layers[-1].number + 1, layers[-1].buckets) if layers else (1, self._bucket_count(0))
+        layer = _Layer(number, number, buckets, batch)
+        with self._draft(layer.name) as path:
+            self._write(changes, f"{path}/rows", buckets)
+            if layers:
+                # Listed apart, these keys show the planner how few they are, and readers can broadcast them.
+                replaced = self._read(f"{path}/rows").where(F.col(CHANGE) != INSERT)
+                replaced.select(*self.keys).write.parquet(f"{path}/replaced")
+        if len(live := _live([*layers, layer])) > MAX_LIVE_FOLDERS:
+            self._merge_newest(live)
 
-    def read(self) -> DataFrame:
-        """Read the current row of each key."""
-        return self._current(self._live_folders())
+    def read(self, version: int | None = None) -> DataFrame:
+        """Read the current row of each key, or the one that was current at a version."""
+        layers = [layer for layer in self._layers() if version is None or layer.number <= version]
+        return self._current(_live(layers)).drop(_PARTITION)
 
     def before(self, batch: str) -> DataFrame | None:
         """Read the table as a batch finds or found it, or give None if that batch is the first."""
-        folders = self._live_folders(before=batch)
-        return self._current(folders) if folders else None
+        live = self._live_before(batch)
+        return self._current(live).drop(_PARTITION) if live else None
 
     def changes_of(self, batch: str) -> DataFrame:
         """Read back the changes that a batch stored."""
-        return self._scan([name for name in self._folder.names() if _batch_of(name) == batch])
-
-    def _write_next(self, changes: DataFrame, batch: str) -> None:
-        number = max((int(name.partition("-")[0]) for name in self._folder.names()), default=0) + 1
-        with self._draft(f"{number:08d}-{batch}") as path:
-            changes.write.parquet(f"{path}/rows")
-            if number > 1 and batch != _SNAPSHOT:
-                # Listed apart, these keys show the planner how few they are, and readers can broadcast them.
-                written = self.spark.read.schema(changes.schema).parquet(f"{path}/rows")
-                written.where(F.col(CHANGE) != INSERT).select(*self.keys).write.parquet(f"{path}/replaced")
-
-    def _live_folders(self, before: str | None = None) -> list[str]:
-        live = []
-        for name in self._folder.names():
-            if _batch_of(name) == before:
-                break
-            live = [name] if _batch_of(name) == _SNAPSHOT else [*live, name]
-        return live
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema.add(CHANGE, T.StringType()))
-        return reader.parquet(*(f"{self.path}/{name}/rows" for name in folders))
-
-    def _current(self, folders: Sequence[str]) -> DataFrame:
-        if len(folders) < 2:
-            return self._scan(folders).drop(CHANGE)
+        (layer,) = (layer for layer in self._layers() if layer.batch == batch)
+        return self._read(f"{self.path}/{layer.name}/rows").drop(_PARTITION)
+
+    @abstractmethod
+    def _write(self, changes: DataFrame, path: str, buckets: int) -> None:
+        """Write one folder's rows in the table's layout."""
+
+    def _read(self, *paths: str) -> DataFrame:
+        schema = self.schema.add(CHANGE, T.StringType()).add(_PARTITION, T.LongType())
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _layers(self) -> list[_Layer]:
+        return [_Layer.named(name) for name in self._folder.names("[0-9]")]
+
+    def _live_before(self, batch: str) -> list[_Layer]:
+        return _live(takewhile(lambda layer: layer.batch != batch, self._layers()))
+
+    def _numbered(self, layers: Sequence[_Layer], part: str, column: str) -> DataFrame:
+        return union_all(
+            self._read(f"{self.path}/{layer.name}/{part}").withColumn(column, F.lit(layer.number)) for layer in layers
+        )
+
+    def _last_changes(self, layers: Sequence[_Layer]) -> DataFrame:
+        if len(layers) < 2:
+            return self._read(*(f"{self.path}/{layer.name}/rows" for layer in layers))
+        rows = self._numbered(layers, "rows", "_written")
+        replaced = self._numbered(layers[1:], "replaced", "_replaced").select(*self.keys, "_replaced")
+        return join_on_keys(rows, replaced, self.keys, "left_anti", F.expr("_written < _replaced")).drop("_written")
+
+    def _current(self, layers: Sequence[_Layer]) -> DataFrame:
+        return self._last_changes(layers).where(F.col(CHANGE) != DELETE).drop(CHANGE)
+
+    def _merge_newest(self, live: Sequence[_Layer]) -> None:
+        sizes, start = [self._folder.size_of(layer.name) for layer in live], len(live) - 2
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        changes, buckets = self._last_changes(live[start:]), live[-1].buckets
+        if not start:
+            changes, buckets = changes.where(F.col(CHANGE) != DELETE), self._bucket_count(sum(sizes))
+        with self._draft(_Layer(live[-1].number + 1, live[start].first, buckets, _MERGED).name) as path:
+            self._write(changes, f"{path}/rows", buckets)
+            if start:
+                replaced = self._read(*(f"{self.path}/{layer.name}/replaced" for layer in live[start:]))
+                replaced.select(*self.keys).distinct().write.parquet(f"{path}/replaced")
+
+    def _bucket_count(self, size: int) -> int:
+        return max(self.spark.sparkContext.defaultParallelism, size // BUCKET_BYTES)
+
+
+class BucketedTable(KeyedTable):
+    """A keyed table that is bucketed by a hash of the columns `found_by`, so that merges never shuffle it."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], found_by: Sequence[str]):
+        super().__init__(spark, path, keys)
+        self._found_by = list(found_by)
+        self._salts = 1 if set(found_by) == set(keys) else KEY_SALTS
+
+    def finder(self, batch: str) -> Finder | None:
+        """Give the way to look rows up in the table as a batch finds or found it, or None if that batch is the first.
+
+        Only the wanted keys are shuffled, to the buckets. Each bucket's rows then stream past its keys.
+        """
+        live = self._live_before(batch)
+        return partial(self._find, live) if live else None
+
+    def _find(self, live: Sequence[_Layer], wanted: DataFrame) -> DataFrame:
+        buckets, pattern = live[0].buckets, f"{self._folder.qualified()}/{glob_of(layer.name for layer in live)}/rows"
+        schema = self.schema.add(CHANGE, T.StringType()).add(_HASH, T.LongType())
         number = F.expr("CAST(left(substring_index(_metadata.file_path, '/', -3), 8) AS INT)")
-        rows = self._scan(folders).withColumn("_written", number).where(F.col(CHANGE) != DELETE)
-        paths = (f"{self.path}/{name}/replaced" for name in folders[1:])
-        replaced = self.spark.read.schema(self.schema).parquet(*paths).select(*self.keys, number.alias("_replaced"))
-        current = join_on_keys(rows, replaced, self.keys, "left_anti", F.col("_written") < F.col("_replaced"))
-        return current.drop(CHANGE, "_written")
+        stored = read_bucketed(self.spark, pattern, schema, _HASH, buckets).withColumn("_written", number)
+
+        probes = wanted.withColumn("_sought", self._lookup_key()).drop(*self._found_by)
+        hashes = F.array(*(F.xxhash64("_sought", F.lit(salt)) for salt in range(self._salts)))
+        probes = probes.withColumn(_HASH, F.explode(hashes)).repartition(buckets, _HASH).hint("shuffle_hash")
+        # Written as an equality, this test would become a second join key, by which the table isn't bucketed.
+        found = stored.join(probes, _HASH).where(self._lookup_key().between(F.col("_sought"), F.col("_sought")))
+        if len(live) > 1:
+            found = last_per_key(found, [_HASH, *self.keys], ["_written"])
+        return found.where(F.col(CHANGE) != DELETE).drop(CHANGE, _HASH, "_written", "_sought")
+
+    def _write(self, changes: DataFrame, path: str, buckets: int) -> None:
+        salt = F.pmod(F.hash(*self.keys), F.lit(self._salts))
+        hashed = changes.withColumn(_HASH, F.xxhash64(self._lookup_key(), salt))
+        write_bucketed(hashed, Folder(self.spark, path).qualified(), _HASH, buckets)
+
+    def _lookup_key(self) -> Column:
+        """Equal values of different types hash differently, so all get the stored types."""
+        schema = self.schema
+        return F.struct(*(F.col(name).cast(schema[name].dataType).alias(name) for name in self._found_by))
+
+
+class PartitionedTable(KeyedTable):
+    """A keyed table in partitions by a whole number that follows from the key, such as a day."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: str):
+        super().__init__(spark, path, keys)
+        self._partition = F.expr(partition).cast("long")
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """Read the current rows of just the partitions that some rows belong to."""
+        numbers = {number for (number,) in rows.select(self._partition).distinct().collect()}
+        wanted = F.col(_PARTITION).isin(list(numbers - {None})) | (F.col(_PARTITION).isNull() & F.lit(None in numbers))
+        return self._current(_live(self._layers())).where(wanted).drop(_PARTITION)
+
+    def _write(self, changes: DataFrame, path: str, buckets: int) -> None:
+        placed = changes.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        placed.write.parquet(path, partitionBy=_PARTITION)
+
+
+def _live(layers: Iterable[_Layer]) -> list[_Layer]:
+    """Leave out the folders that a later one has merged."""
+    live: list[_Layer] = []
+    for layer in layers:
+        live = [*(older for older in live if older.first < layer.first), layer]
+    return live
 
 
 class Store:
@@ -168,9 +299,13 @@ class Store:
         """Open an append-only table."""
         return AppendTable(self.spark, f"{self.root}/{area}/{folder_name(name)}")
 
-    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """Open a table with one row per key."""
-        return KeyedTable(self.spark, f"{self.root}/tables/{folder_name(name)}", keys)
+    def keyed(self, name: str, keys: Sequence[str], found_by: Sequence[str] | None = None) -> BucketedTable:
+        """Open a table with one row per key, whose rows merges find by that key or by a part of it."""
+        return BucketedTable(self.spark, f"{self.root}/tables/{folder_name(name)}", keys, found_by or keys)
+
+    def partitioned(self, name: str, keys: Sequence[str], partition: str) -> PartitionedTable:
+        """Open a table with one row per key, in partitions by an SQL expression over that key."""
+        return PartitionedTable(self.spark, f"{self.root}/tables/{folder_name(name)}", keys, partition)
 
     def rejects(self, name: str) -> AppendTable:
         """Open the rows that a table refused."""
@@ -184,7 +319,3 @@ class Store:
 def folder_name(name: str) -> str:
     """Turn any name into a plain, visible folder name that no other name maps to."""
     return re.sub(r"[^A-Za-z0-9_]|\A_", lambda found: f"-{ord(found[0]):x}-", name) or "-"
-
-
-def _batch_of(folder: str) -> str:
-    return folder.partition("-")[2]

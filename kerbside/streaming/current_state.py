@@ -54,4 +54,4 @@ def _backfill_then_topic(
     data: RideData, read: Sequence[str], stored: Sequence[str], merge: Callable[..., KeyedTable]
 ) -> DataFrame:
     merge(Flow(data.backfill_stream(*read), BACKFILL).select(*stored))
-    return merge(Flow(data.topic_stream(*read), TOPIC, cache=True).select(*stored)).read().drop("arrival")
+    return merge(Flow(data.topic_stream(*read), TOPIC).select(*stored)).read().drop("arrival")

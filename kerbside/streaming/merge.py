@@ -1,15 +1,15 @@
 """Merging streams of changes into stored current-state and history tables."""
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from kerbside.operators.changes import Precedence, history_changes, split_rejects, upsert_changes
+from kerbside.operators.changes import REJECTED, Precedence, sort_out, version_changes, winner_changes
+from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import KeyedTable, Store
-from kerbside.streaming.run import cached, for_each_batch
+from kerbside.streaming.run import for_each_batch
 
 
 @dataclass(frozen=True)
@@ -19,14 +19,11 @@ class Flow:
     Attributes:
         rows: The stream.
         name: The name under which the flow's progress is kept.
-        cache: Whether a batch is kept while it is used twice. That pays for rows parsed from JSON,
-            but not for rows that come straight from a Parquet table.
         trace: Columns that are kept only with rejected rows, to find where those came from.
     """
 
     rows: DataFrame
     name: str = "changes"
-    cache: bool = False
     trace: Sequence[str] = ()
 
     @property
@@ -44,22 +41,22 @@ def upsert_stream(flow: Flow, store: Store, name: str, keys: Sequence[str], prec
     table = store.keyed(name, keys)
     table.declare(flow.schema)
 
-    def merge(rows: DataFrame, batch: str) -> None:
-        table.apply(upsert_changes(table.before(batch), rows, keys, precedence), batch)
+    def merge(winners: DataFrame, batch: str) -> None:
+        table.apply(winner_changes(table.finder(batch), winners, keys, precedence), batch)
 
-    for_each_accepted(flow, store, name, [*keys, precedence.newest] if precedence.newest else keys, merge)
+    for_each_accepted(flow, store, name, keys, precedence, merge)
     return table
 
 
 def history_stream(flow: Flow, store: Store, name: str, keys: Sequence[str], first: Sequence[str]) -> KeyedTable:
     """Keep every version of each key in a stored table. Rows without key or `valid_from` are rejected."""
-    table = store.keyed(name, [*keys, "valid_from"])
+    table = store.keyed(name, [*keys, "valid_from"], found_by=keys)
     table.declare(history_schema(flow.schema))
 
-    def merge(rows: DataFrame, batch: str) -> None:
-        table.apply(history_changes(table.before(batch), rows, keys, first), batch)
+    def merge(versions: DataFrame, batch: str) -> None:
+        table.apply(version_changes(table.finder(batch), versions, keys, first), batch)
 
-    for_each_accepted(flow, store, name, table.keys, merge)
+    for_each_accepted(flow, store, name, table.keys, Precedence(first=first), merge)
     return table
 
 
@@ -69,17 +66,20 @@ def history_schema(versions: T.StructType) -> T.StructType:
 
 
 def for_each_accepted(
-    flow: Flow, store: Store, name: str, required: Sequence[str], merge: Callable[[DataFrame, str], None]
+    flow: Flow,
+    store: Store,
+    name: str,
+    keys: Sequence[str],
+    precedence: Precedence,
+    merge: Callable[[DataFrame, str], None],
 ) -> None:
-    """Merge the rows of each batch that have all required values, and store the others as a table's rejects."""
+    """Read each batch once, merge the winning row of each of its keys, and store a table's rejects."""
     rejects = store.rejects(name)
     rejects.declare(flow.rows.schema)
 
     def handle(rows: DataFrame, batch: str) -> None:
-        with cached(rows) if flow.cache else nullcontext():
-            accepted, rejected = split_rejects(rows, required)
-            merge(accepted.drop(*flow.trace), batch)
-            # Rejects are few and scattered, and would otherwise make a tiny file for every input task.
-            rejects.append(rejected.hint("rebalance"), batch)
+        rows = materialize(sort_out(rows, keys, precedence), partition_by=REJECTED)
+        merge(rows.where(f"NOT {REJECTED}").drop(REJECTED, *flow.trace), batch)
+        rejects.append(rows.where(REJECTED).drop(REJECTED), batch)
 
     for_each_batch(flow.rows, store.progress(f"{name}_{flow.name}"), handle)

@@ -9,7 +9,6 @@ from kerbside.functions.money import sum_or_zero
 from kerbside.functions.times import micros, micros_between
 from kerbside.operators.changes import CHANGE, INSERT, replacement_changes
 from kerbside.operators.intervals import merge_intervals
-from kerbside.operators.joins import join_on_keys, thin_to_keys
 from kerbside.operators.windows import with_key_totals
 from kerbside.plans.data import open_data
 from kerbside.schema import CANCELLED, COMPLETED, TEXT, TIME, WHOLE, struct_of
@@ -18,25 +17,25 @@ from kerbside.storage.tables import Store
 from kerbside.streaming.restate import RideSummary, follow_first_deliveries
 
 SESSION_GAP = timedelta(minutes=30)
+DRIVER_PARTITIONS = 64
 
 
 def stream_passenger_sessions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep each passenger's bookings grouped into sessions. A late booking may join two of them."""
     store, booking = Store.at(spark, store_dir), ["ride_id", "passenger_id", "booking_timestamp"]
     bookings = store.keyed("session_bookings", booking)
-    sessions = store.keyed("passenger_sessions", ["passenger_id", "start"])
+    sessions = store.keyed("passenger_sessions", ["passenger_id", "start"], found_by=["passenger_id"])
     sessions.declare(struct_of({"passenger_id": TEXT, "start": TIME, "end": TIME, "booking_count": WHOLE}))
 
     def extend_sessions(batch: str) -> None:
         new = bookings.changes_of(batch).where(F.col(CHANGE) == INSERT)
         new = new.selectExpr("passenger_id", "booking_timestamp start", "booking_timestamp end", "1L booking_count")
         # A stored session stands for all its bookings, and only those within reach of a new one are merged again.
-        reachable = sessions.before(batch)
-        if reachable is not None:
-            earliest = materialize(new.groupBy("passenger_id").agg(F.min("start").alias("earliest")))
+        reachable, find = None, sessions.finder(batch)
+        if find is not None:
+            earliest = new.groupBy("passenger_id").agg(F.min("start").alias("earliest"))
             in_reach = micros_between("end", "earliest") <= micros(SESSION_GAP)
-            reachable = thin_to_keys(reachable, earliest, ["passenger_id"])
-            reachable = join_on_keys(reachable, earliest, ["passenger_id"], "left_semi", in_reach)
+            reachable = materialize(find(earliest).where(in_reach).drop("earliest"))
             new = new.unionByName(reachable)
         merged = merge_intervals(new, ["passenger_id"], SESSION_GAP, ["booking_count"])
         sessions.apply(replacement_changes(reachable, merged, sessions.keys), batch)
@@ -53,6 +52,7 @@ def stream_driver_state(spark: SparkSession, data_dir: str, store_dir: str | Non
         "driver_state",
         keys=["driver_id"],
         group=["driver_id"],
+        partition=f"pmod(xxhash64(driver_id), {DRIVER_PARTITIONS})",
         assign=lambda rides: rides.dropna(subset=["driver_id", "booking_timestamp"]),
         summarize=_driver_states,
     )

@@ -1,21 +1,23 @@
 """Summaries of rides that stay exact however late, how often and in what order deliveries come."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.changes import CHANGE, UPDATE, Precedence, replacement_changes, upsert_changes
-from kerbside.operators.joins import thin_to_keys
-from kerbside.storage.tables import KeyedTable, Store
+from kerbside.operators.changes import CHANGE, UPDATE, Precedence, replacement_changes, winner_changes
+from kerbside.operators.joins import broadcast_if_small, join_on_keys
+from kerbside.operators.ranking import first_per_key
+from kerbside.storage.scratch import materialize
+from kerbside.storage.tables import BucketedTable, PartitionedTable, Store
 from kerbside.streaming.run import for_each_batch
 
 FIRST_TO_ARRIVE = Precedence(first=["arrival"])
 
 
 def follow_first_deliveries(
-    deliveries: DataFrame, table: KeyedTable, progress: str, then: Callable[[str], None] | None = None
+    deliveries: DataFrame, table: BucketedTable, progress: str, then: Callable[[str], None] | None = None
 ) -> None:
     """Keep the first delivery of each key in a table, and call `then` with each batch once it is stored.
 
@@ -25,7 +27,7 @@ def follow_first_deliveries(
     table.declare(deliveries.schema)
 
     def handle(rows: DataFrame, batch: str) -> None:
-        table.apply(upsert_changes(table.before(batch), rows, table.keys, FIRST_TO_ARRIVE), batch)
+        _store_first_deliveries(rows, table, batch)
         if then is not None:
             then(batch)
 
@@ -36,10 +38,14 @@ def follow_first_deliveries(
 class RideSummary:
     """A stored summary in which each batch restates the groups that its rides touch.
 
+    Beside the summary it keeps the rides by id, to know repeats, and as members of their groups in
+    partitions. A batch reads only the partitions of its own groups.
+
     Attributes:
         name: The stored table.
-        keys: Its key.
-        group: The columns, present in the summary too, that name a part which can be computed alone.
+        keys: Its key, which includes `group`.
+        group: The columns that name a part of the summary which can be computed alone.
+        partition: SQL that makes a whole number of the `group` columns, such as a day.
         assign: Gives rides their `group` columns. It may drop a ride or put it into several groups.
         summarize: Computes the summary rows of whole groups from their assigned rides.
     """
@@ -47,32 +53,60 @@ class RideSummary:
     name: str
     keys: Sequence[str]
     group: Sequence[str]
+    partition: str
     assign: Callable[[DataFrame], DataFrame]
     summarize: Callable[[DataFrame], DataFrame]
 
-    def follow(self, deliveries: DataFrame, store: Store, flow: str = "changes") -> DataFrame:
-        """Apply a stream of new deliveries, and return the summary as it then stands."""
-        rides, summary = store.keyed(f"{self.name}_rides", ["ride_id"]), store.keyed(self.name, self.keys)
-        rides.declare(deliveries.schema)
-        summary.declare(self.summarize(self.assign(rides.read())).schema)
-
-        def restate(batch: str) -> None:
-            assigned, stale = self.assign(rides.read()), summary.before(batch)
-            if stale is not None:
-                # The few untouched groups that get through are merely restated to what they were.
-                touched = self.assign(_changed_rides(rides, batch))
-                assigned, stale = (thin_to_keys(rows, touched, self.group) for rows in (assigned, stale))
-            summary.apply(replacement_changes(stale, self.summarize(assigned), self.keys), batch)
-
-        progress = store.progress(f"{self.name}_{flow}")
-        follow_first_deliveries(deliveries.where("ride_id IS NOT NULL"), rides, progress, restate)
+    def follow(self, deliveries: DataFrame, store: Store, steps: Mapping[str, Column] | None = None) -> DataFrame:
+        """Apply a stream of new deliveries, and return the summary as it then stands.
+
+        With `steps`, each batch is read once and applied in parts: the rows that meet each named condition.
+        """
+        rides, members, summary = self._tables(store)
+        nothing = store.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in deliveries.schema))
+        if not summary.is_declared():
+            rides.declare(deliveries.schema)
+            members.declare(self.assign(nothing).schema)
+            summary.declare(self.summarize(self.assign(nothing)).schema)
+
+        def handle(rows: DataFrame, batch: str) -> None:
+            if steps is None:
+                self._apply(store, rows, batch)
+                return
+            rows = materialize(rows)
+            for step, condition in steps.items():
+                if not rows.where(condition).isEmpty():
+                    self._apply(store, rows.where(condition), f"{batch}-{step}")
+
+        for_each_batch(deliveries.where("ride_id IS NOT NULL"), store.progress(self.name), handle)
         return summary.read()
 
-
-def _changed_rides(rides: KeyedTable, batch: str) -> DataFrame:
-    """Read the rides that a batch stored, and at least those whose place they took."""
-    changes = rides.changes_of(batch)
-    replacing = changes.where(F.col(CHANGE) == UPDATE)
-    if replacing.isEmpty():
-        return changes
-    return changes.drop(CHANGE).unionByName(thin_to_keys(rides.before(batch), replacing, rides.keys))
+    def _tables(self, store: Store) -> tuple[BucketedTable, PartitionedTable, BucketedTable]:
+        return (
+            store.keyed(f"{self.name}_rides", ["ride_id"]),
+            store.partitioned(f"{self.name}_members", [*self.group, "ride_id"], self.partition),
+            store.keyed(self.name, self.keys, found_by=self.group),
+        )
+
+    def _apply(self, store: Store, rows: DataFrame, batch: str) -> None:
+        rides, members, summary = self._tables(store)
+        if summary.has(batch):
+            return
+        _store_first_deliveries(rows, rides, batch)
+        new = rides.changes_of(batch)
+        replacing = new.where(F.col(CHANGE) == UPDATE).select(*rides.keys)
+        leaving = None if replacing.isEmpty() else self.assign(rides.finder(batch)(replacing))
+        members.apply(replacement_changes(leaving, self.assign(new.drop(CHANGE)), members.keys), batch)
+
+        if (find := summary.finder(batch)) is None:
+            stale, assigned = None, members.read()
+        else:
+            touched = materialize(members.changes_of(batch).select(*self.group).distinct())
+            nearby = members.read_partitions_of(touched)
+            stale, assigned = find(touched), join_on_keys(nearby, broadcast_if_small(touched), self.group, "left_semi")
+        summary.apply(replacement_changes(stale, self.summarize(assigned), self.keys), batch)
+
+
+def _store_first_deliveries(rows: DataFrame, table: BucketedTable, batch: str) -> None:
+    winners, find = first_per_key(rows, table.keys, FIRST_TO_ARRIVE.order()), table.finder(batch)
+    table.apply(winner_changes(find, materialize(winners) if find else winners, table.keys, FIRST_TO_ARRIVE), batch)

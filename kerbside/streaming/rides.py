@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.json import decode_payload
-from kerbside.functions.times import micros, micros_between, seconds_between, time_slot
-from kerbside.operators.joins import join_as_of
+from kerbside.functions.times import DAY, micros, micros_between, seconds_between, time_slot
+from kerbside.operators.joins import join_as_of, pair_up
 from kerbside.operators.ranking import top_per_key
 from kerbside.plans.data import MESSAGES, open_data
 from kerbside.plans.lookups import as_loaded
@@ -20,6 +20,8 @@ from kerbside.streaming.state import distinct_stream, stateful_session
 REBOOKING_WITHIN = timedelta(minutes=15)
 
 _ENVELOPE = ("arrival.partition_id", "arrival.position AS message_offset")
+_PLACE = ("passenger_id", "pickup_location_id")
+_SLOT = (*_PLACE, "slot")
 
 
 def preview_ride_topic(spark: SparkSession, data_dir: str, rows: int = 3) -> DataFrame:
@@ -78,26 +80,34 @@ def stream_enrich_on_arrival(spark: SparkSession, data_dir: str, store_dir: str
 
 def stream_rebookings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Match each cancelled ride with its passenger's bookings from the same place soon after it."""
-    place = ["passenger_id", "pickup_location_id"]
-    group = [*place, "slot"]
-    own_slot = time_slot("booking_timestamp", REBOOKING_WITHIN)
+    messages = open_data(spark, data_dir).topic_stream("ride_id", *_PLACE, "booking_timestamp", "ride_status_id")
+    return REBOOKINGS.follow(messages, Store.at(spark, store_dir)).drop("pickup_location_id", "slot")
+
 
-    def assign(rides: DataFrame) -> DataFrame:
-        # A ride can rebook only cancellations in its own slot or the one before, so no others meet it.
-        timed = rides.dropna(subset=[*place, "booking_timestamp"])
-        return timed.withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
-
-    def match(rides: DataFrame) -> DataFrame:
-        cancelled = rides.where((F.col("ride_status_id") == CANCELLED) & (F.col("slot") == own_slot))
-        cancelled = cancelled.selectExpr(*group, "ride_id AS cancelled_ride_id", "booking_timestamp AS cancelled_at")
-        booked = rides.selectExpr(
-            *(f"{name} AS its_{name}" for name in group), "ride_id AS rebooked_ride_id", "booking_timestamp"
-        )
-        soon_after = micros_between("cancelled_at", "booking_timestamp").between(1, micros(REBOOKING_WITHIN))
-        matched = cancelled.join(booked, [*(F.expr(f"{name} = its_{name}") for name in group), soon_after], "left")
-        seconds_later = seconds_between("cancelled_at", "booking_timestamp").alias("seconds_later")
-        return matched.select("cancelled_ride_id", "rebooked_ride_id", *group, seconds_later)
-
-    messages = open_data(spark, data_dir).topic_stream("ride_id", *place, "booking_timestamp", "ride_status_id")
-    summary = RideSummary("rebookings", ["cancelled_ride_id", "rebooked_ride_id"], group, assign, match)
-    return summary.follow(messages, Store.at(spark, store_dir)).drop("pickup_location_id", "slot")
+def _into_slots(rides: DataFrame) -> DataFrame:
+    """A ride can rebook only cancellations in its own slot or the one before, so no others meet it."""
+    own_slot = time_slot("booking_timestamp", REBOOKING_WITHIN)
+    timed = rides.dropna(subset=[*_PLACE, "booking_timestamp"])
+    return timed.withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
+
+
+def _match_in_slots(rides: DataFrame) -> DataFrame:
+    in_own_slot = F.col("slot") == time_slot("booking_timestamp", REBOOKING_WITHIN)
+    cancelled = rides.where((F.col("ride_status_id") == CANCELLED) & in_own_slot)
+    cancelled = cancelled.selectExpr(*_SLOT, "ride_id AS cancelled_ride_id", "booking_timestamp AS cancelled_at")
+    booked = rides.selectExpr(*_SLOT, "ride_id AS rebooked_ride_id", "booking_timestamp")
+    soon_after = micros_between("cancelled_at", "booking_timestamp").between(1, micros(REBOOKING_WITHIN))
+    seconds_later = seconds_between("cancelled_at", "booking_timestamp").alias("seconds_later")
+    pairs = pair_up(cancelled, booked, _SLOT).where(soon_after).select(*REBOOKINGS.keys, seconds_later)
+    alone = cancelled.join(pairs.select("cancelled_ride_id").distinct(), "cancelled_ride_id", "left_anti")
+    return pairs.unionByName(alone.drop("cancelled_at"), allowMissingColumns=True)
+
+
+REBOOKINGS = RideSummary(
+    "rebookings",
+    keys=["cancelled_ride_id", "rebooked_ride_id", *_SLOT],
+    group=_SLOT,
+    partition=f"slot DIV {DAY // REBOOKING_WITHIN}",
+    assign=_into_slots,
+    summarize=_match_in_slots,
+)

@@ -1,19 +1,17 @@
 """Running streams: each call processes the input that is new since the last one and then returns."""
 
-import json
 import logging
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbside.storage.folder import Folder
 from kerbside.storage.scratch import scratch_scope
 from kerbside.storage.tables import AppendTable
+from kerbside.streaming.inputs import watching_inputs
 
 _log = logging.getLogger(__name__)
 
@@ -21,7 +19,7 @@ _log = logging.getLogger(__name__)
 def append_stream(stream: DataFrame, table: AppendTable, progress: str) -> None:
     """Append a stream to a table exactly once. The table must have no other writer."""
     table.declare(T.StructType([T.StructField(field.name, field.dataType) for field in stream.schema]))
-    _drain(stream.sparkSession, stream.writeStream.format("parquet").option("path", table.path), progress)
+    _drain(stream, stream.writeStream.format("parquet").option("path", table.path), progress)
 
 
 def for_each_batch(
@@ -34,7 +32,7 @@ def for_each_batch(
         with scratch_scope():
             handle(rows, f"{flow}-{number:08d}")
 
-    _drain(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(handle_numbered), progress)
+    _drain(stream, stream.writeStream.outputMode(output_mode).foreachBatch(handle_numbered), progress)
 
 
 @contextmanager
@@ -47,38 +45,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _drain(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
-    _require_unread_files(spark, progress)
+def _drain(stream: DataFrame, writer: DataStreamWriter, progress: str) -> None:
     started = time.monotonic()
-    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        if query.isActive:
-            query.stop()
+    with watching_inputs(stream, f"{progress}.inputs"):
+        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            if query.isActive:
+                query.stop()
     _log.info("%s is up to date after %.1f s", progress, time.monotonic() - started)
-
-
-def _require_unread_files(spark: SparkSession, progress: str) -> None:
-    """Fail if a file that an interrupted run was about to read has gone. Spark would resume without it."""
-    for path in _unread_files(spark, progress):
-        folder, _, name = path.rpartition("/")
-        if not Folder(spark, folder).has(name):
-            raise FileNotFoundError(f"{path} vanished before it was read.")
-
-
-def _unread_files(spark: SparkSession, progress: str) -> Iterator[str]:
-    """List the files that a checkpoint's sources have logged since its last finished batch."""
-
-    def records(folder: str, name: str) -> list[dict]:
-        _version, *lines = Folder(spark, f"{progress}/{folder}").read_text(name).split("\n")
-        return [json.loads(line) if line.startswith("{") else {} for line in lines]
-
-    finished = max(Folder(spark, f"{progress}/commits").names(), key=int, default=None)
-    reached = dict(enumerate(records("offsets", finished)[1:])) if finished else {}
-    for source in Folder(spark, f"{progress}/sources").names():
-        read_until = reached.get(int(source), {}).get("logOffset", -1)
-        for name in Folder(spark, f"{progress}/sources/{source}").names():
-            if int(name.removesuffix(".compact")) > read_until:
-                files = (record for record in records(f"sources/{source}", name) if "batchId" in record)
-                yield from (unquote(file["path"]) for file in files if file["batchId"] > read_until)

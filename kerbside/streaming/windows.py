@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.money import sum_or_zero
-from kerbside.functions.times import micros, micros_between, slot_start, time_slot
+from kerbside.functions.times import DAY, micros, micros_between, slot_start, time_slot
 from kerbside.operators.changes import CHANGE, INSERT, UPDATE, replacement_changes
+from kerbside.operators.joins import join_on_keys
 from kerbside.operators.windows import scan_in_order
 from kerbside.plans.data import open_data
 from kerbside.plans.silver import EXPECTED_DELAY_MINUTES
 from kerbside.schema import COMPLETED, REAL, TEXT, TIME, WHOLE, struct_of
-from kerbside.storage.scratch import materialize_measuring
+from kerbside.storage.scratch import materialize, materialize_measuring
 from kerbside.storage.tables import Store
 from kerbside.streaming.restate import RideSummary, follow_first_deliveries
 from kerbside.streaming.run import for_each_batch
-from kerbside.streaming.state import distinct_stream, stateful_session
 
 WINDOW = timedelta(minutes=5)
 
@@ -31,34 +31,32 @@ def stream_city_demand(spark: SparkSession, data_dir: str, store_dir: str | None
     """Keep the counts of messages and of distinct rides per city and five-minute window.
 
     There is no watermark, because rides come up to a month late and each of them has to correct
-    its window. A batch touches only the state of its own keys.
+    its window. Messages are simply counted. Only each window's distinct rides are remembered.
     """
-    store, data = Store.at(spark, store_dir), open_data(stateful_session(spark), data_dir)
-    messages = data.topic_stream("ride_id", "booking_timestamp", "pickup_city_id")
-    # A stream can't count distinct values. Each message therefore leaves one mark for itself and one
-    # for its ride, and the marks that are new to the window are counted.
-    marks = messages.dropna(subset=["ride_id", "booking_timestamp"]).select(
-        slot_start(time_slot("booking_timestamp", WINDOW), WINDOW).alias("window_start"),
-        "pickup_city_id",
-        "arrival",
-        F.expr("stack(2, true, ride_id, false, concat(arrival.partition_id, ':', arrival.position)) AS (is_ride, id)"),
-    )
-    counts = (
-        distinct_stream(marks, spread_by="arrival")
-        .groupBy(*_WINDOW_KEY)
-        .agg(F.expr("count_if(NOT is_ride) AS message_count"), F.expr("count_if(is_ride) AS ride_count"))
-    )
-    table = store.keyed("city_demand", _WINDOW_KEY)
-    table.declare(counts.schema)
-
-    def store_updates(windows: DataFrame, batch: str) -> None:
-        if table.has(batch):
-            # Spark commits a batch's state only if all its rows are read, also when it is repeated.
-            windows.write.format("noop").mode("append").save()
-        table.apply(windows.withColumn(CHANGE, F.lit(UPDATE)), batch)
-
-    for_each_batch(counts, store.progress("city_demand"), store_updates, output_mode="update")
-    return table.read()
+    store, counts = Store.at(spark, store_dir), ("message_count", "ride_count")
+    windows, rides = store.keyed("city_demand", _WINDOW_KEY), store.keyed("city_demand_rides", [*_WINDOW_KEY, "ride_id"])
+    window_fields = {"window_start": TIME, "pickup_city_id": WHOLE}
+    windows.declare(struct_of({**window_fields, **dict.fromkeys(counts, WHOLE)}))
+    rides.declare(struct_of({**window_fields, "ride_id": TEXT}))
+
+    def count(messages: DataFrame, batch: str) -> None:
+        sent = materialize(messages.groupBy(*rides.keys).agg(F.count("*").alias("message_count")))
+        new = sent.select(*rides.keys)
+        if find := rides.finder(batch):
+            new = join_on_keys(new, find(new), rides.keys, "left_anti")
+        rides.apply(new.withColumn(CHANGE, F.lit(INSERT)), batch)
+
+        parts = sent.selectExpr(*_WINDOW_KEY, "message_count", "0L AS ride_count", "false AS stored")
+        parts = parts.union(rides.changes_of(batch).selectExpr(*_WINDOW_KEY, "0L", "1L", "false"))
+        if find := windows.finder(batch):
+            parts = parts.union(find(sent.select(*_WINDOW_KEY).distinct()).selectExpr(*_WINDOW_KEY, *counts, "true"))
+        change = F.when(F.bool_or("stored"), UPDATE).otherwise(INSERT).alias(CHANGE)
+        windows.apply(parts.groupBy(*_WINDOW_KEY).agg(*(F.sum(name).alias(name) for name in counts), change), batch)
+
+    stream = open_data(spark, data_dir).topic_stream("ride_id", "booking_timestamp", "pickup_city_id")
+    stream = stream.withColumn("window_start", slot_start(time_slot("booking_timestamp", WINDOW), WINDOW))
+    for_each_batch(stream.dropna(subset=["ride_id", "window_start"]), store.progress("city_demand"), count)
+    return windows.read()
 
 
 def stream_sliding_surge(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -78,7 +76,8 @@ def stream_sliding_surge(spark: SparkSession, data_dir: str, store_dir: str | No
             ((count >= SUSTAINED_RIDES) & (2 * high > count)).alias("sustained"),
         )
 
-    summary = RideSummary("sliding_surge", _WINDOW_KEY, _WINDOW_KEY, assign, summarize)
+    day = f"unix_micros(window_start) DIV {micros(DAY)}"
+    summary = RideSummary("sliding_surge", _WINDOW_KEY, _WINDOW_KEY, day, assign, summarize)
     return summary.follow(open_data(spark, data_dir).topic_stream("ride_id", *inputs), Store.at(spark, store_dir))
 
 

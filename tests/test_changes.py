@@ -11,7 +11,7 @@ from kerbside.operators.changes import (
     history_changes,
     merge_history,
     replacement_changes,
-    split_rejects,
+    sort_out,
     upsert,
     upsert_changes,
 )
@@ -93,7 +93,7 @@ def test_replacement_touches_only_rows_that_differ(spark):
     assert rows_of(apply_changes(stale, changes, ["key"])) == rows_of(fresh)
 
 
-def test_every_row_is_accepted_or_rejected(spark):
-    rows = frame(spark, [(1, 1, None), (None, 1, 1), (1, None, 1)], "key INT, step INT, value INT")
-    accepted, rejected = split_rejects(rows, ["key", "step"])
-    assert (rows_of(accepted), rejected.count()) == ([(1, 1, None)], 2)
+def test_each_key_keeps_its_winner_and_every_incomplete_row_is_rejected(spark):
+    rows = [(1, 1, None), (1, 0, 5), (1, None, 1), (None, 1, 1), (None, 1, 1)]
+    kept = sort_out(frame(spark, rows, "key INT, step INT, value INT"), ["key"], Precedence("step"))
+    assert rows_of(kept) == [(1, 1, None, False), *((*row, True) for row in rows[2:])]

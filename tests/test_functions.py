@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import Point
-from kerbside.functions.money import add_to_cents, differ_by_over_a_cent, multiply_to_cents
+from kerbside.functions.money import OverACentApart, Product, Rounded, with_amounts
 from kerbside.functions.text import capitalize, comparable_email, comparable_phone, single_line
 from kerbside.functions.times import format_time, parse_time, utc_date, utc_hour, week_start
 from tests.comparison import rows_of
+from tests.samples import frame
 
 
 def evaluate(spark, schema, inputs, *columns):
@@ -60,35 +61,43 @@ def test_days_and_weeks_are_utc(spark):
     ]
 
 
-def cents(amount: Decimal) -> float:
-    return float(amount.quantize(Decimal("0.01"), ROUND_HALF_UP))
+def work_out(spark, pairs, *steps, amount_type="double"):
+    rows = frame(spark, [(place, *pair) for place, pair in enumerate(pairs)], "place INT, a DOUBLE, b DOUBLE")
+    results = with_amounts(rows, {f"step_{at}": step for at, step in enumerate(steps)}, amount_type)
+    return [row[3:] for row in rows_of(results)]
 
 
-_AMOUNTS = st.one_of(st.integers(-(10**6), 10**6).map(lambda n: n / 1000), st.floats(0.01, 1e7), st.floats(-1e7, -0.01))
+def cents(amount: Decimal) -> Decimal:
+    return amount.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+_AMOUNTS = st.one_of(
+    st.integers(-(10**6), 10**6).map(lambda n: n / 1000),
+    st.floats(-1e6, 1e6),
+    st.floats(allow_nan=False, allow_infinity=False),
+)
 
 
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.tuples(_AMOUNTS, _AMOUNTS), min_size=50, max_size=100))
 def test_money_agrees_with_decimal_arithmetic(spark, drawn):
     pairs = [*drawn, (1.5, 1.75), (-1.5, 1.75), (2.675, 0.0), (0.002857142857142857, 1.75), (1.0049999999999997, 1.0)]
-    a, b = F.col("a"), F.col("b")
-    found = evaluate(spark, "a DOUBLE, b DOUBLE", pairs, multiply_to_cents(b, a), add_to_cents(a, b))
-    with localcontext(prec=80):
+    pairs += [(0.005, -5e-324), (1e6, -1e6), (0.028571428571428571, 0.175), (169135800946917.44, 1.75)]
+    found = work_out(spark, pairs, Product("b", "a"), Rounded("a", "b"), amount_type="string")
+    with localcontext(prec=1000):
         exact = [(Decimal(repr(a)), Decimal(repr(b))) for a, b in pairs]
-        assert found == [(cents(a * b), cents(a + b)) for a, b in exact]
+        assert [tuple(map(Decimal, row)) for row in found] == [(cents(a * b), cents(a + b)) for a, b in exact]
 
 
 def test_huge_amounts_are_priced_like_any_other(spark):
-    pairs = [(1e300, 1.75), (3.0, 1e20), (9e14, 9e14), (None, 1.0)]
-    found = evaluate(spark, "a DOUBLE, b DOUBLE", pairs, multiply_to_cents(F.col("b"), F.col("a")))
-    assert found == pytest.approx([1.75e300, 3e20, 8.1e29, None])
+    pairs = [(1e300, 1.75), (3.0, 1e20), (9e14, 9e14), (None, 1.0), (None, 1e300)]
+    assert work_out(spark, pairs, Product("b", "a")) == [(1.75e300,), (3e20,), (8.1e29,), (None,), (None,)]
 
 
 def test_exactly_one_cent_apart_is_not_over_a_cent(spark):
     cases = {(1.01, 1.0): False, (0.29, 0.3): False, (1.0101, 1.0): True, (1e30, 1e30): False, (1e30, 1.0): True}
     cases[None, 1.0] = None
-    found = evaluate(spark, "a DOUBLE, b DOUBLE", cases, differ_by_over_a_cent(F.col("a"), F.col("b")))
-    assert found == list(cases.values())
+    assert [apart for (apart,) in work_out(spark, cases, OverACentApart("a", "b"))] == list(cases.values())
 
 
 def test_only_the_first_character_is_raised(spark):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from kerbside.operators.joins import Entry, encode_label, join_as_of, label_codes, thin_to_keys, wide_table
+from kerbside.operators.joins import Entry, encode_label, join_as_of, label_codes, pair_up, wide_table
 from tests.comparison import rows_of
 from tests.samples import frame
 
@@ -52,12 +52,11 @@ def test_a_faulty_list_is_refused(tables):
         wide_table([Entry("sales"), Entry("shops")], tables.get)
 
 
-def test_thinning_keeps_all_wanted_keys_and_few_others(spark, monkeypatch):
-    # This filter has as many keys per word as the real one has with ten million keys.
-    monkeypatch.setattr("kerbside.operators.joins.FILTER_WORDS", 2048)
-    rows = spark.range(200_000).selectExpr("nullif(string(id), '7') AS key", "id % 2 AS other", "id < 4880 AS wanted")
-    kept = dict(thin_to_keys(rows, rows.where("wanted"), ["key", "other"]).groupBy("wanted").count().collect())
-    assert kept[True] == 4880 and kept[False] < 0.01 * 195_120
+def test_every_pair_of_a_crowded_key_meets_exactly_once(spark, monkeypatch):
+    monkeypatch.setattr("kerbside.operators.joins.CROWD_ROWS", 7)
+    left = spark.range(60).selectExpr("nullif(greatest(id, 50), 55) AS key", "id % 20 AS one")
+    right = spark.range(30, 58).selectExpr("nullif(greatest(id, 50), 55) AS key", "id AS other")
+    assert rows_of(pair_up(left, right, ["key"])) == rows_of(left.join(right, "key"))
 
 
 def test_a_version_holds_from_its_start_until_before_its_end(spark):

@@ -1,11 +1,16 @@
 """Loading landed files. The broken files here are made up for the tests."""
 
+import json
+
 import pytest
 
-from kerbside.plans.bronze import describe_landing, infer_schemas, load_files, load_manifest
+from kerbside.plans import bronze
+from kerbside.plans.bronze import describe_landing, infer_schemas, load_files, load_manifest, read_rescued_values
 from kerbside.sources.datasets import read_ledgers, stored_schema
+from kerbside.sources.landing import LandingFolder
+from kerbside.sources.topic import MessageFiles
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import at, land
+from tests.samples import at, frame, land
 
 YEAR = 365 * 1440
 
@@ -113,3 +118,65 @@ def test_the_listing_shows_empty_hidden_and_stray_files(spark, landing):
         for name, text in files.items()
     ]
     assert_same_rows(rows_of(describe_landing(spark, str(landing))), expected)
+
+
+@pytest.mark.parametrize("batch_bytes", [1, 2**40])
+def test_the_table_is_the_same_for_any_size_of_batches(store, landing, load, monkeypatch, batch_bytes):
+    monkeypatch.setattr("kerbside.sources.parquet.MAX_BATCH_BYTES", batch_bytes)
+    land(landing, "1/tolls.json", {"price": 1}, landed=0.0020576)
+    land(landing, "_2/tolls.json", {"price": 1.5, "extra": "x"}, landed=0.0020576)
+    load("tolls")
+    table, time = store.appended("tolls"), at(0).replace(microsecond=123_456)
+    assert rows_of(table.read().select("price", "extra", "landed_at")) == [(1.0, None, time), (1.5, "x", time)]
+    assert table.has("files_tolls-00000001") == (batch_bytes == 1)
+
+
+def test_a_file_with_over_ten_thousand_fields_stops_and_loses_nothing(spark, store, landing, load, monkeypatch):
+    monkeypatch.setattr("kerbside.sources.inference.MAX_COLUMNS", 50)
+    land(landing, "1/tolls.json", {f"field {number}": number for number in range(10_001)})
+    land(landing, "2/tolls.json", {"price": 1.5})
+    load("tolls")
+    assert rows_of(store.appended("tolls").read().select("price")) == [(1.5,), (None,)]
+    assert read_rescued_values(store, ["tolls"]).count() == 10_001 - 49
+    assert infer_schemas(spark, str(landing), store.root, ["tolls"]).count() == 10_002
+
+
+def test_values_that_the_stored_schema_cannot_hold_are_rescued_once(store, landing, load):
+    land(landing, "1/map_cities.json", {"city_id": 1, "zones": [1], "size": 1.5, "note": None})
+    load("map_cities")
+    nested = {"a:": ': " x', "b": [" y", {"c": " z"}]}
+    later = [{"city_id": 2.5, "city": 7, "zones": nested, "size": 2, "note": [], "City": ' "é"\n', "new": None}, {}]
+    land(landing, "2/map_cities.json", json.dumps(later)[:-1] + ', {"size": "x", "size": 1, "zones": [], "zones": true}]')
+    for _ in range(2):
+        load("map_cities")
+    assert [(*row[2:6], json.loads(row[6])) for row in rows_of(read_rescued_values(store, ["map_cities"]))] == [
+        (1, "City", "new_field", "string", ' "é"\n'),
+        (1, "city_id", "wrong_type", "number", 2.5),
+        (1, "zones", "wrong_type", "object", nested),
+        (3, "zones", "wrong_type", "boolean", True),
+    ]
+    stored = store.appended("map_cities").read().select("city_id", "city", "zones", "size")
+    assert rows_of(stored) == [(1, None, "[1]", 1.5), (None, "7", None, 2.0), (None, None, None, 1.0), (None,) * 4]
+    assert rows_of(read_ledgers(store, ["map_cities"]).select("row_count", "rescued_count")) == [(1, 0), (3, 4)]
+
+
+def test_one_listing_serves_all_datasets_and_every_source_is_reported(spark, feed, store, landing, monkeypatch):
+    land(landing, "map_vehicle_makes.json", [{"vehicle_make_id": 1, "vehicle_make": "Zen"}])
+    land(landing, "map_cities.json", {"city_id": 2, "city": "Alder", "region": "North"})
+    land(landing, "bulk_rides.json", '[{"ride_id":"a"}],null]} junk')
+    feed.send(None, b"{", partition=3)
+    listings, listing = [], LandingFolder.listing
+    monkeypatch.setattr(LandingFolder, "listing", lambda folder: listings.append(folder) or listing(folder))
+    bronze.load_bronze(store, str(landing), f"{store.root}/schemas", MessageFiles(feed.path("ride_messages")))
+    assert len(listings) == 1
+    assert rows_of(bronze.account_for_sources(store)) == [
+        ("bulk_rides", "bulk_rides.json", "unreadable", 0),
+        ("map_cities", "map_cities.json", "loaded", 1),
+        ("map_vehicle_makes", "map_vehicle_makes.json", "loaded", 1),
+        ("rides_raw", "3", "loaded", 2),
+    ]
+    lookups = bronze.read_lookup_rows(store).select("table_name", "lookup_id", "label", "region")
+    assert rows_of(lookups) == [("map_cities", 2, "Alder", "North"), ("map_vehicle_makes", 1, "Zen", None)]
+    writes = frame(spark, [("map_cities.json",), ("map_cities.json",), ("bulk_rides.json",)], "file_path STRING")
+    counts = describe_landing(spark, str(landing), writes).select("file_path", "write_count")
+    assert rows_of(counts) == [("bulk_rides.json", 1), ("map_cities.json", 2), ("map_vehicle_makes.json", 0)]

@@ -1,16 +1,27 @@
 """The shape of the physical plans, which decides whether they hold at scale."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.operators.changes import Precedence, upsert_changes
+from kerbside.operators.changes import CHANGE, INSERT, Precedence, upsert_changes, winner_changes
+from kerbside.operators.graph import page_rank, shortest_paths
+from kerbside.operators.intervals import overlapping_pairs
 from kerbside.operators.joins import Entry, wide_table
 from kerbside.operators.windows import scan_in_order, with_key_totals
 from kerbside.plans.data import open_data
 from kerbside.plans.silver import enrich
+from kerbside.plans.star import DRIVERS
 from kerbside.reports.demand import hourly_demand_and_surge
 from kerbside.session import session_with
+from kerbside.storage import scratch
 from kerbside.storage.scratch import materialize
+from kerbside.storage.tables import Store
+from kerbside.streaming.current_state import driver_history
+from kerbside.streaming.merge import Flow
+from kerbside.streaming.rides import REBOOKINGS
+from tests.samples import ride
 
 
 def plan_of(df) -> str:
@@ -30,6 +41,25 @@ def as_if_large(spark):
     return session_with(spark, settings)
 
 
+@pytest.fixture
+def scratch_folders(monkeypatch) -> list[tuple[Path, int]]:
+    """Each scratch folder that a test makes, with the number of them that were on disk just then."""
+    made, new_folder = [], scratch._new_folder
+
+    def record(spark, label):
+        folder = new_folder(spark, label)
+        made.append((Path(folder.path.removeprefix("file:")), 1 + sum(path.exists() for path, _ in made)))
+        return folder
+
+    monkeypatch.setattr(scratch, "_new_folder", record)
+    return made
+
+
+def largest_share_of_a_task(df) -> float:
+    counts = [count for _, count in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
 def with_hot_key(spark):
     return spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS key")
 
@@ -56,19 +86,73 @@ def test_a_report_parses_once_reads_few_columns_and_drops_repeats_before_the_shu
     assert plan.index("Exchange hashpartitioning(ride_id") < plan.index("row_number(), 1, Partial")
 
 
-def test_a_merge_neither_shuffles_the_stored_table_nor_makes_readers_do_so(as_if_large, store):
-    rows = materialize(as_if_large.range(50_000).selectExpr("id AS key", "0L AS step", "sha(string(id)) AS payload"))
-    newer = rows.where("key < 5000").withColumn("step", (F.col("key") < 10).cast("long"))
-    changes = upsert_changes(rows, newer, ["key"], Precedence("step"))
-    stored_side = plan_of(changes).rpartition("Exchange hashpartitioning(coalesce(_right_key")[2]
-    assert "LeftSemi, BuildRight" in stored_side and "payload" not in stored_side
+def assert_only_the_wanted_keys_are_shuffled(found) -> None:
+    """The stored table is the join's first side, so any exchange above its scan would be printed before it."""
+    above_stored, scan, below = plan_of(found).partition("Bucketed: true")
+    assert scan and "Exchange" not in above_stored and "Broadcast" not in below and "payload" not in above_stored
+
 
-    table = store.keyed("rows", ["key"])
+@pytest.mark.parametrize("batch_keys", [20, 400_000])
+def test_a_merge_neither_shuffles_the_stored_table_nor_makes_readers_do_so(as_if_large, store, batch_keys):
+    rows = as_if_large.range(400_000).selectExpr("id AS key", "0L AS step", "string(id) AS payload")
+    table, precedence = Store(as_if_large, store.root).keyed("rows", ["key"]), Precedence("step")
     table.declare(rows.schema)
-    table.apply(upsert_changes(None, rows, ["key"], Precedence("step")), "first")
-    table.apply(changes, "second")
-    assert table.changes_of("second").count() == 10
-    assert "Exchange hashpartitioning" not in plan_of(table.read())
+    table.apply(upsert_changes(None, rows, ["key"], precedence), "first")
+    for step, batch in enumerate(["second", "third"], 1):
+        newer = rows.where(f"key < {batch_keys}").withColumn("step", F.expr(f"if(key < 10, {step}L, 0L)"))
+        assert_only_the_wanted_keys_are_shuffled(table.finder(batch)(newer.select("key")).select("key", "step"))
+        table.apply(winner_changes(table.finder(batch), newer, ["key"], precedence), batch)
+        assert table.changes_of(batch).count() == 10
+    assert "Exchange hashpartitioning" not in plan_of(store.keyed("rows", ["key"]).read())
+
+
+def test_the_versions_of_a_hot_key_are_found_in_many_buckets_without_a_shuffle(as_if_large, store):
+    rows = with_hot_key(as_if_large)
+    table = Store(as_if_large, store.root).keyed("versions", ["key", "id"], found_by=["key"])
+    table.declare(rows.schema)
+    table.apply(rows.withColumn(CHANGE, F.lit(INSERT)), "first")
+    found = table.finder("second")(as_if_large.sql("SELECT 0 AS key"))
+    assert_only_the_wanted_keys_are_shuffled(found)
+    assert found.count() == rows.where("key = 0").count()
+    assert largest_share_of_a_task(found) <= 3 / min(as_if_large.sparkContext.defaultParallelism, 8)
+
+
+def test_a_gold_table_reads_each_batch_once(spark, feed, store):
+    feed.load("bulk_rides", ride("a"), ride("b", driver_id=None))
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def count_read(_):
+        reads.add(1)
+        return True
+
+    stream = open_data(spark, feed.dir).backfill_stream(*DRIVERS.keys, *DRIVERS.attributes)
+    DRIVERS.maintain(store, Flow(stream.where(count_read("driver_id"))))
+    assert (reads.value, DRIVERS.read(store).count(), store.rejects(DRIVERS.name).read().count()) == (2, 1, 1)
+
+
+def test_a_history_writes_one_scratch_table_per_batch(spark, feed, store, scratch_folders):
+    feed.load("bulk_rides", ride("a", 0), ride("b", 1000))
+    feed.send(ride("c", 500))
+    assert driver_history(spark, feed.dir, store.root).count() == 3 and len(scratch_folders) == 2
+
+
+def test_graph_loops_hold_two_iterations_on_disk(spark, scratch_folders):
+    chain = spark.range(5, numPartitions=1).selectExpr("id AS source", "id + 1 AS target", "1L AS weight", "1L AS cost")
+    assert shortest_paths(chain, spark.range(1).toDF("node")).count() == 6
+    assert len(scratch_folders) > 5 and max(count for _, count in scratch_folders) == 2
+    scratch_folders.clear()
+    # Beside the iterations, PageRank stores its edges, its nodes and the links between their numbers.
+    assert page_rank(chain, iterations=5).count() == 6 and max(count for _, count in scratch_folders) == 3 + 2
+
+
+def test_a_crowded_rebooking_slot_and_a_crowded_driver_cell_spread_over_many_tasks(as_if_large, monkeypatch):
+    monkeypatch.setattr("kerbside.operators.joins.CROWD_ROWS", 50)
+    rides = as_if_large.range(600).selectExpr("id AS ride_id", "'desk' AS passenger_id", "timestamp_seconds(id) AS start")
+    booked = rides.selectExpr("*", "'hall' AS pickup_location_id", "2 AS ride_status_id", "start AS booking_timestamp")
+    trips = rides.withColumn("end", F.expr("start + INTERVAL 20 MINUTES"))
+    assert largest_share_of_a_task(REBOOKINGS.summarize(REBOOKINGS.assign(booked))) < 1 / 8
+    assert largest_share_of_a_task(overlapping_pairs(trips, ["passenger_id"], "ride_id")) < 1 / 8
 
 
 def test_windows_spread_a_hot_key_over_many_tasks(as_if_large, monkeypatch):

@@ -8,11 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbside.plans.data import open_data
-from kerbside.plans.producer import encode_booking_labels, price_bookings, publish_bookings, publish_ride_bookings
+from kerbside.plans.producer import (
+    encode_booking_labels,
+    price_bookings,
+    publish_bookings,
+    publish_ride_bookings,
+    with_fares,
+)
 from kerbside.schema import RIDE_COLUMNS
 from kerbside.sources.topic import MessageFiles
 from tests.comparison import assert_matches_sql, rows_of
-from tests.samples import add_messy_lookups, at
+from tests.samples import add_messy_lookups, at, frame
 
 USUAL = {
     "vehicle_type": "Small",
@@ -57,6 +63,12 @@ def test_each_amount_is_in_cents_before_the_next_uses_it(spark, bookings_dir):
     ]
 
 
+def test_cents_survive_between_huge_fares_that_cancel_out(spark):
+    columns = "distance_miles DOUBLE, duration_minutes LONG, surge_multiplier DOUBLE, tip_amount DOUBLE"
+    priced = with_fares(frame(spark, [(1e15, -4999999999999999, 1.0, 0.01), (1e6, 10**6, 1e6, 0.0)], columns))
+    assert rows_of(priced.select("subtotal", "total_fare")) == [(2.85, 2.86), (2100002500000.0,) * 2]
+
+
 @pytest.mark.parametrize("query", [encode_booking_labels, publish_ride_bookings])
 def test_odd_bookings_are_neither_dropped_nor_multiplied(spark, bookings_dir, query):
     assert_matches_sql(query, query(spark, bookings_dir), bookings_dir)

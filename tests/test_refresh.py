@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from kerbside.cli import main
 from kerbside.plans import star
+from kerbside.plans.catalog import register_tables, trace_rides
 from kerbside.plans.gold import preview_fact, star_ride_report
 from kerbside.plans.lake import WIDE_TABLE, Lake
 from kerbside.plans.refresh import compare_wide_tables, count_tables, refresh
@@ -30,7 +31,12 @@ def test_runs_add_only_what_is_new_and_a_full_refresh_starts_over(spark, feed, t
     land(landing, "map_cities.json", [city("old", -100)])
     land(landing, "bulk_rides.json", [ride("both", passenger_name="first", rating=4.9)])
     feed.send(ride("both", passenger_name="second"), None, enqueued=5)
+    reader = spark.newSession()
+    with pytest.raises(FileNotFoundError):
+        register_tables(reader, root)
     refresh(spark, str(landing), topic, root)
+    assert len(register_tables(reader, root)) == 17
+    assert [reader.table(name).count() for name in ("fact", "map_vehicle_makes")] == [1, 0]
 
     land(landing, "update/map_cities.json", [city("new", 50)], landed=60)
     land(landing, "bulk_rides.json", [ride("rewritten")], landed=60)
@@ -53,6 +59,10 @@ def test_runs_add_only_what_is_new_and_a_full_refresh_starts_over(spark, feed, t
     assert [row.ride_id for row in preview_fact(spark, root, rows=1).collect()] == ["both"]
 
     stored = data_files(root)
+    assert rows_of(trace_rides(reader, root)) == [
+        ("both", 1, 2, 2, 1, 1, at(0), 10.0, 1, "NEW"),
+        ("weeks late", 0, 1, 2, 1, 1, at(-30_000), 10.0, 1, "NEW"),
+    ]
     refresh(spark, str(landing), topic, root)
     assert data_files(root) == stored
 

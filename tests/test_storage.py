@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from kerbside.schema import TEXT, WHOLE, struct_of
 from kerbside.storage import tables
-from kerbside.storage.scratch import materialize, scratch_dir, scratch_scope
+from kerbside.storage.scratch import materialize, release, scratch_dir, scratch_scope
 from kerbside.storage.tables import folder_name
 from tests.comparison import rows_of
 
@@ -47,10 +47,10 @@ def test_new_columns_are_added_and_old_ones_keep_their_type(spark, store):
     assert rows_of(table.read()) == [(1, "a", None)]
 
 
-@pytest.mark.parametrize("batches_per_snapshot", [2, 32])
-def test_later_batches_hide_earlier_rows(spark, store, monkeypatch, batches_per_snapshot):
-    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", batches_per_snapshot)
-    table = store.keyed("keyed", ["key"])
+@pytest.mark.parametrize(("live_folders", "partition"), [(2, None), (2, "key % 2"), (32, None)])
+def test_later_batches_hide_earlier_rows(spark, store, monkeypatch, live_folders, partition):
+    monkeypatch.setattr(tables, "MAX_LIVE_FOLDERS", live_folders)
+    table = store.partitioned("keyed", ["key"], partition) if partition else store.keyed("keyed", ["key"])
     table.declare(SCHEMA)
     table.apply(changes(spark, (1, "a", "insert"), (2, "b", "insert"), (None, "c", "insert")), "z")
     table.apply(changes(spark, (None, "d", "update"), (2, None, "delete"), (3, "e", "insert")), "y")
@@ -60,7 +60,23 @@ def test_later_batches_hide_earlier_rows(spark, store, monkeypatch, batches_per_
     assert rows_of(table.read()) == [(2, "f"), (3, None), (None, "d")]
     assert rows_of(table.before("x")) == [(1, "a"), (3, "e"), (None, "d")]
     assert table.before("z") is None
-    assert any("snapshot" in file for file in table.read().inputFiles()) == (batches_per_snapshot == 2)
+    assert any("merged" in file for file in table.read().inputFiles()) == (live_folders == 2)
+
+
+def test_a_hundred_small_batches_leave_few_folders_and_the_large_one_untouched(spark, store):
+    table, expected = store.keyed("keyed", ["key"]), {}
+    table.declare(SCHEMA)
+    table.apply(spark.range(100_000).selectExpr("id key", "sha(string(id)) value", "'insert' _change"), "large")
+    for number in range(100):
+        key, change = number % 37, ("delete", "insert", "update")[number // 37]
+        table.apply(spark.sql(f"SELECT {key}L key, '{number}' value, '{change}' _change"), f"small-{number}")
+        expected[key] = str(number)
+    folders = {file.split("/")[-3] for file in table.read().inputFiles()}
+    assert len(folders) <= tables.MAX_LIVE_FOLDERS and min(folders).endswith("large")
+    assert table.read().count() == 100_000
+    found = table.finder("next")(spark.range(37).toDF("key"))
+    assert rows_of(found) == rows_of(table.read().where("key < 37")) == sorted(expected.items())
+    assert not any(entry.name.startswith("kerbside") for entry in spark.catalog.listTables())
 
 
 def test_folder_names_are_plain_and_distinct():
@@ -86,6 +102,14 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     assert [file.exists() for file in (before, inside, new_table_file())] == [True, False, True]
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "own"))
+    own, scratch = spark.read.parquet(str(tmp_path / "own")), materialize(spark.range(1))
+    files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in (own, scratch)]
+    release(own, scratch)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -12,14 +12,13 @@ from kerbside.quality.messages import CLEAN_TABLE, quarantine_ride_messages
 from kerbside.reports.revenue import DAILY_CITY_REVENUE, daily_city_revenue
 from kerbside.storage.tables import KeyedTable
 from kerbside.streaming.current_state import upsert_current_passengers
+from kerbside.streaming.ledger import post_revenue_ledger
 from kerbside.streaming.people import stream_passenger_sessions
 from kerbside.streaming.rides import stream_rebookings
 from kerbside.streaming.run import for_each_batch
 from kerbside.streaming.windows import ClosingWindows, stream_city_demand, stream_closed_revenue_windows
 from tests.comparison import assert_matches_sql, rows_of
-from tests.samples import add_messy_rides, at, ride
-
-DAY = 1440
+from tests.samples import DAY, add_messy_rides, at, day, ride
 
 
 def test_staging_fails_if_the_backfill_lacks_a_column(spark, feed):
@@ -65,7 +64,9 @@ def test_each_message_is_clean_or_quarantined_once(spark, feed, store):
     feed.send(ride("good", extra=[1]), b'{"ride_id": 1, "ride_id": "mended", ' + timed + b"}", None, b" ")
     quarantine_ride_messages(spark, feed.dir, store.root)
     feed.send(ride("a", duration_minutes=2**63), ride(None, rating=True), ride(None), ride("b", booking_timestamp=""))
-    reasons = [row[2] for row in rows_of(quarantine_ride_messages(spark, feed.dir, store.root))]
+    feed.send(b'{"ride_id": "x", ' + timed + b"},null]} garbage")
+    *reasons, forged = [row[2] for row in rows_of(quarantine_ride_messages(spark, feed.dir, store.root))]
+    assert forged == "not_an_object"
     assert reasons == ["empty", "not_an_object", "wrong_type", "wrong_type", "no_ride_id", "bad_booking_time"]
     assert rows_of(store.appended(CLEAN_TABLE).read().select("ride_id")) == [("good",), ("mended",)]
 
@@ -92,8 +93,21 @@ def test_an_update_rewrites_only_the_days_that_it_touches(spark, feed, store):
     feed.send(ride("late", 2 * DAY), ride("0", 3 * DAY), enqueued=20 * DAY)
     assert [row[2] for row in rows_of(daily_city_revenue(spark, feed.dir, store.root))] == [1, 1, 2, 1, 1]
     table = store.keyed(DAILY_CITY_REVENUE.name, DAILY_CITY_REVENUE.keys)
-    written = table.changes_of("daily_city_revenue_updates-00000000")
-    assert rows_of(written.select("booking_date")) == [(at(2 * DAY).date(),)]
+    written = table.changes_of("daily_city_revenue-00000000-updates")
+    assert rows_of(written.select("booking_date")) == [(day(2),)]
+
+
+def test_a_late_ride_is_restated_from_its_own_date_partition_alone(spark, feed, store):
+    feed.load("bulk_rides", *(ride(str(number), number * DAY) for number in range(5)))
+    daily_city_revenue(spark, feed.dir, store.root)
+    files = sorted(Path(store.root).glob("tables/*_members/*/rows/*/*.parquet"))
+    assert len(files) == 5
+    # The other days' files are made unreadable for the test.
+    for file in files[:2] + files[3:]:
+        file.write_bytes(b"not Parquet")
+    feed.send(ride("late", 2 * DAY), enqueued=20 * DAY)
+    assert [row[2] for row in rows_of(daily_city_revenue(spark, feed.dir, store.root))] == [1, 1, 2, 1, 1]
+    assert len(list(Path(store.root).glob("progress/*/offsets"))) == 1
 
 
 def test_a_window_is_emitted_once_and_later_rides_are_diverted(spark, feed, store):
@@ -120,7 +134,14 @@ def test_a_backlog_in_several_batches_gives_the_same_table(spark, feed, store, m
 
 
 @pytest.mark.parametrize(
-    "query", [stream_city_demand, stream_rebookings, stream_passenger_sessions, stream_closed_revenue_windows]
+    "query",
+    [
+        stream_city_demand,
+        stream_rebookings,
+        stream_passenger_sessions,
+        stream_closed_revenue_windows,
+        post_revenue_ledger,
+    ],
 )
 def test_a_batch_that_is_repeated_after_each_write_counts_once(spark, feed, store, monkeypatch, query):
     feed.send(ride("a", 0, ride_status_id=2), ride("b", 50), enqueued=50)
@@ -136,7 +157,7 @@ def test_a_batch_that_is_repeated_after_each_write_counts_once(spark, feed, stor
 
     with monkeypatch.context() as patch:
         patch.setattr(KeyedTable, "apply", apply_and_crash)
-        for _ in range(1 if query is stream_city_demand else 2):
+        for _ in range(1 if query is post_revenue_ledger else 2):
             with pytest.raises(Exception, match="was lost"):
                 query(spark, feed.dir, store.root)
     feed.send(ride("c", 10), ride("f", 90), enqueued=90)

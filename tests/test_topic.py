@@ -9,8 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbside.plans.bronze import load_topic
-from kerbside.plans.producer import replay_backfill_to_topic
+from kerbside.plans.data import open_data
+from kerbside.plans.deliveries import first_deliveries, unpack_messages
+from kerbside.plans.producer import publish_backfill, replay_backfill_to_topic
 from kerbside.schema import MESSAGE_FIELDS, RIDE_COLUMNS, struct_of
+from kerbside.session import session_with
 from kerbside.sources.topic import KafkaTopic, MessageFiles, from_kafka_records, to_messages
 from kerbside.streaming.run import for_each_batch
 from tests.comparison import rows_of
@@ -37,7 +40,7 @@ def test_restarts_with_other_caps_lose_and_repeat_nothing(feed, store):
 def test_a_cap_that_would_reload_the_topic_is_refused(feed, store):
     load_topic(store, MessageFiles(feed.path("ride_messages"), max_messages_per_batch=None))
     with pytest.raises(ValueError, match="full refresh"):
-        load_topic(store, MessageFiles(feed.path("ride_messages")))
+        load_topic(store, MessageFiles(feed.path("ride_messages"), max_messages_per_batch=10))
 
 
 def test_unread_messages_that_vanish_are_an_error(feed, store):
@@ -79,6 +82,24 @@ def test_the_backfill_survives_the_trip_through_json(spark, feed, data_dir):
     assert {row[:3]: list(json.loads(row.payload).items()) for row in sent} == expected
 
 
+def test_a_replay_of_several_files_keeps_each_rides_first_delivery(spark, feed, tmp_path):
+    spark = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for landed in (3, 1, 4, 2):
+        rides = (ride(str(max(number, 30)), tip_amount=landed + number / 100) for number in range(60))
+        feed.load("bulk_rides", *rides, landed=landed)
+    topic = MessageFiles(str(tmp_path / "topic"))
+    publish_backfill(open_data(spark, feed.dir).table("bulk_rides"), topic)
+    first = first_deliveries(unpack_messages(topic.sent(spark), ["ride_id", "tip_amount"])).drop("arrival")
+    assert rows_of(first) == [("30", 1.0), *((str(number), 1 + number / 100) for number in range(31, 60))]
+    assert topic.sent(spark).select("partition_id").distinct().count() > 4
+
+
+def test_by_default_the_topic_is_read_without_a_copy(feed, store):
+    feed.send(ride("a"))
+    load_topic(store, MessageFiles(feed.path("ride_messages")))
+    assert {file.parent.name for file in Path(store.root).rglob("*.parquet")} == {"rides_raw"}
+
+
 def test_kafka_settings():
     # The server and the credentials are made up.
     topic = KafkaTopic("broker.test:9093", "rides", "reader", 'pass"word')
