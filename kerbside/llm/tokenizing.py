@@ -13,7 +13,8 @@ from kerbside.llm.texts import concatenated, cut_bytes, slices
 # A task forgets the pieces that it has encoded once they take this much memory.
 CACHE_BYTES = 32 * 2**20
 
-_BYTES_PER_CALL = 2**16
+_BYTES_PER_CALL = 2**13
+_PIECES_PER_STRING = 16
 
 
 class Encoder:
@@ -24,6 +25,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_tokens_as_text
+        vocabulary = self._tokenizer.get_vocab()
+        # A byte-level token is spelled with one character for each byte.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,7 +37,9 @@ class Encoder:
             ids = self._call(texts)
             return flatten(ids), ids.offsets.to_numpy()[1:]
         data, offsets = concatenated(texts)
-        cuts = _cuts(data, offsets)
+        may_cut = _token_bounds(data)
+        may_cut[offsets] = True
+        cuts = np.flatnonzero(may_cut)
         pieces = cut_bytes(data, cuts).dictionary_encode()
         ids = self._recall(pieces.dictionary).take(pieces.indices)
         return flatten(ids), offsets_of(ids.value_lengths().to_numpy())[np.searchsorted(cuts, offsets[1:])]
@@ -56,9 +63,19 @@ class Encoder:
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, self._call(new)])
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, self._call_joined(new)])
         return self._ids.take(places)
 
+    def _call_joined(self, pieces: pa.Array) -> pa.ListArray:
+        """Encode several pieces as one string, which is far cheaper, and part their ids by the bytes they stand for."""
+        data, offsets = concatenated(pieces)
+        apart = ~_token_bounds(data)[offsets]
+        apart[::_PIECES_PER_STRING] = True
+        ids = flatten(self._call(cut_bytes(data, offsets[apart])))
+        starts = offsets_of(self._token_bytes[ids])
+        return lists_of(np.diff(np.searchsorted(starts, offsets)), ids) if starts[-1] == len(data) else self._call(pieces)
+
     def _call(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for rows in slices(texts, _BYTES_PER_CALL):
@@ -71,8 +88,8 @@ class Encoder:
         self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Give the bounds of texts, and each space or line feed after a character that is surely no white space.
+def _token_bounds(data: np.ndarray) -> np.ndarray:
+    """Mark the offset of each space or line feed after a character that is surely no white space.
 
     Those are the visible ASCII characters and all from U+00C0 to U+07FF.
     """
@@ -80,5 +97,4 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    cut[offsets] = True
-    return np.flatnonzero(cut)
+    return cut
