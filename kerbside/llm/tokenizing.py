@@ -74,7 +74,10 @@ class Encoder:
         apart[::_PIECES_PER_STRING] = True
         ids = flatten(self._call(cut_bytes(data, offsets[apart])))
         starts = offsets_of(self._token_bytes[ids])
-        return lists_of(np.diff(np.searchsorted(starts, offsets)), ids) if starts[-1] == len(data) else self._call(pieces)
+        if starts[-1] != len(data):
+            # Only a vocabulary that lacks a byte or has unusual added tokens gets here.
+            return self._call(pieces)
+        return lists_of(np.diff(np.searchsorted(starts, offsets)), ids)
 
     def _call(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]

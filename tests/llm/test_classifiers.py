@@ -95,7 +95,8 @@ def test_no_labels_give_even_odds_and_one_class_gives_that_class(spark, fit):
 
 
 def test_the_sample_holds_whole_labelled_documents_within_its_bounds(spark):
-    docs = with_clashing_columns(documents(spark, [(1, "a"), (1, "b"), (2, None), (3, "x" * 50), (4, "c"), (None, "d")]))
+    rows = [(1, "a"), (1, "b"), (2, None), (3, "x" * 50), (4, "c"), (None, "d")]
+    docs = with_clashing_columns(documents(spark, rows))
     marks = labels(spark, [(1, 0), (1, 1), (2, 0), (3, 1), (4, 7), (5, 1), (None, 1)])
     assert rows_of(labelled_sample(docs, marks, SampleBound(10, 20))) == [(1, 1, b"b"), (2, 0, b"")]
     assert labelled_sample(docs, marks, SampleBound(2, 100)).count() == 2

@@ -62,7 +62,8 @@ def test_scores_equal_those_of_a_plain_tree_however_the_corpus_is_cut(spark, mon
     monkeypatch.setattr(ngram_states, "CHUNK_BYTES", 700)
     monkeypatch.setattr(ngram_states, "BUCKET_ENTRIES", 150)
     phrases = ["de ki ba lo", "ki ki ba mu", "RARE phrase here", "de ki ba lo"]
-    rows = with_odd_rows([f"{phrases[n % 4]} {prose(n, 25, 9)} {phrases[n % 3]}" for n in range(70)] + [prose(1, 3000, 9)])
+    texts = [f"{phrases[n % 4]} {prose(n, 25, 9)} {phrases[n % 3]}" for n in range(70)]
+    rows = with_odd_rows([*texts, prose(1, 3000, 9)])
     shape = TreeShape(min_count=3, min_gain=2.0)
     tree = PlainTree([text for key, text in rows if key is not None and key % 4], shape)
     assert {len(context) for context in tree.contexts} == {0, 1, 2, 3} and len(tree.contexts) < len(tree.tested)
@@ -73,7 +74,7 @@ def test_scores_equal_those_of_a_plain_tree_however_the_corpus_is_cut(spark, mon
 
 def test_without_training_documents_every_score_is_zero(spark):
     scores = score_with_suffix_tree(documents(spark, [(1, "a b"), (2, None)]), F.lit(False))
-    assert rows_of(scores) == [(1, True, 3, 0, 0, 0.0, 0.0, 1.0), (2, True, 1, 0, 0, 0.0, 0.0, 1.0)]
+    assert_same_rows(rows_of(scores), [(1, True, 3, 0, 0, 0.0, 0.0, 1.0), (2, True, 1, 0, 0, 0.0, 0.0, 1.0)])
 
 
 def test_a_discount_must_leave_something():

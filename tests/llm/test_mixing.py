@@ -28,7 +28,7 @@ def test_all_margins_hold_at_once_although_they_are_correlated(spark):
     drawn = draw_mixture(docs, margins, F.col("size"), share=0.1)
     budget = 0.1 * docs.agg(F.sum("size")).first()[0]
     for name, weights in {**targets, "topic": dict.fromkeys(range(3), 1 / 3)}.items():
-        totals = drawn.groupBy(name).agg(F.sum(F.col("size") * F.col("probability")), F.sum(F.when(F.col("selected"), F.col("size"))))
+        totals = drawn.groupBy(name).agg(F.expr("sum(size * probability)"), F.expr("sum(if(selected, size, 0))"))
         for value, expected, selected in totals.collect():
             assert expected / budget == pytest.approx(weights[value], abs=1e-4)
             assert selected / budget == pytest.approx(weights[value], abs=0.03)
@@ -52,7 +52,8 @@ def test_spreading_the_cells_over_tasks_changes_nothing(spark, monkeypatch):
 
 
 def test_odd_rows_keep_their_columns_and_their_draw(spark):
-    docs = with_clashing_columns(documents(spark, with_odd_rows([prose(n, 50) for n in range(30)] + [prose(1, 30_000)])))
+    rows = with_odd_rows([*(prose(n, 50) for n in range(30)), prose(1, 30_000)])
+    docs = with_clashing_columns(documents(spark, rows))
     settings = ([Margin(keyword_topic()), Margin("topic")], word_count(), 0.5)
     drawn, kept = draw_mixture(docs, *settings), mix(docs.repartition(5), *settings)
     assert drawn.count() == docs.count() and kept.columns == docs.columns and 5 < kept.count() < 35

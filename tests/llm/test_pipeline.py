@@ -28,7 +28,8 @@ TOXIC = set(range(0, 200, 5))
 def planted_dir(tmp_path_factory) -> str:
     folder, question = tmp_path_factory.mktemp("planted"), prose(500, 25)
     texts = {n: prose(n, 120) + " you blockhead" * 2 * (n in TOXIC) for n in range(200)}
-    texts |= {200: texts[1].upper(), 201: prose(201, 20_000), 202: prose(201, 20_001), 203: f"{prose(203, 90)} {question}"}
+    texts |= {200: texts[1].upper(), 201: prose(201, 20_000), 202: prose(201, 20_001)}
+    texts[203] = f"{prose(203, 90)} {question}"
     texts |= dict(enumerate(ODD_TEXTS, 300))
     rows = [
         {"doc_id": key, "text": text, "lang": [None, "en"][at % 2], "source": ["web", "web", None][at % 3]}

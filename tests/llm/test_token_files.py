@@ -93,7 +93,8 @@ def test_odd_rows_come_back_in_id_order_from_many_shards(spark, tmp_path, vocabu
     docs, path = with_clashing_columns(documents(spark, rows)), str(tmp_path / "tokens")
     write_tokens(docs, path, str(vocabulary), end_id, frame_ids=500)
     stored = sorted(read_tokens(spark, path).collect(), key=lambda row: row.start)
-    assert_same_rows([(row.doc_id, row.ids) for row in stored], [(key, [*plain_ids(text), end_id]) for key, text in rows])
+    expected = [(key, [*plain_ids(text), end_id]) for key, text in rows]
+    assert_same_rows([(row.doc_id, row.ids) for row in stored], expected)
     assert [row.doc_id for row in stored] == [None, None, *sorted(key for key, _ in rows if key is not None)]
     assert [row.start for row in stored] == [0, *accumulate(len(row.ids) for row in stored[:-1])]
     assert pq.read_table(f"{path}/shards").num_rows > 4
