@@ -102,7 +102,8 @@ def unfit_members(column: str, types: Mapping[str, str]) -> Column:
     described = f"""struct(
         member.key AS field_name, {reason} AS reason, replace({kind}, 'integer', 'number') AS json_kind,
         {value} AS value_json)"""
-    unfit = f"transform(filter({_last_of_each('entries', 'key')}, member -> {reason} IS NOT NULL), member -> {described})"
+    counting = _last_of_each("entries", "key")
+    unfit = f"transform(filter({counting}, member -> {reason} IS NOT NULL), member -> {described})"
     objects = _one_or_many(_text(column), _MEMBERS, _parse_marked)
     return F.expr(f"transform({objects}, members -> {_let('entries', 'map_entries(members)', unfit)})")
 

@@ -28,7 +28,8 @@ def forecast_city_demand(spark: SparkSession, data_dir: str, start: date = FOREC
     """
     rides = open_data(spark, data_dir).rides("pickup_city_id", "booking_timestamp").dropna()
     # Days are numbered from `start`, so those of the history are negative. A weekday is such a number modulo 7.
-    daily = rides.groupBy("pickup_city_id", F.datediff(utc_date("booking_timestamp"), F.lit(start)).alias("day")).count()
+    booking_day = F.datediff(utc_date("booking_timestamp"), F.lit(start))
+    daily = rides.groupBy("pickup_city_id", booking_day.alias("day")).count()
     day, count, weekdays = F.col("day"), F.col("count"), range(7)
     weighted = [F.sum(F.when((day < 0) & (F.pmod(day, 7) == at), count * _weight(day)).otherwise(0)) for at in weekdays]
     cities = daily.groupBy("pickup_city_id").agg(

@@ -37,7 +37,8 @@ def cluster_points(
     zones = centres
     for _ in range(max_steps):
         members = points.join(broadcast_if_small(centres), key).groupBy(key, nearest)
-        means = members.agg(F.count("*").alias("size"), *(F.avg(name).alias(name) for name in ("latitude", "longitude")))
+        means = members.agg(F.count("*"), F.avg("latitude"), F.avg("longitude"))
+        means = means.toDF(key, "centre", "size", "latitude", "longitude")
         earlier, (zones, moves) = zones, materialize_measuring(means, farthest=F.expr(f"sqrt(max({squared}))"))
         release(earlier)
         if (moves["farthest"] or 0) <= tolerance:

@@ -62,7 +62,8 @@ def _propose_moves(links: DataFrame, labels: DataFrame, total: float) -> tuple[D
     A community's volume is the sum of its nodes' degrees. What a node gains from a community is
     the weight of its links into it, less the weight that chance would give a node of its degree.
     """
-    sized = with_key_totals(labels.select("node", "degree", "label"), ["label"], "node", volume=(F.sum, F.col("degree")))
+    labels = labels.select("node", "degree", "label")
+    sized = with_key_totals(labels, ["label"], "node", volume=(F.sum, F.col("degree")))
     neighbours = sized.selectExpr("node AS target", "label AS option", "volume AS option_volume")
     options = (
         links.join(neighbours, "target")

@@ -40,7 +40,8 @@ def load_files(store: Store, landing_dir: str, schema_dir: str, datasets: Sequen
     from all of its new files, so the result doesn't depend on how they are cut into batches.
     """
     spark, landing = store.spark, LandingFolder(store.spark, landing_dir)
-    opening = (partial(DatasetLoader, store, landing, schema_dir, name, DATASET_FIELDS.get(name, {})) for name in datasets)
+    open_loader = partial(DatasetLoader, store, landing, schema_dir)
+    opening = (partial(open_loader, name, DATASET_FIELDS.get(name, {})) for name in datasets)
     loaders = dict(zip(datasets, run_together(spark, opening)))
     new = materialize(landing.files_of(datasets).join(read_records(store, QUEUES, datasets), "file_path", "left_anti"))
     found = {name: amount for name, *amount in new.groupBy("dataset").agg(F.count("*"), F.sum("size_bytes")).collect()}

@@ -53,19 +53,26 @@ def build_gold(store: Store, silver: Store) -> None:
 
 def account_for_wide_rows(store: Store, silver: Store) -> DataFrame:
     """Count for each table the wide rows that it stored, rejected, or absorbed because their key was there."""
-    outcomes = union_all(
-        rows.selectExpr(f"'{table.name}' AS table_name", f"{stored} AS stored")
-        for table in STAR_TABLES
-        for stored, rows in ((True, table.read(store)), (False, store.rejects(table.name).read()))
-    )
-    names = store.spark.range(1).select(F.explode(F.lit([table.name for table in STAR_TABLES])).alias("table_name"))
-    counts = (
-        outcomes.unionByName(names, allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(F.expr("count_if(stored) AS stored_rows"), F.expr("count_if(NOT stored) AS rejected_rows"))
-    )
-    wide_rows = silver.appended(WIDE_TABLE).read().groupBy().count().scalar()
-    return counts.withColumn("absorbed_rows", wide_rows - F.col("stored_rows") - F.col("rejected_rows"))
+    # Absorbed rows are counted in the wide table alone, so the counts add up only if gold has lost nothing.
+    # Keys are compared by 128-bit digests, which lets one narrow shuffle serve all tables.
+    wide, digests = silver.appended(WIDE_TABLE).read(), []
+    for table in STAR_TABLES:
+        wide, keys = table.with_key(wide), table.open(store).keys
+        complete, listed = " AND ".join(f"{key} IS NOT NULL" for key in keys), ", ".join(keys)
+        digests.append(f"'{table.name}', {complete}, xxhash64(0, {listed}), xxhash64(1, {listed})")
+    keyed = wide.selectExpr(f"stack({len(digests)}, {', '.join(digests)}) AS (table_name, complete, high, low)")
+    repeats = keyed.where("complete").groupBy("table_name", "high", "low").count()
+
+    parts = [repeats.selectExpr("table_name", "'absorbed_rows' AS outcome", "count - 1 AS count")]
+    # A row that counts nothing keeps each table in the result even if there are no rides.
+    names = F.explode(F.lit([table.name for table in STAR_TABLES])).alias("table_name")
+    parts.append(store.spark.range(1, numPartitions=1).select(names, F.lit("").alias("outcome"), F.expr("0L AS count")))
+    for table in STAR_TABLES:
+        for outcome, rows in (("stored_rows", table.read(store)), ("rejected_rows", store.rejects(table.name).read())):
+            parts.append(rows.selectExpr(f"'{table.name}' AS table_name", f"'{outcome}' AS outcome", "1L AS count"))
+    outcomes = ("stored_rows", "rejected_rows", "absorbed_rows")
+    sums = (F.expr(f"sum(if(outcome = '{name}', count, 0)) AS {name}") for name in outcomes)
+    return union_all(parts).groupBy("table_name").agg(*sums)
 
 
 def join_star(tables: Mapping[StarTable, DataFrame]) -> DataFrame:

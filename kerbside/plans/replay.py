@@ -86,7 +86,7 @@ def describe_repairs(store: Store) -> DataFrame:
     return messages.join(store.appended(EFFECTS_TABLE).read(), _MESSAGE, "left").selectExpr(
         *_MESSAGE,
         "repair_id",
-        "CASE WHEN repair_id IS NULL THEN 'unrepaired' WHEN reason IS NULL THEN 'replayed' ELSE 'still_bad' END outcome",
+        "if(repair_id IS NULL, 'unrepaired', if(reason IS NULL, 'replayed', 'still_bad')) AS outcome",
         "if(reason IS NULL, ride_id, NULL) AS ride_id",
         "coalesce(wide_rows, 0) AS wide_rows",
         "coalesce(added_to, '') AS added_to",

@@ -134,7 +134,8 @@ def rate_card_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = with_amounts(rides.withColumnRenamed("base_rate", "base_fare"), steps, "string")
 
     priced, group = F.expr("subtotal IS NOT NULL AND charged IS NOT NULL"), F.col("digit_group")
-    counts, amounts = {"priced_count": priced, "unpriced_count": ~priced}, {"charged": "charged", "repriced": "subtotal"}
+    counts = {"priced_count": priced, "unpriced_count": ~priced}
+    amounts = {"charged": "charged", "repriced": "subtotal"}
     groups = rides.withColumn("digit_group", F.explode(digit_groups(*amounts.values())))
     sums = groups.groupBy("vehicle_type_id", group).agg(
         *(F.count_if(test & (group == 0)).alias(name) for name, test in counts.items()),

@@ -41,7 +41,8 @@ def gather_fields(files: DataFrame) -> DataFrame:
     """
     objects = files.select("dataset", "landed_at", F.explode(members_of_objects("text")).alias("members"))
     # Nearly all objects have one of a few shapes, so shapes are combined before they are taken apart.
-    shapes = objects.groupBy("dataset", "members").agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("count"))
+    shapes = objects.groupBy("dataset", "members")
+    shapes = shapes.agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("count"))
     share = F.try_divide("count", F.size("members")).alias("share")
     return (
         shapes.select("dataset", "landed_at", share, last_members("members").alias("members"))

@@ -34,7 +34,8 @@ def stream_city_demand(spark: SparkSession, data_dir: str, store_dir: str | None
     its window. Messages are simply counted. Only each window's distinct rides are remembered.
     """
     store, counts = Store.at(spark, store_dir), ("message_count", "ride_count")
-    windows, rides = store.keyed("city_demand", _WINDOW_KEY), store.keyed("city_demand_rides", [*_WINDOW_KEY, "ride_id"])
+    windows = store.keyed("city_demand", _WINDOW_KEY)
+    rides = store.keyed("city_demand_rides", [*_WINDOW_KEY, "ride_id"])
     window_fields = {"window_start": TIME, "pickup_city_id": WHOLE}
     windows.declare(struct_of({**window_fields, **dict.fromkeys(counts, WHOLE)}))
     rides.declare(struct_of({**window_fields, "ride_id": TEXT}))

@@ -146,7 +146,8 @@ def test_values_that_the_stored_schema_cannot_hold_are_rescued_once(store, landi
     load("map_cities")
     nested = {"a:": ': " x', "b": [" y", {"c": " z"}]}
     later = [{"city_id": 2.5, "city": 7, "zones": nested, "size": 2, "note": [], "City": ' "é"\n', "new": None}, {}]
-    land(landing, "2/map_cities.json", json.dumps(later)[:-1] + ', {"size": "x", "size": 1, "zones": [], "zones": true}]')
+    with_repeats = '{"size": "x", "size": 1, "zones": [], "zones": true}'
+    land(landing, "2/map_cities.json", f"{json.dumps(later)[:-1]}, {with_repeats}]")
     for _ in range(2):
         load("map_cities")
     assert [(*row[2:6], json.loads(row[6])) for row in rows_of(read_rescued_values(store, ["map_cities"]))] == [

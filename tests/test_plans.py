@@ -148,7 +148,7 @@ def test_graph_loops_hold_two_iterations_on_disk(spark, scratch_folders):
 
 def test_a_crowded_rebooking_slot_and_a_crowded_driver_cell_spread_over_many_tasks(as_if_large, monkeypatch):
     monkeypatch.setattr("kerbside.operators.joins.CROWD_ROWS", 50)
-    rides = as_if_large.range(600).selectExpr("id AS ride_id", "'desk' AS passenger_id", "timestamp_seconds(id) AS start")
+    rides = as_if_large.range(600).selectExpr("id ride_id", "'desk' passenger_id", "timestamp_seconds(id) AS start")
     booked = rides.selectExpr("*", "'hall' AS pickup_location_id", "2 AS ride_status_id", "start AS booking_timestamp")
     trips = rides.withColumn("end", F.expr("start + INTERVAL 20 MINUTES"))
     assert largest_share_of_a_task(REBOOKINGS.summarize(REBOOKINGS.assign(booked))) < 1 / 8

@@ -72,7 +72,8 @@ def test_the_profile_compares_exactly_and_counts_code_points(spark, feed):
     feed.send(ride("😀é", rating=4.2), ride("a", rating=4.9), ride("A"), ride("A"), ride(""), None)
     profile = {row[:2]: row[2:] for row in rows_of(profile_staged_columns(spark, feed.dir))}
     assert profile["topic", "ride_id"] == (6, 1, 4, 2, 2) and profile["topic", "rating"] == (6, 4, 1, 2, None)
-    assert profile["topic", "driver_name"] == (6, 6, 0, 0, None) and profile["backfill", "ride_id"] == (0, 0, 0, 0, None)
+    assert profile["topic", "driver_name"] == (6, 6, 0, 0, None)
+    assert profile["backfill", "ride_id"] == (0, 0, 0, 0, None)
 
 
 def test_a_key_is_orphaned_until_the_instant_its_first_row_lands(spark, feed):

@@ -14,7 +14,8 @@ from tests.samples import at, ride
 
 def repair(number: int, offset: int, payload: dict | None, repaired: float = 0) -> dict:
     place = {"partition_id": 0, "message_offset": offset}
-    return {"repair_id": number, **place, "repaired_at": at(repaired), "repaired_value": payload and json.dumps(payload)}
+    value = payload and json.dumps(payload)
+    return {"repair_id": number, **place, "repaired_at": at(repaired), "repaired_value": value}
 
 
 def test_repairs_take_their_old_place_even_after_a_failure_and_only_once(spark, feed, store, monkeypatch):

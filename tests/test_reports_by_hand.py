@@ -11,7 +11,8 @@ from tests.samples import DAY, at, day, ride, trip
 
 def test_a_region_holds_from_the_instant_of_its_version(spark, feed):
     feed.load("map_cities", (1, "A", None, "old", str(at(10))), (1, "A", None, "new", str(at(20))), landed=99)
-    feed.send(*(ride(str(booked), booked) for booked in (9, 10, 19, 20)), ride("x", pickup_city_id=None, total_fare=None))
+    feed.send(*(ride(str(booked), booked) for booked in (9, 10, 19, 20)))
+    feed.send(ride("nowhere", pickup_city_id=None, total_fare=None))
     assert [row[1:] for row in rows_of(revenue.region_revenue_as_booked(spark, feed.dir))] == [
         ("new", "new", 1, 10.0),
         ("old", "new", 2, 20.0),
@@ -40,7 +41,8 @@ def test_repriced_sums_are_exact_and_null_only_when_they_themselves_overflow(spa
 
     feed.load("map_vehicle_types", *((number, None, None, 2.5, 1.75, 0.35) for number in (1, 2, 3, 4)))
     feed.send(priced("a", 1, 169135800946915.8, 2.675), priced("early", 1, 1, 1, booked=-1), priced("b", 1, 1, None))
-    feed.send(priced("c", 2, 1e300, 1e40), priced("d", 2, -1e300, -1e40), priced("e", 3, 0, 1e36), priced("f", 4, 1e36, 1))
+    feed.send(priced("c", 2, 1e300, 1e40), priced("d", 2, -1e300, -1e40))
+    feed.send(priced("e", 3, 0, 1e36), priced("f", 4, 1e36, 1))
     assert rows_of(revenue.rate_card_gap(spark, feed.dir)) == [
         (1, 1, 2, Decimal("2.68"), Decimal("295987651657105.50"), Decimal("295987651657102.82")),
         (2, 2, 0, 0, Decimal("5.70"), Decimal("5.70")),
@@ -77,7 +79,8 @@ def test_demand_is_by_utc_weekday_and_hour(spark, feed):
 def test_flows_are_netted_against_the_opposite_direction(spark, feed):
     feed.load("map_cities", (1, "new", None, None, str(at(5))), (1, "old", None, None, str(at(0))), (2, "undated"))
     ends = [(1, 2, 4), (1, 2, None), (2, 1, None), (1, 1, 1), (1, 3, 2), (1, None, 1)]
-    feed.send(*(ride(str(n), pickup_city_id=a, dropoff_city_id=b, distance_miles=m) for n, (a, b, m) in enumerate(ends)))
+    for n, (start, end, miles) in enumerate(ends):
+        feed.send(ride(str(n), pickup_city_id=start, dropoff_city_id=end, distance_miles=miles))
     assert rows_of(demand.city_flow_matrix(spark, feed.dir)) == [
         (1, 1, "new", "new", 1, 1.0, 0.25, 0),
         (1, 2, "new", None, 2, 4.0, 0.5, 1),
@@ -100,7 +103,8 @@ def test_the_scorecard_rates_only_completed_rides_and_breaks_ties_by_the_least_c
 
 def test_fares_are_rounded_one_by_one_and_an_overflow_still_ranks_first(spark, feed):
     fares = [("a", 0.005), ("a", 0.005), ("B", 0.02), ("c", -2.675), ("d", 1e40), ("d", 1), ("e", None)]
-    feed.send(*(ride(str(n), n * 300, driver_id=who, passenger_id=who, total_fare=fare) for n, (who, fare) in enumerate(fares)))
+    for n, (who, fare) in enumerate(fares):
+        feed.send(ride(str(n), n * 300, driver_id=who, passenger_id=who, total_fare=fare))
     cents, loss = Decimal("0.02"), Decimal("-2.68")
     assert [row[1:] for row in rows_of(fleet.top_drivers_per_city(spark, feed.dir, places=3))] == [
         (day(-6), 1, "d", None, 1),
@@ -169,6 +173,7 @@ def test_a_detour_is_over_twice_a_direct_way_of_at_least_a_mile(spark, feed):
         ends = {"pickup_latitude": start, "pickup_longitude": 0, "dropoff_latitude": end, "dropoff_longitude": 0}
         return ride(name, distance_miles=miles, **ends)
 
-    feed.send(northward("a", 1, 2, 139), northward("b", 1, 2, 138), northward("c", 1, 1.01, 50), northward("d", 0, 1, 500))
+    feed.send(northward("a", 1, 2, 139), northward("b", 1, 2, 138))
+    feed.send(northward("short", 1, 1.01, 50), northward("from nowhere", 0, 1, 500))
     degree = 3958.8 * math.pi / 180
     assert_same_rows(rows_of(places.route_detours(spark, feed.dir)), [("a", "d", 139.0, degree, 139 / degree)])

@@ -22,7 +22,7 @@ from tests.samples import DAY, add_messy_rides, at, day, ride
 
 
 def test_staging_fails_if_the_backfill_lacks_a_column(spark, feed):
-    file = f"{feed.path('bulk_rides')}/0002.parquet"
+    (file,) = Path(feed.path("bulk_rides")).iterdir()
     pq.write_table(pq.read_table(file).drop_columns("tip_amount"), file)
     with pytest.raises(ValueError, match="tip_amount"):
         stage_rides(spark, feed.dir)
