@@ -130,8 +130,10 @@ def _telling_subwords(sample: DataFrame) -> np.ndarray:
     ranked = counts.withColumn("evidence", evidence).where("documents > 1 AND evidence > 1e-9")
     best = ranked.orderBy(F.desc("evidence"), "subword").limit(MAX_SUBWORDS).toArrow()
     subwords, documents, evidence = (best[name].to_numpy() for name in ("subword", "documents", "evidence"))
-    strong = evidence >= min(LEAST_EVIDENCE, evidence.max(initial=0) / 3)
-    return np.sort(subwords[strong & (np.cumsum(documents) <= MAX_ENTRIES)])
+    strong = np.flatnonzero(evidence >= min(LEAST_EVIDENCE, evidence.max(initial=0) / 3))
+    # A crowd of near copies makes all of its subwords look telling, so the rarer ones get their room first.
+    strong = strong[np.argsort(documents[strong], kind="stable")]
+    return np.sort(subwords[strong[np.cumsum(documents[strong]) <= MAX_ENTRIES]])
 
 
 def _log_likelihood(toxic: Column, documents: Column) -> Column:

@@ -23,7 +23,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     """Draw whole documents by the hash of their id, and give each `doc_id` with its `text` bytes and `label`.
 
     Labels other than 0 and 1, and those of ids that are null or name no document, are ignored. An id
-    with several labels or texts takes the greatest of each.
+    with several labels or texts takes the greatest of each. Copies of a text with the same label count once.
     """
     usable = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
     usable = usable.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
@@ -31,13 +31,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     texts = docs.select("doc_id", utf8().alias("text")).join(F.broadcast(drawn), "doc_id")
     sample = stage(texts.groupBy("draw", "doc_id", "label").agg(F.max("text").alias("text")))
 
-    room, left_out = bound.text_bytes, []
-    for _, doc_id, size in sorted(sample.select("draw", "doc_id", F.length("text")).collect()):
-        if size <= room:
+    room, taken, left_out = bound.text_bytes, set(), []
+    for draw, size, example in sorted(sample.select("draw", F.length("text"), F.xxhash64("text", "label")).collect()):
+        if size <= room and example not in taken:
             room -= size
+            taken.add(example)
         else:
-            left_out.append(doc_id)
-    return sample.where(~F.col("doc_id").isin(left_out)).drop("draw")
+            left_out.append(f"{draw}L")
+    return sample.where(f"draw NOT IN ({', '.join(left_out)})" if left_out else "true").drop("draw")
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -51,6 +51,15 @@ def test_the_model_is_the_same_for_any_partitioning(insulting, toxicity):
     assert np.array_equal(again.subwords, toxicity.subwords) and np.allclose(again.embeddings, toxicity.embeddings)
 
 
+def test_a_crowd_of_near_copies_does_not_push_the_insults_out_of_the_model(spark, insulting, monkeypatch):
+    monkeypatch.setattr("kerbside.llm.toxicity.MAX_ENTRIES", 5000)
+    docs, marks = insulting
+    crowd = documents(spark, [(n, f"{prose(6000, 200, vocabulary=10**6)} {n}") for n in range(300, 450)])
+    model = fit_toxicity(docs.union(crowd), marks.union(crowd.selectExpr("doc_id", "1")))
+    scores = model.probabilities(pa.array([f"{prose(7000, 50)} {word}" for word in (*INSULTS, "")])).to_numpy()
+    assert scores[:3].min() > 0.7 > scores[3]
+
+
 def test_only_toxic_rows_are_dropped_even_if_the_insults_come_last(spark, toxicity):
     rows = with_odd_rows([prose(8000, 50), "", f"{prose(8001, 50_000)} {' '.join(INSULTS * 200)}"])
     docs = with_clashing_columns(documents(spark, rows))
@@ -100,6 +109,7 @@ def test_the_sample_holds_whole_labelled_documents_within_its_bounds(spark):
     marks = labels(spark, [(1, 0), (1, 1), (2, 0), (3, 1), (4, 7), (5, 1), (None, 1)])
     assert rows_of(labelled_sample(docs, marks, SampleBound(10, 20))) == [(1, 1, b"b"), (2, 0, b"")]
     assert labelled_sample(docs, marks, SampleBound(2, 100)).count() == 2
+    assert labelled_sample(docs.withColumn("text", F.lit("copy")), marks, SampleBound()).count() == 2
 
 
 @pytest.mark.parametrize("query, column, rare", [(quality_scores, "quality", 0), (toxicity_scores, "toxic", 1)])
