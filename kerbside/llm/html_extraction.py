@@ -32,6 +32,9 @@ _ARROW_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "tags": pa.string(), "r
 _SHARD = ["host", "shard"]
 _SHARDS_PER_TASK = 1024
 
+# What a page marks as an article is only a teaser if it is this small beside the page's other unique text.
+_TEASER_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Template:
@@ -164,16 +167,18 @@ def _keep(template: Template, shard: pa.Table, shared: pa.Table) -> pa.Table:
     stream = _Stream(shard, template.run_tokens)
     pages, holders = stream.block_pages, _block_holders(template, stream, shared)
     regions = stream.regions if template.use_markup else np.full(len(pages), Region.UNMARKED)
-    best_regions = np.full(len(shard), Region.UNMARKED)
-    np.maximum.at(best_regions, pages, regions)
-    eligible = regions == best_regions[pages]
+    in_article, unmarked = regions == Region.ARTICLE, regions == Region.UNMARKED
 
     host_pages = pc.sum(shared["pages"]).as_py() or 0
     limit = max(template.min_pages, template.min_share * host_pages)
     article_limit = max(template.article_min_pages, template.article_min_share * host_pages)
+    unique = holders < np.where(in_article, article_limit, limit)
+
+    sizes = pc.binary_length(stream.texts).to_numpy()
+    inside, outside = (np.bincount(pages, sizes * chosen, len(shard)) for chosen in (in_article, unmarked & unique))
+    eligible = np.where((inside > _TEASER_SHARE * outside)[pages], in_article, unmarked)
     fewest = np.full(len(shard), np.inf)
     np.minimum.at(fewest, pages[eligible], holders[eligible])
-    unique = holders < np.where(regions == Region.ARTICLE, article_limit, limit)
     kept = eligible & (unique | (holders == fewest[pages]))
     lines = lists_of(np.bincount(pages[kept], minlength=len(shard)), stream.texts.filter(kept))
     return shard.select(["page_id", "url"]).append_column("text", pc.binary_join(lines, "\n"))

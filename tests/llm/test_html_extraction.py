@@ -74,8 +74,9 @@ def test_odd_rows(spark):
     long, copy = prose(1, 60_000), (1, "http://a.test/", unmarked(TOP, QUOTE))
     rows = [copy, copy, (1, "http://a.test/", unmarked(TOP, long)), (None, None, "😀"), (2, "::", None)]
     rows += [(3, "http://b.test/", ""), (4, "http://c.test/", "<nav>menu</nav>")]
+    rows += [(5, "http://d.test/", f"<p>{QUOTE}</p><article>teaser</article>")]
     found = rows_of(extract_main_text(with_clashing_columns(frame(spark, rows, SCHEMA))))
-    texts = [QUOTE, QUOTE, long, "😀", "", "", ""]
+    texts = [QUOTE, QUOTE, long, "😀", "", "", "", QUOTE]
     assert_same_rows(found, [(*row[:2], text, len(text)) for row, text in zip(rows, texts)])
 
 
