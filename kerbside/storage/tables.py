@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from kerbside.operators.changes import CHANGE, DELETE, INSERT, Finder
 from kerbside.operators.conform import union_all
 from kerbside.operators.joins import join_on_keys
-from kerbside.operators.ranking import last_per_key
+from kerbside.operators.ranking import first_per_key
 from kerbside.sources.parquet import file_stream, glob_of
 from kerbside.storage.buckets import read_bucketed, write_bucketed
 from kerbside.storage.folder import Folder, SchemaHistory
@@ -243,7 +243,8 @@ class BucketedTable(KeyedTable):
         # Written as an equality, this test would become a second join key, by which the table isn't bucketed.
         found = stored.join(probes, _HASH).where(self._lookup_key().between(F.col("_sought"), F.col("_sought")))
         if len(live) > 1:
-            found = last_per_key(found, [_HASH, *self.keys], ["_written"])
+            # A merged folder may hold both a key's deletion and the row that was inserted after it.
+            found = first_per_key(found, [_HASH, *self.keys], [F.desc("_written"), F.col(CHANGE) == DELETE])
         return found.where(F.col(CHANGE) != DELETE).drop(CHANGE, _HASH, "_written", "_sought")
 
     def _write(self, changes: DataFrame, path: str, buckets: int) -> None:
