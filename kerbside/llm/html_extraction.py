@@ -100,7 +100,8 @@ def _deal_pages(pages: DataFrame, shard_pages: int) -> DataFrame:
     draw, blocks = F.xxhash64("page_id", "url", "html"), per_text(_parse, _BLOCKS)("html")
     parsed = pages.withColumns({"draw": draw, "blocks": blocks}).drop("html")
     parsed = parsed.join(broadcast_if_small(stage(sizes.where("shards > 1"))), "host", "left").fillna({"shards": 1})
-    return parsed.withColumn("shard", F.pmod("draw", "shards")).drop("draw")
+    # If that join was a shuffle, Spark would otherwise be content to leave each host's shards in one task.
+    return parsed.withColumn("shard", F.pmod("draw", "shards")).drop("draw").repartition(*_SHARD)
 
 
 def _for_every_shard(hosts: DataFrame) -> DataFrame:

@@ -5,10 +5,13 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from kerbside.llm.frames import per_group
 from kerbside.llm.html_blocks import Region, read_blocks
-from kerbside.llm.html_extraction import Template, extract_main_text, host_of
+from kerbside.llm.html_extraction import Template, _deal_pages, extract_main_text, host_of
 from kerbside.llm.queries import page_texts
+from kerbside.session import session_with
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.samples import frame
@@ -70,6 +73,15 @@ def test_a_marked_article_loses_only_what_nearly_all_pages_have(spark):
     assert found == [(n, "\n".join(own)) for n, own in enumerate(articles)]
 
 
+def test_a_big_host_is_spread_over_tasks_even_if_the_table_of_hosts_is_too_big_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("kerbside.operators.joins.BROADCAST_BYTES", -1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    pages = session_with(spark, settings).range(2000).selectExpr("id AS page_id", "'//a.test' AS url", "'x' AS html")
+    shards = _deal_pages(pages, shard_pages=20).groupBy("host", "shard")
+    shards = per_group(shards, lambda rows: rows.select(["shard"]), "shard long")
+    assert shards.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000 / 4
+
+
 def test_odd_rows(spark):
     long, copy = prose(1, 60_000), (1, "http://a.test/", unmarked(TOP, QUOTE))
     rows = [copy, copy, (1, "http://a.test/", unmarked(TOP, long)), (None, None, "😀"), (2, "::", None)]
