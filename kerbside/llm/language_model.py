@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.frames import stage
-from kerbside.llm.ngram_states import LONGEST_SEQUENCE, UNKNOWN, GrownCorpus, grow_states, sum_over_states
+from kerbside.llm.ngram_states import LONGEST_SEQUENCE, PSEUDO_COUNT, GrownCorpus, grow_states, sum_over_states
 from kerbside.llm.texts import utf8
 from kerbside.storage.scratch import release
 
@@ -59,24 +59,26 @@ def score_with_suffix_tree(docs: DataFrame, trains: Column, shape: TreeShape = T
     """
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"), trains.eqNullSafe(True).alias("trains"))
     corpus = grow_states(texts, shape.max_depth + 1, shape.min_count)
-    weights = _state_weights(corpus, shape)
-    sums = stage(sum_over_states(corpus, weights))
-    release(corpus.chunks, weights, *corpus.levels)
-    score = (F.col("base") + F.col("gain")) / math.log(10)
+    mass = corpus.train_tokens + PSEUDO_COUNT * (corpus.levels[0].count() + 1)
+    gains = _state_gains(corpus, mass, shape)
+    sums = stage(sum_over_states(corpus, gains))
+    release(corpus.chunks, gains, *corpus.levels)
+    base = (F.col("log_counts") - F.col("n_tokens") * math.log(mass)) / math.log(10)
+    score = base + F.col("gain") / math.log(10)
     return sums.select(
         "doc_id",
         (~F.col("trains")).alias("held_out"),
         "n_tokens",
-        F.col("known").cast("long").alias("n_known"),
+        "n_known",
         F.lit(corpus.train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base") / math.log(10)).alias("base_score"),
+        base.alias("base_score"),
         score.alias("score"),
         F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
     )
 
 
-def _state_weights(corpus: GrownCorpus, shape: TreeShape) -> DataFrame:
-    """Give each state the log probability of its last word at the root as `base`, and what the tree adds as `gain`.
+def _state_gains(corpus: GrownCorpus, mass: float, shape: TreeShape) -> DataFrame:
+    """Give as `gain` what the tree adds to the root's log probability for each state `node`, where it adds any.
 
     A token's probability is that at the root, times one factor for each of the tree's contexts that its
     history ends in. The factor is the context's back-off weight, unless the word has a probability of its
@@ -84,28 +86,23 @@ def _state_weights(corpus: GrownCorpus, shape: TreeShape) -> DataFrame:
     next token, and the next state corrects those that don't apply. One number per state then suffices.
     """
     words, *longer = corpus.levels
-    spark, mass = words.sparkSession, corpus.train_tokens + 0.5 * (words.count() + 1)
-    root = words.select("node", "count").union(spark.sql(f"SELECT {UNKNOWN}L, 0L"))
-    root = root.withColumn("probability", (F.col("count") + 0.5) / mass)
-    known = F.signum("count").alias("known")
-    weights = root.select("node", known, F.log("probability").alias("base"), F.lit(0.0).alias("gain"))
     if not longer:
-        return stage(weights)
-
+        return words.selectExpr("node", "0D AS gain").limit(0)
+    root = words.where(F.col("count") >= shape.min_count)
+    root = root.withColumn("probability", (F.col("count") + PSEUDO_COUNT) / mass)
     predictions = stage(_predictions(root, longer, shape.discount))
     backoffs = _retained_contexts(predictions, len(longer), shape.min_gain)
-    charged = F.coalesce("backoff", F.lit(0.0))
-    steps = predictions.join(backoffs.selectExpr("node AS context", "backoff AS refund"), "context", "left")
-    step = F.coalesce(F.expr("ln(probability / parent_probability) - refund"), F.lit(0.0)) + charged
-    steps = stage(steps.join(backoffs, "node", "left").select("length", "node", "parent", step.alias("step")))
 
-    levels = [weights.join(backoffs, "node", "left").withColumn("gain", charged).drop("backoff")]
+    steps = predictions.join(backoffs.toDF("context", "refund"), "context", "left").join(backoffs, "node", "left")
+    step = "coalesce(ln(probability / parent_probability) - refund, 0) + coalesce(backoff, 0) AS step"
+    steps = stage(steps.selectExpr("length", "node", "parent", step))
+    levels = [backoffs.join(root, "node", "semi").toDF("node", "gain")]
     for length in range(2, len(longer) + 2):
-        level = steps.where(F.col("length") == length).join(levels[-1].withColumnRenamed("node", "parent"), "parent")
-        levels.append(level.selectExpr("node", "known", "base", "gain + step AS gain"))
-    weights = stage(reduce(DataFrame.unionByName, levels))
+        level = steps.where(F.col("length") == length).join(levels[-1].toDF("parent", "gain"), "parent", "left")
+        levels.append(level.selectExpr("node", "coalesce(gain, 0) + step AS gain").where("gain != 0"))
+    gains = stage(reduce(DataFrame.union, levels))
     release(predictions, backoffs, steps)
-    return weights
+    return gains
 
 
 def _predictions(root: DataFrame, longer: list[DataFrame], discount: float) -> DataFrame:

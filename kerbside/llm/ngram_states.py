@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from kerbside.llm.arrays import MIXER, dense_ranks, distinct_pairs, flatten, lists_of, offsets_of, sort_order
+from kerbside.llm.arrays import (
+    MIXER,
+    dense_ranks,
+    distinct_pairs,
+    find_sorted,
+    flatten,
+    lists_of,
+    offsets_of,
+    sort_order,
+)
 from kerbside.llm.frames import per_group, stage, stage_measuring
 from kerbside.llm.texts import Batches, sliced, split_words
 from kerbside.storage.scratch import release
@@ -29,14 +38,19 @@ BUCKET_ENTRIES = 2**20
 # The state of a word that training never saw.
 UNKNOWN = 0
 
+# What is added to a word's count before its logarithm is taken.
+PSEUDO_COUNT = 0.5
+
 # A node's number modulo this is its length if it is frequent enough to grow, and 0 otherwise.
 _TAGS = 16
 LONGEST_SEQUENCE = _TAGS - 1
 
 _CHUNK = """chunk long, doc_ids array<long>, trains array<boolean>, lengths array<long>, words binary, states binary,
-    candidates long"""
+    candidates long, known array<long>, log_counts array<double>"""
 _QUESTION = "chunk long, bucket long, contexts array<long>, parents array<long>, counts array<long>"
 _ANSWER = f"{_QUESTION}, nodes array<long>"
+_REPLY = "chunk long, bucket long, gains array<double>"
+_SUMS = "doc_id long, trains boolean, n_tokens long, n_known long, log_counts double, gain double"
 
 
 @dataclass(frozen=True)
@@ -77,7 +91,7 @@ def grow_states(texts: DataFrame, longest: int, min_count: int) -> GrownCorpus:
         nodes = "inline(arrays_zip(nodes, contexts, parents, counts)) AS (node, context, parent, count)"
         levels.append(stage(answers.where("chunk IS NULL").selectExpr(nodes)))
 
-        replies = answers.where("chunk IS NOT NULL").select("chunk", "bucket", "nodes").groupBy("chunk")
+        replies = answers.where("chunk IS NOT NULL").select("chunk", "bucket", "nodes", "counts").groupBy("chunk")
         paired = chunks.withColumn("words", F.lit(b"")).groupBy("chunk").cogroup(replies)
         advanced = paired.applyInArrow(partial(_advance, length, buckets), _CHUNK)
         advanced, left = stage_measuring(advanced, candidates=F.sum("candidates"))
@@ -88,20 +102,18 @@ def grow_states(texts: DataFrame, longest: int, min_count: int) -> GrownCorpus:
     return GrownCorpus(chunks, levels, corpus["tokens"], corpus["train_tokens"])
 
 
-def sum_over_states(corpus: GrownCorpus, values: DataFrame) -> DataFrame:
-    """Give each `doc_id`, whether it `trains`, its `n_tokens`, and sums over its tokens' states.
+def sum_over_states(corpus: GrownCorpus, gains: DataFrame) -> DataFrame:
+    """Give each `doc_id`, whether it `trains`, and four sums over its tokens.
 
-    `values` has a row for every `node` and for `UNKNOWN`. Its other columns are doubles, and are summed.
+    They are `n_tokens`, `n_known`, `log_counts` (of their words in training) and the `gain` of their
+    states. `gains` gives that for any frequent `node`. All others have none.
     """
-    names = [name for name in values.columns if name != "node"]
-    buckets = _bucket_count(values, corpus.tokens)
-    asked = corpus.chunks.mapInArrow(partial(_ask_values, buckets), "chunk long, bucket long, nodes array<long>")
-    dealt = values.withColumn("bucket", F.expr(f"node DIV {_TAGS} % {buckets}"))
-    reply = ", ".join(["chunk long, bucket long", *(f"{name} array<double>" for name in names)])
-    replies = asked.groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInArrow(partial(_look_up, names), reply)
-    result = ", ".join(["doc_id long, trains boolean, n_tokens long", *(f"{name} double" for name in names)])
+    buckets = _bucket_count(gains, corpus.tokens)
+    asked = corpus.chunks.mapInArrow(partial(_ask_gains, buckets), "chunk long, bucket long, nodes array<long>")
+    dealt = gains.withColumn("bucket", F.expr(f"node DIV {_TAGS} % {buckets}")).groupBy("bucket")
+    replies = asked.groupBy("bucket").cogroup(dealt).applyInArrow(_look_up, _REPLY)
     paired = corpus.chunks.groupBy("chunk").cogroup(replies.groupBy("chunk"))
-    return paired.applyInArrow(partial(_add_up, names, buckets), result)
+    return paired.applyInArrow(partial(_add_up, buckets), _SUMS)
 
 
 def _bucket_count(df: DataFrame, entries: int) -> int:
@@ -136,6 +148,8 @@ def _make_chunks(batches: Batches) -> Batches:
                 "words": [digests[order].tobytes()],
                 "states": [_pack(states)],
                 "candidates": [len(digests)],
+                "known": [np.empty(0, np.int64)],
+                "log_counts": [np.empty(0)],
             }
         )
 
@@ -208,6 +222,7 @@ def _number_nodes(length: int, buckets: int, min_count: int, questions: pa.Table
     sizes = questions["counts"].combine_chunks().value_lengths().to_numpy()
     replies = questions.select(["chunk", "bucket"]).append_column("nodes", lists_of(sizes, nodes[which]))
     if length == 1:
+        replies = replies.append_column("counts", lists_of(sizes, counts[which]))
         contexts = parents = np.full(len(kept), UNKNOWN)
     described = {"contexts": contexts, "parents": parents, "counts": counts, "nodes": nodes}
     new = pa.table({name: [values[kept]] for name, values in described.items()})
@@ -215,32 +230,43 @@ def _number_nodes(length: int, buckets: int, min_count: int, questions: pa.Table
 
 
 def _advance(length: int, buckets: int, chunk: pa.Table, replies: pa.Table) -> pa.Table:
+    advanced = {name: chunk[name] for name in chunk.column_names}
     if length == 1:
-        states = _by_bucket(replies, "nodes")[_states_of(chunk)]
+        words, counts = _states_of(chunk), _by_bucket(replies, "counts")
+        states = _by_bucket(replies, "nodes")[words]
+        advanced["known"] = [_per_document(chunk, np.sign(counts)[words])]
+        advanced["log_counts"] = [_per_document(chunk, np.log(counts + PSEUDO_COUNT)[words])]
     else:
         own = _Candidates(chunk, length, buckets)
         nodes, states = _receive(replies, own.buckets, "nodes")[own.which], own.states
         states[own.tokens] = np.where(nodes == UNKNOWN, states[own.tokens], nodes)
-    advanced = {"states": [_pack(states)], "candidates": [len(_growing(chunk, states, length + 1))]}
-    return pa.table({**{name: chunk[name] for name in chunk.column_names}, **advanced})
+    advanced |= {"states": [_pack(states)], "candidates": [len(_growing(chunk, states, length + 1))]}
+    return pa.table(advanced)
 
 
-def _ask_values(buckets: int, batches: Batches) -> Batches:
+def _ask_gains(buckets: int, batches: Batches) -> Batches:
     for chunk in sliced(batches, "states", max_bytes=0):
         nodes, _ = dense_ranks(_states_of(chunk))
+        nodes = nodes[nodes % _TAGS > 0]
         yield _send(chunk, nodes // _TAGS % buckets, nodes=nodes)
 
 
-def _look_up(names: list[str], questions: pa.Table, values: pa.Table) -> pa.Table:
-    values, sizes = values.sort_by("node"), questions["nodes"].combine_chunks().value_lengths().to_numpy()
-    rows = np.searchsorted(values["node"].to_numpy(), flatten(questions["nodes"]))
-    lists = {name: lists_of(sizes, values[name].to_numpy()[rows]) for name in names}
-    return pa.table({"chunk": questions["chunk"], "bucket": questions["bucket"], **lists})
+def _look_up(questions: pa.Table, known: pa.Table) -> pa.Table:
+    asked, known = questions["nodes"].combine_chunks(), known.sort_by("node")
+    found, rows = find_sorted(known["node"].to_numpy(), flatten(asked))
+    gains = np.zeros(len(asked.flatten()))
+    gains[found] = known["gain"].to_numpy()[rows]
+    return questions.drop_columns("nodes").append_column("gains", lists_of(asked.value_lengths().to_numpy(), gains))
+
+
+def _add_up(buckets: int, chunk: pa.Table, replies: pa.Table) -> pa.Table:
+    nodes, which = dense_ranks(_states_of(chunk))
+    frequent, gains = nodes % _TAGS > 0, np.zeros(len(nodes))
+    gains[frequent] = _receive(replies, nodes[frequent] // _TAGS % buckets, "gains")
+    kept = (chunk[name].combine_chunks().flatten() for name in ("doc_ids", "trains", "lengths", "known", "log_counts"))
+    names = ["doc_id", "trains", "n_tokens", "n_known", "log_counts", "gain"]
+    return pa.table([*kept, _per_document(chunk, gains[which])], names)
 
 
-def _add_up(names: list[str], buckets: int, chunk: pa.Table, replies: pa.Table) -> pa.Table:
-    (nodes, which), lengths = dense_ranks(_states_of(chunk)), flatten(chunk["lengths"])
-    starts, asked = offsets_of(lengths)[:-1], nodes // _TAGS % buckets
-    sums = {name: np.add.reduceat(_receive(replies, asked, name)[which], starts) for name in names}
-    doc_ids = chunk["doc_ids"].combine_chunks().flatten()
-    return pa.table({"doc_id": doc_ids, "trains": flatten(chunk["trains"]), "n_tokens": lengths, **sums})
+def _per_document(chunk: pa.Table, values: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, offsets_of(flatten(chunk["lengths"]))[:-1])
