@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import distinct_pairs, expand_ranges, lists_of, merge_spans, offsets_of, owners_of, struct_of
 from kerbside.llm.fm_index import FMIndex
-from kerbside.llm.frames import stage, with_fields
+from kerbside.llm.frames import bound_arrow_batches, stage, with_fields
 from kerbside.llm.texts import ASCII_NON_ALPHANUMERIC, SLICE_BYTES, Words, concatenated, per_text, split_words, utf8
 from kerbside.storage.scratch import release
 
@@ -65,6 +65,7 @@ def find_contamination(
         `hit_spans` (merged half-open ranges of word indexes), `item_ids` (sorted, as strings), and
         `clean_text`, the text with those ranges cut out.
     """
+    bound_arrow_batches(docs.sparkSession)
     nothing = {"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
     marked = stored = docs.withColumns(nothing)
     for number, phrases in enumerate(_phrase_blocks(benchmark, window, block_bytes)):

@@ -19,12 +19,25 @@ _WRITE_SETTINGS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 12 * 2**20
+
 DOCUMENT_KEY = ["key_id", "key_text"]
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python small batches from now on, unless the session says otherwise.
+
+    Each batch is copied several times outside the executor's heap, and this changes no result.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 @contextmanager
 def frugal_writes(spark: SparkSession) -> Iterator[None]:
     """Have a block's writes use little memory and free their shuffle files, unless the session says otherwise."""
+    bound_arrow_batches(spark)
     unset = [key for key in _WRITE_SETTINGS if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, _WRITE_SETTINGS[key])

@@ -71,7 +71,9 @@ class Words:
 
 def concatenated(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Give the bytes of strings or binary values and the offset of each. A null has no bytes."""
-    values = values.cast(pa.large_binary()).fill_null(b"")
+    values = values.cast(pa.large_binary())
+    if values.null_count:
+        values = values.fill_null(b"")
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset) if len(values) else offsets_of([])
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

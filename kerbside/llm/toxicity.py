@@ -28,6 +28,7 @@ MAX_ENTRIES = 2**22
 
 _HASH_BITS = 40
 _TRAINING_SLICE_BYTES = 2**19
+_SCORING_SLICE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str = "text") -> Column:
         """Give the probability that a whole text is toxic. A null or empty one has the zero vector as its mean."""
-        return per_text(self.probabilities, "double", 2**21)(text)
+        return per_text(self.probabilities, "double", _SCORING_SLICE_BYTES)(text)
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """Score a slice of texts. The model is linear, so each embedding is projected before the mean is taken."""
