@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.graph import both_ways, compose_labels, number_nodes, relabel
+from kerbside.operators.hot_keys import RepeatedJoin
 from kerbside.operators.windows import with_key_totals
 from kerbside.storage.scratch import materialize, materialize_measuring, release
 
@@ -40,10 +41,11 @@ def _move_nodes(links: DataFrame, total: float, tolerance: float) -> tuple[DataF
     """Start with every node alone, and return the best labels found with the modularity they gained."""
     alone = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     labels = materialize(alone.withColumn("label", F.col("node")))
-    proposed, modularity = _propose_moves(links, labels, total)
+    by_target = RepeatedJoin(links, ["target"])
+    proposed, modularity = _propose_moves(by_target, labels, total)
     initial = modularity
     while proposed is not None:
-        following, reached = _propose_moves(links, proposed, total)
+        following, reached = _propose_moves(by_target, proposed, total)
         step = reached - modularity
         if step > 0:
             labels, proposed, modularity = proposed, labels, reached
@@ -53,10 +55,11 @@ def _move_nodes(links: DataFrame, total: float, tolerance: float) -> tuple[DataF
             break
     if proposed is not None:
         release(proposed)
+    by_target.release()
     return labels, modularity - initial
 
 
-def _propose_moves(links: DataFrame, labels: DataFrame, total: float) -> tuple[DataFrame | None, float]:
+def _propose_moves(links: RepeatedJoin, labels: DataFrame, total: float) -> tuple[DataFrame | None, float]:
     """Return the labels after each node's best move, or None if no node moves, and the present modularity.
 
     A community's volume is the sum of its nodes' degrees. What a node gains from a community is
@@ -66,7 +69,7 @@ def _propose_moves(links: DataFrame, labels: DataFrame, total: float) -> tuple[D
     sized = with_key_totals(labels, ["label"], "node", volume=(F.sum, F.col("degree")))
     neighbours = sized.selectExpr("node AS target", "label AS option", "volume AS option_volume")
     options = (
-        links.join(neighbours, "target")
+        links.join(neighbours)
         .groupBy(F.col("source").alias("node"), "option", "option_volume")
         .agg(F.sum("weight").alias("weight"), F.expr("sum(if(source = target, 0, weight)) AS to_others"))
     )

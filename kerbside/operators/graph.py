@@ -1,13 +1,16 @@
 """Graph algorithms over tables of edges from `source` to `target`.
 
-Every iteration is a join and an aggregation between scratch tables. Plans therefore stay short, a
-lost executor costs at most one iteration, and adaptive execution can split the edges of a hub. Each
-iteration's table is freed as soon as the next is stored.
+Every iteration is a join and an aggregation between scratch tables. Plans therefore stay short, and a
+lost executor costs at most one iteration. Each iteration's table is freed as soon as the next is stored.
+
+Edges that stay the same are shuffled once, with those of a hub spread over many buckets, and only the
+nodes' values move after that. Where each iteration makes new edges, adaptive execution splits a hub's.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.hot_keys import RepeatedJoin, look_up
 from kerbside.storage.scratch import materialize, materialize_measuring, release
 
 
@@ -27,9 +30,9 @@ def number_nodes(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)")
     degrees = ends.groupBy("node").agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"))
     nodes = materialize(degrees.sortWithinPartitions("node").withColumn("number", F.monotonically_increasing_id()))
-    edges = edges.join(nodes, F.expr("target = node")).selectExpr("source", "number AS target", "weight")
-    edges = edges.join(nodes, F.expr("source = node")).selectExpr("number AS source", "target", "weight", "outgoing")
-    return nodes, edges
+    numbered = look_up(edges, nodes.selectExpr("node AS target", "number AS target_number"), ["target"])
+    numbered = look_up(numbered, nodes.selectExpr("node AS source", "number", "outgoing"), ["source"], counted_in=edges)
+    return nodes, numbered.selectExpr("number AS source", "target_number AS target", "weight", "outgoing")
 
 
 def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -84,22 +87,23 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     nodes, edges = number_nodes(edges)
     count = max(nodes.count(), 1)
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = materialize(edges.select(F.col("source").alias("number"), "target", share))
+    links = RepeatedJoin(edges.select(F.col("source").alias("number"), "target", share), ["number"])
 
     received, equal_part = nodes.selectExpr("number", "0D AS received"), 1 / count
     for _ in range(iterations):
-        flows = _with_scores(links, received, equal_part).groupBy(F.col("target").alias("number"))
-        flows = flows.agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+        flows = links.join(received, "left").groupBy(F.col("target").alias("number"))
+        flows = flows.agg(F.sum(_score(equal_part) * F.col("share")).alias("received"))
         earlier, (received, sent) = received, materialize_measuring(flows, total=F.sum("received"))
         release(earlier)
         equal_part = (1 - (sent["total"] or 0)) / count
-    release(links)
-    return _with_scores(nodes, received, equal_part).select("node", "score", "outgoing", "incoming")
+    links.release()
+    scored = nodes.join(received, "number", "left")
+    return scored.select("node", _score(equal_part).alias("score"), "outgoing", "incoming")
 
 
-def _with_scores(rows: DataFrame, received: DataFrame, equal_part: float) -> DataFrame:
+def _score(equal_part: float) -> Column:
     """A node's score is what it received along edges, plus an equal part of all that wasn't sent that way."""
-    return rows.join(received, "number", "left").withColumn("score", F.coalesce("received", F.lit(0)) + equal_part)
+    return F.coalesce("received", F.lit(0)) + equal_part
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -108,9 +112,10 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Edge costs must be positive. Only the nodes that improved in one iteration are expanded in the
     next, and the search ends when none does.
     """
+    links = RepeatedJoin(edges.selectExpr("source AS node", "target", "cost"), ["node"])
     best = materialize(origins.selectExpr("node", "struct(0L AS cost, 0 AS legs) AS way", "true AS improved"))
     while True:
-        frontier = best.where("improved").join(edges, F.expr("node = source"))
+        frontier = links.join(best.where("improved"))
         offers = frontier.selectExpr("target", "struct(way.cost + cost AS cost, way.legs + 1 AS legs)", "true")
         # On a tie the known way sorts first, so only a strictly better one counts as an improvement.
         chosen = best.withColumn("improved", F.lit(False)).union(offers).groupBy("node")
@@ -118,4 +123,5 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
         earlier, (best, progress) = best, materialize_measuring(chosen, improved=F.count_if("improved"))
         release(earlier)
         if not progress["improved"]:
+            links.release()
             return best.select("node", "way.*")

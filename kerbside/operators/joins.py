@@ -53,13 +53,22 @@ class Entry:
         return [self.rename.get(column, column) for column in self.columns]
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """Give a table's size as Spark works it out from its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(lookup: DataFrame) -> bool:
+    """Tell whether a lookup takes at most `BROADCAST_BYTES`."""
+    return size_in_bytes(lookup) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Ask for a broadcast if the lookup's size, as Spark works it out from its files, is under `BROADCAST_BYTES`.
+    """Ask for a broadcast if the lookup `is_small`.
 
     A larger one is left to the planner, which shuffles it and splits the partitions of hot keys.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def wide_table(entries: Sequence[Entry], open_table: Callable[[str], DataFrame]) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.conform import union_all
-from kerbside.operators.joins import Entry, broadcast_if_small
+from kerbside.operators.hot_keys import look_up
+from kerbside.operators.joins import Entry
 from kerbside.plans.data import RideData, open_data
 from kerbside.plans.lake import WIDE_TABLE, Lake
 from kerbside.plans.silver import RIDE_LOOKUPS, OpenLookup, build_silver, enrich
@@ -76,13 +77,13 @@ def account_for_wide_rows(store: Store, silver: Store) -> DataFrame:
 
 
 def join_star(tables: Mapping[StarTable, DataFrame]) -> DataFrame:
-    """Join the fact to its six dimensions. Every fact row comes out exactly once."""
+    """Join the fact to its six dimensions. Every fact row comes out exactly once, and hot keys are split."""
     report = tables[FACT].selectExpr(*FACT.keys, *_REPORTED[FACT])
     for dimension, columns in _REPORTED.items():
         if dimension is not FACT:
             rows = tables[dimension].where("valid_to IS NULL") if dimension is LOCATIONS else tables[dimension]
-            rows = broadcast_if_small(rows.selectExpr(*dimension.keys, *columns))
-            report = report.join(rows, list(dimension.keys), "left")
+            rows = rows.selectExpr(*dimension.keys, *columns)
+            report = look_up(report, rows, dimension.keys, counted_in=tables[FACT])
     return report.selectExpr(*FACT.keys, *(name for columns in _REPORTED.values() for name in columns))
 
 

@@ -4,7 +4,7 @@ Spark writes and reads buckets only through a catalog entry. Each call here make
 a new name and drops it again at once, which leaves the files alone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_bucketed(rows: DataFrame, path: str, column: str, buckets: int) -> None:
+def write_bucketed(rows: DataFrame, path: str, columns: Sequence[str], buckets: int) -> None:
     """Write a new folder, given with its scheme, that has one Parquet file for each bucket with rows."""
     with _passing_entry(rows.sparkSession) as name:
-        rows.repartition(buckets, column).write.bucketBy(buckets, column).saveAsTable(name, "parquet", path=path)
+        rows.repartition(buckets, *columns).write.bucketBy(buckets, *columns).saveAsTable(name, "parquet", path=path)
 
 
-def read_bucketed(spark: SparkSession, pattern: str, schema: T.StructType, column: str, buckets: int) -> DataFrame:
-    """Read folders of `write_bucketed` as one table, which a join on the bucket column needn't shuffle."""
+def read_bucketed(
+    spark: SparkSession, pattern: str, schema: T.StructType, columns: Sequence[str], buckets: int
+) -> DataFrame:
+    """Read folders of `write_bucketed` as one table, which a join on the bucket columns needn't shuffle."""
     location = pattern.replace("\\", "\\\\").replace("'", "\\'")
     with _passing_entry(spark) as name:
-        layout = f"USING parquet CLUSTERED BY ({column}) INTO {buckets} BUCKETS"
+        layout = f"USING parquet CLUSTERED BY ({', '.join(columns)}) INTO {buckets} BUCKETS"
         spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) {layout} LOCATION '{location}'")
         return spark.table(name)
 

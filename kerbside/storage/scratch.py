@@ -1,13 +1,14 @@
 """Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from kerbside.storage.buckets import read_bucketed, write_bucketed
 from kerbside.storage.folder import TemporaryFolder
 
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -48,6 +49,16 @@ def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def materialize_bucketed(df: DataFrame, columns: Sequence[str], buckets: int) -> DataFrame:
+    """Materialize a result so that any number of joins on the given columns read it without a shuffle."""
+    folder = _new_folder(df.sparkSession, "table")
+    path = f"{folder.qualified()}/rows"
+    write_bucketed(df, path, columns, buckets)
+    table = read_bucketed(df.sparkSession, path, df.schema.toNullable(), columns, buckets)
+    _folders[table] = folder
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Remove results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
     for table in tables:

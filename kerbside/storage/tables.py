@@ -235,7 +235,7 @@ class BucketedTable(KeyedTable):
         buckets, pattern = live[0].buckets, f"{self._folder.qualified()}/{glob_of(layer.name for layer in live)}/rows"
         schema = self.schema.add(CHANGE, T.StringType()).add(_HASH, T.LongType())
         number = F.expr("CAST(left(substring_index(_metadata.file_path, '/', -3), 8) AS INT)")
-        stored = read_bucketed(self.spark, pattern, schema, _HASH, buckets).withColumn("_written", number)
+        stored = read_bucketed(self.spark, pattern, schema, [_HASH], buckets).withColumn("_written", number)
 
         probes = wanted.withColumn("_sought", self._lookup_key()).drop(*self._found_by)
         hashes = F.array(*(F.xxhash64("_sought", F.lit(salt)) for salt in range(self._salts)))
@@ -250,7 +250,7 @@ class BucketedTable(KeyedTable):
     def _write(self, changes: DataFrame, path: str, buckets: int) -> None:
         salt = F.pmod(F.hash(*self.keys), F.lit(self._salts))
         hashed = changes.withColumn(_HASH, F.xxhash64(self._lookup_key(), salt))
-        write_bucketed(hashed, Folder(self.spark, path).qualified(), _HASH, buckets)
+        write_bucketed(hashed, Folder(self.spark, path).qualified(), [_HASH], buckets)
 
     def _lookup_key(self) -> Column:
         """Equal values of different types hash differently, so all get the stored types."""

@@ -1,5 +1,6 @@
 """The shape of the physical plans, which decides whether they hold at scale."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,12 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.changes import CHANGE, INSERT, Precedence, upsert_changes, winner_changes
 from kerbside.operators.graph import page_rank, shortest_paths
+from kerbside.operators.hot_keys import RepeatedJoin, look_up
 from kerbside.operators.intervals import overlapping_pairs
 from kerbside.operators.joins import Entry, wide_table
 from kerbside.operators.windows import scan_in_order, with_key_totals
 from kerbside.plans.data import open_data
+from kerbside.plans.gold import star_ride_report
 from kerbside.plans.silver import enrich
 from kerbside.plans.star import DRIVERS
 from kerbside.reports.demand import hourly_demand_and_surge
@@ -21,7 +24,7 @@ from kerbside.storage.tables import Store
 from kerbside.streaming.current_state import driver_history
 from kerbside.streaming.merge import Flow
 from kerbside.streaming.rides import REBOOKINGS
-from tests.samples import ride
+from tests.samples import add_messy_lookups, add_messy_rides, ride
 
 
 def plan_of(df) -> str:
@@ -41,6 +44,15 @@ def as_if_large(spark):
     return session_with(spark, settings)
 
 
+@pytest.fixture
+def unaided(as_if_large, monkeypatch):
+    """A session in which Spark splits no hot key by itself, and a key is hot from a few hundred rows on."""
+    monkeypatch.setattr("kerbside.operators.joins.BROADCAST_BYTES", 8192)
+    monkeypatch.setattr("kerbside.operators.hot_keys.PART_ROWS", 300)
+    monkeypatch.setattr("kerbside.operators.hot_keys.JOIN_BUCKET_BYTES", 20_000)
+    return session_with(as_if_large, {"spark.sql.adaptive.enabled": "false"})
+
+
 @pytest.fixture
 def scratch_folders(monkeypatch) -> list[tuple[Path, int]]:
     """Each scratch folder that a test makes, with the number of them that were on disk just then."""
@@ -79,6 +91,36 @@ def test_a_large_lookup_is_shuffled_and_its_hot_key_is_split(as_if_large, monkey
     assert "skew=true" in plan_of(wide) and "Broadcast" not in plan_of(wide)
 
 
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0)"])
+def test_a_look_up_spreads_a_hot_or_missing_key_and_equals_a_plain_join(unaided, key):
+    rows = with_hot_key(unaided).selectExpr("id", f"{key} AS key")
+    lookup = materialize(unaided.range(4010).selectExpr("id % 4000 AS key", "sha(string(id)) AS name"))
+    found = look_up(rows, lookup, ["key"])
+    assert Counter(found.collect()) == Counter(rows.join(lookup, "key", "left").collect())
+    assert "SortMergeJoin" in plan_of(found) and largest_share_of_a_task(found) < 1 / 12
+
+
+def test_the_star_report_is_the_same_when_its_dimensions_are_too_large_to_broadcast(spark, feed, monkeypatch):
+    add_messy_lookups(feed)
+    add_messy_rides(feed, 0)
+    expected = Counter(star_ride_report(spark, feed.dir).collect())
+    monkeypatch.setattr("kerbside.operators.hot_keys.is_small", lambda lookup: False)
+    monkeypatch.setattr("kerbside.operators.hot_keys.PART_ROWS", 2)
+    assert expected and Counter(star_ride_report(spark, feed.dir).collect()) == expected
+
+
+def test_a_repeated_join_shuffles_only_the_other_side_and_spreads_a_hub(unaided):
+    edges = with_hot_key(unaided)
+    nodes = materialize(unaided.range(4000).selectExpr("id AS key", "sha(string(id)) AS name"))
+    repeated = RepeatedJoin(edges, ["key"])
+    for how in ("inner", "left"):
+        joined = repeated.join(nodes, how)
+        above_edges, scan, _ = plan_of(joined).partition("Bucketed: true")
+        assert scan and "Exchange" not in above_edges
+        assert Counter(joined.collect()) == Counter(edges.join(nodes, "key", how).collect())
+        assert largest_share_of_a_task(joined) < 1 / 8
+
+
 def test_a_report_parses_once_reads_few_columns_and_drops_repeats_before_the_shuffle(spark, data_dir):
     plan = plan_of(hourly_demand_and_surge(spark, data_dir))
     assert sum("from_json" in line for line in plan.splitlines()) == 1
@@ -140,10 +182,12 @@ def test_a_history_writes_one_scratch_table_per_batch(spark, feed, store, scratc
 def test_graph_loops_hold_two_iterations_on_disk(spark, scratch_folders):
     chain = spark.range(5, numPartitions=1).selectExpr("id AS source", "id + 1 AS target", "1L AS weight", "1L AS cost")
     assert shortest_paths(chain, spark.range(1).toDF("node")).count() == 6
-    assert len(scratch_folders) > 5 and max(count for _, count in scratch_folders) == 2
+    # Beside the iterations, a loop stores its bucketed edges and their hot keys. Only its result outlasts it.
+    assert len(scratch_folders) > 8 and max(count for _, count in scratch_folders) == 2 + 2
+    assert sum(path.exists() for path, _ in scratch_folders) == 1
     scratch_folders.clear()
-    # Beside the iterations, PageRank stores its edges, its nodes and the links between their numbers.
-    assert page_rank(chain, iterations=5).count() == 6 and max(count for _, count in scratch_folders) == 3 + 2
+    # PageRank also stores its named edges and its nodes.
+    assert page_rank(chain, iterations=5).count() == 6 and max(count for _, count in scratch_folders) == 4 + 2
 
 
 def test_a_crowded_rebooking_slot_and_a_crowded_driver_cell_spread_over_many_tasks(as_if_large, monkeypatch):
