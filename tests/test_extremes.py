@@ -26,20 +26,24 @@ ROWS_WITHOUT_INPUT = {
 QUERIES = {name: query for name, query in find_queries().items() if name not in OTHER_INPUTS}
 
 
-@pytest.fixture(scope="module")
-def extreme_dir(tmp_path_factory) -> str:
-    feed = Feed(tmp_path_factory.mktemp("extreme"))
-    add_messy_lookups(feed)
-    add_messy_rides(feed, 0)
+def extreme_rides(booked: float) -> list[dict]:
+    """Make a ride for each column and each end of its type."""
     ends = {REAL: [1.7e308, 1.7e308, -1.7e308, 5e-324, -0.0, 1e20], WHOLE: [2**63 - 1, -(2**63)]}
     changes = [{name: value} for name, kind in RIDE_FIELDS.items() for value in ends.get(kind, ["", "\x00" * 9999])]
     changes += [{name: "1969-12-31T23:59:59.5"} for name in RIDE_FIELDS if name.endswith("timestamp")]
     changes += [{"total_fare": 1.7e308, "passenger_id": "rich"}] * 2
     usual = {name: 5.0 for name, kind in RIDE_FIELDS.items() if kind == REAL} | {"duration_minutes": 5}
     usual |= {"dropoff_location_id": "b", "pickup_timestamp": str(at(5)), "dropoff_timestamp": str(at(10))}
+    return [ride(f"{booked}-{n}", booked, driver_id=str(n)) | usual | change for n, change in enumerate(changes)]
+
+
+@pytest.fixture(scope="module")
+def extreme_dir(tmp_path_factory) -> str:
+    feed = Feed(tmp_path_factory.mktemp("extreme"))
+    add_messy_lookups(feed)
+    add_messy_rides(feed, 0)
     for booked in (0, 30_000):
-        rides = (ride(f"{booked}-{n}", booked, driver_id=str(n)) | usual | change for n, change in enumerate(changes))
-        feed.send(*rides, enqueued=booked)
+        feed.send(*extreme_rides(booked), enqueued=booked)
     return feed.dir
 
 
@@ -57,3 +61,16 @@ def test_extreme_values(spark, extreme_dir, with_siblings, name):
         assert QUERIES[name](spark, extreme_dir).toArrow().num_rows > 0
 
     with_siblings(check)
+
+
+@pytest.mark.parametrize("name", ["first_ride_deliveries", "fact_rides", "dim_booking"])
+def test_ends_of_types_arrive_unchanged(spark, extreme_dir, with_siblings, name):
+    def check(name):
+        result = QUERIES[name](spark, extreme_dir).drop("booking_timestamp").toArrow()
+        stored = {row["ride_id"]: row for row in result.to_pylist()}
+        for sent in extreme_rides(0):
+            sent["rating"] = int(sent["rating"]) if abs(sent["rating"]) < 2**63 else None
+            expected = {column: value for column, value in sent.items() if column in result.column_names}
+            assert {column: stored[sent["ride_id"]][column] for column in expected} == expected
+
+    with_siblings(check)
