@@ -16,6 +16,14 @@ CACHE_BYTES = 32 * 2**20
 _BYTES_PER_CALL = 2**13
 _PIECES_PER_STRING = 16
 
+# A word is cut off from these marks, so that it is encoded once whichever of them follows it.
+_PUNCTUATION = ".,;:!?"
+
+# What a byte may end or begin. A token ends where the byte before and the byte after share a flag.
+_AT_SPACE, _AT_PUNCTUATION = 1, 2
+_ENDS = bytes((0x20 < code < 0x7F) * _AT_SPACE | bytes([code]).isalpha() * _AT_PUNCTUATION for code in range(256))
+_BEGINS = bytes((char in " \n") * _AT_SPACE | (char in _PUNCTUATION) * _AT_PUNCTUATION for char in map(chr, range(256)))
+
 
 class Encoder:
     """Encodes whole texts. Where the vocabulary allows it, each different word is encoded only once."""
@@ -33,7 +41,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of valid UTF-8 texts, one text after the other, and where each text's ids end."""
-        if not self._ends_tokens_at_white_space():
+        if not self._ends_tokens_with_words():
             ids = self._call(texts)
             return flatten(ids), ids.offsets.to_numpy()[1:]
         data, offsets = concatenated(texts)
@@ -44,8 +52,8 @@ class Encoder:
         ids = self._recall(pieces.dictionary).take(pieces.indices)
         return flatten(ids), offsets_of(ids.value_lengths().to_numpy())[np.searchsorted(cuts, offsets[1:])]
 
-    def _ends_tokens_at_white_space(self) -> bool:
-        """The byte-level pattern never joins a visible character with white space that follows it."""
+    def _ends_tokens_with_words(self) -> bool:
+        """The byte-level pattern joins no visible character with white space after it, and no letter with a mark."""
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         return (
             isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -53,6 +61,7 @@ class Encoder:
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
             and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+            and not any(mark in token.content for token in added for mark in _PUNCTUATION)
         )
 
     def _recall(self, pieces: pa.Array) -> pa.ListArray:
@@ -92,12 +101,13 @@ class Encoder:
 
 
 def _token_bounds(data: np.ndarray) -> np.ndarray:
-    """Mark the offset of each space or line feed after a character that is surely no white space.
+    """Mark the offset of each punctuation mark after an ASCII letter, and each space or line feed after visible text.
 
-    Those are the visible ASCII characters and all from U+00C0 to U+07FF.
+    The characters that are surely no white space are the visible ASCII ones and all from U+00C0 to U+07FF.
     """
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    raw = bytearray(data)
+    ends, begins = (np.frombuffer(raw.translate(flags), np.uint8) for flags in (_ENDS, _BEGINS))
+    ends[1:] |= ((data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)) * np.uint8(_AT_SPACE)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    cut[1:-1] = ends[:-1] & begins[1:]
     return cut

@@ -75,6 +75,7 @@ def test_damage_and_a_foreign_table_are_noticed():
 
 
 _FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　aB7é日😀'.", " ", "'s", "'ll", "word", "<|endoftext|>"]
+_FRAGMENTS += [*",;:!?×<", "word.", "...", "?!"]
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -86,6 +87,14 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
     assert [own.tolist() for own in np.split(ids, ends[:-1])] == expected
 
 
+@pytest.mark.parametrize("added", ["e.g.", "user:", "two words"])
+def test_an_added_token_is_never_cut_apart(vocabulary, added):
+    tokenizer, text = Tokenizer.from_file(str(vocabulary)), f"Say {added} and stop."
+    tokenizer.add_tokens([added])
+    ids, _ = Encoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert tokenizer.token_to_id(added) in ids and ids.tolist() == tokenizer.encode(text).ids
+
+
 @pytest.mark.parametrize("end_id", [2, 100_000])
 def test_odd_rows_come_back_in_id_order_from_many_shards(spark, tmp_path, vocabulary, plain_ids, end_id):
     spark = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
