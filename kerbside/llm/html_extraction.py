@@ -2,12 +2,15 @@
 
 A page is a stream of tags and words. A host's streams are concatenated and their suffixes sorted,
 which shows the long runs that many different pages share: the host's template. Blocks that these runs
-cover are removed and the unique ones stay. What changes from page to page, like adverts and reader
+cover are removed and the unique ones stay. What stands on one page only, like reader
 comments, can't show up that way, and is recognised by its markup.
 
-A big host is dealt into shards, and yet its counts are exact. A run on some share of a host's pages
-is on that share of the pages of at least one shard (Savasere, Omiecinski and Navathe, 1995). So each
-shard's suffix array proposes runs, and all shards then count the proposals. Pages are shuffled once.
+A big host is dealt into shards, and yet its counts are exact: the shards' counts are summed by host
+and run, and each sum goes back to the shards that hold the run. Pages are shuffled once.
+
+Sums that can't change any page's text are spared. Shards first ask for every run in unmarked text that a
+page might keep, and for the runs that might reach the limit for articles: one on some share of a host's
+pages is on that share of the pages of at least one shard (Savasere, Omiecinski and Navathe, 1995).
 """
 
 from dataclasses import dataclass
@@ -16,11 +19,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from kerbside.llm.arrays import MIXER, distinct_pairs, find_sorted, lists_of
+from kerbside.llm.arrays import MIXER, distinct_pairs, find_sorted, lists_of, offsets_of, run_starts
 from kerbside.llm.frames import per_group, stage
 from kerbside.llm.html_blocks import Region, read_blocks
 from kerbside.llm.suffix_array import sort_suffixes
@@ -32,6 +35,9 @@ _ARROW_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "tags": pa.string(), "r
 _SHARD = ["host", "shard"]
 _SHARDS_PER_TASK = 1024
 
+# Runs are asked for by these bits of their hash, which bounds a host's list. All runs in such a slot are summed.
+_SLOT_MASK = 2**16 - 1
+
 # What a page marks as an article is only a teaser if it is this small beside the page's other unique text.
 _TEASER_SHARE = 0.1
 
@@ -42,8 +48,8 @@ class Template:
 
     Attributes:
         run_tokens: The least length of a shared run, in tags and words.
-        min_pages: The least number of different pages that hold it.
-        min_share: The least share of the host's pages that hold it.
+        min_pages: The least number of different pages that hold it. Pages with the same blocks count once.
+        min_share: The least share of the host's different pages that hold it. Above 0, the limit grows with the host.
         article_min_pages: The same as `min_pages`, for text that the page itself marks as its article.
         article_min_share: The same as `min_share`, for such text. Articles that merely quote each other stay whole.
         min_coverage: A block goes if such runs cover this share of its words.
@@ -52,7 +58,7 @@ class Template:
 
     run_tokens: int = 8
     min_pages: int = 2
-    min_share: float = 0.25
+    min_share: float = 0.0
     article_min_pages: int = 5
     article_min_share: float = 0.8
     min_coverage: float = 0.7
@@ -69,27 +75,30 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), shard_p
     """Give every page's `page_id` and `url`, its main `text` with a line for each block, and that text's `n_chars`.
 
     Every row is a page, whatever its id. Null or empty HTML gives an empty text, and pages without a
-    host are compared with each other. A page that would keep nothing is a copy of others, like a
-    repeated row, and keeps its least shared blocks. Other columns are ignored, and no rows give no rows.
+    host are compared with each other. A page that would keep nothing is a near copy of others,
+    and keeps its least shared blocks. Other columns are ignored, and no rows give no rows.
 
     Args:
         pages: Pages with a `page_id`, a `url` and `html` of any length.
         template: The limits beyond which shared text is boilerplate.
         shard_pages: About how many pages one suffix array covers at most. It doesn't change the result.
     """
-    shards = _deal_pages(pages, shard_pages).groupBy(*_SHARD)
-    proposed = per_group(shards, partial(_propose_runs, template), "host string, shards long, run long").distinct()
-    proposed = proposed.groupBy("host", "shards").agg(F.collect_list("run").alias("runs"))
+    shards = _deal_pages(pages, shard_pages).withColumn("content", F.xxhash64("blocks")).groupBy(*_SHARD)
+    originals = _originals(shards)
+    asked = shards.cogroup(originals.groupBy(*_SHARD)).applyInArrow(
+        partial(_ask_for_runs, template), "host string, shards long, slot long"
+    )
+    asked = asked.distinct().groupBy("host", "shards").agg(F.collect_list("slot").alias("slots"))
 
-    counts = shards.cogroup(_for_every_shard(proposed).groupBy(*_SHARD)).applyInArrow(
-        partial(_count_runs, template), "host string, shards long, run long, holders long, pages long"
+    counts = shards.cogroup(_notes(originals, asked)).applyInArrow(
+        partial(_count_runs, template), "host string, shard long, run long, holders long"
     )
-    counts = counts.groupBy("host", "shards", "run").agg(*(F.sum(name).alias(name) for name in ("holders", "pages")))
-    shared = counts.where(F.col("holders") >= F.col("pages") * min(template.min_share, template.article_min_share))
-    shared = shared.groupBy("host", "shards", "pages").agg(F.collect_list(F.struct("run", "holders")).alias("runs"))
+    shared = counts.withColumn("holders", F.sum("holders").over(Window.partitionBy("host", "run")))
+    shared = shared.where(F.col("holders") >= min(template.min_pages, template.article_min_pages))
+    sizes = originals.groupBy("host", "shards").agg(F.sum(F.size("contents")).alias("pages"))
 
     result = f"{pages.select('page_id', 'url').schema.toNullable().toDDL()}, text string"
-    texts = shards.cogroup(_for_every_shard(shared).groupBy(*_SHARD)).applyInArrow(partial(_keep, template), result)
+    texts = shards.cogroup(_notes(shared, sizes)).applyInArrow(partial(_keep, template), result)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -104,6 +113,19 @@ def _deal_pages(pages: DataFrame, shard_pages: int) -> DataFrame:
     return parsed.withColumn("shard", F.pmod("draw", "shards")).drop("draw").repartition(*_SHARD)
 
 
+def _originals(shards: GroupedData) -> DataFrame:
+    """List the `contents` that each shard counts. Copies stay spread out, and the first shard with one counts it."""
+    columns = ["host", "shards", "shard", "content"]
+    held = per_group(shards, lambda shard: shard.select(columns), "host string, shards long, shard long, content long")
+    firsts = held.groupBy("host", "shards", "content").agg(F.min("shard").alias("shard"))
+    return firsts.groupBy("shards", *_SHARD).agg(F.collect_list("content").alias("contents"))
+
+
+def _notes(of_shards: DataFrame, of_hosts: DataFrame) -> GroupedData:
+    """Group each shard's rows with its host's row. Either kind has nulls in the columns of the other."""
+    return of_shards.unionByName(_for_every_shard(of_hosts), allowMissingColumns=True).groupBy(*_SHARD)
+
+
 def _for_every_shard(hosts: DataFrame) -> DataFrame:
     """Copy each host's row to all of its shards, in two steps so that no task makes very many copies."""
     firsts = F.expr(f"explode(sequence(0L, shards - 1, {_SHARDS_PER_TASK}L))")
@@ -142,42 +164,70 @@ class _Stream:
         return self.run_starts[found], which
 
 
-def _propose_runs(template: Template, shard: pa.Table) -> pa.Table:
-    """Give the runs whose intervals of the suffix array reach enough of the shard's pages."""
-    stream = _Stream(shard, template.run_tokens)
+def _shard_counts(template: Template, stream: _Stream, shard: pa.Table, notes: pa.Table) -> tuple[np.ndarray, ...]:
+    """Give a shard's runs, and how many of the pages that it counts lie in each one's interval of the suffix array."""
+    contents, firsts = np.unique(shard["content"].to_numpy(), return_index=True)
+    counted = np.zeros(len(shard), bool)
+    counted[firsts] = np.isin(contents, pc.list_flatten(notes["contents"]).to_numpy())
+
     suffixes, intervals = sort_suffixes(stream.numbers, template.run_tokens)
-    intervals, _, _ = distinct_pairs(intervals[stream.run_starts], stream.pages[stream.run_starts])
-    least = min(template.min_pages, template.article_min_pages) if shard["shards"][0].as_py() == 1 else 1
-    least = max(least, int(min(template.min_share, template.article_min_share) * len(shard)))
-    return _about_host(shard, run=stream.runs[suffixes[np.flatnonzero(np.bincount(intervals) >= least)]])
+    intervals, pages, _ = distinct_pairs(intervals[stream.run_starts], stream.pages[stream.run_starts])
+    holders, held = np.bincount(intervals[counted[pages]], minlength=len(suffixes)), intervals[run_starts(intervals)]
+    if pc.max(shard["shards"]).as_py() == 1:
+        held = held[holders[held] >= min(template.min_pages, template.article_min_pages)]
+    return stream.runs[suffixes[held]], holders[held]
 
 
-def _count_runs(template: Template, shard: pa.Table, proposed: pa.Table) -> pa.Table:
-    stream, runs = _Stream(shard, template.run_tokens), np.sort(pc.list_flatten(proposed["runs"]).to_numpy())
-    starts, which = stream.find(runs)
-    holders = np.bincount(distinct_pairs(which, stream.pages[starts])[0], minlength=len(runs))
-    return _about_host(proposed, run=runs, holders=holders, pages=np.full(len(runs), len(shard)))
+def _ask_for_runs(template: Template, shard: pa.Table, notes: pa.Table) -> pa.Table:
+    """Give the slots of the runs whose sums could decide about a block."""
+    stream = _Stream(shard, template.run_tokens)
+    runs, holders = _shard_counts(template, stream, shard, notes)
+    frequent = holders >= max(1, int(template.article_min_share * len(pc.list_flatten(notes["contents"]))))
 
+    # An article that outweighs all of its page's unmarked text is chosen however much of that is unique.
+    in_article, unmarked = _regions(template, stream)
+    undecided = unmarked & ~_has_article(stream, in_article, unmarked)
+    words_before, starts = offsets_of(stream.is_word & undecided[stream.blocks]), stream.run_starts
+    covering = stream.runs[starts[words_before[starts + template.run_tokens] > words_before[starts]]]
+    slots = runs & _SLOT_MASK
+    return _beside(shard, ["host", "shards"], slot=np.unique(slots[frequent | np.isin(slots, covering & _SLOT_MASK)]))
 
-def _about_host(rows: pa.Table, **columns: np.ndarray) -> pa.Table:
-    first = np.zeros(len(columns["run"]), np.int64)
-    return pa.table({"host": rows["host"].take(first), "shards": rows["shards"].take(first), **columns})
 
+def _count_runs(template: Template, shard: pa.Table, notes: pa.Table) -> pa.Table:
+    runs, holders = _shard_counts(template, _Stream(shard, template.run_tokens), shard, notes)
+    asked = np.isin(runs & _SLOT_MASK, pc.list_flatten(notes["slots"]).to_numpy())
+    return _beside(shard, _SHARD, run=runs[asked], holders=holders[asked])
 
-def _keep(template: Template, shard: pa.Table, shared: pa.Table) -> pa.Table:
-    stream = _Stream(shard, template.run_tokens)
+
+def _beside(shard: pa.Table, keys: list[str], **columns: np.ndarray) -> pa.Table:
+    first = np.zeros(len(pa.table(columns)), np.int64)
+    return pa.table({**{key: shard[key].take(first) for key in keys}, **columns})
+
+
+def _regions(template: Template, stream: _Stream) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the blocks in articles, and those that are neither article nor furniture."""
+    regions = stream.regions if template.use_markup else np.full(len(stream.regions), Region.UNMARKED)
+    return regions == Region.ARTICLE, regions == Region.UNMARKED
+
+
+def _has_article(stream: _Stream, in_article: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Mark all blocks of the pages whose article is more than a teaser beside some other blocks."""
+    pages, sizes = stream.block_pages, pc.binary_length(stream.texts).to_numpy()
+    inside, outside = (np.bincount(pages, sizes * chosen) for chosen in (in_article, others))
+    return (inside > _TEASER_SHARE * outside)[pages]
+
+
+def _keep(template: Template, shard: pa.Table, notes: pa.Table) -> pa.Table:
+    stream, shared = _Stream(shard, template.run_tokens), notes.select(["run", "holders"]).drop_null()
     pages, holders = stream.block_pages, _block_holders(template, stream, shared)
-    regions = stream.regions if template.use_markup else np.full(len(pages), Region.UNMARKED)
-    in_article, unmarked = regions == Region.ARTICLE, regions == Region.UNMARKED
+    in_article, unmarked = _regions(template, stream)
 
-    host_pages = pc.sum(shared["pages"]).as_py() or 0
+    host_pages = pc.sum(notes["pages"]).as_py() or 0
     limit = max(template.min_pages, template.min_share * host_pages)
     article_limit = max(template.article_min_pages, template.article_min_share * host_pages)
     unique = holders < np.where(in_article, article_limit, limit)
 
-    sizes = pc.binary_length(stream.texts).to_numpy()
-    inside, outside = (np.bincount(pages, sizes * chosen, len(shard)) for chosen in (in_article, unmarked & unique))
-    eligible = np.where((inside > _TEASER_SHARE * outside)[pages], in_article, unmarked)
+    eligible = np.where(_has_article(stream, in_article, unmarked & unique), in_article, unmarked)
     fewest = np.full(len(shard), np.inf)
     np.minimum.at(fewest, pages[eligible], holders[eligible])
     kept = eligible & (unique | (holders == fewest[pages]))
@@ -187,7 +237,7 @@ def _keep(template: Template, shard: pa.Table, shared: pa.Table) -> pa.Table:
 
 def _block_holders(template: Template, stream: _Stream, shared: pa.Table) -> np.ndarray:
     """Give for each block the greatest number such that runs on that many pages cover it, or 0."""
-    runs, holders = (field.to_numpy() for field in shared["runs"].combine_chunks().flatten().sort().flatten())
+    runs, holders = (column.to_numpy() for column in shared.sort_by("run").columns)
     starts, which = stream.find(runs)
     token_holders = np.zeros(len(stream.numbers), np.int64)
     for at in range(template.run_tokens):

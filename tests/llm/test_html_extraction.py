@@ -62,8 +62,29 @@ def test_repetition_alone_finds_the_template_with_exact_counts_for_any_sharding(
         rows.append((number, f"http://big.test/{number}", unmarked(TOP, *notice, *article, f"{BOTTOM} {number}")))
         expected.append((number, "\n".join(article)))
     rows.append((40, "http://other.test/", unmarked(TOP, "own")))
+    expected.append((40, f"{TOP}\nown"))
+    assert texts_of(spark, rows, Template(min_share=0.25, use_markup=False), shard_pages) == expected
     found = texts_of(spark, rows, Template(use_markup=False), shard_pages)
-    assert found == [*expected, (40, f"{TOP}\nown")]
+    assert found == [(number, text.replace(f"{QUOTE}\n", "")) for number, text in expected]
+
+
+def test_a_large_host_loses_templates_that_each_stand_on_few_of_its_pages(spark):
+    own = [prose(number, 40, 10**6) for number in range(2000)]
+    # Each advert is on 20 pages. Each footer is on two, which mostly lie in different shards.
+    pages = [unmarked(prose(5000 + n % 100, 20), text, prose(6000 + n // 2, 20)) for n, text in enumerate(own)]
+    found = texts_of(spark, [(n, f"http://big.test/{n}", page) for n, page in enumerate(pages)])
+    assert found == list(enumerate(own))
+
+
+@pytest.mark.parametrize("shard_pages", [256, 1])
+def test_copies_of_a_page_count_once_and_other_pages_count_wherever_they_hold_a_run(spark, shard_pages):
+    story = prose(1, 40)
+    pages = [f"<script>visit={n}</script>{unmarked('title')}{unmarked(story, QUOTE, TOP)}" for n in range(12)]
+    pages += [f"<article>{QUOTE}</article>", f"<nav>{TOP}</nav>{unmarked('own')}"]
+    pages += [f"<article>{unmarked(BOTTOM, prose(2, 30))}</article>"] * 60 + [f"<article>{unmarked(BOTTOM)}</article>"]
+    rows = [(n, f"http://a.test/{n}", page) for n, page in enumerate(pages)]
+    expected = [*[f"title\n{story}"] * 12, QUOTE, "own", *[f"{BOTTOM}\n{prose(2, 30)}"] * 60, BOTTOM]
+    assert texts_of(spark, rows, shard_pages=shard_pages) == list(enumerate(expected))
 
 
 def test_a_marked_article_loses_only_what_nearly_all_pages_have(spark):
