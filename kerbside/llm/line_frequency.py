@@ -20,7 +20,7 @@ def remove_frequent_lines(
     docs: DataFrame,
     host: Column | str = "source",
     max_documents: int = 5,
-    max_share: float = 0.001,
+    max_share: float = 0.0,
     min_kept_share: float = 0.3,
 ) -> DataFrame:
     """Count in how many documents of its host each normalised line stands, and remove those above both limits.
@@ -38,6 +38,7 @@ def remove_frequent_lines(
         host: What documents must share to be compared.
         max_documents: A line stays if it is in at most this many of the host's documents.
         max_share: It also stays if it is in at most this share of the host's documents that have a line.
+            Above 0, this makes the limit grow with the host.
         min_kept_share: A document is depleted if it keeps less than this share of its characters.
 
     Returns:
@@ -47,13 +48,16 @@ def remove_frequent_lines(
     host = F.struct((F.col(host) if isinstance(host, str) else host).alias("name"))
     lines = stage(_hash_lines(docs, host))
     holders = lines.select("host", "hash", *DOCUMENT_KEY).distinct()
-    common = holders.groupBy("host", "hash").count().where(F.col("count") > max_documents)
-    sizes = stage(lines.groupBy("host").agg(F.count_distinct(*DOCUMENT_KEY).alias("size")))
-    frequent = stage(common.join(broadcast_if_small(sizes), "host").where(F.col("count") > max_share * F.col("size")))
+    frequent = stage(holders.groupBy("host", "hash").count().where(F.col("count") > max_documents))
+    if max_share:
+        common, sizes = frequent, stage(lines.groupBy("host").agg(F.count_distinct(*DOCUMENT_KEY).alias("size")))
+        sized = common.join(broadcast_if_small(sizes), "host")
+        frequent = stage(sized.where(F.col("count") > max_share * F.col("size")))
+        release(common, sizes)
 
     removed = lines.join(broadcast_if_small(frequent), ["host", "hash"], "semi").groupBy(*DOCUMENT_KEY)
     removed = stage(removed.agg(F.sort_array(F.collect_set(F.struct("line", "chars"))).alias("removed_lines")))
-    release(lines, sizes, frequent)
+    release(lines, frequent)
 
     # Taking the length before the join lets Spark leave the text out of it when only the verdict is read.
     text, length = F.coalesce("text", F.lit("")), f"length_{uuid4().hex}"

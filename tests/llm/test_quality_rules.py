@@ -39,6 +39,15 @@ def test_a_line_must_exceed_both_limits(spark):
     assert rows_of(judged.where("text != clean_text").select("doc_id")) == [(n,) for n in range(11)]
 
 
+def test_a_line_in_fifty_documents_goes_from_a_small_source_and_a_large_one_alike(spark, tmp_path):
+    text = "if(id < 50, 'a stock line', translate(string(id), '0123456789', 'abcdefghij')) AS text"
+    small = spark.range(100).selectExpr("id AS doc_id", "'small' AS source", text)
+    large = spark.range(100_000).selectExpr("id + 100 AS doc_id", "'large' AS source", text)
+    small.union(large).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.quality_rules(spark, str(tmp_path)).select("doc_id", "n_removed_lines", "depleted")
+    assert rows_of(report.where("n_removed_lines > 0")) == [(n, 1, True) for n in (*range(50), *range(100, 150))]
+
+
 def test_counts_at_their_boundaries_and_on_odd_texts(spark, tmp_path):
     nine, unique = "a b c d e f g h i", [f"w{number}" for number in range(42)]
     texts = [" ".join([nine, *unique, nine]), " ".join([nine, *unique[1:], nine]), " ".join(unique[:19])]
