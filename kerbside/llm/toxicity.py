@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import MIXER, dense_ranks, expand_ranges, find_sorted, flatten, lists_of, offsets_of, struct_of
+from kerbside.llm.frames import stage
+from kerbside.llm.simhash import group_near_duplicates
 from kerbside.llm.texts import Batches, per_text, sliced, split_words
 from kerbside.llm.training import Adam, SampleBound, labelled_sample
 
@@ -22,10 +24,6 @@ SUBWORD_LENGTHS = range(3, 7)
 # All others keep the zero vector, so that a few toxic words aren't drowned by chance patterns.
 LEAST_EVIDENCE = 20.0
 
-# The training matrix has an entry for each pair of a sampled document and one of its trained subwords.
-MAX_SUBWORDS = 2**16
-MAX_ENTRIES = 2**22
-
 _HASH_BITS = 40
 _TRAINING_SLICE_BYTES = 2**19
 _SCORING_SLICE_BYTES = 2**20
@@ -67,11 +65,12 @@ def fit_toxicity(
         docs: Documents with a `doc_id` and a `text`. Only the text is an input of the model.
         labels: A `doc_id` and a `label`, 1 for toxic. `labelled_sample` says how odd ones are read.
             Without any usable label, the model scores every text 0.5.
-        bound: The size of the training sample.
+        bound: The size of the training sample, in which near copies with the same label then count once.
+            Training needs memory for each pair of a sampled document and one of its trained subwords.
         dimensions: The length of an embedding.
         epochs: The number of passes over the sample.
     """
-    sample = labelled_sample(docs, labels, bound)
+    sample = _without_near_copies(labelled_sample(docs, labels, bound))
     subwords = _telling_subwords(sample)
     bag = per_text(partial(_bags, subwords), "rows array<long>, shares array<double>", _TRAINING_SLICE_BYTES)("text")
     bags = sample.select("doc_id", "label", bag.alias("bag")).select("doc_id", "label", "bag.*").toArrow()
@@ -83,6 +82,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return docs.where(model.score() < threshold)
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """Keep one document per label of each group of near copies, whose subwords would otherwise all look telling."""
+    groups = group_near_duplicates(sample).join(sample.select("doc_id", "label"), "doc_id")
+    firsts = groups.groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id"))
+    return stage(sample.join(F.broadcast(firsts), "doc_id", "semi"))
+
+
 def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Give, word by word, the index of the word and the hash of each of its subwords."""
     spaced = b" ".join([b"", *vocabulary.to_numpy(zero_copy_only=False), b""]).decode(errors="replace").lower()
@@ -128,13 +134,10 @@ def _telling_subwords(sample: DataFrame) -> np.ndarray:
     counts = counts.groupBy("subword").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
     with_it, without_it = (F.col("toxic"), F.col("documents")), (toxic - F.col("toxic"), size - F.col("documents"))
     evidence = 2 * (_log_likelihood(*with_it) + _log_likelihood(*without_it) - _log_likelihood(toxic, size))
-    ranked = counts.withColumn("evidence", evidence).where("documents > 1 AND evidence > 1e-9")
-    best = ranked.orderBy(F.desc("evidence"), "subword").limit(MAX_SUBWORDS).toArrow()
-    subwords, documents, evidence = (best[name].to_numpy() for name in ("subword", "documents", "evidence"))
-    strong = np.flatnonzero(evidence >= min(LEAST_EVIDENCE, evidence.max(initial=0) / 3))
-    # A crowd of near copies makes all of its subwords look telling, so the rarer ones get their room first.
-    strong = strong[np.argsort(documents[strong], kind="stable")]
-    return np.sort(subwords[strong[np.cumsum(documents[strong]) <= MAX_ENTRIES]])
+    ranked = stage(counts.withColumn("evidence", evidence).where("documents > 1 AND evidence > 1e-9"))
+    strongest = ranked.agg(F.max("evidence")).first()[0] or 0
+    strong = ranked.where(F.col("evidence") >= min(LEAST_EVIDENCE, strongest / 3))
+    return np.sort(strong.select("subword").toArrow()["subword"].to_numpy())
 
 
 def _log_likelihood(toxic: Column, documents: Column) -> Column:

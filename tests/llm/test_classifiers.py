@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.llm.quality import attend, fit_quality, gradients, initial_weights
 from kerbside.llm.queries import quality_scores, toxicity_scores
 from kerbside.llm.recipe import TOXICITY_FOLD, table, training_labels
-from kerbside.llm.toxicity import drop_toxic, fit_toxicity
+from kerbside.llm.toxicity import _subwords, drop_toxic, fit_toxicity
 from kerbside.llm.training import SampleBound, labelled_sample
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, prose, with_clashing_columns, with_odd_rows
@@ -51,8 +51,7 @@ def test_the_model_is_the_same_for_any_partitioning(insulting, toxicity):
     assert np.array_equal(again.subwords, toxicity.subwords) and np.allclose(again.embeddings, toxicity.embeddings)
 
 
-def test_a_crowd_of_near_copies_does_not_push_the_insults_out_of_the_model(spark, insulting, monkeypatch):
-    monkeypatch.setattr("kerbside.llm.toxicity.MAX_ENTRIES", 5000)
+def test_a_crowd_of_near_copies_does_not_push_the_insults_out_of_the_model(spark, insulting):
     docs, marks = insulting
     crowd = documents(spark, [(n, f"{prose(6000, 200, vocabulary=10**6)} {n}") for n in range(300, 450)])
     model = fit_toxicity(docs.union(crowd), marks.union(crowd.selectExpr("doc_id", "1")))
@@ -60,6 +59,22 @@ def test_a_crowd_of_near_copies_does_not_push_the_insults_out_of_the_model(spark
     assert scores[:3].min() > 0.7 > scores[3]
 
 
+def test_a_crowd_of_near_copies_is_no_evidence_for_its_subwords(spark, insulting):
+    docs, marks = insulting
+    crowd = documents(spark, [(n, f"zyzzyx {prose(6000, 2000)} {n}") for n in range(300, 340)])
+    model = fit_toxicity(docs.union(crowd), marks.union(crowd.selectExpr("doc_id", "1")), epochs=1)
+    assert not np.isin(_subwords(pa.array([b"zyzzyx"]))[1], model.subwords).any()
+
+
+def test_every_telling_subword_is_trained_however_many_there_are(spark):
+    random = np.random.default_rng(0)
+    words = [bytes(word) for word in random.integers(ord("a"), ord("z") + 1, (7000, 8), np.uint8)]
+    rows = [(n, b" ".join(random.permutation(words)).decode() if n < 40 else str(n)) for n in range(80)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n < 40)) for n in range(80)]), epochs=1)
+    telling = np.unique(_subwords(pa.array(words))[1])
+    assert len(telling) > 110_000 and np.array_equal(model.subwords, telling)
+
+
 def test_only_toxic_rows_are_dropped_even_if_the_insults_come_last(spark, toxicity):
     rows = with_odd_rows([prose(8000, 50), "", f"{prose(8001, 50_000)} {' '.join(INSULTS * 200)}"])
     docs = with_clashing_columns(documents(spark, rows))
