@@ -24,6 +24,9 @@ DELETE = "delete"
 
 REJECTED = "_rejected"
 
+# The `Precedence.standing` of the stored row that has a new row's key, or null if there is none.
+RIVAL = "_rival"
+
 # Takes one row per wanted key, and gives the stored rows of those keys, each with the wanted row's other columns.
 Finder = Callable[[DataFrame], DataFrame]
 
@@ -82,11 +85,14 @@ def winner_changes(find: Finder | None, winners: DataFrame, keys: Sequence[str],
     """Do `upsert_changes` for one row per key. Only the key and precedence columns of the stored table are read."""
     if find is None:
         return winners.withColumn(CHANGE, F.lit(INSERT))
-    rivals = find(winners.select(*keys)).select(*keys, precedence.standing().alias("_rival"))
-    rival = F.col("_rival")
-    change = F.when(rival.isNull(), INSERT).when(precedence.beats(rival), UPDATE)
-    compared = join_on_keys(winners, rivals, keys, "left").withColumn(CHANGE, change)
-    return compared.where(F.col(CHANGE).isNotNull()).drop("_rival")
+    rivals = find(winners.select(*keys)).select(*keys, precedence.standing().alias(RIVAL))
+    return contest_changes(join_on_keys(winners, rivals, keys, "left"), precedence)
+
+
+def contest_changes(paired: DataFrame, precedence: Precedence) -> DataFrame:
+    """Keep the rows that have no `RIVAL`, as inserts, and those that beat theirs, as updates."""
+    change = F.when(F.col(RIVAL).isNull(), INSERT).when(precedence.beats(F.col(RIVAL)), UPDATE)
+    return paired.withColumn(CHANGE, change).where(F.col(CHANGE).isNotNull()).drop(RIVAL)
 
 
 def history_changes(

@@ -1 +1,4 @@
 """Stored tables and scratch space on any file system that Spark can reach."""
+
+# Even at its fastest level, Zstandard stores ids and JSON payloads in far less room than Spark's default, Snappy.
+WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}

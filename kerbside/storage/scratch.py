@@ -49,11 +49,11 @@ def materialize_measuring(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
-def materialize_bucketed(df: DataFrame, columns: Sequence[str], buckets: int) -> DataFrame:
+def materialize_bucketed(df: DataFrame, columns: Sequence[str], buckets: int, shuffle: bool = True) -> DataFrame:
     """Materialize a result so that any number of joins on the given columns read it without a shuffle."""
     folder = _new_folder(df.sparkSession, "table")
     path = f"{folder.qualified()}/rows"
-    write_bucketed(df, path, columns, buckets)
+    write_bucketed(df, path, columns, buckets, shuffle)
     table = read_bucketed(df.sparkSession, path, df.schema.toNullable(), columns, buckets)
     _folders[table] = folder
     return table

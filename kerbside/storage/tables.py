@@ -18,14 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbside.operators.changes import CHANGE, DELETE, INSERT, Finder
+from kerbside.operators.changes import CHANGE, DELETE, INSERT, REJECTED, RIVAL, Finder, Precedence, contest_changes
 from kerbside.operators.conform import union_all
 from kerbside.operators.joins import join_on_keys
 from kerbside.operators.ranking import first_per_key
 from kerbside.sources.parquet import file_stream, glob_of
+from kerbside.storage import WRITE_OPTIONS
 from kerbside.storage.buckets import read_bucketed, write_bucketed
 from kerbside.storage.folder import Folder, SchemaHistory
-from kerbside.storage.scratch import scratch_dir
+from kerbside.storage.scratch import materialize_bucketed, scratch_dir
 
 # Readers of a keyed table never open more folders than this.
 MAX_LIVE_FOLDERS = 16
@@ -36,6 +37,9 @@ BUCKET_BYTES = 2**30
 # Where rows are found by a part of their key, those that share it are salted over so many buckets.
 KEY_SALTS = 32
 
+# A task deals staged rows into at most so many scratch files. With more buckets, a shuffle is the cheaper way.
+MAX_FILES_PER_TASK = 64
+
 _MERGED = "merged"
 _HASH = "_bucket_hash"
 _PARTITION = "_partition"
@@ -88,7 +92,7 @@ class AppendTable(Table):
         """Store the rows of a batch, unless that batch is stored already."""
         if not self.has(batch):
             with self._draft(batch) as path:
-                rows.write.parquet(path)
+                rows.write.options(**WRITE_OPTIONS).parquet(path)
 
     def read(self) -> DataFrame:
         """Read all rows stored so far."""
@@ -231,31 +235,63 @@ class BucketedTable(KeyedTable):
         live = self._live_before(batch)
         return partial(self._find, live) if live else None
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Materialize the rows of `sort_out` in the table's own buckets, so that `upsert` needn't shuffle them."""
+        layers = self._layers()
+        buckets = layers[-1].buckets if layers else self._bucket_count(0)
+        # By their hash, all rows without a key would land in one bucket.
+        placed = rows.withColumn(_HASH, F.when(F.col(REJECTED), F.spark_partition_id()).otherwise(self._hash()))
+        return materialize_bucketed(placed, [_HASH], buckets, shuffle=buckets > MAX_FILES_PER_TASK)
+
+    def upsert(self, winners: DataFrame, precedence: Precedence, batch: str) -> None:
+        """Apply the rows from `stage`, one per key, that bring a new key or win over the stored row of theirs.
+
+        Each task compares one bucket of them with the same bucket of the table, and writes its changes.
+        """
+        if not (live := self._live_before(batch)):
+            self.apply(winners.withColumn(CHANGE, F.lit(INSERT)), batch)
+            return
+        key, found_key = self._packed(self.keys), F.col("_found_key")
+        found = self._match(live, winners.select(_HASH, key.alias("_sought")), key)
+        standing = precedence.standing().alias(RIVAL)
+        rivals = found.select(F.col(_HASH).alias("_found_hash"), key.alias("_found_key"), standing)
+        same_key = (F.col(_HASH) == F.col("_found_hash")) & _equal_within_bucket(key, found_key)
+        paired = winners.join(rivals.hint("shuffle_hash"), same_key, "left").drop("_found_hash", "_found_key")
+        self.apply(contest_changes(paired, precedence), batch)
+
     def _find(self, live: Sequence[_Layer], wanted: DataFrame) -> DataFrame:
+        key = self._packed(self._found_by)
+        probes = wanted.withColumn("_sought", key).drop(*self._found_by)
+        hashes = F.array(*(F.xxhash64("_sought", F.lit(salt)) for salt in range(self._salts)))
+        probes = probes.withColumn(_HASH, F.explode(hashes)).repartition(live[0].buckets, _HASH)
+        return self._match(live, probes, key).drop(_HASH)
+
+    def _match(self, live: Sequence[_Layer], probes: DataFrame, key: Column) -> DataFrame:
+        """Give the current rows whose `key` is `_sought` by a probe in their bucket."""
         buckets, pattern = live[0].buckets, f"{self._folder.qualified()}/{glob_of(layer.name for layer in live)}/rows"
         schema = self.schema.add(CHANGE, T.StringType()).add(_HASH, T.LongType())
         number = F.expr("CAST(left(substring_index(_metadata.file_path, '/', -3), 8) AS INT)")
         stored = read_bucketed(self.spark, pattern, schema, [_HASH], buckets).withColumn("_written", number)
 
-        probes = wanted.withColumn("_sought", self._lookup_key()).drop(*self._found_by)
-        hashes = F.array(*(F.xxhash64("_sought", F.lit(salt)) for salt in range(self._salts)))
-        probes = probes.withColumn(_HASH, F.explode(hashes)).repartition(buckets, _HASH).hint("shuffle_hash")
-        # Written as an equality, this test would become a second join key, by which the table isn't bucketed.
-        found = stored.join(probes, _HASH).where(self._lookup_key().between(F.col("_sought"), F.col("_sought")))
+        found = stored.join(probes.hint("shuffle_hash"), _HASH).where(_equal_within_bucket(key, F.col("_sought")))
         if len(live) > 1:
             # A merged folder may hold both a key's deletion and the row that was inserted after it.
             found = first_per_key(found, [_HASH, *self.keys], [F.desc("_written"), F.col(CHANGE) == DELETE])
-        return found.where(F.col(CHANGE) != DELETE).drop(CHANGE, _HASH, "_written", "_sought")
+        return found.where(F.col(CHANGE) != DELETE).drop(CHANGE, "_written", "_sought")
 
     def _write(self, changes: DataFrame, path: str, buckets: int) -> None:
+        staged = _HASH in changes.columns
+        hashed = changes if staged else changes.withColumn(_HASH, self._hash())
+        write_bucketed(hashed, Folder(self.spark, path).qualified(), [_HASH], buckets, shuffle=not staged)
+
+    def _hash(self) -> Column:
         salt = F.pmod(F.hash(*self.keys), F.lit(self._salts))
-        hashed = changes.withColumn(_HASH, F.xxhash64(self._lookup_key(), salt))
-        write_bucketed(hashed, Folder(self.spark, path).qualified(), [_HASH], buckets)
+        return F.xxhash64(self._packed(self._found_by), salt)
 
-    def _lookup_key(self) -> Column:
+    def _packed(self, columns: Sequence[str]) -> Column:
         """Equal values of different types hash differently, so all get the stored types."""
         schema = self.schema
-        return F.struct(*(F.col(name).cast(schema[name].dataType).alias(name) for name in self._found_by))
+        return F.struct(*(F.col(name).cast(schema[name].dataType).alias(name) for name in columns))
 
 
 class PartitionedTable(KeyedTable):
@@ -273,7 +309,12 @@ class PartitionedTable(KeyedTable):
 
     def _write(self, changes: DataFrame, path: str, buckets: int) -> None:
         placed = changes.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-        placed.write.parquet(path, partitionBy=_PARTITION)
+        placed.write.options(**WRITE_OPTIONS).parquet(path, partitionBy=_PARTITION)
+
+
+def _equal_within_bucket(key: Column, other: Column) -> Column:
+    """Written as an equality, this test would become a second join key, by which the table isn't bucketed."""
+    return key.between(other, other)
 
 
 def _live(layers: Iterable[_Layer]) -> list[_Layer]:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from kerbside.operators.changes import REJECTED, Precedence, sort_out, version_changes, winner_changes
+from kerbside.operators.changes import REJECTED, Precedence, sort_out, version_changes
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import KeyedTable, Store
 from kerbside.streaming.run import for_each_batch
@@ -42,9 +42,11 @@ def upsert_stream(flow: Flow, store: Store, name: str, keys: Sequence[str], prec
     table.declare(flow.schema)
 
     def merge(winners: DataFrame, batch: str) -> None:
-        table.apply(winner_changes(table.finder(batch), winners, keys, precedence), batch)
+        # Even with nothing to join, a task should read one whole bucket. This session is the stream's own copy.
+        winners.sparkSession.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+        table.upsert(winners, precedence, batch)
 
-    for_each_accepted(flow, store, name, keys, precedence, merge)
+    for_each_accepted(flow, store, name, keys, precedence, merge, table.stage)
     return table
 
 
@@ -72,14 +74,19 @@ def for_each_accepted(
     keys: Sequence[str],
     precedence: Precedence,
     merge: Callable[[DataFrame, str], None],
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Read each batch once, merge the winning row of each of its keys, and store a table's rejects."""
+    """Read each batch once, merge the winning row of each of its keys, and store a table's rejects.
+
+    Winners and rejects wait in one scratch table, which `stage` may write in a layout that suits the merge.
+    """
     rejects = store.rejects(name)
     rejects.declare(flow.rows.schema)
 
     def handle(rows: DataFrame, batch: str) -> None:
-        rows = materialize(sort_out(rows, keys, precedence), partition_by=REJECTED)
-        merge(rows.where(f"NOT {REJECTED}").drop(REJECTED, *flow.trace), batch)
-        rejects.append(rows.where(REJECTED).drop(REJECTED), batch)
+        kept = sort_out(rows, keys, precedence)
+        kept = stage(kept) if stage else materialize(kept, partition_by=REJECTED)
+        merge(kept.where(f"NOT {REJECTED}").drop(REJECTED, *flow.trace), batch)
+        rejects.append(kept.where(REJECTED).drop(*set(kept.columns).difference(rows.columns)), batch)
 
     for_each_batch(flow.rows, store.progress(f"{name}_{flow.name}"), handle)

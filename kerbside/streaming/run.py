@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from kerbside.storage import WRITE_OPTIONS
 from kerbside.storage.scratch import scratch_scope
 from kerbside.storage.tables import AppendTable
 from kerbside.streaming.inputs import watching_inputs
@@ -19,7 +20,7 @@ _log = logging.getLogger(__name__)
 def append_stream(stream: DataFrame, table: AppendTable, progress: str) -> None:
     """Append a stream to a table exactly once. The table must have no other writer."""
     table.declare(T.StructType([T.StructField(field.name, field.dataType) for field in stream.schema]))
-    _drain(stream, stream.writeStream.format("parquet").option("path", table.path), progress)
+    _drain(stream, stream.writeStream.format("parquet").options(path=table.path, **WRITE_OPTIONS), progress)
 
 
 def for_each_batch(
