@@ -4,12 +4,33 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kerbside.plans.gold import fact_rides
+from kerbside.plans.replay import replay_quarantined_messages
 from kerbside.plans.silver import stage_rides
 from kerbside.storage import tables
 from tests.comparison import rows_of
 from tests.samples import DAY, ride
+from tests.test_plans import plan_of
+from tests.test_replay import repair
+
+
+@pytest.fixture
+def shuffles(monkeypatch):
+    """Give a way to count the shuffles behind all of a test's batch writes that have certain columns."""
+    writes = []
+
+    def recorded(write):
+        def record(writer, *args, **options):
+            writes.append((set(writer._df.columns), plan_of(writer._df).count("Exchange hashpartitioning")))
+            write(writer, *args, **options)
+
+        return record
+
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, recorded(getattr(DataFrameWriter, name)))
+    return lambda *wanted: sum(count for columns, count in writes if columns.issuperset(wanted))
 
 
 def test_streamed_appended_and_merged_rows_are_stored_in_zstandard(spark, feed, store):
@@ -29,3 +50,13 @@ def test_keys_with_one_hash_stay_apart_however_a_batch_is_staged(spark, feed, st
         feed.send(*(ride(name, total_fare=time) for name in names), enqueued=time * DAY)
         fact = fact_rides(spark, feed.dir, store.root)
     assert rows_of(fact.select("ride_id", "total_fare")) == [("a", 20), ("b", 10), ("c", 10), ("d", 20)]
+
+
+def test_a_build_and_its_replay_each_shuffle_their_fact_rows_once(spark, feed, store, shuffles, monkeypatch):
+    monkeypatch.setattr(tables.KeyedTable, "_bucket_count", lambda table, size: 3)
+    # The broken payload and its repair are made up.
+    feed.send(b"{", ride("good"))
+    feed.add("message_repairs", [repair(1, 1, ride("mended"))])
+    outcomes = replay_quarantined_messages(spark, feed.dir, store.root)
+    assert rows_of(outcomes.select("outcome", "added_to")) == [("replayed", "dim_booking,fact")]
+    assert shuffles("total_fare", "per_mile") == 2
