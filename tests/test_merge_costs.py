@@ -10,6 +10,7 @@ from kerbside.plans.gold import fact_rides
 from kerbside.plans.replay import replay_quarantined_messages
 from kerbside.plans.silver import stage_rides
 from kerbside.storage import tables
+from kerbside.streaming.current_state import upsert_latest_rides
 from tests.comparison import rows_of
 from tests.samples import DAY, ride
 from tests.test_plans import plan_of
@@ -52,6 +53,17 @@ def test_keys_with_one_hash_stay_apart_however_a_batch_is_staged(spark, feed, st
     assert rows_of(fact.select("ride_id", "total_fare")) == [("a", 20), ("b", 10), ("c", 10), ("d", 20)]
 
 
+def test_latest_rides_are_shuffled_once_a_batch_into_one_file_a_bucket(spark, feed, store, shuffles, monkeypatch):
+    monkeypatch.setattr(tables.KeyedTable, "_bucket_count", lambda table, size: 3)
+    feed.load("bulk_rides", *(ride(str(number), total_fare=1.0) for number in range(60)))
+    feed.send(*(ride(str(number), total_fare=2.0) for number in range(30, 90)), ride(None), enqueued=400 * DAY)
+    latest = upsert_latest_rides(spark, feed.dir, store.root)
+    assert rows_of(latest.groupBy("total_fare").count()) == [(1.0, 30), (2.0, 60)]
+    assert store.rejects("latest_rides").read().count() == 1
+    assert shuffles("total_fare") == 2
+    assert len(list(Path(store.root).glob("tables/latest_rides/*/rows/*.parquet"))) == 2 * 3
+
+
 def test_a_build_and_its_replay_each_shuffle_their_fact_rows_once(spark, feed, store, shuffles, monkeypatch):
     monkeypatch.setattr(tables.KeyedTable, "_bucket_count", lambda table, size: 3)
     # The broken payload and its repair are made up.
