@@ -5,8 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from kerbside.plans.gold import fact_rides
+from kerbside.plans.gold import fact_rides, silver_to_gold
 from kerbside.plans.replay import replay_quarantined_messages
 from kerbside.plans.silver import stage_rides
 from kerbside.storage import tables
@@ -64,6 +65,14 @@ def test_latest_rides_are_shuffled_once_a_batch_into_one_file_a_bucket(spark, fe
     assert len(list(Path(store.root).glob("tables/latest_rides/*/rows/*.parquet"))) == 2 * 3
 
 
+def test_each_gold_table_shuffles_its_rows_once(spark, feed, store, shuffles, monkeypatch):
+    monkeypatch.setattr(tables.KeyedTable, "_bucket_count", lambda table, size: 3)
+    feed.load("bulk_rides", ride("a"), ride("a"), ride(None))
+    assert ("fact", 1, 1, 1) in rows_of(silver_to_gold(spark, feed.dir, store.root))
+    for column in ("passenger_name", "driver_name", "license_plate", "is_card", "pickup_address", "total_fare"):
+        assert shuffles(column) == 1
+
+
 def test_a_build_and_its_replay_each_shuffle_their_fact_rows_once(spark, feed, store, shuffles, monkeypatch):
     monkeypatch.setattr(tables.KeyedTable, "_bucket_count", lambda table, size: 3)
     # The broken payload and its repair are made up.
