@@ -5,32 +5,51 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.plans.lake import Lake
 from kerbside.plans.refresh import read_tables
 
-# Each table gives one row per ride and input task before the one shuffle, however often a ride occurs.
+# Each table gives one row per ride and input task before its shuffle, however often a ride occurs.
+# Spark has to sort rows to find their least text, so the fact, which alone has a region, is summed up apart.
 _RIDE_TRACE = """
-    WITH sightings (ride_id, seen_in, booking_timestamp, total_fare, region) AS (
-        SELECT ride_id, 'backfill', NULL, NULL, NULL FROM bulk_rides
-        UNION ALL SELECT ride_id, 'staged', NULL, NULL, NULL FROM stg_rides
-        UNION ALL SELECT ride_id, 'wide', NULL, NULL, NULL FROM silver_obt
-        UNION ALL SELECT ride_id, 'booking', booking_timestamp, NULL, NULL FROM dim_booking
-        UNION ALL SELECT ride_id, 'fact', NULL, total_fare, NULL FROM fact
-        UNION ALL SELECT ride_id, 'located', NULL, NULL, region
-            FROM fact JOIN dim_location USING (pickup_city_id) WHERE valid_to IS NULL
+    WITH sightings (ride_id, seen_in, booking_timestamp) AS (
+        SELECT ride_id, 'backfill', NULL FROM bulk_rides
+        UNION ALL SELECT ride_id, 'staged', NULL FROM stg_rides
+        UNION ALL SELECT ride_id, 'wide', NULL FROM silver_obt
+        UNION ALL SELECT ride_id, 'booking', booking_timestamp FROM dim_booking
+    ),
+    rides AS (
+        SELECT
+            ride_id,
+            count_if(seen_in = 'backfill') AS backfill_rows,
+            count_if(seen_in = 'staged') AS staged_rows,
+            count_if(seen_in = 'wide') AS wide_rows,
+            count_if(seen_in = 'booking') AS booking_rows,
+            max(booking_timestamp) AS booking_timestamp
+        FROM sightings
+        WHERE ride_id IS NOT NULL
+        GROUP BY ride_id
+        HAVING staged_rows > 0
+    ),
+    cities AS (
+        SELECT pickup_city_id, count(*) AS versions, min(region) AS region
+        FROM dim_location
+        WHERE valid_to IS NULL
+        GROUP BY pickup_city_id
+    ),
+    facts AS (
+        SELECT ride_id, count(*) AS fact_rows, sum(total_fare) AS fare, sum(versions) AS located, min(region) AS region
+        FROM fact LEFT JOIN cities USING (pickup_city_id)
+        GROUP BY ride_id
     )
     SELECT
         ride_id,
-        count_if(seen_in = 'backfill') AS backfill_rows,
-        count_if(seen_in = 'staged') AS staged_rows,
-        count_if(seen_in = 'wide') AS wide_rows,
-        count_if(seen_in = 'booking') AS booking_rows,
-        count_if(seen_in = 'fact') AS fact_rows,
-        max(booking_timestamp) AS booking_timestamp,
-        coalesce(sum(total_fare), 0) AS fact_fare,
-        count_if(seen_in = 'located') AS located_rows,
-        min(region) AS region
-    FROM sightings
-    WHERE ride_id IS NOT NULL
-    GROUP BY ride_id
-    HAVING staged_rows > 0
+        backfill_rows,
+        staged_rows,
+        wide_rows,
+        booking_rows,
+        coalesce(fact_rows, 0) AS fact_rows,
+        booking_timestamp,
+        coalesce(fare, 0) AS fact_fare,
+        coalesce(located, 0) AS located_rows,
+        region
+    FROM rides LEFT JOIN facts USING (ride_id)
 """
 
 
