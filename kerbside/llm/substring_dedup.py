@@ -58,8 +58,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200, shard_bytes: int =
     release(lone)
 
     repeats = _repeats_in(pieces, DOCUMENT_KEY, cutter, shard_bytes)
-    spans = repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    spans = stage(spans.select(*DOCUMENT_KEY, F.arrow_udf(_merge, _SPANS)("spans").alias("removed_spans")))
+    spans = stage(_merged_spans(repeats, DOCUMENT_KEY))
     release(repeats)
 
     kept = _kept_parts(utf8(), F.col("removed_spans"))
@@ -101,7 +100,8 @@ def _repeats_in(pieces: DataFrame, owner: Sequence[str], cutter: Cutter, shard_b
         texts, finer = distinct.join(broadcast_if_small(crowded), "key", "semi"), cutter.finer()
         texts = texts.select(digest.alias("parent"), "text", "copies", F.array().cast("array<long>").alias("lone"))
         used.append(_repeats_in(stage(_pieces(texts, ["parent"], finer)), ["parent"], finer, shard_bytes))
-        found = found.union(used[-1])
+        # A piece gets an overlapping span from each of its finer pieces. Unmerged, all would go to all its copies.
+        found = found.union(_merged_spans(used[-1], ["parent"]).select("parent", F.inline("removed_spans")))
 
     found = stage(found)
     placed = pieces.select(*owner, "start", digest).join(broadcast_if_small(found), "digest")
@@ -110,6 +110,12 @@ def _repeats_in(pieces: DataFrame, owner: Sequence[str], cutter: Cutter, shard_b
     return repeats
 
 
+def _merged_spans(repeats: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """List as `removed_spans` the maximal ranges that each owner's repeats cover."""
+    spans = repeats.groupBy(*owner).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return spans.select(*owner, F.arrow_udf(_merge, _SPANS)("spans").alias("removed_spans"))
+
+
 def _list_keys(cutter: Cutter, batches: Batches) -> Batches:
     for batch in sliced(batches, "text"):
         pieces = cutter.cut(batch["text"].to_pylist())

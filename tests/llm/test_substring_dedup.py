@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbside.llm import substring_dedup
+from kerbside.llm.anchors import Cutter
 from kerbside.llm.queries import repeated_substrings
 from kerbside.llm.substring_dedup import remove_repeated_bytes
 from tests.comparison import assert_same_rows, rows_of
@@ -65,6 +66,23 @@ def test_a_passage_in_most_documents_is_split_over_bounded_shards(spark, monkeyp
     check(documents(spark, rows), rows, window, shard_bytes=2000)
 
 
+def test_copies_of_a_crowded_piece_get_its_merged_spans_only(spark, monkeypatch):
+    stage, placed = substring_dedup.stage, []
+
+    def count_placed(df):
+        stored = stage(df)
+        if stored.columns == ["key_id", "key_text", "start", "end"]:
+            placed.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(substring_dedup, "stage", count_placed)
+    text = prose(1, 200)[:600]
+    rows = list(enumerate([text] * 40 + [f"{text[:at]}#{text[at:]}" for at in range(0, 600, 15)]))
+    check(documents(spark, rows), rows, 200, shard_bytes=2000)
+    pieces = Cutter(200, substring_dedup.ANCHOR_BYTES).cut([text.encode() for _, text in rows])
+    assert 0 < sum(placed) <= len(pieces)
+
+
 def test_a_cut_character_is_replaced_in_the_clean_text(spark):
     result = remove_repeated_bytes(documents(spark, [(1, "x same é"), (2, "y same è")]), window=4)
     assert rows_of(result.select("kept_bytes", "clean_text")) == [(b"x\xa9", "x�"), (b"y\xa8", "y�")]
