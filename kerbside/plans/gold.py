@@ -32,7 +32,7 @@ from kerbside.schema import RIDE_COLUMNS
 from kerbside.session import run_together
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import Store
-from kerbside.streaming.merge import Flow
+from kerbside.streaming.merge import Flow, merge_session
 
 # What the ride report takes from each table.
 _REPORTED = {
@@ -48,7 +48,7 @@ _REPORTED = {
 
 def build_gold(store: Store, silver: Store) -> None:
     """Merge the new rows of the wide table into all seven tables."""
-    wide = Flow(silver.appended(WIDE_TABLE).stream())
+    wide = Flow(Store(merge_session(silver.spark), silver.root).appended(WIDE_TABLE).stream())
     run_together(store.spark, (partial(table.maintain, store, wide) for table in STAR_TABLES))
 
 
@@ -97,37 +97,37 @@ def silver_to_gold(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 def dim_passenger(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Maintain each passenger as first seen."""
-    return _maintained(PASSENGERS, open_data(spark, data_dir), Store.at(spark, store_dir))
+    return _maintained(PASSENGERS, data_dir, Store.at(spark, store_dir))
 
 
 def dim_driver(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Maintain each driver as first seen."""
-    return _maintained(DRIVERS, open_data(spark, data_dir), Store.at(spark, store_dir))
+    return _maintained(DRIVERS, data_dir, Store.at(spark, store_dir))
 
 
 def dim_vehicle(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Maintain each vehicle as first seen, with the labels of its make and type."""
-    return _maintained(VEHICLES, open_data(spark, data_dir), Store.at(spark, store_dir))
+    return _maintained(VEHICLES, data_dir, Store.at(spark, store_dir))
 
 
 def dim_payment(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Maintain the payment methods that rides have used."""
-    return _maintained(PAYMENTS, open_data(spark, data_dir), Store.at(spark, store_dir))
+    return _maintained(PAYMENTS, data_dir, Store.at(spark, store_dir))
 
 
 def dim_booking(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Maintain the places, times and status of each ride as first seen."""
-    return _maintained(BOOKINGS, open_data(spark, data_dir), Store.at(spark, store_dir))
+    return _maintained(BOOKINGS, data_dir, Store.at(spark, store_dir))
 
 
 def dim_location(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Maintain the history of the cities in which rides have started."""
-    return _maintained(LOCATIONS, open_data(spark, data_dir), Store.at(spark, store_dir))
+    return _maintained(LOCATIONS, data_dir, Store.at(spark, store_dir))
 
 
 def fact_rides(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Maintain the measures and rates of rides under their six-column key."""
-    return _maintained(FACT, open_data(spark, data_dir), Store.at(spark, store_dir))
+    return _maintained(FACT, data_dir, Store.at(spark, store_dir))
 
 
 def preview_fact(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
@@ -162,7 +162,8 @@ def _reported_attributes(table: StarTable) -> tuple[str, ...]:
     return (*_REPORTED[table], table.changed_at) if isinstance(table, StarHistory) else _REPORTED[table]
 
 
-def _maintained(table: StarTable, data: RideData, store: Store) -> DataFrame:
+def _maintained(table: StarTable, data_dir: str, store: Store) -> DataFrame:
+    data = open_data(merge_session(store.spark), data_dir)
     table.maintain(store, Flow(_wide_rows(table, data.delivery_stream, data.table)))
     return table.read(store)
 

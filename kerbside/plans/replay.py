@@ -5,6 +5,7 @@ table of repair attempts, which silver follows as a third route beside the backf
 """
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,8 +114,8 @@ def _new_attempts(store: Store, repairs: DataFrame) -> DataFrame:
 
 def _effects(store: Store, released: DataFrame, versions: dict[str, int]) -> DataFrame:
     """Count each released message's wide rows, and name the gold tables in which it owns a new or changed row."""
-    wide = store.appended(WIDE_TABLE).read()
-    added = materialize(wide.join(broadcast_if_small(released.select("arrival", *_MESSAGE)), "arrival"))
+    wide, messages = store.appended(WIDE_TABLE).read(), released.select("arrival", *_MESSAGE)
+    added = materialize(_candidates(wide, messages, ["arrival"]).join(broadcast_if_small(messages), "arrival"))
     owned = union_all(_differences(table, store, versions[table.name], wide, added) for table in STAR_TABLES)
     lists = {"added_to": "is_new", "changed_in": "NOT is_new"}
     names = (f"array_join(sort_array(collect_set(if({test}, name, NULL))), ',') {name}" for name, test in lists.items())
@@ -125,14 +126,25 @@ def _effects(store: Store, released: DataFrame, versions: dict[str, int]) -> Dat
 def _differences(table: StarTable, store: Store, version: int, wide: DataFrame, added: DataFrame) -> DataFrame:
     """Give the first `arrival` of each key of the added wide rows whose stored row differs from a version's."""
     stored = table.open(store)
-    touched = broadcast_if_small(table.with_key(added).select(*stored.keys))
+    touched = table.with_key(added).select(*stored.keys)
 
     def values_at(version: int, name: str) -> DataFrame:
-        rows = stored.read(version).drop(*table.first).join(touched, stored.keys, "left_semi")
+        rows = _candidates(stored.read(version).drop(*table.first), touched, stored.keys)
         return rows.select(*stored.keys, F.struct(*rows.columns).alias(name))
 
     rows = values_at(stored.version, "after").join(values_at(version, "before"), stored.keys, "left")
-    deliveries = table.with_key(wide).join(touched, stored.keys, "left_semi")
+    deliveries = _candidates(table.with_key(wide), touched, stored.keys)
     owners = deliveries.groupBy(*stored.keys).agg(F.min("arrival").alias("arrival"))
+    owners = owners.join(broadcast_if_small(touched), stored.keys, "left_semi")
     differing = rows.where("before IS DISTINCT FROM after").join(owners, stored.keys)
     return differing.select("arrival", F.lit(table.name).alias("name"), F.col("before").isNull().alias("is_new"))
+
+
+def _candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key has the digest of a wanted one, so that only they meet in the exact join that follows.
+
+    Digests can be broadcast long after the keys themselves are too large, which spares a shuffle of all rows.
+    """
+    digest = F.xxhash64(*keys)
+    digests = broadcast_if_small(wanted.select(digest.alias("_digest")))
+    return rows.join(digests, digest == F.col("_digest"), "left_semi")

@@ -1,4 +1,7 @@
 """Stored tables and scratch space on any file system that Spark can reach."""
 
+# A task of a merge reads about this much Parquet. It can't read less than a row group, so none is stored larger.
+SPLIT_BYTES = 32 * 2**20
+
 # Even at its fastest level, Zstandard stores ids and JSON payloads in far less room than Spark's default, Snappy.
-WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": SPLIT_BYTES}

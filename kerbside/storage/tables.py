@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from kerbside.operators.changes import CHANGE, DELETE, INSERT, REJECTED, RIVAL, Finder, Precedence, contest_changes
 from kerbside.operators.conform import union_all
-from kerbside.operators.joins import join_on_keys
+from kerbside.operators.joins import broadcast_if_small, join_on_keys
 from kerbside.operators.ranking import first_per_key
 from kerbside.sources.parquet import file_stream, glob_of
 from kerbside.storage import WRITE_OPTIONS
@@ -196,7 +196,8 @@ class KeyedTable(Table, ABC):
         if len(layers) < 2:
             return self._read(*(f"{self.path}/{layer.name}/rows" for layer in layers))
         rows = self._numbered(layers, "rows", "_written")
-        replaced = self._numbered(layers[1:], "replaced", "_replaced").select(*self.keys, "_replaced")
+        replaced = broadcast_if_small(self._numbered(layers[1:], "replaced", "_replaced"))
+        replaced = replaced.select(*self.keys, "_replaced")
         return join_on_keys(rows, replaced, self.keys, "left_anti", F.expr("_written < _replaced")).drop("_written")
 
     def _current(self, layers: Sequence[_Layer]) -> DataFrame:

@@ -3,14 +3,20 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from kerbside.operators.changes import REJECTED, Precedence, sort_out, version_changes
+from kerbside.session import session_with
+from kerbside.storage import SPLIT_BYTES
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import KeyedTable, Store
 from kerbside.streaming.run import for_each_batch
 
+# Shuffled rows take several times the room that they took in Parquet. Spark joins partitions that turn out small.
+PARTITIONS_PER_SPLIT = 4
+PARTITION_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -36,6 +42,11 @@ class Flow:
         return replace(self, rows=self.rows.selectExpr(*expressions))
 
 
+def merge_session(spark: SparkSession) -> SparkSession:
+    """Derive the session in which to open a merge's files, so that a task reads only what it can sort in memory."""
+    return session_with(spark, {"spark.sql.files.maxPartitionBytes": SPLIT_BYTES})
+
+
 def upsert_stream(flow: Flow, store: Store, name: str, keys: Sequence[str], precedence: Precedence) -> KeyedTable:
     """Keep the winning row of each key in a stored table. Rows without key or sequence are rejected."""
     table = store.keyed(name, keys)
@@ -84,9 +95,21 @@ def for_each_accepted(
     rejects.declare(flow.rows.schema)
 
     def handle(rows: DataFrame, batch: str) -> None:
+        _fit_tasks_to(rows)
         kept = sort_out(rows, keys, precedence)
         kept = stage(kept) if stage else materialize(kept, partition_by=REJECTED)
         merge(kept.where(f"NOT {REJECTED}").drop(REJECTED, *flow.trace), batch)
         rejects.append(kept.where(REJECTED).drop(*set(kept.columns).difference(rows.columns)), batch)
 
     for_each_batch(flow.rows, store.progress(f"{name}_{flow.name}"), handle)
+
+
+def _fit_tasks_to(batch: DataFrame) -> None:
+    """Give a larger batch more tasks instead of larger ones, whose sorts would spill.
+
+    The batch's session is the stream's own copy.
+    """
+    conf = batch.sparkSession.conf
+    partitions = max(int(conf.get("spark.sql.shuffle.partitions")), PARTITIONS_PER_SPLIT * batch.rdd.getNumPartitions())
+    conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions)
+    conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", PARTITION_BYTES)

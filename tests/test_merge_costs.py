@@ -1,5 +1,6 @@
 """What storing and merging a batch costs in shuffles, files and bytes."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,11 +8,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from kerbside.operators.changes import Precedence
+from kerbside.plans import replay
+from kerbside.plans.data import open_data
 from kerbside.plans.gold import fact_rides, silver_to_gold
 from kerbside.plans.replay import replay_quarantined_messages
 from kerbside.plans.silver import stage_rides
+from kerbside.session import session_with
 from kerbside.storage import tables
 from kerbside.streaming.current_state import upsert_latest_rides
+from kerbside.streaming.merge import Flow, for_each_accepted, merge_session
 from tests.comparison import rows_of
 from tests.samples import DAY, ride
 from tests.test_plans import plan_of
@@ -81,3 +87,50 @@ def test_a_build_and_its_replay_each_shuffle_their_fact_rows_once(spark, feed, s
     outcomes = replay_quarantined_messages(spark, feed.dir, store.root)
     assert rows_of(outcomes.select("outcome", "added_to")) == [("replayed", "dim_booking,fact")]
     assert shuffles("total_fare", "per_mile") == 2
+
+
+def test_a_large_batch_is_sorted_in_more_tasks_whatever_the_session_says(spark, store):
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.files.minPartitionNum": "1"}
+    session = session_with(spark, settings)
+    before = session.conf.getAll
+    source, plans = tables.Store(merge_session(session), store.root).appended("source"), []
+    rows = session.range(250_000, numPartitions=1).select("id", F.concat(*(F.uuid() for _ in range(8))).alias("text"))
+    source.declare(rows.schema)
+    source.append(rows, "large")
+    (file,) = Path(source.path).rglob("*.parquet")
+    assert pq.read_metadata(file).num_row_groups == 2
+
+    def stage(kept, *_):
+        plans.append(plan_of(kept))
+        return kept.limit(0)
+
+    for_each_accepted(Flow(source.stream()), store, "rows", ["id"], Precedence("text"), lambda *_: None, stage)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plans[0]) == ["8"]
+    assert session.conf.getAll == before
+
+
+def test_a_replay_whose_keys_are_too_large_to_broadcast_shuffles_no_whole_table(spark, feed, store, monkeypatch):
+    # The broken payload and its repair are made up.
+    feed.send(b"{", ride("good"))
+    feed.add("message_repairs", [repair(1, 1, ride("mended"))])
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    data, store, plans = open_data(session, feed.dir), tables.Store(session, store.root), []
+    differences, materialize = replay._differences, replay.materialize
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    def broadcast_if_a_number(rows):
+        return F.broadcast(rows) if [kind for _, kind in rows.dtypes] == ["bigint"] else rows
+
+    monkeypatch.setattr(replay, "broadcast_if_small", broadcast_if_a_number)
+    monkeypatch.setattr(replay, "_differences", lambda *args: recorded(differences(*args)))
+    monkeypatch.setattr(replay, "materialize", lambda rows: materialize(recorded(rows)))
+    replay.build_with_quarantine(store, data)
+    replay.replay_repairs(store, data, data.table("message_repairs"))
+    assert rows_of(replay.describe_repairs(store).select("outcome", "added_to")) == [("replayed", "dim_booking,fact")]
+    assert len(plans) == 1 + 7
+    for plan in plans:
+        # The first scan is that of the stored table.
+        assert "LeftSemi, BuildRight" in plan.partition("FileScan")[0].rpartition("Exchange hashpartitioning")[2]
