@@ -113,3 +113,5 @@ def _fit_tasks_to(batch: DataFrame) -> None:
     partitions = max(int(conf.get("spark.sql.shuffle.partitions")), PARTITIONS_PER_SPLIT * batch.rdd.getNumPartitions())
     conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions)
     conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", PARTITION_BYTES)
+    # A task sorts what it writes only once it meets a second bucket, so a whole bucket streams into its file.
+    conf.set("spark.sql.maxConcurrentOutputFileWriters", 2)

@@ -134,3 +134,29 @@ def test_a_replay_whose_keys_are_too_large_to_broadcast_shuffles_no_whole_table(
     for plan in plans:
         # The first scan is that of the stored table.
         assert "LeftSemi, BuildRight" in plan.partition("FileScan")[0].rpartition("Exchange hashpartitioning")[2]
+
+
+def test_reading_the_latest_rides_shuffles_none_even_if_the_session_broadcasts_nothing(spark, feed, store):
+    feed.load("bulk_rides", ride("a", total_fare=1.0), ride("b", total_fare=1.0))
+    feed.send(ride("a", total_fare=2.0), enqueued=400 * DAY)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    latest = upsert_latest_rides(session, feed.dir, store.root)
+    assert "Exchange hashpartitioning" not in plan_of(latest)
+    assert rows_of(latest.select("ride_id", "total_fare")) == [("a", 2.0), ("b", 1.0)]
+
+
+def test_a_whole_bucket_is_written_without_being_sorted(spark, feed, store, monkeypatch):
+    feed.load("bulk_rides", ride("a", total_fare=1.0))
+    feed.send(ride("a", total_fare=2.0), enqueued=400 * DAY)
+    write, plans = tables.write_bucketed, []
+
+    def explained(rows, path, columns, buckets, *args, **options):
+        layout = f"USING parquet CLUSTERED BY (id) INTO {buckets} BUCKETS LOCATION '{store.root}/probe'"
+        rows.sparkSession.sql(f"CREATE TABLE probe (id BIGINT) {layout}")
+        plans.append(rows.sparkSession.sql("EXPLAIN INSERT INTO probe SELECT id FROM range(9)").first()[0])
+        rows.sparkSession.sql("DROP TABLE probe")
+        write(rows, path, columns, buckets, *args, **options)
+
+    monkeypatch.setattr(tables, "write_bucketed", explained)
+    assert rows_of(upsert_latest_rides(spark, feed.dir, store.root).select("ride_id", "total_fare")) == [("a", 2.0)]
+    assert len(plans) == 2 and all("WriteFiles" in plan and "Sort" not in plan for plan in plans)
