@@ -14,14 +14,22 @@ from pyspark.sql import types as T
 from kerbside.storage import WRITE_OPTIONS
 
 
-def write_bucketed(rows: DataFrame, path: str, columns: Sequence[str], buckets: int, shuffle: bool = True) -> None:
+def write_bucketed(
+    rows: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    buckets: int,
+    shuffle: bool = True,
+    partition_by: str | None = None,
+) -> None:
     """Write a new folder, given with its scheme, that has one Parquet file for each bucket with rows.
 
     Without `shuffle` the rows stay in their tasks, and each task writes a file for each bucket that it has rows of.
     """
     placed = rows.repartition(buckets, *columns) if shuffle else rows
     with _passing_entry(rows.sparkSession) as name:
-        placed.write.bucketBy(buckets, *columns).saveAsTable(name, "parquet", path=path, **WRITE_OPTIONS)
+        writer = placed.write.bucketBy(buckets, *columns)
+        writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=path, **WRITE_OPTIONS)
 
 
 def read_bucketed(

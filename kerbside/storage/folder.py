@@ -42,6 +42,18 @@ class Folder:
         """Count the bytes in an entry, at any depth."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
+    def contents(self) -> tuple[int, int]:
+        """Count the files and their bytes, at any depth."""
+        summary = self._files.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder to a new path on the same file system."""
+        target = self._hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._location, target):
+            raise OSError(f"Could not move {self.path} to {path}")
+
     def draft_name(self) -> str:
         """Invent a hidden name to write under until the work is complete."""
         return f"_draft-{uuid4().hex}"

@@ -20,6 +20,11 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).path
 
 
+def hidden_scratch(spark: SparkSession, parent: str) -> TemporaryFolder:
+    """Make a scratch folder inside another, out of which files can be renamed instead of copied."""
+    return _in_scope(TemporaryFolder(spark, parent, "_scratch"))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove at the end of a block the scratch folders that this thread made inside it."""
@@ -67,7 +72,10 @@ def release(*tables: DataFrame) -> None:
 
 
 def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
-    folder = TemporaryFolder(spark, _shared_root(spark), f"kerbside-{label}")
+    return _in_scope(TemporaryFolder(spark, _shared_root(spark), f"kerbside-{label}"))
+
+
+def _in_scope(folder: TemporaryFolder) -> TemporaryFolder:
     if scope := _open_scope.get():
         scope.callback(folder.remove)
     return folder

@@ -26,7 +26,7 @@ from kerbside.sources.parquet import file_stream, glob_of
 from kerbside.storage import WRITE_OPTIONS
 from kerbside.storage.buckets import read_bucketed, write_bucketed
 from kerbside.storage.folder import Folder, SchemaHistory
-from kerbside.storage.scratch import materialize_bucketed, scratch_dir
+from kerbside.storage.scratch import hidden_scratch, materialize_bucketed, scratch_dir
 
 # Readers of a keyed table never open more folders than this.
 MAX_LIVE_FOLDERS = 16
@@ -40,6 +40,9 @@ KEY_SALTS = 32
 # A task deals staged rows into at most so many scratch files. With more buckets, a shuffle is the cheaper way.
 MAX_FILES_PER_TASK = 64
 
+# The staged files of a first batch are rewritten, one for each bucket, if they are smaller than this on average.
+MIN_FILE_BYTES = 2**18
+
 _MERGED = "merged"
 _HASH = "_bucket_hash"
 _PARTITION = "_partition"
@@ -240,9 +243,30 @@ class BucketedTable(KeyedTable):
         """Materialize the rows of `sort_out` in the table's own buckets, so that `upsert` needn't shuffle them."""
         layers = self._layers()
         buckets = layers[-1].buckets if layers else self._bucket_count(0)
-        # By their hash, all rows without a key would land in one bucket.
-        placed = rows.withColumn(_HASH, F.when(F.col(REJECTED), F.spark_partition_id()).otherwise(self._hash()))
-        return materialize_bucketed(placed, [_HASH], buckets, shuffle=buckets > MAX_FILES_PER_TASK)
+        return materialize_bucketed(self._placed(rows), [_HASH], buckets, shuffle=buckets > MAX_FILES_PER_TASK)
+
+    def load(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Store the winners of `sort_out` as the table's first batch, and give back the rejected rows.
+
+        With no stored row to compare them with, they are written once: their staged files become the table's.
+        """
+        buckets, schema = self._bucket_count(0), self.schema
+        staged = f"{hidden_scratch(self.spark, self.path).qualified()}/rows"
+        undeclared = set(rows.columns).difference(schema.names, [REJECTED])
+        inserts = self._placed(rows).withColumn(CHANGE, F.lit(INSERT))
+        inserts = inserts.withColumns({name: F.when(F.col(REJECTED), F.col(name)) for name in undeclared})
+        write_bucketed(inserts, staged, [_HASH], buckets, shuffle=buckets > MAX_FILES_PER_TASK, partition_by=REJECTED)
+
+        winners = Folder(self.spark, f"{staged}/{REJECTED}=false")
+        winners.create()
+        files, size = winners.contents()
+        if files > buckets and size < files * MIN_FILE_BYTES:
+            schema = schema.add(CHANGE, T.StringType()).add(_HASH, T.LongType())
+            self.apply(read_bucketed(rows.sparkSession, winners.path, schema, [_HASH], buckets), batch)
+        else:
+            with self._draft(_Layer(1, 1, buckets, batch).name) as path:
+                winners.move_to(f"{path}/rows")
+        return self.spark.read.schema(inserts.drop(CHANGE).schema).parquet(staged).where(REJECTED)
 
     def upsert(self, winners: DataFrame, precedence: Precedence, batch: str) -> None:
         """Apply the rows from `stage`, one per key, that bring a new key or win over the stored row of theirs.
@@ -285,6 +309,10 @@ class BucketedTable(KeyedTable):
         hashed = changes if staged else changes.withColumn(_HASH, self._hash())
         write_bucketed(hashed, Folder(self.spark, path).qualified(), [_HASH], buckets, shuffle=not staged)
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        # By their hash, all rows without a key would land in one bucket.
+        return rows.withColumn(_HASH, F.when(F.col(REJECTED), F.spark_partition_id()).otherwise(self._hash()))
+
     def _hash(self) -> Column:
         salt = F.pmod(F.hash(*self.keys), F.lit(self._salts))
         return F.xxhash64(self._packed(self._found_by), salt)

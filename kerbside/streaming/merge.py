@@ -52,12 +52,15 @@ def upsert_stream(flow: Flow, store: Store, name: str, keys: Sequence[str], prec
     table = store.keyed(name, keys)
     table.declare(flow.schema)
 
-    def merge(winners: DataFrame, batch: str) -> None:
+    def stage(kept: DataFrame, batch: str) -> DataFrame:
         # Even with nothing to join, a task should read one whole bucket. This session is the stream's own copy.
-        winners.sparkSession.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+        kept.sparkSession.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+        return table.stage(kept) if table.version else table.load(kept, batch)
+
+    def merge(winners: DataFrame, batch: str) -> None:
         table.upsert(winners, precedence, batch)
 
-    for_each_accepted(flow, store, name, keys, precedence, merge, table.stage)
+    for_each_accepted(flow, store, name, keys, precedence, merge, stage)
     return table
 
 
@@ -85,7 +88,7 @@ def for_each_accepted(
     keys: Sequence[str],
     precedence: Precedence,
     merge: Callable[[DataFrame, str], None],
-    stage: Callable[[DataFrame], DataFrame] | None = None,
+    stage: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> None:
     """Read each batch once, merge the winning row of each of its keys, and store a table's rejects.
 
@@ -97,7 +100,7 @@ def for_each_accepted(
     def handle(rows: DataFrame, batch: str) -> None:
         _fit_tasks_to(rows)
         kept = sort_out(rows, keys, precedence)
-        kept = stage(kept) if stage else materialize(kept, partition_by=REJECTED)
+        kept = stage(kept, batch) if stage else materialize(kept, partition_by=REJECTED)
         merge(kept.where(f"NOT {REJECTED}").drop(REJECTED, *flow.trace), batch)
         rejects.append(kept.where(REJECTED).drop(*set(kept.columns).difference(rows.columns)), batch)
 

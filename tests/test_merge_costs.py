@@ -160,3 +160,31 @@ def test_a_whole_bucket_is_written_without_being_sorted(spark, feed, store, monk
     monkeypatch.setattr(tables, "write_bucketed", explained)
     assert rows_of(upsert_latest_rides(spark, feed.dir, store.root).select("ride_id", "total_fare")) == [("a", 2.0)]
     assert len(plans) == 2 and all("WriteFiles" in plan and "Sort" not in plan for plan in plans)
+
+
+@pytest.mark.parametrize(("least_bytes", "writes"), [(0, 1), (2**30, 2)])
+def test_a_first_batch_is_written_again_only_if_its_files_are_small(
+    spark, feed, store, monkeypatch, least_bytes, writes
+):
+    session, written = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), []
+    save = DataFrameWriter.saveAsTable
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", lambda *args, **options: written.append(save(*args, **options)))
+    monkeypatch.setattr(tables.KeyedTable, "_bucket_count", lambda table, size: 3)
+    monkeypatch.setattr(tables, "MIN_FILE_BYTES", least_bytes, raising=False)
+    feed.load("bulk_rides", *(ride(str(number)) for number in range(60)), ride(None))
+    fact = fact_rides(session, feed.dir, store.root)
+    assert (fact.count(), len(written), len(fact.inputFiles()) == 3) == (60, writes, writes == 2)
+    assert not list(Path(store.root).glob("tables/fact/_scratch*"))
+    feed.send(*(ride(str(number)) for number in range(30, 90)), enqueued=400 * DAY)
+    assert (fact_rides(session, feed.dir, store.root).count(), store.rejects("fact").read().count()) == (90, 1)
+
+
+def test_a_first_batch_that_stops_before_its_rejects_are_stored_loses_and_doubles_none(spark, feed, store, monkeypatch):
+    def crash(*_):
+        raise OSError("the process was lost")
+
+    feed.load("bulk_rides", ride("a"), ride(None))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="was lost"):
+        patch.setattr(tables.AppendTable, "append", crash)
+        fact_rides(spark, feed.dir, store.root)
+    assert (fact_rides(spark, feed.dir, store.root).count(), store.rejects("fact").read().count()) == (1, 1)
