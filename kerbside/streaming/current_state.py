@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.changes import Precedence
-from kerbside.plans.data import open_data
+from kerbside.plans.data import RideData, open_data
 from kerbside.plans.deliveries import BACKFILL, TOPIC
 from kerbside.plans.star import DRIVERS, PASSENGERS
 from kerbside.schema import RIDE_COLUMNS
@@ -23,7 +23,7 @@ def upsert_latest_rides(spark: SparkSession, data_dir: str, store_dir: str | Non
         keys=["ride_id"],
         precedence=Precedence(newest="arrived_at", first=["arrival"]),
     )
-    return _backfill_then_topic(spark, data_dir, RIDE_COLUMNS, ["*", "arrival.arrived_at"], merge)
+    return _backfill_then_topic(_merge_input(data_dir, spark), RIDE_COLUMNS, ["*", "arrival.arrived_at"], merge)
 
 
 def upsert_current_passengers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def upsert_current_passengers(spark: SparkSession, data_dir: str, store_dir: str
         precedence=Precedence(newest="changed_at", first=["arrival"]),
     )
     stored = [*columns, "booking_timestamp AS changed_at", "arrival"]
-    return _backfill_then_topic(spark, data_dir, [*columns, "booking_timestamp"], stored, merge)
+    return _backfill_then_topic(_merge_input(data_dir, spark), [*columns, "booking_timestamp"], stored, merge)
 
 
 def driver_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -47,12 +47,15 @@ def driver_history(spark: SparkSession, data_dir: str, store_dir: str | None = N
         history_stream, store=Store.at(spark, store_dir), name="driver_history", keys=DRIVERS.keys, first=["arrival"]
     )
     stored = [*columns, "booking_timestamp AS valid_from", "arrival"]
-    return _backfill_then_topic(spark, data_dir, [*columns, "booking_timestamp"], stored, merge)
+    return _backfill_then_topic(_merge_input(data_dir, spark), [*columns, "booking_timestamp"], stored, merge)
+
+
+def _merge_input(data_dir: str, spark: SparkSession) -> RideData:
+    return open_data(merge_session(spark), data_dir)
 
 
 def _backfill_then_topic(
-    spark: SparkSession, data_dir: str, read: Sequence[str], stored: Sequence[str], merge: Callable[..., KeyedTable]
+    data: RideData, read: Sequence[str], stored: Sequence[str], merge: Callable[..., KeyedTable]
 ) -> DataFrame:
-    data = open_data(merge_session(spark), data_dir)
     merge(Flow(data.backfill_stream(*read), BACKFILL).select(*stored))
     return merge(Flow(data.topic_stream(*read), TOPIC).select(*stored)).read().drop("arrival")
