replay_quarantined_messages: report from what the replay wrote

Symptom: Saying what a few hundred repairs did to gold read as many rows as building and merging silver and gold.
Evidence: On sf0.1 that step read 933,707 of the run's 1,904,776 rows in 56 stages: the wide table eight times and every gold table twice.
Fix: Count wide rows in the files that the replay appended, compare only the gold rows written since with their earlier values, and take a row's owner from its stored arrival. The whole wide table is searched only when a payment method or city version changed, or after an interrupted replay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2008 -> 1894 s, shuffle 3.43 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 11.00 -> 7.69 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 8327 -> 7017 s, shuffle 21.13 -> 20.72 GB, spill 0.00 -> 0.00 GB, read 66.44 -> 46.31 GB, longest task 51 -> 57 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 2050 -> 1844 s, shuffle 3.39 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 10.93 -> 7.64 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -60,16 +60,18 @@ def replay_repairs(store: Store, data: RideData, repairs: DataFrame) -> None:
         data: Its sources and lookups.
         repairs: New payloads, with the columns of `kerbside.schema.REPAIR_FIELDS`.
     """
-    attempts, effects = store.appended(ATTEMPTS_TABLE), store.appended(EFFECTS_TABLE)
+    attempts, effects, wide = map(store.appended, (ATTEMPTS_TABLE, EFFECTS_TABLE, WIDE_TABLE))
     # Each replay first notes how gold stands, so that it can tell its effects even after a failure.
     notes = Folder(store.spark, f"{store.root}/replays")
 
-    def complete(replay: str) -> None:
+    def complete(replay: str, older_files: set[str] | None = None) -> None:
         attempts.append(_new_attempts(store, repairs).withColumn("replay", F.lit(replay)), replay)
         _carry_to_gold(store, data)
         released = attempts.read().where((F.col("replay") == replay) & F.col("reason").isNull())
+        # After a failure it is no longer known which files hold the replay's wide rows.
+        recent = wide.read() if older_files is None else wide.appended_since(older_files)
         with scratch_scope():
-            effects.append(_effects(store, released, json.loads(notes.read_text(replay))), replay)
+            effects.append(_effects(store, released, recent, json.loads(notes.read_text(replay))), replay)
 
     for replay in notes.names()[-1:]:
         if not effects.has(replay):
@@ -77,7 +79,7 @@ def replay_repairs(store: Store, data: RideData, repairs: DataFrame) -> None:
     if not _new_attempts(store, repairs).isEmpty():
         replay = f"replay-{len(notes.names()) + 1:06d}"
         notes.write_text(replay, json.dumps({table.name: table.open(store).version for table in STAR_TABLES}))
-        complete(replay)
+        complete(replay, wide.file_names())
 
 
 def describe_repairs(store: Store) -> DataFrame:
@@ -112,31 +114,35 @@ def _new_attempts(store: Store, repairs: DataFrame) -> DataFrame:
     return judge_messages(messages, keep=[*_MESSAGE, "repair_id"]).drop("payload")
 
 
-def _effects(store: Store, released: DataFrame, versions: dict[str, int]) -> DataFrame:
-    """Count each released message's wide rows, and name the gold tables in which it owns a new or changed row."""
-    wide, messages = store.appended(WIDE_TABLE).read(), released.select("arrival", *_MESSAGE)
-    added = materialize(_candidates(wide, messages, ["arrival"]).join(broadcast_if_small(messages), "arrival"))
-    owned = union_all(_differences(table, store, versions[table.name], wide, added) for table in STAR_TABLES)
+def _effects(store: Store, released: DataFrame, recent: DataFrame, versions: dict[str, int]) -> DataFrame:
+    """Count each released message's wide rows, and name the gold tables in which it owns a new or changed row.
+
+    `recent` is any part of the wide table that has all rows of those messages.
+    """
+    messages = released.select("arrival", *_MESSAGE)
+    added = _candidates(recent, messages, ["arrival"]).join(broadcast_if_small(messages), "arrival")
+    counts = materialize(added.groupBy("arrival", *_MESSAGE).agg(F.count("*").alias("wide_rows")))
+    owned = union_all(_differences(table, store, versions[table.name], counts) for table in STAR_TABLES)
     lists = {"added_to": "is_new", "changed_in": "NOT is_new"}
     names = (f"array_join(sort_array(collect_set(if({test}, name, NULL))), ',') {name}" for name, test in lists.items())
-    counts = added.groupBy("arrival", *_MESSAGE).agg(F.count("*").alias("wide_rows"))
     return counts.join(owned.groupBy("arrival").agg(*map(F.expr, names)), "arrival", "left").drop("arrival")
 
 
-def _differences(table: StarTable, store: Store, version: int, wide: DataFrame, added: DataFrame) -> DataFrame:
-    """Give the first `arrival` of each key of the added wide rows whose stored row differs from a version's."""
+def _differences(table: StarTable, store: Store, version: int, replayed: DataFrame) -> DataFrame:
+    """Give the first `arrival` of each key whose stored row differs from a version's, if it may be a replayed one."""
     stored = table.open(store)
-    touched = table.with_key(added).select(*stored.keys)
-
-    def values_at(version: int, name: str) -> DataFrame:
-        rows = _candidates(stored.read(version).drop(*table.first), touched, stored.keys)
-        return rows.select(*stored.keys, F.struct(*rows.columns).alias(name))
-
-    rows = values_at(stored.version, "after").join(values_at(version, "before"), stored.keys, "left")
-    deliveries = _candidates(table.with_key(wide), touched, stored.keys)
-    owners = deliveries.groupBy(*stored.keys).agg(F.min("arrival").alias("arrival"))
-    owners = owners.join(broadcast_if_small(touched), stored.keys, "left_semi")
-    differing = rows.where("before IS DISTINCT FROM after").join(owners, stored.keys)
+    changed = stored.changed_since(version)
+    values = F.struct(*changed.drop(*table.first).columns)
+    if table.first[0] == "arrival":
+        # The stored row is that of its key's first delivery already.
+        owned = _candidates(changed, replayed, ["arrival"])
+    else:
+        deliveries = _candidates(table.with_key(store.appended(WIDE_TABLE).read()), changed, stored.keys)
+        owned = deliveries.groupBy(*stored.keys).agg(F.min("arrival").alias("arrival")).join(changed, stored.keys)
+
+    before = _candidates(stored.read(version), changed, stored.keys).select(*stored.keys, values.alias("before"))
+    rows = owned.select(*stored.keys, "arrival", values.alias("after")).join(before, stored.keys, "left")
+    differing = rows.where("before IS DISTINCT FROM after")
     return differing.select("arrival", F.lit(table.name).alias("name"), F.col("before").isNull().alias("is_new"))
 
 

@@ -101,6 +101,14 @@ class AppendTable(Table):
         """Read all rows stored so far."""
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
+    def file_names(self) -> set[str]:
+        """Name the files stored so far. Spark gives each a name of its own."""
+        return {path.rpartition("/")[2] for path in self.read().inputFiles()}
+
+    def appended_since(self, file_names: Iterable[str]) -> DataFrame:
+        """Read the rows stored since the table had some `file_names`, without opening those files."""
+        return self.read().where(F.col("_metadata.file_name").isin(self.file_names().difference(file_names)))
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Read the rows as a stream, which resumes with those appended since."""
         return file_stream(self.spark, self.schema, files_per_batch).parquet(self.path)
@@ -166,6 +174,11 @@ class KeyedTable(Table, ABC):
         layers = [layer for layer in self._layers() if version is None or layer.number <= version]
         return self._current(_live(layers)).drop(_PARTITION)
 
+    def changed_since(self, version: int) -> DataFrame:
+        """Read the current rows that were inserted or updated after a version, without opening any older folder."""
+        batches = [layer for layer in self._layers() if layer.number > version and layer.batch != _MERGED]
+        return self._current(batches).drop(_PARTITION)
+
     def before(self, batch: str) -> DataFrame | None:
         """Read the table as a batch finds or found it, or give None if that batch is the first."""
         live = self._live_before(batch)

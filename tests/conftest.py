@@ -2,7 +2,9 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -43,6 +45,24 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def work(spark):
+    """Give a way to count the stages that Spark runs during a block, and the rows that they read from tables."""
+    context = spark.sparkContext._jsc.sc()
+
+    @contextmanager
+    def counting():
+        done, first = SimpleNamespace(), context.dagScheduler().numTotalJobs()
+        yield done
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+        stages = map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+        rows = [stage.inputRecords() for stage in stages if stage.numCompleteTasks()]
+        done.stages, done.rows_read = len(rows), sum(rows)
+
+    return counting
+
+
 @pytest.fixture(scope="session")
 def started_checks():
     """A few threads, and the checks that have been handed to them."""

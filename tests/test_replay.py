@@ -8,6 +8,7 @@ import pytest
 from kerbside.plans import replay, star
 from kerbside.plans.data import open_data
 from kerbside.plans.lake import STAGING_TABLE
+from kerbside.storage import tables
 from tests.comparison import rows_of
 from tests.samples import at, ride
 
@@ -53,3 +54,30 @@ def test_repairs_take_their_old_place_even_after_a_failure_and_only_once(spark,
     files = set(Path(store.root).rglob("*"))
     replay.replay_repairs(store, data, data.table(replay.REPAIRS))
     assert set(Path(store.root).rglob("*")) == files
+
+
+def test_a_replay_reads_none_of_the_older_wide_rows(spark, feed, store, work):
+    feed.load("bulk_rides", *[ride("often")] * 2000)
+    feed.send(b"{")
+    feed.add("message_repairs", [repair(1, 1, ride("mended"))])
+    data = open_data(spark, feed.dir)
+    replay.build_with_quarantine(store, data)
+    with work() as done:
+        replay.replay_repairs(store, data, data.table(replay.REPAIRS))
+    assert rows_of(replay.describe_repairs(store)) == [(0, 1, 1, "replayed", "mended", 1, "dim_booking,fact", "")]
+    assert 0 < done.rows_read < 2000
+
+
+def test_null_keys_repeats_and_merged_folders_leave_the_effects_exact(spark, feed, store, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_FOLDERS", 1)
+    feed.send(b"{", b"{", b"{", b"{", ride("good"), ride("other", driver_id="e", driver_name="named"))
+    payloads = [ride("good"), ride("keyless", passenger_id=None, payment_method_id=None), ride("other", driver_id="e")]
+    repairs = [repair(offset, offset, payload) for offset, payload in enumerate([*payloads, payloads[1]], 1)]
+    feed.add("message_repairs", repairs * 2)
+    outcomes = replay.replay_quarantined_messages(spark, feed.dir, store.root)
+    assert rows_of(outcomes.select("message_offset", "wide_rows", "added_to", "changed_in")) == [
+        (1, 1, "", ""),
+        (2, 1, "dim_booking", ""),
+        (3, 1, "", "dim_driver"),
+        (4, 1, "", ""),
+    ]
