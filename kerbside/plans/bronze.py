@@ -46,12 +46,14 @@ def load_files(store: Store, landing_dir: str, schema_dir: str, datasets: Sequen
     new = materialize(landing.files_of(datasets).join(read_records(store, QUEUES, datasets), "file_path", "left_anti"))
     found = {name: amount for name, *amount in new.groupBy("dataset").agg(F.count("*"), F.sum("size_bytes")).collect()}
     if unknown := [name for name in found if stored_schema(spark, schema_dir, name).latest() is None]:
-        _save_schemas(schema_dir, gather_fields(landing.open(new.where(F.col("dataset").isin(unknown)))))
+        counts, sizes = zip(*(found[name] for name in unknown))
+        files = landing.open(new.where(F.col("dataset").isin(unknown)), (sum(counts), sum(sizes)))
+        _save_schemas(schema_dir, gather_fields(files))
 
     def load(dataset: str) -> None:
-        if dataset in found:
-            loaders[dataset].enqueue(new.where(F.col("dataset") == dataset), *found[dataset])
-        loaders[dataset].load_queue()
+        loader = loaders[dataset]
+        amount = loader.enqueue(new.where(F.col("dataset") == dataset), *found[dataset]) if dataset in found else None
+        loader.load_queue(amount)
 
     run_together(spark, (partial(load, dataset) for dataset in datasets))
     release(new)

@@ -6,6 +6,7 @@ that follows the queue, with progress of its own.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from math import ceil
 from uuid import uuid4
 
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from kerbside.functions.json import parse_objects, unfit_members
 from kerbside.schema import LOAD_FIELDS, TEXT, TIME, WHOLE, struct_of
 from kerbside.sources import parquet
-from kerbside.sources.landing import LandingFolder
+from kerbside.sources.landing import Amount, LandingFolder
 from kerbside.storage.folder import SchemaHistory
 from kerbside.storage.tables import Store, folder_name
 from kerbside.streaming.run import cached, for_each_batch
@@ -87,23 +88,29 @@ class DatasetLoader:
         for kind, table in self._records.items():
             table.declare(struct_of(_RECORDS[kind]))
 
-    def enqueue(self, listed: DataFrame, count: int, size: int) -> None:
-        """Queue listed files, of the given number and total size, in parts that each make one batch."""
-        batches = min(count, max(1, ceil(size / parquet.MAX_BATCH_BYTES)))
-        self._records[QUEUES].append(listed.repartition(batches), uuid4().hex)
+    def enqueue(self, listed: DataFrame, count: int, size: int) -> Amount | None:
+        """Queue listed files, of the given number and total size, in parts that each make one batch.
 
-    def load_queue(self) -> None:
-        """Load the files that have been queued since the last call."""
+        If they make the only batch that is waiting, its amount is returned for `load_queue`.
+        """
+        queue, batches = self._records[QUEUES], min(count, max(1, ceil(size / parquet.MAX_BATCH_BYTES)))
+        queue.append(listed.repartition(batches) if batches > 1 else listed.coalesce(1), uuid4().hex)
+        # Each part is one file of the queue and, once it is loaded, one batch of the ledger.
+        waiting = len(queue.file_names()) - len(self._records[LEDGERS].batches())
+        return (count, size) if waiting == 1 else None
+
+    def load_queue(self, amount: Amount | None = None) -> None:
+        """Load the files that have been queued since the last call. Without an amount, each batch counts its own."""
         stream = self._records[QUEUES].stream(files_per_batch=1)
-        for_each_batch(stream, self._store.progress(f"files_{self._dataset}"), self._load)
+        for_each_batch(stream, self._store.progress(f"files_{self._dataset}"), partial(self._load, amount=amount))
 
-    def _load(self, listed: DataFrame, batch: str) -> None:
+    def _load(self, listed: DataFrame, batch: str, amount: Amount | None) -> None:
         columns = self._columns()
         fields = T.StructType([T.StructField(_field_of(column), column.dataType) for column in columns])
         records = parse_objects("text", fields).cast(T.ArrayType(T.StructType(columns)))
         unfit = unfit_members("text", {_field_of(column): _type_of(column) for column in columns})
         readable = F.col("records").isNotNull()
-        files = self._landing.open(listed).withColumn("records", records)
+        files = self._landing.open(listed, amount).withColumn("records", records)
         files = files.withColumns({"unfit": F.when(readable, unfit), "text": F.when(~readable, F.col("text"))})
         with cached(files):
             self._table.append(_rows(files, columns), batch)

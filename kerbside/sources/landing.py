@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from kerbside.storage.folder import Folder
 
+# A number of files and their total size in bytes.
+Amount = tuple[int, int]
+
 _BYTES_PER_TASK = 128 * 2**20
 
 
@@ -58,8 +61,11 @@ class LandingFolder:
         """List the files of some datasets, each with its `dataset`."""
         return self.listing().withColumn("dataset", dataset_of("file_path", datasets)).where("dataset IS NOT NULL")
 
-    def open(self, listed: DataFrame) -> DataFrame:
-        """Read the files from `files_of`, failing if one has vanished. One that was empty then stays empty."""
+    def open(self, listed: DataFrame, amount: Amount | None = None) -> DataFrame:
+        """Read the files from `files_of`, failing if one has vanished. One that was empty then stays empty.
+
+        Giving their `amount` saves the job that would count them to choose the number of tasks.
+        """
         files, root = self._file_system()
 
         def read_files(batches):
@@ -67,7 +73,7 @@ class LandingFolder:
                 with files.open_input_stream(f"{root}/{row['path']}", compression=None) as stream:
                     yield pa.RecordBatch.from_pylist([{**row, "content": stream.read() if row["size_bytes"] else b""}])
 
-        count, size = listed.agg(F.count("*"), F.sum("size_bytes")).first()
+        count, size = amount or listed.agg(F.count("*"), F.sum("size_bytes")).first()
         tasks = max(min(count, self._tasks), (size or 0) // _BYTES_PER_TASK, 1)
         wanted = listed.selectExpr("dataset", "file_path AS path", "size_bytes", "unix_micros(modified_at) AS micros")
         columns = "dataset STRING, path STRING, size_bytes LONG, micros LONG, content BINARY"

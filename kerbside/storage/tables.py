@@ -91,6 +91,10 @@ class AppendTable(Table):
         """Tell whether a batch has been stored."""
         return self._folder.has(batch)
 
+    def batches(self) -> list[str]:
+        """Name the batches that `append` has stored."""
+        return self._folder.names()
+
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store the rows of a batch, unless that batch is stored already."""
         if not self.has(batch):
