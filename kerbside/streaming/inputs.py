@@ -1,13 +1,16 @@
 """Noticing files that vanish between an interrupted run and the next. Spark itself would resume without them."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from kerbside.storage.folder import Folder
 
+# Up to so many notes are read one by one. As with Spark's own listing of paths, more are worth a job.
+MAX_NOTES_WITHOUT_JOB = 32
+
 _READ = "_read-"
 
 
@@ -19,11 +22,14 @@ def watching_inputs(stream: DataFrame, notes_dir: str) -> Iterator[None]:
     """
     notes, present = Folder(stream.sparkSession, notes_dir), _input_files(stream)
     names, last_read = notes.names(), max(notes.names(_READ), default="").removeprefix(_READ)
-    unread = {file for name in names if name > last_read for file in notes.read_text(name).split("\n")}
+    unread = _files_in(notes, (name for name in names if name > last_read))
     if vanished := unread - present:
         raise FileNotFoundError(f"{min(vanished)} vanished before it was read.")
 
-    noted = stream.sparkSession.read.text(notes_dir).toArrow()["value"].to_pylist() if names else ()
+    if len(names) <= MAX_NOTES_WITHOUT_JOB:
+        noted = _files_in(notes, names)
+    else:
+        noted = stream.sparkSession.read.text(notes_dir).toArrow()["value"].to_pylist()
     if new := present.difference(noted):
         names.append(f"{len(names) + 1:08d}")
         notes.write_text(names[-1], "\n".join(sorted(new)))
@@ -32,6 +38,10 @@ def watching_inputs(stream: DataFrame, notes_dir: str) -> Iterator[None]:
         notes.write_text(_READ + names[-1], "")
 
 
+def _files_in(notes: Folder, names: Iterable[str]) -> set[str]:
+    return {file for name in names for file in notes.read_text(name).split("\n")}
+
+
 def _input_files(stream: DataFrame) -> set[str]:
     """List the files that a stream's file sources hold now."""
     sources = stream._jdf.queryExecution().analyzed().collectLeaves().mkString("\n")

@@ -1,13 +1,18 @@
 """What it costs to find out which input is new."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kerbside.plans.bronze import load_files
+from kerbside.plans.bronze import load_files, load_topic
+from kerbside.plans.data import open_data
 from kerbside.sources.datasets import read_ledgers
 from kerbside.sources.landing import LandingFolder
+from kerbside.sources.topic import MessageFiles
+from kerbside.streaming import inputs
 from tests.comparison import rows_of
-from tests.samples import land
+from tests.samples import land, ride
 
 
 @pytest.fixture
@@ -22,6 +27,30 @@ def load_tolls(store, tmp_path):
     return load
 
 
+def test_a_stream_without_new_input_runs_no_stage(feed, store, work):
+    feed.send(ride("a"))
+    topic = MessageFiles(feed.path("ride_messages"))
+    load_topic(store, topic)
+    with work() as done:
+        load_topic(store, topic)
+    assert done.stages == 0
+
+
+@pytest.mark.parametrize("notes_without_job", [0, 2])
+def test_only_unread_files_must_stay_however_the_notes_are_read(spark, feed, tmp_path, monkeypatch, notes_without_job):
+    monkeypatch.setattr(inputs, "MAX_NOTES_WITHOUT_JOB", notes_without_job, raising=False)
+    stream, notes = open_data(spark, feed.dir).stream("ride_messages"), str(tmp_path / "notes")
+    read = feed.send(ride("read"))
+    with inputs.watching_inputs(stream, notes):
+        unread = feed.send(ride("unread"))
+    with pytest.raises(OSError, match="was lost"), inputs.watching_inputs(stream, notes):
+        raise OSError("the process was lost")
+    for file in (read, unread):
+        Path(file).unlink()
+    with pytest.raises(FileNotFoundError, match=Path(unread).name), inputs.watching_inputs(stream, notes):
+        pass
+
+
 def test_new_files_are_counted_once_and_queued_without_a_shuffle(store, load_tolls, work):
     load_tolls(a=[{"price": 1}])
     with work() as done:
